@@ -1,0 +1,56 @@
+"""Feeding a stored table through a streaming job, to backfill it with history."""
+
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from ordermill.operators.calendar import time_slices
+from ordermill.sources import files
+from ordermill.streaming.base import StreamJob
+
+DELIVERIES = 3
+# A backlog is worked off in micro-batches of about this size.
+BATCH_BYTES = 256 * 1024**3
+
+
+def read_inbox(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """Stream the Parquet files that appear in ``folder`` or below it."""
+    return (
+        spark.readStream.schema(schema)
+        .option("recursiveFileLookup", True)
+        .option("maxBytesPerTrigger", BATCH_BYTES)
+        .parquet(folder)
+    )
+
+
+def _pack(rows: DataFrame, arrival: Column, deliveries: int, folder: str) -> list[str]:
+    """Write ``rows`` as one subfolder per range of ``arrival``; return their names in order."""
+    slices = enumerate(time_slices(rows, arrival, deliveries))
+    number = F.coalesce(*(F.when(within, f"{position:06d}") for position, within in slices))
+    rows.withColumn("delivery", number).write.partitionBy("delivery").parquet(folder)
+    names = [name for name in files.list_names(rows.sparkSession, folder) if "=" in name]
+    if not names:
+        # One empty delivery, so that the job still creates its tables.
+        names = ["delivery=empty"]
+        rows.write.parquet(f"{folder}/{names[0]}")
+    return names
+
+
+def replay(
+    job: StreamJob, rows: DataFrame, arrival: Column, deliveries: int = DELIVERIES
+) -> DataFrame:
+    """Deliver all ``rows`` to the job's inbox in order of ``arrival``, and return its result.
+
+    The job stops after each delivery and restarts from its checkpoint for the next. Deliveries
+    that are already in the inbox stay, so replaying the same rows again resumes or does nothing.
+    """
+    spark = rows.sparkSession
+    inbox, packed = f"{job.folder}/inbox", f"{job.folder}/packed-{uuid4().hex}"
+    for name in _pack(rows, arrival, deliveries, packed):
+        target = f"{inbox}/{name.replace('=', '-')}"
+        if not files.exists(spark, target):
+            files.move(spark, f"{packed}/{name}", target)
+        job.start(read_inbox(spark, inbox, rows.schema)).awaitTermination()
+    return job.result()
