@@ -48,7 +48,8 @@ def cluster_customers(
 ) -> DataFrame:
     """Each customer's :func:`behaviour_scores` and the cluster whose centre is nearest."""
     scores = behaviour_scores(orders, as_of)
-    if scores.isEmpty():
+    # k-means needs at least two different points.
+    if scores.where(" OR ".join(f"{name} <> 0" for name in FEATURES)).isEmpty():
         return scores.withColumn("cluster_id", F.lit(0))
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(scores)
     learner = KMeans(

@@ -128,21 +128,31 @@ def line_changes(orders: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
+def touched_users(orders: DataFrame, updates: DataFrame) -> DataFrame:
+    """Everyone who owns an updated order in the stored table or in any version of it.
+
+    Outdated versions count, since an earlier refresh may have seen one of them as the latest.
+    """
+    named = keyed(updates).select(ORDER, USER)
+    stored_owners = orders.join(named.select(ORDER).distinct(), ORDER, "left_semi")
+    return named.select(USER).union(stored_owners.select(USER)).dropna().distinct()
+
+
 def refresh_customers(
-    customers: DataFrame, orders: DataFrame, changes: DataFrame, as_of: date
+    customers: DataFrame, orders: DataFrame, updates: DataFrame, as_of: date
 ) -> DataFrame:
-    """The customer table after :func:`line_changes` to ``orders``, as of a new day.
+    """The customer table once ``orders`` have had all their ``updates``, as of a new day.
 
-    Only those who gain, lose or have a changed line are rebuilt from their orders. Everyone else
-    keeps their stored row, with recency and segment moved on.
+    Only :func:`touched_users` are rebuilt from their lines. Everyone else keeps their stored row,
+    with recency and segment moved on.
     """
-    owners = F.explode(F.array(f"before.{USER}", f"after.{USER}")).alias(USER)
-    touched = checkpointed(changes.select(owners).dropna().distinct())
+    touched = checkpointed(touched_users(orders, updates))
+    latest = latest_versions(updates).select(*ORDER_COLUMNS)
     their_lines = (
         lookup_join(orders, touched, [USER], spread_by=[ORDER], how="left_semi")
-        .join(changes.select(ORDER), ORDER, "left_anti")
+        .join(latest.select(ORDER), ORDER, "left_anti")
         .select(*ORDER_COLUMNS)
-        .unionByName(changes.select("after.*"))
+        .unionByName(latest)
     )
     untouched = customers.join(touched, USER, "left_anti").withColumns(standing(as_of))
     return untouched.unionByName(customer_table(their_lines, as_of))
@@ -170,6 +180,7 @@ def restated_months(reported: DataFrame, changes: DataFrame) -> DataFrame:
     """The months of :func:`reported_months` that ``changes`` touch, with their new figures.
 
     Each change withdraws its old line and adds its new one; unchanged lines are not read again.
+    A month whose earlier restatement has since been undone returns to its first figures.
     """
     entries = (
         changes.selectExpr("stack(2, before, -1, after, 1) AS (line, weight)")
@@ -184,12 +195,21 @@ def restated_months(reported: DataFrame, changes: DataFrame) -> DataFrame:
         _monthly_figures(entries, F.col("weight"))
         .unionByName(reported, allowMissingColumns=True)
         .groupBy("order_month")
-        .agg(*figures, (F.count("orders") > 0).alias("is_restated"))
-        .where("is_restated")
+        .agg(
+            *figures,
+            (F.count("orders") > 0).alias("is_restated"),
+            F.bool_or("is_restated").alias("was_restated"),
+        )
+        .where("is_restated OR was_restated")
+        .drop("was_restated")
     )
 
 
 def months_in_usd(months: DataFrame) -> DataFrame:
-    """Stored monthly figures with their gross in dollars."""
+    """The stored months that have lines before or after, with their gross in dollars."""
     names = {f"gross_{state}": f"gross_{state}_usd" for state in ("before", "after")}
-    return months.withColumns({name: usd(name) for name in names}).withColumnsRenamed(names)
+    return (
+        months.where("orders_before > 0 OR orders_after > 0")
+        .withColumns({name: usd(name) for name in names})
+        .withColumnsRenamed(names)
+    )

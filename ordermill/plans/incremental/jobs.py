@@ -81,8 +81,7 @@ def refresh_customers_incremental(
     table = Warehouse(spark, output_dir).table(CUSTOMER_TABLE)
     if not table.exists():
         table.replace(customer_table(orders, AS_OF))
-    changes = checkpointed(merges.line_changes(orders, read_updates(spark, data_dir)))
-    refreshed = merges.refresh_customers(table.read(), orders, changes, as_of)
+    refreshed = merges.refresh_customers(table.read(), orders, read_updates(spark, data_dir), as_of)
     return table.replace(refreshed, check=validate_customers)
 
 

@@ -59,3 +59,9 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame) -> None:
 
 def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
     assert_same_table(result.toArrow(), run_sql(PLAIN_SQL[name], data_dir))
+
+
+def values(rows: DataFrame, *columns: str) -> list:
+    """The given columns as tuples, or one column as plain values, in Spark's sort order."""
+    picked = rows.select(*columns).orderBy(*columns).collect()
+    return [tuple(row) if len(columns) > 1 else row[0] for row in picked]
