@@ -189,8 +189,8 @@ def restated_months(reported: DataFrame, changes: DataFrame) -> DataFrame:
     )
     figures = []
     for name in _FIGURES:
-        before = or_zero(F.sum(f"{name}_before"))
-        figures += [before.alias(f"{name}_before"), (before + F.sum(name)).alias(f"{name}_after")]
+        before, change = or_zero(F.sum(f"{name}_before")), or_zero(F.sum(name))
+        figures += [before.alias(f"{name}_before"), (before + change).alias(f"{name}_after")]
     return (
         _monthly_figures(entries, F.col("weight"))
         .unionByName(reported, allowMissingColumns=True)
