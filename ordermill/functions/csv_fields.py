@@ -1,9 +1,12 @@
-"""Strict splitting of one CSV line.
+"""Strict reading of one CSV line.
 
 Spark's CSV reader repairs bad quoting silently. A load that must account for every line needs to
 reject such lines instead, so the shape of a line is checked before it is split.
 """
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,18 +17,31 @@ _FIELD = r'(?>"(?:[^"]++|"")*+"|[^",]*+)'
 
 def without_framing(line: Column) -> Column:
     """The line without one leading byte-order mark and one trailing carriage return."""
-    is_framed = line.startswith(_BOM) | line.endswith("\r")
-    return F.when(is_framed, F.regexp_replace(line, rf"\A{_BOM}|\r\z", "")).otherwise(line)
+    # Cutting bytes is far cheaper than counting characters or matching a pattern.
+    head = F.when(line.startswith(_BOM), len(_BOM.encode())).otherwise(0)
+    tail = F.when(line.endswith("\r"), 1).otherwise(0)
+    return line.cast("binary").substr(head + 1, F.octet_length(line) - head - tail).cast("string")
+
+
+def is_well_formed(line: Column, width: int | None = None) -> Column:
+    """True if quotes only wrap whole fields, doubled inside, and there are ``width`` fields."""
+    further = "*" if width is None else f"{{{width - 1}}}"
+    return line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){further}+\z")
 
 
-def _unquoted(field: Column) -> Column:
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+def is_header(line: Column, names: Sequence[str]) -> Column:
+    """True if the fields, quoted or not, are exactly ``names``."""
+    fields = ",".join(f'(?:{name}|"{name}")' for name in map(re.escape, names))
+    return line.rlike(rf"\A{fields}\z")
 
 
 def split_fields(line: Column) -> Column:
-    """The unquoted fields of a line; null unless quotes wrap whole fields, doubled inside."""
+    """The fields of a well-formed line, still in their quotes."""
     quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",", -1)).when(
-        line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"), F.transform(quoted, _unquoted)
-    )
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ",", -1))
+
+
+def unquoted(column: str) -> Column:
+    """The text that a field of :func:`split_fields` stands for."""
+    inner = f"substr(`{column}`, 2, length(`{column}`) - 2)"
+    return F.expr(f"""if(startswith(`{column}`, '"'), replace({inner}, '""', '"'), `{column}`)""")

@@ -16,7 +16,7 @@ def classifier_quality(scored: DataFrame, outcome: str, probability: str) -> Dat
         F.count("*").alias("count"), F.count_if(outcome).cast("double").alias("hits")
     )
     return (
-        with_rows_before(counts, [], ["p"], magnitude_band("p", per_unit=4096))
+        with_rows_before(counts, [], ["p"], magnitude_band("p"))
         .selectExpr(
             "coalesce(sum(count), 0) AS examples",
             "sum(hits) AS hits",

@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.csv_fields import split_fields, without_framing
+from ordermill.functions.csv_fields import (
+    is_header,
+    is_well_formed,
+    split_fields,
+    unquoted,
+    without_framing,
+)
 from ordermill.functions.text import is_filled
 from ordermill.schema import ORDER_COLUMNS
 
@@ -12,35 +18,35 @@ LINE_KINDS = ("blank", "header", "accepted", "rejected")
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Add each line's ``fields`` and its ``kind``. No line affects its neighbours."""
-    fields = F.col("fields")
+    """Add each line's unframed ``content`` and its ``kind``. No line affects its neighbours."""
+    content = F.col("content")
     kind = (
         F.when(~is_filled("content"), "blank")
-        .when(fields == F.lit(list(ORDER_COLUMNS)), "header")
-        .when(F.array_size(fields) == len(ORDER_COLUMNS), "accepted")
+        .when(is_header(content, ORDER_COLUMNS), "header")
+        .when(is_well_formed(content, len(ORDER_COLUMNS)), "accepted")
         .otherwise("rejected")
     )
-    # A filter cannot be pushed through a generator, so filters on ``kind`` don't split lines again.
-    return (
-        lines.withColumn("content", without_framing(F.col("line_text")))
-        .withColumn("fields", F.explode_outer(F.array(split_fields(F.col("content")))))
-        .select(*LINE_KEY, "line_text", "fields", kind.alias("kind"))
-    )
+    return lines.withColumn("content", without_framing(F.col("line_text"))).withColumn("kind", kind)
 
 
 def accepted_records(classified: DataFrame) -> DataFrame:
     """Accepted lines as the 15 text columns of a feed; empty fields are null."""
-    values = [
-        f"nullif(get(fields, {position}), '') AS {name}"
-        for position, name in enumerate(ORDER_COLUMNS)
-    ]
-    return classified.where(F.col("kind") == "accepted").selectExpr(*LINE_KEY, *values)
+    by_position = (f"get(fields, {index}) AS {name}" for index, name in enumerate(ORDER_COLUMNS))
+    return (
+        classified.where(F.col("kind") == "accepted")
+        .withColumn("fields", split_fields(F.col("content")))
+        .selectExpr(*LINE_KEY, *by_position)
+        .withColumns({name: unquoted(name) for name in ORDER_COLUMNS})
+        .replace("", None, list(ORDER_COLUMNS))
+    )
 
 
 def rejected_lines(classified: DataFrame) -> DataFrame:
     """Rejected lines as delivered, each with the reason."""
-    wrong_width = F.format_string(f"%d fields, not {len(ORDER_COLUMNS)}", F.array_size("fields"))
-    reason = F.when(F.col("fields").isNull(), "unsound quoting").otherwise(wrong_width)
+    content = F.col("content")
+    width = F.array_size(split_fields(content))
+    wrong_width = F.format_string(f"%d fields, not {len(ORDER_COLUMNS)}", width)
+    reason = F.when(is_well_formed(content), wrong_width).otherwise("unsound quoting")
     return classified.where(F.col("kind") == "rejected").select(
         *LINE_KEY, "line_text", reason.alias("reason")
     )

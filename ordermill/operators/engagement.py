@@ -87,21 +87,17 @@ def rfm_scores(orders: DataFrame, as_of: date) -> DataFrame:
         "f_score": F.col("frequency").cast("double"),
         "m_score": F.col("monetary_usd"),
     }
-    values = users.select(F.posexplode(F.array(*merits.values())).alias("measure", "merit"))
-    steps = [(measure, step) for measure in range(len(merits)) for step in range(1, TOP_SCORE)]
-    starts = [
-        f"min(merit) FILTER (WHERE measure = {measure}"
-        f" AND {TOP_SCORE} * rows_before >= {step} * group_rows)"
-        for measure, step in steps
-    ]
-    thresholds = value_positions(values, ["measure"], "merit").selectExpr(
-        f"array({', '.join(starts)})"
+    values = users.withColumns(merits).unpivot([], list(merits), "measure", "merit")
+    starts = (
+        value_positions(values, ["measure"], "merit")
+        .groupBy("measure", F.expr(f"1 + {TOP_SCORE} * rows_before div group_rows").alias("score"))
+        .agg(F.min("merit"))
+        .collect()
     )
     scores = dict.fromkeys(merits, F.lit(1))
-    for position, (measure, _) in enumerate(steps):
-        name = list(merits)[measure]
-        scores[name] += F.when(merits[name] >= F.col("thresholds")[position], 1).otherwise(0)
-    return users.withColumn("thresholds", thresholds.scalar()).withColumns(scores).drop("thresholds")
+    for measure, score, start in sorted(starts):
+        scores[measure] = F.when(merits[measure] >= start, score).otherwise(scores[measure])
+    return users.withColumns(scores)
 
 
 def overdue_customers(orders: DataFrame, as_of: date) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.lifecycle import SEGMENTS
 from ordermill.functions.text import is_filled
-from ordermill.operators.joins import with_group_value
+from ordermill.operators.joins import lookup_join, salted_join, with_group_value
 from ordermill.operators.lifecycle import segments_of_spans, yearly_spans
 from ordermill.schema import PARENT, USER
 from ordermill.sources.workspace import checkpointed
@@ -15,19 +15,12 @@ from ordermill.sources.workspace import checkpointed
 CANONICAL = "canonical_user_uuid"
 
 
-def _both_directions(edges: DataFrame) -> DataFrame:
-    return edges.selectExpr("stack(2, high, low, low, high) AS (node, other)")
-
-
 def _large_star(edges: DataFrame) -> DataFrame:
     """Attach every node's greater neighbours to the least node of its neighbourhood."""
-    return with_group_value(
-        _both_directions(edges),
-        "node",
-        F.min("other").alias("least"),
-        spread_by=["other"],
-        only=F.col("other") > F.col("node"),
-    ).selectExpr("other AS high", "least(node, least) AS low")
+    least = edges.groupBy("high").agg(F.min("low")).toDF("low", "least")
+    return salted_join(edges, least, ["low"], ["high"], "left").selectExpr(
+        "high", "coalesce(least, low) AS low"
+    )
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
@@ -40,7 +33,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _are_stars(edges: DataFrame) -> bool:
     """True once every node with a lesser neighbour has no other neighbour."""
     return (
-        _both_directions(edges)
+        edges.selectExpr("stack(2, high, low, low, high) AS (node, other)")
         .groupBy("node")
         .agg(F.expr("count(*) > 1 AND bool_or(other < node)").alias("is_inner"))
         .where("is_inner")
@@ -67,15 +60,20 @@ def identity_clusters(standardised: DataFrame) -> DataFrame:
     Ids are linked by differing only in case or by sharing a checkout. Only checkouts with several
     users enter the graph, so its size follows the aliases, not the orders.
     """
-    rows = standardised.where(is_filled(USER)).withColumn("node", F.lower(USER))
-    visits = checkpointed(rows.select(USER, "node", PARENT).distinct())
-    edges = with_group_value(
-        visits.where(is_filled(PARENT)), PARENT, F.min("node").alias("low"), spread_by=["node"]
-    ).selectExpr("node AS high", "low")
+    rows = standardised.where(is_filled(USER)).select(USER, PARENT, F.lower(USER).alias("node"))
+    visits = rows.where(is_filled(PARENT))
+    shared = checkpointed(
+        visits.groupBy(PARENT)
+        .agg(F.min("node").alias("low"), F.max("node").alias("top"))
+        .where("low < top")
+        .drop("top")
+    )
+    edges = lookup_join(visits, shared, [PARENT], ["node"], "inner").where("node > low")
     members = checkpointed(
-        visits.select(USER, "node")
+        rows.select(USER)
         .distinct()
-        .join(connected_components(edges.where("high > low")), "node", "left")
+        .withColumn("node", F.lower(USER))
+        .join(connected_components(edges.selectExpr("node AS high", "low")), "node", "left")
         .select(USER, F.coalesce("root", "node").alias("root"))
     )
     cluster = F.struct(F.min(USER).alias(CANONICAL), F.count("*").alias("cluster_size"))

@@ -1,22 +1,27 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 BROADCAST_BYTES = 32 * 1024 * 1024
-SALTS = 4096
 
-_SALT = "_salt"
+# Keys are counted by hash slot, which bounds what is collected however many keys there are. A slot
+# with more than one of PARTS equal shares of the rows is split into parts of that size.
+SLOTS = 65536
+PARTS = 8192
+MIN_PART_ROWS = 100
+
 _BYTES_PER_FIELD = 16
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Like ``left.join(right, keys, how)``, but null matches null. Keys come from ``left``."""
     twins = {key: f"_right_{key}" for key in keys}
-    on = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
+    on = F.expr(" AND ".join(f"`{key}` <=> `{twin}`" for key, twin in twins.items()))
     return left.join(right.withColumnsRenamed(twins), on, how).drop(*twins.values())
 
 
@@ -32,9 +37,36 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return (rows.selectExpr(f"sum({' + '.join(sizes)})").first()[0] or 0) <= BROADCAST_BYTES
 
 
-def _salted(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
-    # A hash of the row, unlike a random number, is the same when a lost task is run again.
-    return rows.withColumn(_SALT, F.pmod(F.hash(*spread_by), F.lit(SALTS)))
+def _crowded_slots(rows: DataFrame, slot: Column) -> dict[int, int]:
+    """The fewer than ``PARTS`` slots that hold too many rows, each with its number of salts."""
+    sizes = dict(rows.groupBy(slot).count().where(f"count > {MIN_PART_ROWS}").collect())
+    part = max(MIN_PART_ROWS, sum(sizes.values()) / PARTS)
+    return {number: ceil(size / part) for number, size in sizes.items() if size > part}
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str
+) -> DataFrame:
+    """A shuffled :func:`null_safe_join` that splits the hot keys of ``rows`` and no others.
+
+    A row's salt is a hash of its partition and its columns ``spread_by``. The partition separates
+    exact copies, and unlike a random number the hash is the same when a lost task is run again.
+    """
+    slot = F.pmod(F.hash(*(F.col(key).cast(rows.schema[key].dataType) for key in keys)), SLOTS)
+    crowded = _crowded_slots(rows, slot)
+    if not crowded:
+        return null_safe_join(rows, lookup, keys, how)
+    listed = ", ".join(map(str, crowded.items()))
+    salts_by_slot = F.broadcast(rows.sparkSession.sql(f"VALUES {listed} AS slots (_slot, _salts)"))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        slotted = side.withColumn("_slot", slot).join(salts_by_slot, "_slot", "left")
+        return slotted.select(*side.columns, salt.alias("_salt"))
+
+    salts = F.coalesce("_salts", F.lit(1))
+    spread = salted(rows, F.pmod(F.hash(F.spark_partition_id(), *spread_by), salts))
+    copies = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return null_safe_join(spread, copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def lookup_join(
@@ -46,35 +78,21 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``rows`` to a lookup with one row per key; null matches null.
 
-    A lookup that measures small is broadcast. Otherwise each key's rows are salted by the columns
-    ``spread_by``, and a lookup row is copied only to the salts at which its key occurs. Measuring
-    evaluates the lookup once more, so checkpoint one that is costly to compute.
+    A lookup that measures small is broadcast, any other goes through :func:`salted_join`.
+    Measuring evaluates the lookup once more, so checkpoint one that is costly to compute.
     """
     if fits_broadcast(lookup):
         return null_safe_join(rows, F.broadcast(lookup), keys, how)
-    salted = _salted(rows, spread_by)
-    copies = null_safe_join(salted.select(*keys, _SALT).distinct(), lookup, keys, "inner")
-    return null_safe_join(salted, copies, [*keys, _SALT], how).drop(_SALT)
+    return salted_join(rows, lookup, keys, spread_by, how)
 
 
 def with_group_value(
-    rows: DataFrame,
-    key: str,
-    aggregate: Column,
-    spread_by: Sequence[str],
-    only: Column | None = None,
+    rows: DataFrame, key: str, aggregate: Column, spread_by: Sequence[str]
 ) -> DataFrame:
     """Attach ``aggregate`` of its group to each row, as a window over ``key`` would.
 
-    Unlike a window this never gathers a group in one task: the group is aggregated map-side, and
-    the result is sent to the at most ``SALTS`` parts of it. A null key has no group. ``only``
-    picks the rows to return; the aggregate sees all of them.
+    Unlike a window this never gathers a group in one task. A null key has no group.
     """
-    only = F.lit(True) if only is None else only
-    salted = _salted(rows, spread_by)
-    values = (
-        salted.groupBy(key)
-        .agg(aggregate, F.collect_set(F.when(only, F.col(_SALT))).alias(_SALT))
-        .withColumn(_SALT, F.explode(_SALT))
-    )
-    return salted.where(only).join(values, [key, _SALT], "left").drop(_SALT)
+    values = rows.where(F.col(key).isNotNull()).groupBy(key).agg(aggregate)
+    joined = salted_join(rows, values, [key], spread_by, "left")
+    return joined.select(key, *(name for name in joined.columns if name != key))

@@ -47,17 +47,15 @@ def feed_drift(orders: DataFrame) -> DataFrame:
     old, new = F.col("old") + DRIFT_SMOOTHING, F.col("new") + DRIFT_SMOOTHING
     log_ratio = F.log(new / old)
     index = F.sum(new * log_ratio) / F.sum(new) - F.sum(old * log_ratio) / F.sum(old)
-    return counts.groupBy("column_name").agg(
+    drift = counts.groupBy("column_name").agg(
         F.count("*").alias("categories"),
         F.count_if(F.col("old") == 0).alias("new_categories"),
         F.count_if(F.col("new") == 0).alias("lost_categories"),
         F.greatest(index, F.lit(0.0)).alias("stability_index"),
-    ).join(_drift_columns(orders), "column_name", "right").fillna(0)
-
-
-def _drift_columns(orders: DataFrame) -> DataFrame:
+    )
     names = F.explode(F.lit(list(DRIFT_COLUMNS))).alias("column_name")
-    return orders.sparkSession.range(1, numPartitions=1).select(names)
+    columns = orders.sparkSession.range(1, numPartitions=1).select(names)
+    return columns.join(drift, "column_name", "left").fillna(0)
 
 
 def order_value_outliers(orders: DataFrame, spreads: int = OUTLIER_SPREADS) -> DataFrame:

@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from ordermill.operators.joins import null_safe_join
 
+BANDS_PER_LOG_UNIT = 4096
 
-def magnitude_band(value: str, per_unit: int = 64) -> Column:
+
+def magnitude_band(value: str) -> Column:
     """An order-preserving band on a logarithmic scale.
 
-    By default a band is about 1.6% wide, and all finite doubles span fewer than 100,000 of them.
+    A band is about 0.025% wide; the numbers up to a billion span some 85,000 of them.
     """
-    return (F.signum(value) * F.floor(per_unit * F.log1p(F.abs(value)))).cast("int")
+    return (F.signum(value) * F.floor(BANDS_PER_LOG_UNIT * F.log1p(F.abs(value)))).cast("int")
 
 
 def with_rows_before(

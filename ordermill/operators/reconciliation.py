@@ -1,11 +1,15 @@
 """Explaining differences between layers: lost rows, surplus customers, disagreeing copies."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.money import or_zero, rounded_usd, total_units
 from ordermill.functions.text import is_filled, trimmed
-from ordermill.schema import GROSS, HISTORICAL, ORDER, ORDER_COLUMNS, SOURCE, USER
+from ordermill.operators.joins import lookup_join
+from ordermill.schema import DATE, GROSS, HISTORICAL, ORDER, ORDER_COLUMNS, SOURCE, USER
+from ordermill.sources.workspace import checkpointed
 
 
 def customer_counts(raw: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -65,31 +69,35 @@ def trace_customers(standardised: DataFrame, orders: DataFrame, customers: DataF
     )
 
 
-def _name_if_varying(column: str) -> Column:
-    return F.expr(
-        f"""CASE WHEN min({column}) <> max({column}) OR count({column}) NOT IN (0, count(*))
-                 THEN '{column}' END"""
+def _differing_columns(columns: Sequence[str]) -> Column:
+    """Aggregate: the names of the ``columns`` with more than one value, null counting as one."""
+    names = (
+        f"if(min({name}) <> max({name}) OR count({name}) NOT IN (0, count(*)), '{name}', NULL)"
+        for name in columns
     )
+    return F.expr(f"concat_ws(',', {', '.join(names)})").alias("differing_columns")
 
 
 def duplicate_conflicts(standardised: DataFrame) -> DataFrame:
-    """Each repeated order with its number of distinct versions and the columns that differ."""
+    """Each repeated order with its number of distinct versions and the columns that differ.
+
+    Most orders come once, so the ids that repeat are found first and only their rows are compared.
+    """
     compared = [name for name in ORDER_COLUMNS if name != ORDER]
+    repeated = checkpointed(
+        standardised.groupBy(ORDER).count().where(is_filled(ORDER) & (F.col("count") > 1))
+    )
     versions = (
-        standardised.where(is_filled(ORDER))
+        lookup_join(standardised, repeated.select(ORDER), [ORDER], [USER, DATE], "left_semi")
         .groupBy(ORDER, *compared)
         .agg(
             F.count("*").alias("rows"),
             F.count_if(F.col(SOURCE) == HISTORICAL).alias("historical_rows"),
         )
     )
-    return (
-        versions.groupBy(ORDER)
-        .agg(
-            F.sum("rows").alias("copies"),
-            F.sum("historical_rows").between(1, F.sum("rows") - 1).alias("in_both_feeds"),
-            F.count("*").alias("versions"),
-            F.concat_ws(",", *map(_name_if_varying, compared)).alias("differing_columns"),
-        )
-        .where(F.col("copies") > 1)
+    return versions.groupBy(ORDER).agg(
+        F.sum("rows").alias("copies"),
+        F.sum("historical_rows").between(1, F.sum("rows") - 1).alias("in_both_feeds"),
+        F.count("*").alias("versions"),
+        _differing_columns(compared),
     )

@@ -19,6 +19,7 @@ FREQUENT_COLUMNS = (USER, PROMO, CITY)
 FREQUENT_COUNTERS = 6000
 FREQUENT_SHARE = 0.00375
 MOST_FREQUENT_VALUES = 400
+MERGE_BRANCHES = 512
 
 
 def _user_key() -> Column:
@@ -103,17 +104,22 @@ def order_value_quantiles(orders: DataFrame) -> DataFrame:
 
 
 def frequent_values(orders: DataFrame) -> DataFrame:
-    """The accounts, promo codes and cities that hold about 0.5% of the lines or more. One scan."""
-    summaries = ", ".join(
-        f"struct('{name}' AS column_name, count({name}) AS non_null_rows,"
-        f" approx_top_k({name}, {MOST_FREQUENT_VALUES}, {FREQUENT_COUNTERS})"
-        f" FILTER (WHERE {name} IS NOT NULL) AS commonest)"
-        for name in FREQUENT_COLUMNS
-    )
+    """The accounts, promo codes and cities that hold about 0.5% of the lines or more. One scan.
+
+    The tasks' summaries are merged in two steps, so that no task has to read all of them.
+    """
+    partial = F.expr(f"approx_top_k_accumulate(value, {FREQUENT_COUNTERS})")
+    merged = F.expr(f"approx_top_k_combine(summary, {FREQUENT_COUNTERS})")
+    commonest = F.expr(f"approx_top_k_estimate(summary, {MOST_FREQUENT_VALUES})")
     return (
-        orders.selectExpr(f"array({summaries}) AS summaries")
-        .select(F.inline("summaries"))
-        .select("*", F.inline("commonest").alias("frequent_value", "approx_orders"))
+        orders.unpivot([], list(FREQUENT_COLUMNS), "column_name", "value")
+        .where(F.col("value").isNotNull())
+        .withColumn("branch", F.spark_partition_id() % MERGE_BRANCHES)
+        .groupBy("column_name", "branch")
+        .agg(F.count("*").alias("rows"), partial.alias("summary"))
+        .groupBy("column_name")
+        .agg(F.sum("rows").alias("non_null_rows"), merged.alias("summary"))
+        .select("*", F.inline(commonest).alias("frequent_value", "approx_orders"))
         .where(F.col("approx_orders") >= FREQUENT_SHARE * F.col("non_null_rows"))
         .select("column_name", "frequent_value", "non_null_rows", "approx_orders")
     )

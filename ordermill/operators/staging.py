@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ordermill.functions.lifecycle import last_known
 from ordermill.functions.parsing import finite, parse_date, parse_number
 from ordermill.functions.text import title_case, trimmed
-from ordermill.operators.joins import lookup_join, with_group_value
+from ordermill.operators.joins import lookup_join, salted_join
 from ordermill.schema import (
     AUDIT_COLUMNS,
     CITY,
@@ -74,14 +74,10 @@ def standardise(typed: DataFrame) -> DataFrame:
     )
 
 
-def _user_country() -> Column:
-    return last_known(COUNTRY)[COUNTRY].alias("user_country")
-
-
 def country_per_user(standardised: DataFrame) -> DataFrame:
     """The last delivered country of every user who has one."""
     known = standardised.where(F.col(USER).isNotNull() & F.col(COUNTRY).isNotNull())
-    return known.groupBy(USER).agg(_user_country())
+    return known.groupBy(USER).agg(last_known(COUNTRY)[COUNTRY].alias("user_country"))
 
 
 def city_lookup(cities: DataFrame) -> DataFrame:
@@ -91,11 +87,9 @@ def city_lookup(cities: DataFrame) -> DataFrame:
 
 def country_candidates(standardised: DataFrame, cities: DataFrame) -> DataFrame:
     """The rows without a country, with the ``user_country`` and ``city_country`` they may take."""
-    spread_by = (ORDER, DATE)
-    lacking = with_group_value(
-        standardised, USER, _user_country(), spread_by, only=F.col(COUNTRY).isNull()
-    )
-    return lookup_join(lacking, city_lookup(cities), [CITY], spread_by)
+    lacking = standardised.where(F.col(COUNTRY).isNull())
+    by_user = salted_join(lacking, country_per_user(standardised), [USER], [ORDER], "left")
+    return lookup_join(by_user, city_lookup(cities), [CITY], spread_by=[ORDER])
 
 
 def fill_countries(standardised: DataFrame, cities: DataFrame) -> DataFrame:

@@ -16,12 +16,10 @@ from ordermill.operators import (
 )
 from ordermill.plans import AS_OF
 from ordermill.plans.staging.layers import FeedLayers
-from ordermill.schema import USER
+from ordermill.schema import CUSTOMER_TABLE, USER
 from ordermill.sources.inputs import read_order_lines
 from ordermill.sources.tables import Warehouse
 
-CUSTOMER_TABLE = "master_customer"
-
 
 def master_customer(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF

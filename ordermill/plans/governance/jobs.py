@@ -11,14 +11,12 @@ from pyspark.sql import functions as F
 from ordermill.operators import dictionary, quality, revenue_views
 from ordermill.operators.customers import customer_table, validate_customers
 from ordermill.plans import AS_OF
-from ordermill.plans.customers.jobs import CUSTOMER_TABLE
 from ordermill.plans.staging import chain
+from ordermill.schema import CUSTOMER_TABLE, ORDER_TABLE
 from ordermill.sources.catalog import Catalog
 from ordermill.sources.inputs import read_notes, read_order_lines
 from ordermill.sources.tables import Warehouse
 
-ORDER_TABLE = chain.PUBLISHED.table
-
 
 def _store_customers(warehouse: Warehouse, orders: DataFrame, as_of: date) -> DataFrame:
     table = warehouse.table(CUSTOMER_TABLE)
@@ -39,7 +37,8 @@ def _publish_tables(
     catalog = Catalog(warehouse, database)
     for name, rows in tables.items():
         catalog.register(name, warehouse.table(name).location(), rows.schema)
-        catalog.describe(name, {n.column_name: n.description for n in current if n[0] == name})
+        own = (note for note in current if note.table_name == name)
+        catalog.describe(name, {note.column_name: note.description for note in own})
     return catalog
 
 

@@ -1,7 +1,8 @@
 """Incremental jobs. Each can be stopped, repeated or given loads again without harm.
 
 A job stores its starting table on first use of an output folder and afterwards writes only the
-rows that a batch of loads changes.
+rows that a batch of loads changes. The order tables are bucketed by order id, so a merge shuffles
+the load and leaves the table where it is.
 """
 
 from collections.abc import Callable
@@ -16,8 +17,7 @@ from ordermill.operators.customers import customer_table, validate_customers
 from ordermill.operators.joins import lookup_join
 from ordermill.operators.validation import validate
 from ordermill.plans import AS_OF, AS_OF_AFTER_LOADS
-from ordermill.plans.customers.jobs import CUSTOMER_TABLE
-from ordermill.schema import DELIVERY, LOADED_AT, ORDER, PUBLISHED_COLUMNS
+from ordermill.schema import CUSTOMER_TABLE, DELIVERY, LOADED_AT, ORDER, PUBLISHED_COLUMNS
 from ordermill.sources.inputs import read_order_lines, read_updates
 from ordermill.sources.tables import Table, Warehouse
 from ordermill.sources.workspace import checkpointed
@@ -53,8 +53,8 @@ def append_new_orders(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Add the orders that the table lacks; whatever was loaded first stays authoritative."""
-    warehouse = Warehouse(spark, output_dir)
-    table, updates = warehouse.table("orders_appended"), read_updates(spark, data_dir)
+    warehouse, updates = Warehouse(spark, output_dir), read_updates(spark, data_dir)
+    table = warehouse.table("orders_appended", bucket_by=[ORDER])
     start = read_order_lines(spark, data_dir).select(*PUBLISHED_COLUMNS)
     return _apply_loads(warehouse, table, start, updates, batches, merges.new_orders)
 
@@ -63,8 +63,8 @@ def upsert_order_updates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Merge new orders, status changes and corrections, so that each line shows its last state."""
-    warehouse = Warehouse(spark, output_dir)
-    table, updates = warehouse.table("orders_merged", [ORDER]), read_updates(spark, data_dir)
+    warehouse, updates = Warehouse(spark, output_dir), read_updates(spark, data_dir)
+    table = warehouse.table("orders_merged", key=[ORDER], bucket_by=[ORDER])
     start = merges.mergeable(read_order_lines(spark, data_dir))
     merged = _apply_loads(warehouse, table, start, updates, batches, merges.newer_lines)
     return merges.with_merge_action(merged)

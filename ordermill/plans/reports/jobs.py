@@ -10,7 +10,7 @@ from ordermill.operators import exchange_rates, profitability, revenue_views
 from ordermill.operators.validation import require_whole_shares
 from ordermill.sources import files
 from ordermill.sources.catalog import Catalog
-from ordermill.sources.inputs import read_order_lines, table_path
+from ordermill.sources.inputs import order_lines_path, read_order_lines
 from ordermill.sources.tables import Warehouse
 
 
@@ -23,7 +23,7 @@ def _publish(
         report.createOrReplaceTempView(name)
         return report
     catalog = Catalog(Warehouse(spark), database)
-    location = files.qualified(spark, table_path(data_dir, "order_lines"))
+    location = files.qualified(spark, order_lines_path(spark, data_dir))
     catalog.register("order_lines", location, orders.schema)
     return catalog.publish_view(name, report_sql, "order_lines")
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ordermill.operators import staging
 from ordermill.operators.validation import validate
-from ordermill.schema import COUNTRY, NUMBERS, ORDER, PLATFORM, PROMO, SOURCE
+from ordermill.schema import COUNTRY, NUMBERS, ORDER, ORDER_TABLE, PLATFORM, PROMO, SOURCE
 from ordermill.sources.inputs import read_cities, read_feeds
 from ordermill.sources.tables import Warehouse
 
@@ -47,7 +47,7 @@ CLEAN = Stage(
     "clean", "orders_clean", {"an unflagged gap": f"{COUNTRY} IS NULL AND NOT country_was_null"}
 )
 DEDUPED = Stage("deduped", "orders_deduped", {}, keeps_every_row=False, unique=ORDER)
-PUBLISHED = Stage("published", "orders", _NO_LINEAGE)
+PUBLISHED = Stage("published", ORDER_TABLE, _NO_LINEAGE)
 STAGES = (RAW_UNION, TYPED, STANDARDISED, CLEAN, DEDUPED, PUBLISHED)
 
 

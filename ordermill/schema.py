@@ -44,6 +44,10 @@ INCREMENTAL = "incremental"
 
 REFUNDED = "refunded"
 
+# The two tables that analysts query.
+ORDER_TABLE = "orders"
+CUSTOMER_TABLE = "master_customer"
+
 
 def _struct(types: dict[str, DataType]) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in types.items()])

@@ -33,9 +33,13 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(target, False).close()
 
 
-def move(spark: SparkSession, source: str, destination: str) -> None:
-    """Rename a file or folder, creating the destination's parent if need be."""
-    file_system, origin = _resolve(spark, source)
-    _, target = _resolve(spark, destination)
-    if not (file_system.mkdirs(target.getParent()) and file_system.rename(origin, target)):
-        raise OSError(f"Could not move {source} to {destination}")
+def is_folder(spark: SparkSession, path: str) -> bool:
+    file_system, target = _resolve(spark, path)
+    return file_system.getFileStatus(target).isDirectory()
+
+
+def version_of(spark: SparkSession, path: str) -> str:
+    """A text that changes whenever the file is written again."""
+    file_system, target = _resolve(spark, path)
+    status = file_system.getFileStatus(target)
+    return f"{status.getLen()}at{status.getModificationTime()}"

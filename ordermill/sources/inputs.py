@@ -5,60 +5,78 @@ from pyspark.sql import functions as F
 
 from ordermill import schema
 from ordermill.operators.joins import lookup_join
-from ordermill.sources import files
+from ordermill.sources import files, starter_data
+from ordermill.sources.tables import Warehouse
 from ordermill.sources.workspace import checkpointed
 
 FEED_TABLES = {schema.HISTORICAL: "orders_historical", schema.RECENT: "orders_2024_2025"}
-
-# Starter list of cities that identify their country, for folders without a curated list.
-STARTER_CITIES = {
-    "US": ("New York", "Los Angeles", "Chicago", "Houston"),
-    "GB": ("London", "Manchester", "Birmingham"),
-    "DE": ("Berlin", "Munich", "Hamburg"),
-    "FR": ("Paris", "Lyon"),
-    "ES": ("Madrid", "Barcelona"),
-    "IT": ("Rome", "Milan"),
-    "NL": ("Amsterdam", "Rotterdam"),
-    "AU": ("Sydney", "Melbourne"),
-    "CA": ("Toronto", "Vancouver"),
-}
+UPDATES_TABLE = "order_updates"
 
 
 class MissingColumns(ValueError):
     """A delivered feed lacks some of the order columns."""
 
 
-def table_path(data_dir: str, name: str) -> str:
-    return f"{str(data_dir).rstrip('/')}/{name}.parquet"
+def table_path(data_dir: str, name: str, extension: str = "parquet") -> str:
+    return f"{str(data_dir).rstrip('/')}/{name}.{extension}"
+
 
+def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One raw feed as the 15 order columns, matched by name, all text.
 
-def read_feed(spark: SparkSession, path: str) -> DataFrame:
-    """One raw feed as the 15 order columns, matched by name, all text."""
-    delivered = spark.read.parquet(path)
-    missing = [name for name in schema.ORDER_COLUMNS if name not in delivered.columns]
+    A feed may also be ``<name>.csv``, well formed and with a header.
+    """
+    parquet, csv = table_path(data_dir, name), table_path(data_dir, name, "csv")
+    if files.exists(spark, parquet) or not files.exists(spark, csv):
+        delivered = spark.read.parquet(parquet)
+    else:
+        delivered = spark.read.csv(
+            csv, header=True, escape='"', enforceSchema=False, mode="FAILFAST"
+        )
+    missing = [column for column in schema.ORDER_COLUMNS if column not in delivered.columns]
     if missing:
-        raise MissingColumns(f"Feed {path} lacks the columns: {', '.join(missing)}")
+        raise MissingColumns(f"Feed {name} in {data_dir} lacks the columns: {', '.join(missing)}")
     return delivered.to(schema.FEED_SCHEMA)
 
 
 def read_feeds(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """Both raw feeds, by lineage tag."""
-    return {tag: read_feed(spark, table_path(data_dir, name)) for tag, name in FEED_TABLES.items()}
+    return {tag: read_feed(spark, data_dir, name) for tag, name in FEED_TABLES.items()}
+
+
+def order_lines_path(spark: SparkSession, data_dir: str) -> str:
+    """Where a folder keeps its order table: ``order_lines``, or the orders published into it."""
+    path = table_path(data_dir, "order_lines")
+    if files.exists(spark, path):
+        return path
+    published = Warehouse(spark, data_dir).table(schema.ORDER_TABLE)
+    if not published.exists():
+        raise FileNotFoundError(f"{data_dir} has neither order_lines nor published orders.")
+    return published.location()
 
 
 def read_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standing order table: typed, one row per order id."""
-    return spark.read.schema(schema.ORDER_LINES_SCHEMA).parquet(table_path(data_dir, "order_lines"))
+    return spark.read.schema(schema.ORDER_LINES_SCHEMA).parquet(order_lines_path(spark, data_dir))
 
 
 def read_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incremental loads; each row is a whole version of one order line."""
-    return spark.read.schema(schema.UPDATES_SCHEMA).parquet(table_path(data_dir, "order_updates"))
+    return spark.read.schema(schema.UPDATES_SCHEMA).parquet(table_path(data_dir, UPDATES_TABLE))
 
 
 def read_notes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every revision of the descriptions that analysts wrote."""
-    return spark.read.schema(schema.NOTES_SCHEMA).parquet(table_path(data_dir, "column_notes"))
+    """Every revision of the analysts' descriptions, or the starter ones if the folder has none."""
+    path = table_path(data_dir, "column_notes")
+    if files.exists(spark, path):
+        return spark.read.schema(schema.NOTES_SCHEMA).parquet(path)
+    notes = (
+        (table, column, text)
+        for table, texts in starter_data.DESCRIPTIONS.items()
+        for column, text in texts.items()
+    )
+    rows = [(number, *note, None) for number, note in enumerate(notes)]
+    return spark.createDataFrame(rows, schema.NOTES_SCHEMA)
 
 
 def read_cities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,19 +84,16 @@ def read_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     path = table_path(data_dir, "city_countries")
     if files.exists(spark, path):
         return spark.read.schema(schema.CITIES_SCHEMA).parquet(path)
-    pairs = [(city, country) for country, cities in STARTER_CITIES.items() for city in cities]
+    pairs = [(city, code) for code, cities in starter_data.CITIES.items() for city in cities]
     return spark.createDataFrame(pairs, schema.CITIES_SCHEMA)
 
 
 def read_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delivered exports, one row per physical line.
-
-    They come from the table ``order_csv_lines`` or, failing that, from the folder's ``*.csv`` files.
-    """
+    """Delivered exports, one row per line: ``order_csv_lines``, or else the folder's CSV files."""
     path = table_path(data_dir, "order_csv_lines")
     if files.exists(spark, path):
         return spark.read.schema(schema.CSV_LINES_SCHEMA).parquet(path)
-    return read_text_lines(spark, f"{data_dir}/*.csv")
+    return read_text_lines(spark, table_path(data_dir, "*", "csv"))
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:

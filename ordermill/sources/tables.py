@@ -5,6 +5,7 @@ Every write goes to a new subfolder and counts only once a marker with the same
 an incremental load writes only the rows that it changes. Each table has one writer at a time.
 """
 
+import logging
 from collections.abc import Callable, Sequence
 from functools import reduce
 from typing import NamedTuple
@@ -16,9 +17,12 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 
 from ordermill.operators.joins import null_safe_join
 from ordermill.sources import files
+from ordermill.sources.buckets import bucket_count, read_bucketed, write_bucketed
 from ordermill.sources.workspace import new_run_folder
 
-Check = Callable[[DataFrame], None]
+log = logging.getLogger(__name__)
+
+Check = Callable[[DataFrame], object]
 
 # Upserts are merged on reading until there are this many; then they are folded into a snapshot.
 MAX_PENDING_UPSERTS = 24
@@ -30,29 +34,42 @@ _DELETED = "_deleted"
 class Commit(NamedTuple):
     """One finished write. ``label`` is the writer's name for it, such as a run or batch number."""
 
-    number: str
+    number: int
     kind: str
+    buckets: int
     token: str
     label: str
 
+    @classmethod
+    def from_name(cls, name: str) -> "Commit":
+        number, kind, buckets, token, label = name.split("-", 4)
+        return cls(int(number), kind, int(buckets), token, label)
+
     @property
-    def folder(self) -> str:
-        return "-".join(self)
+    def name(self) -> str:
+        return f"{self.number:08d}-{self.kind}-{self.buckets}-{self.token}-{self.label}"
 
 
 class Table:
-    """A stored table. With a ``key`` it takes upserts, without one appends."""
+    """A stored table. With a ``key`` it takes upserts, without one appends.
+
+    ``bucket_by`` names columns that identify a row and are never null. Snapshots are bucketed on
+    them, so matching a load against the table shuffles the load alone.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()):
+    def __init__(
+        self, spark: SparkSession, path: str, key: Sequence[str] = (), bucket_by: Sequence[str] = ()
+    ):
         self.spark = spark
         self.path = path
         self.key = list(key)
+        self.bucket_by = list(bucket_by)
         self._schema: StructType | None = None
 
     def commits(self) -> list[Commit]:
         """The writes that make up the table now: the last snapshot and all after it."""
         names = files.list_names(self.spark, f"{self.path}/_commits")
-        commits = [Commit(*name.split("-", 3)) for name in names]
+        commits = [Commit.from_name(name) for name in names]
         snapshots = [index for index, commit in enumerate(commits) if commit.kind == _SNAPSHOT]
         return commits[max(snapshots, default=0) :]
 
@@ -64,38 +81,63 @@ class Table:
         return commits[-1].label if commits else None
 
     def location(self) -> str:
-        """The one folder that holds the whole table, for a catalog entry."""
+        """The one folder that holds the whole table, for a catalog entry or another reader."""
         commits = self.commits()
         if [commit.kind for commit in commits] != [_SNAPSHOT]:
-            raise ValueError(f"{self.path} is not a single snapshot; replace it with its own rows.")
+            raise ValueError(f"{self.path} is not a single snapshot; compact it first.")
         return self._folder(commits[0])
 
+    def unused_folders(self) -> list[str]:
+        """Replaced and unfinished writes, which the owner may delete while no job is running."""
+        in_use = {"_commits", *(commit.name for commit in self.commits())}
+        names = files.list_names(self.spark, self.path)
+        return [f"{self.path}/{name}" for name in names if name not in in_use]
+
     def read(self) -> DataFrame:
+        """The rows of the table as of its last commit."""
         commits = self.commits()
         if not commits:
             raise FileNotFoundError(f"No complete table at {self.path}")
-        whole = [commit for commit in commits if commit.kind != _UPSERT]
-        upserts = [commit for commit in commits if commit.kind == _UPSERT]
-        if not upserts:
-            return self._scan(whole, self._schema)
-        changes = self._latest_changes(upserts)
-        return self._apply(changes, self._scan(whole, self._schema) if whole else None)
+        schema = self._schema or _row_schema(self.spark.read.parquet(self._folder(commits[-1])))
+        snapshot, appends, upserts = (
+            [commit for commit in commits if commit.kind == kind]
+            for kind in (_SNAPSHOT, _APPEND, _UPSERT)
+        )
+        parts = [self._scan(part, schema) for part in (snapshot, appends) if part]
+        if upserts:
+            if not self.key:
+                raise ValueError(f"{self.path} holds upserts; open it with its key.")
+            changes = self._latest_changes(upserts, schema)
+            parts = [self._without_keys(part, changes.select(*self.key)) for part in parts]
+            parts.append(changes.where(~F.col(_DELETED)).drop(_DELETED))
+        return reduce(DataFrame.unionByName, parts)
 
     def read_or_empty(self, like: DataFrame) -> DataFrame:
         """The table, or no rows with the columns of ``like`` before its first write."""
         return self.read() if self.exists() else like.where(F.lit(False))
 
-    def replace(self, rows: DataFrame, label: str = "0", check: Check | None = None) -> DataFrame:
+    def replace(
+        self,
+        rows: DataFrame,
+        label: str = "0",
+        check: Check | None = None,
+        rows_per_file: int | None = None,
+    ) -> DataFrame:
         """Make ``rows`` the table and return them as stored.
 
         ``check`` sees the stored rows first; if it raises, the earlier table stays in place.
         """
-        return self._scan([self._commit(rows, _SNAPSHOT, label, check)], self._schema)
+        commit = self._write(rows, _SNAPSHOT, label, rows_per_file)
+        stored = self._scan([commit], rows.schema)
+        if check:
+            check(stored)
+        self._publish(commit, rows)
+        return stored
 
     def append(self, rows: DataFrame, label: str = "0") -> None:
         if self.key:
             raise ValueError(f"{self.path} has a key; use upsert.")
-        self._commit(rows, _APPEND, label)
+        self._publish(self._write(rows, _APPEND, label), rows)
 
     def append_missing(self, rows: DataFrame, ids: Sequence[str], label: str = "0") -> None:
         """Append the rows whose non-null ``ids`` are not stored, so a repeat adds nothing."""
@@ -113,9 +155,9 @@ class Table:
         if deleted is not None:
             removals = deleted.select(*self.key, F.lit(True).alias(_DELETED))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        self._commit(changes, _UPSERT, label)
+        self._publish(self._write(changes, _UPSERT, label), rows)
         if len(self.commits()) > MAX_PENDING_UPSERTS:
-            self.replace(self.read(), label)
+            self.compact()
 
     def add(self, rows: DataFrame, label: str = "0") -> None:
         """Upsert ``rows`` if the table has a key, else append them."""
@@ -124,49 +166,66 @@ class Table:
         else:
             self.append(rows, label)
 
-    def _commit(self, rows: DataFrame, kind: str, label: str, check: Check | None = None) -> Commit:
+    def compact(self) -> None:
+        """Fold all writes into one snapshot with the same rows and the last label."""
+        self.replace(self.read(), self.last_label())
+
+    def _write(
+        self, rows: DataFrame, kind: str, label: str, rows_per_file: int | None = None
+    ) -> Commit:
+        """Store ``rows`` in a new folder that no reader sees yet."""
         earlier = self.commits()
-        number = int(earlier[-1].number) + 1 if earlier else 1
-        commit = Commit(f"{number:08d}", kind, uuid4().hex[:8], label)
-        rows.write.parquet(self._folder(commit))
-        schema = StructType([field for field in rows.schema if field.name != _DELETED])
-        if check:
-            check(self._scan([commit], schema))
-        files.touch(self.spark, f"{self.path}/_commits/{commit.folder}")
-        self._schema = schema
+        number = earlier[-1].number + 1 if earlier else 1
+        buckets = bucket_count(rows) if self.bucket_by and kind == _SNAPSHOT else 0
+        commit = Commit(number, kind, buckets, uuid4().hex[:8], label)
+        if buckets:
+            write_bucketed(rows, self._folder(commit), self.bucket_by, buckets)
+        else:
+            options = {"maxRecordsPerFile": rows_per_file} if rows_per_file else {}
+            rows.write.options(**options).parquet(self._folder(commit))
         return commit
 
+    def _publish(self, commit: Commit, rows: DataFrame) -> None:
+        files.touch(self.spark, f"{self.path}/_commits/{commit.name}")
+        self._schema = rows.schema
+        log.info("Committed %s", self._folder(commit))
+
     def _folder(self, commit: Commit) -> str:
-        return f"{self.path}/{commit.folder}"
+        return f"{self.path}/{commit.name}"
 
-    def _scan(self, commits: Sequence[Commit], schema: StructType | None) -> DataFrame:
-        reader = self.spark.read.schema(schema) if schema else self.spark.read
-        return reader.parquet(*map(self._folder, commits))
+    def _scan(self, commits: Sequence[Commit], schema: StructType) -> DataFrame:
+        folders, buckets = [self._folder(commit) for commit in commits], commits[0].buckets
+        if buckets and self.bucket_by:
+            return read_bucketed(self.spark, folders[0], schema, self.bucket_by, buckets)
+        return self.spark.read.schema(schema).parquet(*folders)
 
-    def _latest_changes(self, upserts: Sequence[Commit]) -> DataFrame:
-        schema = self._schema and StructType([*self._schema, StructField(_DELETED, BooleanType())])
-        first = self._scan(upserts[:1], schema)
+    def _latest_changes(self, upserts: Sequence[Commit], schema: StructType) -> DataFrame:
+        """The last change of each key among ``upserts``."""
+        schema = StructType([*schema, StructField(_DELETED, BooleanType())])
         if len(upserts) == 1:
-            return first
+            return self._scan(upserts, schema)
         numbered = (
-            self._scan([commit], first.schema).withColumn("_commit", F.lit(int(commit.number)))
+            self._scan([commit], schema).withColumn("_commit", F.lit(commit.number))
             for commit in upserts
         )
-        values = F.struct(*(name for name in first.columns if name not in self.key))
+        values = F.struct(*(name for name in schema.names if name not in self.key))
         return (
             reduce(DataFrame.unionByName, numbered)
             .groupBy(*self.key)
             .agg(F.max_by(values, "_commit").alias("_latest"))
             .select(*self.key, "_latest.*")
-            .select(*first.columns)
+            .select(*schema.names)
         )
 
-    def _apply(self, changes: DataFrame, base: DataFrame | None) -> DataFrame:
-        kept = changes.where(~F.col(_DELETED)).drop(_DELETED)
-        if base is None:
-            return kept
-        untouched = null_safe_join(base, changes.select(*self.key), self.key, "left_anti")
-        return untouched.unionByName(kept)
+    def _without_keys(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
+        if self.bucket_by == self.key:
+            # Spark makes use of buckets under plain equality only.
+            return rows.join(keys, self.key, "left_anti").select(*rows.columns)
+        return null_safe_join(rows, keys, self.key, "left_anti")
+
+
+def _row_schema(written: DataFrame) -> StructType:
+    return written.drop(_DELETED).schema
 
 
 class Warehouse:
@@ -176,5 +235,5 @@ class Warehouse:
         self.spark = spark
         self.path = files.qualified(spark, str(output_dir or new_run_folder(spark)))
 
-    def table(self, name: str, key: Sequence[str] = ()) -> Table:
-        return Table(self.spark, f"{self.path}/{name}", key)
+    def table(self, name: str, key: Sequence[str] = (), bucket_by: Sequence[str] = ()) -> Table:
+        return Table(self.spark, f"{self.path}/{name}", key, bucket_by)

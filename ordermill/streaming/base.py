@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ordermill.sources.tables import Table, Warehouse
+from ordermill.streaming.sources import BATCHES, FolderStreams
 
 Write = tuple[Table, Callable[[DataFrame], DataFrame]]
 
@@ -14,20 +15,24 @@ Write = tuple[Table, Callable[[DataFrame], DataFrame]]
 class StreamJob:
     """A stream that maintains the table ``name`` in a warehouse.
 
-    Subclasses override up to three steps: :meth:`transform` for the stateful part on the stream,
-    :meth:`digest` for work on a micro-batch that several writes share, and :meth:`writes`. Each
-    write is committed under the batch number, so a batch that Spark delivers again after a stop
-    reaches only the tables that it had not reached yet.
+    Subclasses override up to four steps: :meth:`source`, :meth:`transform` for the stateful part
+    on the stream, :meth:`digest` for work on a micro-batch that several writes share, and
+    :meth:`writes`. Each write is committed under the batch number, so a batch that Spark delivers
+    again after a stop reaches only the tables that it had not reached yet.
     """
 
     name: str
     key: Sequence[str] = ()
+    bucket_by: Sequence[str] = ()
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
-        self.table = warehouse.table(self.name, self.key)
+        self.table = warehouse.table(self.name, self.key, self.bucket_by)
         self.folder = f"{warehouse.path}/streams/{self.name}"
 
+    def source(self, streams: FolderStreams) -> DataFrame:
+        return streams.updates()
+
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream
 
@@ -42,6 +47,13 @@ class StreamJob:
         """The maintained table as it stands."""
         return self.table.read()
 
+    def run(self, data_dir: str, batches: int = BATCHES, every: str | None = None) -> DataFrame:
+        """Stream the input of a data folder, wait for the query to end, and return the result."""
+        work_area = Warehouse(self.warehouse.spark, self.folder)
+        stream = self.source(FolderStreams(data_dir, work_area, batches))
+        self.start(stream, every).awaitTermination()
+        return self.result()
+
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run at an interval such as '1 minute' or, by default, until the input is used up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}

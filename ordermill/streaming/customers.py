@@ -31,7 +31,7 @@ class CustomerActivity(StreamJob):
     """
 
     name = "customer_activity"
-    key = (USER,)
+    key = bucket_by = (USER,)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         kinds = _COUNTED | {_PROFILE: "''"}
@@ -82,7 +82,7 @@ class OrderLabels(StreamJob):
     """
 
     name = "new_order_labels"
-    key = (ORDER,)
+    key = bucket_by = (ORDER,)
 
     def __init__(self, warehouse: Warehouse, stored_orders: DataFrame):
         super().__init__(warehouse)

@@ -1,82 +1,105 @@
-"""Jobs that replay a data folder through a stream and return the table that it has built.
+"""Jobs that stream the tables of a data folder and return the table that they maintain.
 
-To follow live data instead, start the same job class on a stream of your own; see the README.
+By default a job works off what is there in about ``batches`` micro-batches and ends. Run again with
+the same ``output_dir``, it carries on from its checkpoint and reads only new files. With ``every``,
+such as '1 minute', it keeps running and looks for new files at that interval.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ordermill.functions.parsing import parse_date
-from ordermill.functions.text import trimmed
-from ordermill.operators.staging import stack_feeds
-from ordermill.schema import DATE, LOADED_AT
-from ordermill.sources.inputs import read_cities, read_feeds, read_order_lines, read_updates
+from ordermill.sources.inputs import read_cities, read_order_lines
 from ordermill.sources.tables import Warehouse
-from ordermill.streaming.base import StreamJob
 from ordermill.streaming.customers import CustomerActivity, OrderLabels
 from ordermill.streaming.metrics import DailyBookings, LoadQuality
 from ordermill.streaming.orders import ChangeLog, CleanOrders, CurrentOrders, QuickRefunds
-from ordermill.streaming.replay import DELIVERIES, replay
-
-
-def _replay_updates(job: StreamJob, data_dir: str, deliveries: int) -> DataFrame:
-    return replay(job, read_updates(job.warehouse.spark, data_dir), F.col(LOADED_AT), deliveries)
+from ordermill.streaming.sources import BATCHES
 
 
 def stream_clean_orders(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int = BATCHES,
+    every: str | None = None,
 ) -> DataFrame:
     """Clean feed rows as they arrive, and quarantine those without an id or a date."""
     job = CleanOrders(Warehouse(spark, output_dir), read_cities(spark, data_dir))
-    arrival = parse_date(trimmed(DATE)).cast("timestamp")
-    return replay(job, stack_feeds(read_feeds(spark, data_dir)), arrival, deliveries)
+    return job.run(data_dir, batches, every)
 
 
 def stream_drop_replays(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int = BATCHES,
+    every: str | None = None,
 ) -> DataFrame:
     """Pass each order change on exactly once, although the source replays deliveries."""
-    return _replay_updates(ChangeLog(Warehouse(spark, output_dir)), data_dir, deliveries)
+    return ChangeLog(Warehouse(spark, output_dir)).run(data_dir, batches, every)
 
 
 def stream_order_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int = BATCHES,
+    every: str | None = None,
 ) -> DataFrame:
     """Keep the current state of each changed order up to date."""
-    return _replay_updates(CurrentOrders(Warehouse(spark, output_dir)), data_dir, deliveries)
+    return CurrentOrders(Warehouse(spark, output_dir)).run(data_dir, batches, every)
 
 
 def stream_daily_bookings(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int = BATCHES,
+    every: str | None = None,
 ) -> DataFrame:
     """Keep daily bookings per country that correct themselves as orders change."""
-    return _replay_updates(DailyBookings(Warehouse(spark, output_dir)), data_dir, deliveries)
+    return DailyBookings(Warehouse(spark, output_dir)).run(data_dir, batches, every)
 
 
 def stream_customer_activity(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int = BATCHES,
+    every: str | None = None,
 ) -> DataFrame:
     """Keep each customer's recent activity and latest platform current."""
-    return _replay_updates(CustomerActivity(Warehouse(spark, output_dir)), data_dir, deliveries)
+    return CustomerActivity(Warehouse(spark, output_dir)).run(data_dir, batches, every)
 
 
 def stream_order_lifecycle(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int = BATCHES,
+    every: str | None = None,
 ) -> DataFrame:
     """Label incoming orders against stored history, revising labels when earlier ones come late."""
     job = OrderLabels(Warehouse(spark, output_dir), read_order_lines(spark, data_dir))
-    return _replay_updates(job, data_dir, deliveries)
+    return job.run(data_dir, batches, every)
 
 
 def stream_quality_monitor(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int = BATCHES,
+    every: str | None = None,
 ) -> DataFrame:
     """Run the money rules and key checks on each hourly load, and count its late data."""
-    return _replay_updates(LoadQuality(Warehouse(spark, output_dir)), data_dir, deliveries)
+    return LoadQuality(Warehouse(spark, output_dir)).run(data_dir, batches, every)
 
 
 def stream_refund_matching(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int = BATCHES,
+    every: str | None = None,
 ) -> DataFrame:
     """Spot quick refunds by pairing each with the open voucher that it reverses."""
-    return _replay_updates(QuickRefunds(Warehouse(spark, output_dir)), data_dir, deliveries)
+    return QuickRefunds(Warehouse(spark, output_dir)).run(data_dir, batches, every)

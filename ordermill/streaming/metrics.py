@@ -32,7 +32,7 @@ class DailyBookings(StreamJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.ledger = warehouse.table("daily_bookings_ledger", [ORDER])
+        self.ledger = warehouse.table("daily_bookings_ledger", key=[ORDER], bucket_by=[ORDER])
 
     def digest(self, batch: DataFrame) -> DataFrame:
         """The new ledger entries, each with the ``stored`` one that it replaces."""

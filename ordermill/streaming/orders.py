@@ -23,6 +23,7 @@ from ordermill.schema import (
 from ordermill.sources.tables import Warehouse
 from ordermill.sources.workspace import checkpointed
 from ordermill.streaming.base import StreamJob, Write, mark_first_sight
+from ordermill.streaming.sources import FolderStreams
 
 OPEN_STATUS = "unredeemed"
 QUICK_REFUND_DAYS = 14
@@ -40,6 +41,9 @@ class CleanOrders(StreamJob):
         self.cities = cities
         self.quarantine = warehouse.table("stream_quarantine")
 
+    def source(self, streams: FolderStreams) -> DataFrame:
+        return streams.feeds()
+
     def writes(self) -> list[Write]:
         return [(self.quarantine, self._rejected), (self.table, self._cleaned)]
 
@@ -79,7 +83,7 @@ class CurrentOrders(StreamJob):
     """Keeps the latest version of every changed order; a batch writes only the orders it names."""
 
     name = "current_orders"
-    key = (ORDER,)
+    key = bucket_by = (ORDER,)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         totals = {"first_changed_at": F.min(CHANGED_AT), "deliveries": F.count("*")}
@@ -106,8 +110,11 @@ class QuickRefunds(StreamJob):
         orders = arrived.select(ORDER).distinct()
         known = lookup_join(self.events.read_or_empty(arrived), orders, [ORDER], event, "left_semi")
         unseen = arrived.distinct().join(known, event, "left_anti")
-        new, old = unseen.withColumn("is_new", F.lit(True)), known.withColumn("is_new", F.lit(False))
-        return checkpointed(new.unionByName(old))
+        return checkpointed(
+            unseen.withColumn("is_new", F.lit(True)).unionByName(
+                known.withColumn("is_new", F.lit(False))
+            )
+        )
 
     def writes(self) -> list[Write]:
         # Events go last: until they are stored, a repeated batch finds the same ones new.
@@ -135,7 +142,6 @@ class QuickRefunds(StreamJob):
             .join(refunds, [ORDER, "day"])
             .where(F.col("newly_opened") | F.col("newly_refunded"))
             .where(wait.between(0, QUICK_REFUND_DAYS * 24 * _MICROS_PER_HOUR))
-            .select(
-                ORDER, "opened_at", "refunded_at", (wait / _MICROS_PER_HOUR).alias("hours_to_refund")
-            )
+            .withColumn("hours_to_refund", wait / _MICROS_PER_HOUR)
+            .select(ORDER, "opened_at", "refunded_at", "hours_to_refund")
         )

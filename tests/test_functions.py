@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from ordermill.functions import money
-from ordermill.functions.csv_fields import split_fields, without_framing
+from ordermill.functions.csv_fields import is_well_formed, split_fields, unquoted, without_framing
 from ordermill.functions.parsing import finite, parse_date, parse_number
 from ordermill.functions.text import WHITE_SPACE, sql_text, title_case, trimmed
 from ordermill.schema import GROSS, RATE
@@ -68,12 +68,15 @@ def test_csv_fields_round_trip_through_a_csv_writer(spark):
     for quoting in (csv.QUOTE_MINIMAL, csv.QUOTE_ALL):
         text = io.StringIO()
         csv.writer(text, quoting=quoting).writerows(records)
-        assert evaluate(spark, split_fields(F.col("t")), t=text.getvalue().splitlines()) == records
+        lines = text.getvalue().splitlines()
+        assert all(evaluate(spark, is_well_formed(F.col("t"), width=2), t=lines))
+        first, second = zip(*evaluate(spark, split_fields(F.col("t")), t=lines), strict=True)
+        assert evaluate(spark, F.array(unquoted("a"), unquoted("b")), a=first, b=second) == records
 
 
-def test_unsound_quoting_gives_no_fields(spark):
+def test_unsound_quoting_is_not_well_formed(spark):
     lines = ['"a,b', 'a",b', '"a"b,c', ' "a",b', '"a" ,b', '"a"",b', 'a""b']
-    assert evaluate(spark, split_fields(F.col("t")), t=lines) == [None] * len(lines)
+    assert evaluate(spark, is_well_formed(F.col("t")), t=lines) == [False] * len(lines)
 
 
 def test_only_one_mark_and_one_return_are_framing(spark):

@@ -5,13 +5,13 @@ from datetime import date
 import pyarrow.parquet as pq
 import pytest
 
-from ordermill.schema import DATE, ORDER, UPDATES_SCHEMA
+from ordermill.schema import DATE, ORDER
 from ordermill.sources.tables import Warehouse
 from ordermill.streaming import jobs
 from ordermill.streaming.customers import OrderLabels
 from ordermill.streaming.metrics import DailyBookings
 from ordermill.streaming.orders import QuickRefunds
-from ordermill.streaming.replay import read_inbox
+from ordermill.streaming.sources import InputChanged
 from tests.builders import arrow_table, feed_row, line, update, write_folder
 from tests.compare import assert_matches_sql, values
 from tests.faults import stop_after_commit, stop_before_commit
@@ -41,15 +41,14 @@ def test_a_stream_resumes_after_a_stop(spark, awkward_dir, tmp_path, job, stop,
 
 @pytest.fixture
 def deliver(spark, tmp_path):
-    """Drops one file of updates into a job's inbox, runs the job and returns its table."""
-    inbox = tmp_path / "inbox"
+    """Adds one file of updates to a data folder, runs the job and returns its table."""
+    inbox = tmp_path / "order_updates.parquet"
     inbox.mkdir()
 
     def run(job, *updates):
         name = f"load-{len(list(inbox.iterdir()))}.parquet"
         pq.write_table(arrow_table("order_updates", updates), inbox / name)
-        job.start(read_inbox(spark, str(inbox), UPDATES_SCHEMA)).awaitTermination()
-        return job.result()
+        return job.run(str(tmp_path))
 
     return run
 
@@ -76,7 +75,7 @@ def test_a_late_order_overturns_a_label_and_a_late_version_restores_it(spark, or
 def test_a_refund_may_arrive_before_its_opening(spark, deliver):
     job = QuickRefunds(Warehouse(spark))
     assert deliver(job, update(1, 336, order="a", status="refunded")).isEmpty()
-    openings = (update(2, hours, order="a", status="unredeemed") for hours in (-0.01, 0, 0, 336, 337))
+    openings = (update(2, at, order="a", status="unredeemed") for at in (-0.01, 0, 0, 336, 337))
     assert values(deliver(job, *openings), "hours_to_refund") == [0.0, 336.0]
 
 
@@ -89,3 +88,11 @@ def test_quarantine_keeps_raw_values_and_a_reason(spark, tmp_path):
         (" \t", "2025-01-15", "no order id"),
         ("b", " n/a", "no valid date"),
     ]
+
+
+def test_a_rewritten_input_file_is_refused(spark, tmp_path):
+    data_dir = write_folder(tmp_path / "data", order_updates=[update(1, 0)])
+    jobs.stream_quality_monitor(spark, data_dir, str(tmp_path))
+    write_folder(tmp_path / "data", order_updates=[update(1, 0), update(2, 0)])
+    with pytest.raises(InputChanged):
+        jobs.stream_quality_monitor(spark, data_dir, str(tmp_path))
