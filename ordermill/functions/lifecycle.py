@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ordermill.schema import DATE, ORDER, REFUNDED, STATUS
+from ordermill.schema import DATE, ORDER, PARENT, REFUNDED, STATUS
 
 LAPSE_DAYS = 365
 NEW_CUSTOMER_DAYS = 90
@@ -25,6 +25,11 @@ def order_month() -> Column:
     return F.trunc(DATE, "month").alias("order_month")
 
 
+def checkout_id() -> Column:
+    """The line's parent; a line without one is a checkout of its own."""
+    return F.when(F.col(PARENT) != "", F.col(PARENT)).otherwise(F.col(ORDER)).alias("checkout_id")
+
+
 def order_type_sql(day: str, previous_day: str) -> str:
     return f"""CASE WHEN {previous_day} IS NULL THEN 'activation'
                     WHEN datediff({day}, {previous_day}) > {LAPSE_DAYS} THEN 'reactivation'

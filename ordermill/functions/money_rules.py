@@ -91,3 +91,7 @@ MONEY_RULES = {
 
 def breaks_any(rule_ids: Iterable[str] = tuple(MONEY_RULES)) -> Column:
     return reduce(or_, (MONEY_RULES[rule_id].is_broken() for rule_id in rule_ids))
+
+
+def has_plausible_rate() -> Column:
+    return (F.col(RATE) > 0) & (F.col(RATE) <= MAX_RATE)

@@ -7,6 +7,9 @@ from ordermill.operators.joins import lookup_join
 from ordermill.operators.ranking import magnitude_band, value_positions, with_rows_before
 from ordermill.sources.workspace import checkpointed
 
+# Standard errors on either side of an estimate that make a 95% confidence interval.
+Z_95 = 1.96
+
 _MEAN_RANK = "(rows_before + (count + 1) / 2)"
 
 

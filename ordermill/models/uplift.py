@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.money import usd
+from ordermill.models.evaluation import Z_95
 from ordermill.operators.cohorts import first_years
 from ordermill.operators.ranking import value_positions
 from ordermill.schema import COUNTRY, DATE, LIST_PRICE, PLATFORM, PROMO, RATE
@@ -19,7 +20,6 @@ from ordermill.sources.workspace import checkpointed
 # Outcomes are winsorised at this percentage on both sides: every customer still counts, but one
 # reseller or one wrong exchange rate no longer decides the answer.
 TAIL_PERCENT = 1
-Z_95 = 1.96
 
 
 def _outcomes(orders: DataFrame, as_of: date) -> DataFrame:

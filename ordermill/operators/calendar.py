@@ -7,6 +7,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ONE_DAY, ONE_MONTH = "INTERVAL 1 DAY", "INTERVAL 1 MONTH"
+SECONDS_PER_HOUR = 3600
+SECONDS_PER_DAY = 24 * SECONDS_PER_HOUR
+MICROS_PER_HOUR = SECONDS_PER_HOUR * 10**6
 
 
 def fill_gaps(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.lifecycle import is_sale, order_month
 from ordermill.functions.money import total_units, usd
-from ordermill.functions.money_rules import MAX_RATE
+from ordermill.functions.money_rules import has_plausible_rate
 from ordermill.functions.text import is_filled
 from ordermill.operators.joins import lookup_join
 from ordermill.schema import COUNTRY, DATE, GROSS, ORDER, RATE
@@ -15,10 +15,6 @@ from ordermill.sources.workspace import checkpointed
 QUOTED_PLACES = 6
 
 
-def _is_valid_rate() -> Column:
-    return (F.col(RATE) > 0) & (F.col(RATE) <= MAX_RATE)
-
-
 def _quoted_rate() -> Column:
     return F.round(RATE, QUOTED_PLACES)
 
@@ -44,7 +40,7 @@ def inconsistent_rates(orders: DataFrame) -> DataFrame:
 
 def usual_rates(orders: DataFrame) -> DataFrame:
     """Per country and order day: its commonest valid rate, or else the latest earlier one."""
-    valid = F.when(_is_valid_rate(), _quoted_rate()).alias("repaired_rate")
+    valid = F.when(has_plausible_rate(), _quoted_rate()).alias("repaired_rate")
     vote = F.struct(-F.col("lines"), "repaired_rate", F.col(DATE).alias("rate_date"))
     so_far = Window.partitionBy(COUNTRY).orderBy(DATE)
     return (
@@ -63,7 +59,7 @@ def propose_rates(orders: DataFrame) -> DataFrame:
     usual = F.col("repaired_rate")
     problem = (
         F.when(F.col(RATE).isNull(), "missing")
-        .when(~_is_valid_rate(), "out_of_range")
+        .when(~has_plausible_rate(), "out_of_range")
         .when((F.col(RATE) != usual) & (_quoted_rate() != usual), "deviant")
     )
     lines = orders.select(ORDER, COUNTRY, DATE, RATE)
@@ -78,12 +74,12 @@ def propose_rates(orders: DataFrame) -> DataFrame:
 
 def constant_currency_growth(orders: DataFrame) -> DataFrame:
     """Each country's monthly bookings against a year earlier, as reported and at the old rate."""
-    usable = F.col(DATE).isNotNull() & is_filled(COUNTRY) & (F.col(GROSS) > 0) & _is_valid_rate()
+    is_placed = F.col(DATE).isNotNull() & is_filled(COUNTRY)
     month_number = F.year("order_month") * 12 + F.month("order_month")
     year_ago = Window.partitionBy(COUNTRY).orderBy(month_number).rangeBetween(-12, -12)
     prior_usd, prior_local = F.max("gross_usd").over(year_ago), F.max("gross_local").over(year_ago)
     return (
-        orders.where(usable & is_sale())
+        orders.where(is_placed & is_sale() & (F.col(GROSS) > 0) & has_plausible_rate())
         .groupBy(COUNTRY, order_month())
         .agg(F.sum(GROSS).alias("gross_local"), usd(total_units(GROSS)).alias("gross_usd"))
         .withColumns(

@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.lifecycle import last_known
 from ordermill.functions.text import is_filled
+from ordermill.operators.calendar import SECONDS_PER_HOUR
 from ordermill.operators.lifecycle import customer_lines, timeline
 from ordermill.operators.merges import keyed
 from ordermill.schema import CHANGED_AT, COUNTRY, DATE, DELIVERY, ORDER, STATUS, USER
 
-_SECONDS_PER_HOUR = 3600
-
 
 def _follows(value: str, previous: str, window: WindowSpec) -> Column:
     """True if there is a previous row whose ``previous`` is this ``value``; null equals null."""
@@ -62,7 +61,7 @@ def status_periods(points: DataFrame) -> DataFrame:
     """
     in_hour = Window.partitionBy(ORDER, "hour").orderBy(CHANGED_AT)
     runs = (
-        points.withColumn("hour", F.floor(F.unix_seconds(CHANGED_AT) / _SECONDS_PER_HOUR))
+        points.withColumn("hour", F.floor(F.unix_seconds(CHANGED_AT) / SECONDS_PER_HOUR))
         .withColumn("repeats", _follows(STATUS, STATUS, in_hour))
         .where(~F.col("repeats"))
         .withColumns(

@@ -2,11 +2,12 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions.lifecycle import is_refund, order_month, standing
 from ordermill.functions.money import or_zero, usd, usd_units
+from ordermill.operators.calendar import SECONDS_PER_DAY
 from ordermill.operators.customers import customer_table
 from ordermill.operators.joins import lookup_join
 from ordermill.schema import (
@@ -67,8 +68,8 @@ def is_older_than_stored() -> Column:
     return F.struct(*VERSION) < _stored(VERSION)
 
 
-def new_orders(stored: DataFrame, updates: DataFrame) -> DataFrame:
-    """The first loaded version of each order that the table lacks."""
+def _first_loads(stored: DataFrame, updates: DataFrame) -> DataFrame:
+    """The first loaded update of each order that the table lacks."""
     precedence = (LOADED_AT, DATE, DELIVERY)
     first = F.min(F.struct(*precedence, *(name for name in LINE_VALUES if name != DATE)))
     known = stored.select(ORDER).join(keyed(updates), ORDER, "left_semi")
@@ -77,8 +78,27 @@ def new_orders(stored: DataFrame, updates: DataFrame) -> DataFrame:
         .groupBy(ORDER)
         .agg(first.alias("first"))
         .join(known, ORDER, "left_anti")
-        .select(ORDER, "first.*", F.lit(INCREMENTAL).alias(SOURCE))
-        .select(*PUBLISHED_COLUMNS)
+        .select(ORDER, "first.*")
+    )
+
+
+def new_orders(stored: DataFrame, updates: DataFrame) -> DataFrame:
+    """The lines to append: the first loaded version of each order that the table lacks."""
+    tagged = _first_loads(stored, updates).withColumn(SOURCE, F.lit(INCREMENTAL))
+    return tagged.select(*PUBLISHED_COLUMNS)
+
+
+def load_completeness(stored: DataFrame, updates: DataFrame) -> DataFrame:
+    """New orders by the days from their date to their first load (UTC), with a running share."""
+    load_day = F.floor(F.unix_seconds(LOADED_AT) / SECONDS_PER_DAY)
+    orders = F.sum("orders")
+    share = orders.over(Window.orderBy("days_to_load")) / orders.over(Window.partitionBy())
+    return (
+        _first_loads(stored, updates)
+        .where(F.col(DATE).isNotNull())
+        .groupBy((load_day - F.unix_date(DATE)).alias("days_to_load"))
+        .agg(F.count("*").alias("orders"))
+        .withColumn("loaded_share", share)
     )
 
 

@@ -3,25 +3,19 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermill.functions.lifecycle import first_line, is_refund, last_known, order_month, order_type
+from ordermill.functions.lifecycle import (
+    checkout_id,
+    first_line,
+    is_refund,
+    last_known,
+    order_month,
+    order_type,
+)
 from ordermill.functions.money import or_zero, rounded_usd, total_units, usd, usd_units
-from ordermill.functions.text import is_filled
 from ordermill.operators.joins import null_safe_join
 from ordermill.operators.lifecycle import USD_COLUMNS, customer_lines, timeline, yearly_spans
 from ordermill.operators.ranking import value_positions
-from ordermill.schema import (
-    COUNTRY,
-    DATE,
-    DISCOUNT,
-    GROSS,
-    MARGIN,
-    ORDER,
-    PARENT,
-    PLATFORM,
-    PROMO,
-    STATUS,
-    USER,
-)
+from ordermill.schema import COUNTRY, DATE, DISCOUNT, GROSS, MARGIN, PLATFORM, PROMO, STATUS, USER
 
 CUBE_DIMENSIONS = ("order_year", COUNTRY, PLATFORM)
 TOP_CUSTOMERS = 10
@@ -166,12 +160,11 @@ def promo_effectiveness(orders: DataFrame) -> DataFrame:
 
 
 def checkout_baskets(orders: DataFrame) -> DataFrame:
-    """One row per checkout; a line without a parent is a checkout of its own."""
-    checkout = F.when(is_filled(PARENT), F.col(PARENT)).otherwise(F.col(ORDER))
+    """One row per checkout, with its size, value and refund state."""
     lines, refunds = F.count("*"), F.count_if(is_refund())
     state = F.when(refunds == 0, "none").when(refunds == lines, "full").otherwise("partial")
     return (
-        orders.groupBy(checkout.alias("checkout_id"))
+        orders.groupBy(checkout_id())
         .agg(
             F.min(USER).alias(USER),
             F.min(DATE).alias("checkout_date"),

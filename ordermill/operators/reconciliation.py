@@ -5,12 +5,29 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.functions.lifecycle import checkout_id, is_sale
 from ordermill.functions.money import or_zero, rounded_usd, total_units
 from ordermill.functions.text import is_filled, trimmed
 from ordermill.operators.joins import lookup_join
-from ordermill.schema import DATE, GROSS, HISTORICAL, ORDER, ORDER_COLUMNS, SOURCE, USER
+from ordermill.schema import (
+    COUNTRY,
+    DATE,
+    GROSS,
+    HISTORICAL,
+    LIST_PRICE,
+    ORDER,
+    ORDER_COLUMNS,
+    PARENT,
+    PLATFORM,
+    RATE,
+    SOURCE,
+    USER,
+)
 from ordermill.sources.workspace import checkpointed
 
+# What all lines of one checkout should share.
+CHECKOUT_COLUMNS = (DATE, USER, COUNTRY, PLATFORM, RATE)
+
 
 def customer_counts(raw: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
     """The number of customers at each layer, and how far id variants inflate it."""
@@ -101,3 +118,33 @@ def duplicate_conflicts(standardised: DataFrame) -> DataFrame:
         F.count("*").alias("versions"),
         _differing_columns(compared),
     )
+
+
+def checkout_conflicts(orders: DataFrame) -> DataFrame:
+    """The checkouts whose lines disagree on something that is settled once per checkout."""
+    return (
+        orders.where(is_filled(PARENT))
+        .groupBy(PARENT)
+        .agg(F.count("*").alias("line_count"), _differing_columns(CHECKOUT_COLUMNS))
+        .where(is_filled("differing_columns"))
+    )
+
+
+def suspected_double_orders(orders: DataFrame) -> DataFrame:
+    """Paid sales that one user made at one price on one day in several checkouts.
+
+    A checkout that is submitted twice gets new ids, so deduplication by order id cannot see it.
+    Each group is one row, however many lines it has.
+    """
+    is_paid = is_sale() & (F.col(GROSS) > 0)
+    return (
+        orders.where(is_filled(USER) & F.col(DATE).isNotNull() & is_paid)
+        .groupBy(USER, DATE, LIST_PRICE, GROSS)
+        .agg(
+            F.count_distinct(checkout_id()).alias("checkouts"),
+            F.count("*").alias("line_count"),
+            F.min(ORDER).alias("first_order_uuid"),
+            F.max(ORDER).alias("last_order_uuid"),
+        )
+        .where(F.col("checkouts") > 1)
+    )

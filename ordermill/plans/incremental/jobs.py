@@ -122,3 +122,9 @@ def order_status_history(
             periods.upsert(revised, deleted=outdated.join(revised, periods.key, "left_anti"))
         points.append_missing(arrived, [DELIVERY])
     return periods.read()
+
+
+def load_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many days new orders take to be loaded, and so when a day's figures are final."""
+    orders, updates = read_order_lines(spark, data_dir), read_updates(spark, data_dir)
+    return merges.load_completeness(orders, updates)

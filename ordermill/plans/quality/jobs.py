@@ -6,7 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.functions.money_rules import MONEY_RULES
-from ordermill.operators import cities, exchange_rates, monitoring, quality, reconciliation, staging
+from ordermill.operators import (
+    cities,
+    cleaning_audit,
+    exchange_rates,
+    monitoring,
+    quality,
+    reconciliation,
+    staging,
+)
 from ordermill.operators.customers import customer_table
 from ordermill.plans import AS_OF
 from ordermill.plans.staging.layers import FeedLayers
@@ -36,6 +44,11 @@ def cast_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.cast_null_counts(FeedLayers(spark, data_dir).typed)
 
 
+def malformed_value_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show in which formats each feed delivers the dates and numbers that casting loses."""
+    return cleaning_audit.malformed_patterns(FeedLayers(spark, data_dir).raw)
+
+
 def standardised_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the standardised stage: which platforms and statuses occur, and how often."""
     return quality.value_counts(FeedLayers(spark, data_dir).standardised)
@@ -46,6 +59,12 @@ def country_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.country_resolution(FeedLayers(spark, data_dir).clean)
 
 
+def country_backfill_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how often filling by user and by city is right, on rows whose country is known."""
+    feeds = FeedLayers(spark, data_dir)
+    return cleaning_audit.backfill_accuracy(feeds.standardised, feeds.cities)
+
+
 def city_lookup_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which entries of the city list fill countries, and which the customers contradict."""
     feeds = FeedLayers(spark, data_dir)
@@ -59,6 +78,12 @@ def dedup_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.dedup_summary(rows, staging.drop_duplicate_orders(rows))
 
 
+def staging_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tie published rows and bookings back to the feeds, month by month."""
+    feeds = FeedLayers(spark, data_dir)
+    return cleaning_audit.control_totals(feeds.typed, feeds.published)
+
+
 def orders_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the order table: size, distinct keys, date range, missing countries and platforms."""
     return quality.orders_summary(read_order_lines(spark, data_dir))
@@ -111,6 +136,16 @@ def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.duplicate_conflicts(FeedLayers(spark, data_dir).standardised)
 
 
+def suspected_double_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List purchases that look submitted twice: same user, day and price under different ids."""
+    return reconciliation.suspected_double_orders(read_order_lines(spark, data_dir))
+
+
+def checkout_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the checkouts whose lines disagree on date, user, country, platform or rate."""
+    return reconciliation.checkout_conflicts(read_order_lines(spark, data_dir))
+
+
 def city_lookup_candidates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

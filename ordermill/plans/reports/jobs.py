@@ -4,10 +4,14 @@ The four dashboard reports are also published as views of the same name: in the
 ``database`` is named, otherwise in the session.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermill.operators import exchange_rates, profitability, revenue_views
+from ordermill.models.platform_gap import platform_gap
+from ordermill.operators import bridges, exchange_rates, profitability, revenue_views
 from ordermill.operators.validation import require_whole_shares
+from ordermill.plans import AS_OF
 from ordermill.sources import files
 from ordermill.sources.catalog import Catalog
 from ordermill.sources.inputs import order_lines_path, read_order_lines
@@ -65,6 +69,16 @@ def platform_share_monthly(
     return _publish(spark, data_dir, database, "platform_share_monthly", report_sql)
 
 
+def platform_gap_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test whether the differences between app and web are more than noise."""
+    return platform_gap(read_order_lines(spark, data_dir))
+
+
+def bookings_bridge(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Split each year's change in bookings among new, returned, growing and lost customers."""
+    return bridges.bookings_bridge(read_order_lines(spark, data_dir), as_of)
+
+
 def revenue_share_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what the shares of both revenue mix reports add up to; it should be 100."""
     orders = read_order_lines(spark, data_dir)

@@ -7,6 +7,7 @@ from ordermill.functions.lifecycle import is_refund
 from ordermill.functions.money import or_zero, rounded_usd, usd_units
 from ordermill.functions.money_rules import breaks_any
 from ordermill.functions.text import is_filled
+from ordermill.operators.calendar import MICROS_PER_HOUR, SECONDS_PER_HOUR
 from ordermill.operators.joins import null_safe_join
 from ordermill.operators.merges import is_newer_than_stored, latest_versions, with_stored_line
 from ordermill.schema import CHANGED_AT, COUNTRY, DATE, GROSS, LOADED_AT, MARGIN, ORDER, USER
@@ -16,7 +17,6 @@ from ordermill.streaming.base import StreamJob, Write
 
 LATE_AFTER_HOURS = 24
 
-_SECONDS_PER_HOUR = 3600
 _FIGURES = ("orders", "refunds", "gross_units", "margin_units")
 
 
@@ -76,9 +76,9 @@ class LoadQuality(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         # From epoch seconds, so that hours are UTC hours in any session time zone.
-        hour = F.floor(F.unix_seconds(LOADED_AT) / _SECONDS_PER_HOUR) * _SECONDS_PER_HOUR
+        hour = F.floor(F.unix_seconds(LOADED_AT) / SECONDS_PER_HOUR) * SECONDS_PER_HOUR
         delay = F.unix_micros(LOADED_AT) - F.unix_micros(CHANGED_AT)
-        is_late = delay > LATE_AFTER_HOURS * _SECONDS_PER_HOUR * 10**6
+        is_late = delay > LATE_AFTER_HOURS * MICROS_PER_HOUR
         has_keys = is_filled(ORDER) & is_filled(USER) & F.col(DATE).isNotNull()
         return (
             stream.groupBy(F.timestamp_seconds(hour).alias("load_hour"))

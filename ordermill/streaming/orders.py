@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ordermill.functions.parsing import parse_date
 from ordermill.functions.text import trimmed
 from ordermill.operators import staging
+from ordermill.operators.calendar import MICROS_PER_HOUR
 from ordermill.operators.joins import lookup_join
 from ordermill.operators.merges import VERSION, keyed, latest_versions
 from ordermill.schema import (
@@ -28,8 +29,6 @@ from ordermill.streaming.sources import FolderStreams
 OPEN_STATUS = "unredeemed"
 QUICK_REFUND_DAYS = 14
 
-_MICROS_PER_HOUR = 3600 * 10**6
-
 
 class CleanOrders(StreamJob):
     """Casts and standardises tagged feed rows; those without an id or a date go to quarantine."""
@@ -134,14 +133,14 @@ class QuickRefunds(StreamJob):
             )
 
         # Joining by day keeps an order with a long history from comparing all of it.
-        day = F.floor(F.unix_micros(CHANGED_AT) / (24 * _MICROS_PER_HOUR))
+        day = F.floor(F.unix_micros(CHANGED_AT) / (24 * MICROS_PER_HOUR))
         refunds = side(REFUNDED, "refunded", F.explode(F.sequence(day - QUICK_REFUND_DAYS, day)))
         wait = F.unix_micros("refunded_at") - F.unix_micros("opened_at")
         return (
             side(OPEN_STATUS, "opened", day)
             .join(refunds, [ORDER, "day"])
             .where(F.col("newly_opened") | F.col("newly_refunded"))
-            .where(wait.between(0, QUICK_REFUND_DAYS * 24 * _MICROS_PER_HOUR))
-            .withColumn("hours_to_refund", wait / _MICROS_PER_HOUR)
+            .where(wait.between(0, QUICK_REFUND_DAYS * 24 * MICROS_PER_HOUR))
+            .withColumn("hours_to_refund", wait / MICROS_PER_HOUR)
             .select(ORDER, "opened_at", "refunded_at", "hours_to_refund")
         )
