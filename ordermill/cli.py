@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
@@ -50,6 +51,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(argv))
     job = registry.jobs()[options.pop("job")]
     save, show, master = options.pop("save"), options.pop("show"), options.pop("master")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("ordermill").setLevel(logging.INFO)
     result = job(build_session(master), **options)
     if save:
         result.write.parquet(save)

@@ -17,6 +17,10 @@ FEATURES = ("recency_z", "orders_z", "spend_z")
 MAX_ITERATIONS = 100
 # Fitting ends when no centre moves by more than this many standard deviations.
 TOLERANCE = 0.02
+# A single start can end in a poor local optimum, so the best of several is kept.
+STARTS = 3
+# During the fit, the customers in a cell this many standard deviations wide are one weighted point.
+CELL_WIDTH = 0.05
 
 
 def behaviour_scores(orders: DataFrame, as_of: date) -> DataFrame:
@@ -43,16 +47,35 @@ def behaviour_scores(orders: DataFrame, as_of: date) -> DataFrame:
     )
 
 
+def _cells(scores: DataFrame) -> DataFrame:
+    """The mean scores and the number of ``customers`` in each occupied cell of a fine grid."""
+    return (
+        scores.groupBy(*(F.floor(F.col(name) / CELL_WIDTH) for name in FEATURES))
+        .agg(F.count("*").alias("customers"), *(F.avg(name).alias(name) for name in FEATURES))
+        .select("customers", *FEATURES)
+    )
+
+
 def cluster_customers(
     orders: DataFrame, as_of: date, seed: int, clusters: int = CLUSTERS
 ) -> DataFrame:
-    """Each customer's :func:`behaviour_scores` and the cluster whose centre is nearest."""
+    """Each customer's :func:`behaviour_scores` and the cluster whose centre is nearest.
+
+    Every customer counts in the fit, but the iterations run over grid cells, whose number levels
+    off as the customers grow.
+    """
     scores = behaviour_scores(orders, as_of)
-    # k-means needs at least two different points.
-    if scores.where(" OR ".join(f"{name} <> 0" for name in FEATURES)).isEmpty():
+    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+    cells = checkpointed(assembler.transform(_cells(scores)))
+    if cells.count() < 2:
         return scores.withColumn("cluster_id", F.lit(0))
-    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(scores)
     learner = KMeans(
-        k=clusters, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE, predictionCol="cluster_id"
+        k=clusters,
+        maxIter=MAX_ITERATIONS,
+        tol=TOLERANCE,
+        weightCol="customers",
+        predictionCol="cluster_id",
     )
-    return learner.fit(vectors).transform(vectors).drop("features")
+    fits = (learner.setSeed(seed + start).fit(cells) for start in range(STARTS))
+    best = min(fits, key=lambda model: model.summary.trainingCost)
+    return best.transform(assembler.transform(scores)).drop("features")

@@ -7,7 +7,7 @@ without trade from bending the level.
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions.money import or_zero
@@ -25,17 +25,18 @@ SEASON_TRUST = 0.7
 
 
 def _total_by_weekday(history: DataFrame, start: date) -> DataFrame:
-    """One row: a map from weekday to the total that is expected on it."""
+    """One row: an array of the totals that are expected from Monday to Sunday."""
     totals = history.groupBy("day").agg(F.sum("buyers").alias("buyers"))
     age, buyers = F.datediff(F.lit(start), "day"), F.col("buyers")
-    same_weekday, any_day = Window.partitionBy("weekday"), Window.partitionBy()
+    # The small addition keeps the pattern of a weekday without any trade above zero.
+    on_weekday = F.avg(buyers).over(Window.partitionBy("weekday")) + 0.01
     days = (
         fill_gaps(totals, [], "day", ONE_DAY, end=F.lit(start - timedelta(1)))
         .withColumn("weekday", F.weekday("day"))
-        .withColumn("pattern", (F.avg(buyers).over(same_weekday) + 0.01) / F.avg(buyers).over(any_day))
+        .withColumn("pattern", on_weekday / F.avg(buyers).over(Window.partitionBy()))
     )
 
-    def level(newest_age: int):
+    def level(newest_age: int) -> Column:
         in_window = age.between(newest_age, newest_age + HORIZON_DAYS - 1)
         return F.median(F.when(in_window, buyers / F.col("pattern")))
 
@@ -55,7 +56,8 @@ def forecast_buyers(orders: DataFrame, start: date) -> DataFrame:
         .agg(F.count_distinct(USER).alias("buyers"))
     )
     history = daily.where(F.col("day") < F.lit(start))
-    weight = F.sum(F.col("buyers") * F.pow(0.5, F.datediff(F.lit(start), "day") / SHARE_HALF_LIFE_DAYS))
+    fading = F.pow(0.5, F.datediff(F.lit(start), "day") / SHARE_HALF_LIFE_DAYS)
+    weight = F.sum(F.col("buyers") * fading)
     share = F.try_divide("weight", history.agg(weight).scalar())
     total = F.get(_total_by_weekday(history, start).scalar(), F.weekday("day"))
     return (

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.lifecycle import is_refund
 from ordermill.functions.money import rounded_usd, total_units
-from ordermill.functions.money_rules import MONEY_RULES
+from ordermill.functions.money_rules import has_plausible_rate
 from ordermill.models import regression
 from ordermill.operators.lifecycle import customer_lines
 from ordermill.schema import DATE, MARGIN, PLATFORM, PROMO, RATE, USER
@@ -42,16 +42,15 @@ def _snapshots(orders: DataFrame, cutoff: date) -> DataFrame:
         "refunds": F.count_if(is_refund()),
         "promo_lines": F.count(PROMO),
         "app_lines": F.count_if(F.col(PLATFORM) == "app"),
-        "sound_margin": F.sum(F.when(~MONEY_RULES["F01"].is_broken(), F.col(MARGIN) * F.col(RATE))),
+        "sound_margin": F.sum(F.when(has_plausible_rate(), F.col(MARGIN) * F.col(RATE))),
     }
+    seen_on = F.when(F.col("is_current"), cutoff).otherwise(cutoff - timedelta(YEAR_DAYS))
     days = (
         customer_lines(orders, before=cutoff + timedelta(YEAR_DAYS))
         .groupBy(USER, DATE)
         .agg(total_units(MARGIN).alias("margin"), *(n.alias(name) for name, n in counts.items()))
         .withColumn("is_current", F.explode(F.lit([False, True])))
-        .withColumn(
-            "age", F.datediff(F.lit(cutoff), DATE) - F.when(F.col("is_current"), 0).otherwise(YEAR_DAYS)
-        )
+        .withColumn("age", F.datediff(seen_on, DATE))
     )
     age = F.col("age")
     is_past, is_ahead = age > 0, age.between(1 - YEAR_DAYS, 0)

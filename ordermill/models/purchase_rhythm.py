@@ -6,6 +6,7 @@ Beta(a, b). Spark sums the log-likelihood with its derivatives over all customer
 Newton step; only those 15 sums leave the cluster.
 """
 
+import logging
 from datetime import date
 from itertools import combinations_with_replacement
 from typing import NamedTuple
@@ -18,6 +19,8 @@ from ordermill.operators.lifecycle import customer_lines
 from ordermill.schema import DATE, USER
 from ordermill.sources.workspace import checkpointed
 
+log = logging.getLogger(__name__)
+
 PARAMETERS = ("r", "alpha", "a", "b")
 TOLERANCE = 1e-7
 MAX_STEPS = 200
@@ -91,7 +94,8 @@ def _likelihood(histories: DataFrame, beyond: np.ndarray, logs: np.ndarray) -> L
         gradient += sign * (beyond @ factors**-1) * np.array(mix)
         hessian -= sign * (beyond @ factors**-2) * np.outer(mix, mix)
     gradient *= parameters
-    return Likelihood(value, gradient, hessian * np.outer(parameters, parameters) + np.diag(gradient))
+    hessian = hessian * np.outer(parameters, parameters) + np.diag(gradient)
+    return Likelihood(value, gradient, hessian)
 
 
 def fit(customers: DataFrame) -> np.ndarray:
@@ -118,6 +122,8 @@ def fit(customers: DataFrame) -> np.ndarray:
             logs, best, stride = logs + step, trial, min(2 * stride, MAX_STRIDE)
         else:
             stride = np.abs(step).max() / 4
+    else:
+        log.warning("The purchase rhythm model was still improving after %d steps", MAX_STEPS)
     return np.exp(logs)
 
 

@@ -75,6 +75,7 @@ def status_periods(points: DataFrame) -> DataFrame:
     # An hour's first run opens no period if it carries on the status of the hour before.
     carried = F.col("carries_on")
     first_opening = F.when(carried, F.col("second_run")).otherwise(F.col("first_run"))
+    periods_so_far = F.sum(F.col("runs") - carried.cast("int")).over(by_hour)
     hours = (
         runs.groupBy(ORDER, "hour")
         .agg(
@@ -89,7 +90,7 @@ def status_periods(points: DataFrame) -> DataFrame:
             ORDER,
             "hour",
             carried,
-            (F.sum(F.col("runs") - carried.cast("int")).over(by_hour) - F.col("runs")).alias("base"),
+            (periods_so_far - F.col("runs")).alias("base"),
             F.min(first_opening).over(later_hours).alias("next_opening"),
         )
     )

@@ -25,6 +25,16 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(twins), on, how).drop(*twins.values())
 
 
+def missing_from(rows: DataFrame, table: DataFrame, ids: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose non-null, unique ``ids`` are not in a much larger ``table``.
+
+    An anti join can only broadcast the table. Narrowing that to the ids of ``rows`` first lets
+    Spark leave it unshuffled when they are few.
+    """
+    known = table.select(*ids).join(rows.select(*ids), list(ids), "left_semi")
+    return rows.join(known, list(ids), "left_anti").select(*rows.columns)
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure ``rows`` with one aggregation. Nested columns are taken to be too large."""
     if not all(isinstance(field.dataType, AtomicType) for field in rows.schema):

@@ -9,7 +9,7 @@ from ordermill.functions.lifecycle import is_refund, order_month, standing
 from ordermill.functions.money import or_zero, usd, usd_units
 from ordermill.operators.calendar import SECONDS_PER_DAY
 from ordermill.operators.customers import customer_table
-from ordermill.operators.joins import lookup_join
+from ordermill.operators.joins import lookup_join, missing_from
 from ordermill.schema import (
     CHANGED_AT,
     DATE,
@@ -72,14 +72,8 @@ def _first_loads(stored: DataFrame, updates: DataFrame) -> DataFrame:
     """The first loaded update of each order that the table lacks."""
     precedence = (LOADED_AT, DATE, DELIVERY)
     first = F.min(F.struct(*precedence, *(name for name in LINE_VALUES if name != DATE)))
-    known = stored.select(ORDER).join(keyed(updates), ORDER, "left_semi")
-    return (
-        keyed(updates)
-        .groupBy(ORDER)
-        .agg(first.alias("first"))
-        .join(known, ORDER, "left_anti")
-        .select(ORDER, "first.*")
-    )
+    firsts = keyed(updates).groupBy(ORDER).agg(first.alias("first"))
+    return missing_from(firsts, stored, [ORDER]).select(ORDER, "first.*")
 
 
 def new_orders(stored: DataFrame, updates: DataFrame) -> DataFrame:

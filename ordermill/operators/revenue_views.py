@@ -134,7 +134,8 @@ def share_totals(monthly: DataFrame, recent: DataFrame, months: int = CHECKED_MO
         F.count("*").alias("order_types"),
         F.round(F.sum("share_pct"), 1).alias("total_share"),
     )
-    newest = monthly.groupBy("order_month").agg(*totals).orderBy(F.desc("order_month")).limit(months)
+    by_month = monthly.groupBy("order_month").agg(*totals)
+    newest = by_month.orderBy(F.desc("order_month")).limit(months)
     return newest.select(F.lit("monthly").alias("report"), "*").unionByName(
         recent.agg(*totals).withColumn("report", F.lit("recent")), allowMissingColumns=True
     )

@@ -13,7 +13,8 @@ blames AS (
         if(price < 0, 2, NULL),
         if(discount < 0, 3, NULL),
         if(NOT refund AND discount > price + 0.01, 3, NULL),
-        if(NOT refund AND abs(gross - (price - discount)) > greatest(0.1, 0.01 * abs(price)), 4, NULL),
+        if(NOT refund AND abs(gross - (price - discount)) > greatest(0.1, 0.01 * abs(price)),
+           4, NULL),
         if(refund AND gross >= 0, 4, NULL),
         if(NOT refund AND gross < 0, 4, NULL),
         if(refund, list_position([margin > 0, vfm > 0], true) + 4, NULL),

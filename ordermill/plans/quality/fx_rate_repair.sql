@@ -7,7 +7,8 @@ usual AS (
     SELECT customer_country AS country, day AS rate_date, quoted AS usual_rate
     FROM lines WHERE is_valid AND customer_country IS NOT NULL AND day IS NOT NULL
     GROUP BY customer_country, day, quoted
-    QUALIFY row_number() OVER (PARTITION BY customer_country, day ORDER BY count(*) DESC, quoted) = 1
+    QUALIFY row_number() OVER (PARTITION BY customer_country, day
+                               ORDER BY count(*) DESC, quoted) = 1
 )
 SELECT order_uuid,
        CASE WHEN original_rate IS NULL THEN 'missing' WHEN NOT is_valid THEN 'out_of_range'

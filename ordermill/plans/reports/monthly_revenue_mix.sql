@@ -4,6 +4,6 @@ WITH totals AS (
     FROM {{typed_sales}} GROUP BY ALL
 )
 SELECT * EXCLUDE (part), round(part, 2)::DOUBLE AS gross_bookings_usd,
-       round((100 * part / nullif(sum(part) OVER (PARTITION BY order_month), 0))::DECIMAL(38, 10), 2)
-           ::DOUBLE AS share_pct
+       round((100 * part / nullif(sum(part) OVER (PARTITION BY order_month), 0))
+                 ::DECIMAL(38, 10), 2)::DOUBLE AS share_pct
 FROM totals

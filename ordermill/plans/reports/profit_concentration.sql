@@ -3,8 +3,9 @@ WITH users AS (
     FROM {{usd_lines}} WHERE user_uuid IS NOT NULL GROUP BY user_uuid
 ),
 ranked AS (
-    SELECT earned, ceil(100 * row_number() OVER (ORDER BY earned DESC, user_uuid) / count(*) OVER ())
-                       ::INT AS percentile
+    SELECT earned,
+           ceil(100 * row_number() OVER (ORDER BY earned DESC, user_uuid) / count(*) OVER ())
+               ::INT AS percentile
     FROM users
 )
 SELECT percentile, count(*) AS customers, sum(earned)::DOUBLE AS margin_1_usd,

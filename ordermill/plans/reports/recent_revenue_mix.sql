@@ -1,5 +1,6 @@
 WITH totals AS (
-    SELECT order_type, count(DISTINCT user_uuid) AS customers, count(*) AS orders, sum(gross) AS part
+    SELECT order_type, count(DISTINCT user_uuid) AS customers, count(*) AS orders,
+           sum(gross) AS part
     FROM {{typed_sales}}
     WHERE day >= (SELECT max(operational_view_date) - INTERVAL 6 MONTH FROM order_lines)
     GROUP BY ALL

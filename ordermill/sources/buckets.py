@@ -6,6 +6,7 @@ again at once, which leaves the files, and any DataFrame over them, as they are.
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from math import ceil
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,10 @@ from pyspark.sql.types import StructType
 
 from ordermill.functions.text import sql_text
 
+FEWEST_BUCKETS = 8
+FEWEST_BUCKET_ROWS = 10_000
+MOST_BUCKET_ROWS = 4_000_000
+
 
 @contextmanager
 def _passing_entry(spark: SparkSession) -> Iterator[str]:
@@ -24,9 +29,18 @@ def _passing_entry(spark: SparkSession) -> Iterator[str]:
 
 
 def bucket_count(rows: DataFrame) -> int:
-    """One bucket per partition of ``rows``, so that buckets keep their size as a table grows."""
-    most = int(rows.sparkSession.conf.get("spark.sql.sources.bucketing.maxBuckets"))
-    return min(max(rows.rdd.getNumPartitions(), 2), most)
+    """How many buckets suit ``rows``; 0 if there are no rows.
+
+    Of two partitioned sides of a join, Spark shuffles the one with fewer partitions again. Unless
+    it is small, a table therefore gets at least as many buckets as a shuffle has partitions.
+    """
+    total, settings = rows.count(), rows.sparkSession.conf
+    if not total:
+        return 0
+    partitions = int(settings.get("spark.sql.shuffle.partitions"))
+    allowed = int(settings.get("spark.sql.sources.bucketing.maxBuckets"))
+    fewest = min(partitions, max(FEWEST_BUCKETS, ceil(total / FEWEST_BUCKET_ROWS)))
+    return min(max(fewest, ceil(total / MOST_BUCKET_ROWS)), allowed)
 
 
 def write_bucketed(rows: DataFrame, folder: str, key: Sequence[str], buckets: int) -> None:

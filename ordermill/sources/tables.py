@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
-from ordermill.operators.joins import null_safe_join
+from ordermill.operators.joins import missing_from, null_safe_join
 from ordermill.sources import files
 from ordermill.sources.buckets import bucket_count, read_bucketed, write_bucketed
 from ordermill.sources.workspace import new_run_folder
@@ -141,11 +141,7 @@ class Table:
 
     def append_missing(self, rows: DataFrame, ids: Sequence[str], label: str = "0") -> None:
         """Append the rows whose non-null ``ids`` are not stored, so a repeat adds nothing."""
-        if self.exists():
-            # Narrowing the table first lets Spark leave it unshuffled when ``rows`` is small.
-            known = self.read().select(*ids).join(rows, list(ids), "left_semi")
-            rows = rows.join(known, list(ids), "left_anti").select(*rows.columns)
-        self.append(rows, label)
+        self.append(missing_from(rows, self.read(), ids) if self.exists() else rows, label)
 
     def upsert(self, rows: DataFrame, deleted: DataFrame | None = None, label: str = "0") -> None:
         """Insert or replace ``rows`` and remove the keys of ``deleted``; no key may repeat."""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.lifecycle import order_type
 from ordermill.functions.money import or_zero
-from ordermill.operators.joins import lookup_join
+from ordermill.operators.joins import lookup_join, missing_from
 from ordermill.operators.lifecycle import customer_lines, day_openers, with_previous_date
 from ordermill.operators.merges import VERSION, is_older_than_stored, keyed, with_stored_line
 from ordermill.schema import CHANGED_AT, DATE, ORDER, PARENT, PLATFORM, REFUNDED, STATUS, USER
@@ -86,7 +86,7 @@ class OrderLabels(StreamJob):
 
     def __init__(self, warehouse: Warehouse, stored_orders: DataFrame):
         super().__init__(warehouse)
-        self.stored_ids = stored_orders.select(ORDER)
+        self.stored_orders = stored_orders
         history = warehouse.table("stored_order_days")
         if not history.exists():
             history.replace(day_openers(customer_lines(stored_orders)))
@@ -94,15 +94,10 @@ class OrderLabels(StreamJob):
 
     def digest(self, batch: DataFrame) -> DataFrame:
         """The new orders whose first version the batch brings, with their ``stored`` label."""
-        known = self.stored_ids.join(keyed(batch), ORDER, "left_semi")
-        firsts = (
-            keyed(batch)
-            .groupBy(ORDER)
-            .agg(F.min(F.struct(*VERSION, USER, DATE)).alias("first"))
-            .join(known, ORDER, "left_anti")
-            .selectExpr(
-                ORDER, "first.*", "date(NULL) AS prev_order_date", "string(NULL) AS order_type"
-            )
+        first = F.min(F.struct(*VERSION, USER, DATE)).alias("first")
+        arrived = keyed(batch).groupBy(ORDER).agg(first)
+        firsts = missing_from(arrived, self.stored_orders, [ORDER]).selectExpr(
+            ORDER, "first.*", "date(NULL) AS prev_order_date", "string(NULL) AS order_type"
         )
         compared = with_stored_line(firsts, self.table.read_or_empty(firsts))
         return checkpointed(compared.where(F.col("stored").isNull() | is_older_than_stored()))

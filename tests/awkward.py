@@ -17,9 +17,12 @@ _DAYS_BACK = (-40, 0, 1, 2, 28, 29, 89, 90, 91, 182, 183, 184, 364, 365, 366, 36
 _USERS = [None, "", "Ann", "ann", "ünï", "\U0001f600", "\N{FULLWIDTH TILDE}"]
 _AMOUNTS = (None, 0.0, -0.0, 0.01, 0.1, 0.125, 1.005, -1.005, 2.675, 10.0, 10.01, -10.0, 4999.99)
 _RATES = (None, 1.0, 1.0, 1.0, 0.5, 1.0000005, 1.000001, 1.2345678915, 0.0, -1.0, 10000.0, 99999.0)
+_STATUSES = (None, "", "redeemed", "unredeemed", "refunded", "expired", "Refunded")
 _PADDING = ("", "", "", " ", "\t", "\r\n", "\N{NO-BREAK SPACE}", "\N{IDEOGRAPHIC SPACE} ", "\x85")
-_BAD_DATES = ("2021", "2021-01", "20210105", "2023-02-29", "2021-1-5", "2021-01-05 10:00", "", "n/a")
-_BAD_NUMBERS = ("1e3", "+5.", ".5", "-1E-2", "1,000", "1.5d", "$5", "", "NaN", "inf", "1e999", "0x1p3")
+_BAD_DATES = ("2021", "2021-01", "20210105", "2023-02-29", "2021-1-5", "2021-01-05 10:00")
+_BAD_DATES += ("", "n/a")
+_BAD_NUMBERS = ("1e3", "+5.", ".5", "-1E-2", "1,000", "1.5d", "$5")
+_BAD_NUMBERS += ("", "NaN", "inf", "1e999", "0x1p3")
 
 
 def _line_values(rng: random.Random) -> dict:
@@ -37,7 +40,7 @@ def _line_values(rng: random.Random) -> dict:
         "rate": rng.choice(_RATES),
         **{name: rng.choice(_AMOUNTS) for name in ("price", "discount", "gross", "margin", "vfm")},
         "promo": rng.choice([None, None, None, "", "SAVE", "save", "P" * 1100]),
-        "status": rng.choice([None, "", "redeemed", "unredeemed", "refunded", "expired", "Refunded"]),
+        "status": rng.choice(_STATUSES),
         "source": rng.choice([schema.HISTORICAL, schema.RECENT, schema.RECENT, "other"]),
     }
 

@@ -25,7 +25,8 @@ def skewed(spark):
 
 
 def largest_partition_share(rows) -> float:
-    sizes = values(rows.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"), F.max("v")), "n")
+    partitions = rows.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"), F.max("v"))
+    sizes = [partition.n for partition in partitions.collect()]
     return max(sizes) / sum(sizes)
 
 
@@ -45,6 +46,13 @@ def test_a_lookup_too_large_to_broadcast_spreads_hot_keys(skewed, monkeypatch):
     assert largest_partition_share(joins.lookup_join(skewed, lookup, ["key"], ["id"])) < 0.16
 
 
+def test_exact_copies_are_spread_too(skewed):
+    copies = skewed.sparkSession.range(30_000, numPartitions=64).selectExpr("'hot' AS key")
+    lookup = skewed.groupBy("key").agg(F.max("id").alias("v"))
+    joined = joins.salted_join(copies, lookup, ["key"], ["key"], "left")
+    assert largest_partition_share(joined) < 0.3
+
+
 def test_group_values_equal_a_window_and_spread_hot_keys(skewed):
     attached = joins.with_group_value(skewed, "key", F.max("id").alias("v"), ["id"])
     window = F.when(F.col("key").isNotNull(), F.max("id").over(Window.partitionBy("key")))

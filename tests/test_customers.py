@@ -49,7 +49,8 @@ def test_segment_limits(orders):
         "gap 366": [376, 10],
     }
     lines = [line(user=user, day=ago(n)) for user, days in histories.items() for n in days]
-    customers = customer_table(orders(*lines, line(user="undated", day=None), line(user=None)), AS_OF)
+    lines += [line(user="undated", day=None), line(user=None)]
+    customers = customer_table(orders(*lines), AS_OF)
     assert values(customers, USER, "customer_segment", "is_active_last_12m") == [
         ("gap 365", "regular", True),
         ("gap 366", "reactivated", True),

@@ -88,7 +88,9 @@ def test_only_one_mark_and_one_return_are_framing(spark):
 
 def test_usd_units_equal_the_decimal_product(spark):
     rng = random.Random(1)
-    amounts = [rng.randrange(-(10**13), 10**13) // 10 ** rng.randrange(12) / 1000 for _ in range(5000)]
+    amounts = [
+        rng.randrange(-(10**13), 10**13) // 10 ** rng.randrange(12) / 1000 for _ in range(5000)
+    ]
     rates = [rng.randrange(10**15) // 10 ** rng.randrange(12) / 10**10 for _ in amounts]
     with localcontext(prec=60):
         expected = [

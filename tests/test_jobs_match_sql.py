@@ -1,5 +1,6 @@
 """Every job with a plain SQL statement must return exactly what that statement returns."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -9,6 +10,7 @@ from tests.compare import PLAIN_SQL, assert_matches_sql
 
 JOBS = registry.jobs()
 STATED_JOBS = [name for name in JOBS if name in PLAIN_SQL]
+SLOW_OPERATORS = re.compile("CartesianProduct|NestedLoopJoin|EvalPython")
 
 
 @pytest.fixture(scope="module")
@@ -16,7 +18,9 @@ def comparisons(request, spark):
     """Runs the selected cases side by side; on small tables one job leaves most cores idle."""
 
     def compare(name: str, data_dir: str) -> None:
-        assert_matches_sql(JOBS[name](spark, data_dir), name, data_dir)
+        result = JOBS[name](spark, data_dir)
+        assert_matches_sql(result, name, data_dir)
+        assert not SLOW_OPERATORS.findall(result._jdf.queryExecution().executedPlan().toString())
 
     cases = [
         (item.callspec.params["name"], item.callspec.params["data"])

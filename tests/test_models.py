@@ -16,36 +16,15 @@ from tests.builders import line, read_rows, write_folder
 from tests.compare import PLAIN_SQL, assert_same_table, run_sql
 
 LINES = f"({PLAIN_SQL['customer_lines']})"
-ACTIVE_USERS = f"""
-    (SELECT *, day - DATE '2024-03-01' AS ahead FROM {LINES})
-    GROUP BY user_uuid HAVING bool_or(ahead BETWEEN -365 AND -1)"""
 
-# The columns of each job that are facts rather than estimates.
+# The statement of those columns of each job that are facts rather than estimates.
 FACTS = {
-    jobs.churn_prediction: f"""
-        SELECT user_uuid, NOT bool_or(ahead BETWEEN 0 AND 364) AS churned FROM {ACTIVE_USERS}""",
-    jobs.customer_value_prediction: f"""
-        SELECT user_uuid, round(coalesce(sum(margin) FILTER (ahead BETWEEN 0 AND 364), 0), 2)::DOUBLE
-                              AS actual_margin_usd
-        FROM {ACTIVE_USERS}""",
-    jobs.customer_alive_probability: f"""
-        SELECT user_uuid, count(DISTINCT day) - 1 AS repeat_days,
-               max(day) - min(day) AS last_repeat_age, DATE '2025-03-01' - min(day) AS age_days
-        FROM {LINES} WHERE day < '2025-03-01' GROUP BY user_uuid""",
-    jobs.customer_clusters: f"""
-        SELECT user_uuid, (COLUMNS('_z') - avg(COLUMNS('_z')) OVER ())
-                          / stddev_pop(COLUMNS('_z')) OVER ()
-        FROM (SELECT user_uuid, ln(1 + (DATE '2025-03-01' - max(day))) AS recency_z,
-                     ln(1 + count(*)) AS orders_z, ln(1 + greatest(sum(gross), 0)) AS spend_z
-              FROM {LINES} WHERE day < '2025-03-01' GROUP BY user_uuid)""",
-    jobs.refund_risk: """
-        SELECT order_uuid, last_status = 'refunded' AS refunded FROM order_lines
-        WHERE operational_view_date >= '2024-03-01' AND last_status IS NOT NULL""",
-    jobs.daily_buyers_forecast: f"""
-        SELECT customer_country, day AS forecast_date, count(DISTINCT user_uuid) AS actual_customers
-        FROM (SELECT DISTINCT customer_country, DATE '2025-02-01' + unnest(range(28))::INT AS day
-              FROM {LINES} AS past WHERE past.day < '2025-02-01' AND customer_country IS NOT NULL)
-        LEFT JOIN {LINES} USING (customer_country, day) GROUP BY ALL""",
+    jobs.churn_prediction: PLAIN_SQL["actual_churn"],
+    jobs.customer_value_prediction: PLAIN_SQL["actual_margins"],
+    jobs.customer_alive_probability: PLAIN_SQL["purchase_histories"],
+    jobs.customer_clusters: PLAIN_SQL["behaviour_scores"],
+    jobs.refund_risk: PLAIN_SQL["actual_refunds"],
+    jobs.daily_buyers_forecast: PLAIN_SQL["actual_daily_buyers"],
 }
 
 
@@ -206,4 +185,5 @@ def test_uplift_recovers_a_planted_effect_despite_confounding(spark, tmp_path):
 
 @pytest.mark.parametrize(("data", "outcomes"), [("awkward", 3), ("lonely", 3), ("empty", 0)])
 def test_uplift_copes_with_odd_input(spark, request, data, outcomes):
-    assert len(jobs.promo_uplift(spark, request.getfixturevalue(f"{data}_dir")).collect()) == outcomes
+    data_dir = request.getfixturevalue(f"{data}_dir")
+    assert len(jobs.promo_uplift(spark, data_dir).collect()) == outcomes

@@ -27,10 +27,12 @@ def test_a_failed_write_or_check_leaves_the_last_table(rows, reopen):
     with pytest.raises(FileNotFoundError):
         reopen().read()
     reopen().replace(rows("('a', 1)"))
+    failing = rows("('b', 2)").repartition(2).withColumn("v", F.expr("int(raise_error('lost'))"))
     with pytest.raises(Exception, match="lost"):
-        reopen().replace(rows("('b', 2)").repartition(2).withColumn("v", F.expr("int(raise_error('lost'))")))
+        reopen().replace(failing)
+    repeated = rows("('b', 2), ('b', 3)")
     with pytest.raises(ValidationError):
-        reopen().replace(rows("('b', 2), ('b', 3)"), check=lambda new: validate(new, "t", unique="k"))
+        reopen().replace(repeated, check=lambda new: validate(new, "t", unique="k"))
     assert values(reopen().read(), "k", "v") == [("a", 1)]
 
 
@@ -51,6 +53,28 @@ def test_upserts_insert_replace_and_delete(rows, reopen, monkeypatch, pending):
     assert len(reopen("k").commits()) == (1 if pending == 2 else 3)
 
 
+def test_a_bucketed_table_takes_upserts_and_can_be_compacted(spark, rows, tmp_path):
+    def reopen():
+        return Warehouse(spark, tmp_path).table("t", key=["k"], bucket_by=["k"])
+
+    reopen().replace(rows("('a', 1), ('b', 1), ('c', 1)"))
+    reopen().upsert(rows("('a', 2), ('d', 2)"), deleted=rows("('b', 0)"), label="load")
+    reopen().compact()
+    assert values(reopen().read(), "k", "v") == [("a", 2), ("c", 1), ("d", 2)]
+    assert values(spark.read.parquet(reopen().location()), "k") == ["a", "c", "d"]
+    assert reopen().last_label() == "load" and len(reopen().unused_folders()) == 2
+    assert not spark.catalog.listTables(pattern="ordermill_buckets*")
+
+    reopen().replace(reopen().read().where("v > 9"))
+    assert reopen().read().isEmpty()
+
+
+def test_upserts_cannot_be_read_without_their_key(rows, reopen):
+    reopen("k").upsert(rows("('a', 1)"))
+    with pytest.raises(ValueError, match="open it with its key"):
+        reopen().read()
+
+
 def test_only_missing_rows_are_appended(rows, reopen):
     reopen().append_missing(rows("('a', 1)"), ["k"])
     reopen().append_missing(rows("('a', 2), ('b', 2)"), ["k"])
