@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators.joins import lookup_join
-from ordermill.operators.ranking import magnitude_band, value_positions, with_rows_before
+from ordermill.operators.ranking import value_positions, with_rows_before
 from ordermill.sources.workspace import checkpointed
 
 # Standard errors on either side of an estimate that make a 95% confidence interval.
 Z_95 = 1.96
+PROBABILITY_BANDS = 4096
 
 _MEAN_RANK = "(rows_before + (count + 1) / 2)"
 
@@ -19,7 +20,7 @@ def classifier_quality(scored: DataFrame, outcome: str, probability: str) -> Dat
         F.count("*").alias("count"), F.count_if(outcome).cast("double").alias("hits")
     )
     return (
-        with_rows_before(counts, [], ["p"], magnitude_band("p"))
+        with_rows_before(counts, [], ["p"], F.floor(F.col("p") * PROBABILITY_BANDS))
         .selectExpr(
             "coalesce(sum(count), 0) AS examples",
             "sum(hits) AS hits",

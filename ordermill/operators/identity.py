@@ -10,7 +10,7 @@ from ordermill.functions.text import is_filled
 from ordermill.operators.joins import lookup_join, salted_join, with_group_value
 from ordermill.operators.lifecycle import segments_of_spans, yearly_spans
 from ordermill.schema import PARENT, USER
-from ordermill.sources.workspace import checkpointed
+from ordermill.sources.workspace import checkpointed, spilled
 
 CANONICAL = "canonical_user_uuid"
 
@@ -48,9 +48,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014) about halves every
     chain in each pass, never adds edges, and runs until it is done, however long that takes.
     """
-    edges = checkpointed(edges.distinct())
+    # A checkpoint would keep Spark's size estimate, which every self-join squares: after a dozen
+    # passes, multiplying it takes longer than the joins. A written table starts from its true size.
+    edges = spilled(edges.distinct())
     while not _are_stars(edges):
-        edges = checkpointed(_small_star(checkpointed(_large_star(edges))).distinct())
+        edges = spilled(_small_star(spilled(_large_star(edges))).distinct())
     return edges.selectExpr("high AS node", "low AS root")
 
 

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from ordermill.operators.joins import null_safe_join
 
-BANDS_PER_LOG_UNIT = 4096
+BANDS_PER_LOG_UNIT = 256
 
 
-def magnitude_band(value: str) -> Column:
+def _magnitude_band(value: str) -> Column:
     """An order-preserving band on a logarithmic scale.
 
-    A band is about 0.025% wide; the numbers up to a billion span some 85,000 of them.
+    A band is about 0.4% wide; the numbers up to a billion span some 5,000 of them.
     """
     return (F.signum(value) * F.floor(BANDS_PER_LOG_UNIT * F.log1p(F.abs(value)))).cast("int")
 
@@ -55,4 +55,4 @@ def with_rows_before(
 def value_positions(rows: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
     """Each distinct number of a group with its ``count``, ``rows_before`` and ``group_rows``."""
     counts = rows.groupBy(*groups, value).count()
-    return with_rows_before(counts, groups, [value], magnitude_band(value))
+    return with_rows_before(counts, groups, [value], _magnitude_band(value))

@@ -38,13 +38,12 @@ def _apply_loads(
     changed_rows: Callable[[DataFrame, DataFrame], DataFrame],
 ) -> DataFrame:
     """Write ``changed_rows(table, batch)`` for each batch of loads; return the checked table."""
-    if not table.exists():
-        table.replace(start)
+    orders = table.read_or_create(start)
     unkeyed = updates.where(F.col(ORDER).isNull())
     warehouse.table("updates_without_order").append_missing(unkeyed, [DELIVERY])
     for batch in _load_batches(updates, batches):
-        table.add(changed_rows(table.read(), batch))
-    orders = table.read()
+        table.add(changed_rows(orders, batch))
+        orders = table.read()
     validate(orders, table.path, unique=ORDER)
     return orders
 
@@ -79,9 +78,8 @@ def refresh_customers_incremental(
     """Bring the stored customer table up to date, rebuilding only customers whom updates touch."""
     orders = read_order_lines(spark, data_dir)
     table = Warehouse(spark, output_dir).table(CUSTOMER_TABLE)
-    if not table.exists():
-        table.replace(customer_table(orders, AS_OF))
-    refreshed = merges.refresh_customers(table.read(), orders, read_updates(spark, data_dir), as_of)
+    stored = table.read_or_create(customer_table(orders, AS_OF))
+    refreshed = merges.refresh_customers(stored, orders, read_updates(spark, data_dir), as_of)
     return table.replace(refreshed, check=validate_customers)
 
 
@@ -91,10 +89,9 @@ def restate_monthly_bookings(
     """Show each month's figures as first reported and after late orders and corrections."""
     orders, warehouse = read_order_lines(spark, data_dir), Warehouse(spark, output_dir)
     table = warehouse.table("monthly_bookings", ["order_month"])
-    if not table.exists():
-        table.replace(merges.reported_months(orders))
+    reported = table.read_or_create(merges.reported_months(orders))
     changes = merges.line_changes(orders, read_updates(spark, data_dir))
-    table.upsert(merges.restated_months(table.read(), changes))
+    table.upsert(merges.restated_months(reported, changes))
     return merges.months_in_usd(table.read())
 
 

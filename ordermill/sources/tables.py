@@ -53,8 +53,8 @@ class Commit(NamedTuple):
 class Table:
     """A stored table. With a ``key`` it takes upserts, without one appends.
 
-    ``bucket_by`` names columns that identify a row and are never null. Snapshots are bucketed on
-    them, so matching a load against the table shuffles the load alone.
+    ``bucket_by`` names columns that are never null and have few rows per value. Snapshots are
+    bucketed on them, so matching a load against the table shuffles the load alone.
     """
 
     def __init__(
@@ -116,6 +116,10 @@ class Table:
         """The table, or no rows with the columns of ``like`` before its first write."""
         return self.read() if self.exists() else like.where(F.lit(False))
 
+    def read_or_create(self, rows: DataFrame) -> DataFrame:
+        """The table, which starts as ``rows`` if it has never been written."""
+        return self.read() if self.exists() else self.replace(rows)
+
     def replace(
         self,
         rows: DataFrame,

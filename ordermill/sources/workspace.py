@@ -33,7 +33,7 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 def spilled(rows: DataFrame) -> DataFrame:
-    """Like :func:`checkpointed`, but as Parquet: for wide rows whose readers need few columns."""
+    """Like :func:`checkpointed`, but as Parquet: readers can skip columns and know the size."""
     spark = rows.sparkSession
     folder = new_run_folder(spark)
     rows.write.parquet(folder)

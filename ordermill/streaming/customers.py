@@ -86,17 +86,17 @@ class OrderLabels(StreamJob):
 
     def __init__(self, warehouse: Warehouse, stored_orders: DataFrame):
         super().__init__(warehouse)
-        self.stored_orders = stored_orders
-        history = warehouse.table("stored_order_days")
-        if not history.exists():
-            history.replace(day_openers(customer_lines(stored_orders)))
-        self.stored_days = history.read()
+        # What batches need of the history is bucketed once, so that no batch shuffles it.
+        ids = warehouse.table("stored_order_ids", bucket_by=[ORDER])
+        days = warehouse.table("stored_order_days", bucket_by=[USER])
+        self.stored_ids = ids.read_or_create(stored_orders.select(ORDER))
+        self.stored_days = days.read_or_create(day_openers(customer_lines(stored_orders)))
 
     def digest(self, batch: DataFrame) -> DataFrame:
         """The new orders whose first version the batch brings, with their ``stored`` label."""
         first = F.min(F.struct(*VERSION, USER, DATE)).alias("first")
         arrived = keyed(batch).groupBy(ORDER).agg(first)
-        firsts = missing_from(arrived, self.stored_orders, [ORDER]).selectExpr(
+        firsts = missing_from(arrived, self.stored_ids, [ORDER]).selectExpr(
             ORDER, "first.*", "date(NULL) AS prev_order_date", "string(NULL) AS order_type"
         )
         compared = with_stored_line(firsts, self.table.read_or_empty(firsts))

@@ -82,6 +82,11 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
     assert roots == [(node, node // 2000 * 2000) for node in nodes]
 
 
+def test_a_chain_that_needs_many_passes_is_resolved(spark):
+    edges = spark.range(10_000).selectExpr("id + 1 AS high", "id AS low")
+    assert values(connected_components(edges), "root") == [0] * 10_000
+
+
 def test_time_slices_hold_every_row_once(spark):
     rows = spark.range(10).selectExpr("id", "timestamp_seconds(nullif(id, 0)) AS moment")
     slices = [values(rows.where(within), "id") for within in time_slices(rows, F.col("moment"), 3)]
