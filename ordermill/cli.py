@@ -14,31 +14,55 @@ def _day(text: str) -> date:
     return datetime.now(UTC).date() if text == "today" else date.fromisoformat(text)
 
 
-_PARSERS: dict[object, Callable[[str], object]] = {date: _day, int: int}
+_PARSERS: dict[object, Callable[[str], object]] = {date: _day, date | None: _day, int: int}
+
+_OPTION_HELP = {
+    "as_of": "day on which customers are judged, or 'today'",
+    "batches": "number of batches in which the waiting input is worked off",
+    "cutoff": "first day that the model must not see",
+    "database": "catalog database for tables and views",
+    "every": "keep running and look for new files at this interval, such as '1 minute'",
+    "max_edits": "greatest edit distance that counts as a misspelling",
+    "months": "length of the window",
+    "output_dir": "folder for stored tables; by default a new one under spark.checkpoint.dir",
+    "resume": "keep the staging stages that are complete",
+    "rule": "id of the only money rule to apply",
+    "seed": "seed of the random choices",
+    "since": "skip loads from before this UTC day, which earlier runs have applied",
+    "start": "first day of the forecast",
+    "step": "number of the stage to build",
+    "stop_in_step": "number of the stage at which the first run is stopped",
+    "top": "customers to list per country",
+    "user": "id of the only customer to show",
+}
 
 
 def _add_job_options(parser: argparse.ArgumentParser, job: registry.Job) -> None:
     """One option for each parameter after the session and the data folder."""
     for parameter in list(inspect.signature(job).parameters.values())[2:]:
-        flag = f"--{parameter.name.replace('_', '-')}"
-        parse = _PARSERS.get(parameter.annotation, str)
+        flag, text = f"--{parameter.name.replace('_', '-')}", _OPTION_HELP[parameter.name]
+        parse, default = _PARSERS.get(parameter.annotation, str), parameter.default
         if parameter.annotation is bool:
-            parser.add_argument(flag, action="store_true")
-        elif parameter.default is parameter.empty:
-            parser.add_argument(flag, type=parse, required=True)
+            parser.add_argument(flag, action="store_true", help=text)
+        elif default is parameter.empty:
+            parser.add_argument(flag, type=parse, required=True, help=text)
         else:
-            parser.add_argument(
-                flag, type=parse, default=parameter.default, help="default: %(default)s"
-            )
+            shown = text if default is None else f"{text} (default: {default})"
+            parser.add_argument(flag, type=parse, default=default, help=shown)
 
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ordermill", description="Order and customer analytics.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in registry.jobs().items():
-        purpose = inspect.getdoc(job)
+        purpose = inspect.getdoc(job).replace("``", "")
         summary = purpose.splitlines()[0].replace("%", "%%")
-        command = commands.add_parser(name, help=summary, description=purpose)
+        command = commands.add_parser(
+            name,
+            help=summary,
+            description=purpose,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         command.add_argument("data_dir", help="folder that holds the input tables")
         _add_job_options(command, job)
         command.add_argument("--save", metavar="PATH", help="write the result to a new folder")

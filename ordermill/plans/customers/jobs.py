@@ -24,89 +24,153 @@ from ordermill.sources.tables import Warehouse
 def master_customer(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
-    """Store one row per customer: identity, cohort, activity, USD totals and segment."""
+    """Store one row per customer: identity, cohort, activity, USD totals and segment.
+
+    Refunds count as orders and reduce the totals; the average order value and the promo rate
+    describe sales only. On ``as_of`` a customer is churned after 365 silent days, else new for 90
+    days from the first order, else reactivated if they ever came back from such a silence, else
+    regular.
+    """
     rows = customers.customer_table(read_order_lines(spark, data_dir), as_of)
     table = Warehouse(spark, output_dir).table(CUSTOMER_TABLE)
     return table.replace(rows, check=customers.validate_customers)
 
 
 def order_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label every line as an activation, a reactivation or retained, with its USD amounts."""
+    """Label every line as an activation, a reactivation or retained, with its USD amounts.
+
+    A user's lines of any status are taken by date, then order id. A line with no dated line right
+    before it is an activation; one that follows a gap of over 365 days is a reactivation.
+    """
     return lifecycle.label_orders(read_order_lines(spark, data_dir))
 
 
 def segment_distribution(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Count the customers of each lifecycle segment, with their share."""
+    """Count the customers of each lifecycle segment, with their share.
+
+    The segments are those of the customer table on ``as_of``, worked out from order dates alone.
+    """
     lines = read_order_lines(spark, data_dir).where(F.col(USER).isNotNull())
     segments = lifecycle.segments_of_spans(lifecycle.yearly_spans(lines), as_of)
     return customers.segment_shares(segments)
 
 
 def segment_transitions(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Replay the segments for every past month and count the moves between them."""
+    """Replay the segments for every past month and count the moves between them.
+
+    On the first of each month up to ``as_of``, customers are segmented by their earlier lines. One
+    row per such day, former segment and new segment; newcomers come from 'none'.
+    """
     return segment_flows.segment_transitions(read_order_lines(spark, data_dir), as_of)
 
 
 def segment_projection(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Project each segment's size twelve months ahead from the last year of moves."""
+    """Project each segment's size twelve months ahead from the last year of moves.
+
+    Customers keep moving at last year's monthly rates and keep arriving at last year's pace. One
+    row per segment and month, month 0 being ``as_of``.
+    """
     return segment_flows.project_segments(segment_transitions(spark, data_dir, as_of), as_of)
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what share of each monthly cohort orders again in each later month."""
+    """Show what share of each monthly cohort orders again in each later month.
+
+    A cohort is everyone whose first line, of any status, fell in one month; ``period`` counts the
+    months since. Periods without orders have no row.
+    """
     return cohorts.cohort_retention(read_order_lines(spark, data_dir))
 
 
 def cohort_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track cumulative bookings and margin per acquired customer as each cohort ages."""
+    """Track cumulative bookings and margin per acquired customer as each cohort ages.
+
+    One row per cohort and month of age up to the end of the data, quiet months included. Refunds
+    reduce the sums.
+    """
     return cohorts.cohort_lifetime_value(read_order_lines(spark, data_dir))
 
 
 def repurchase_survival(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Draw the curve of time to a second purchase for each acquisition platform."""
+    """Draw the curve of time to a second purchase for each acquisition platform.
+
+    ``survival`` is the estimated share of customers who have not yet had a second order day after
+    ``duration_days``. Customers seen only briefly count for as long as they were observed.
+    """
     return cohorts.repurchase_survival(read_order_lines(spark, data_dir), as_of)
 
 
 def acquisition_channel_value(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Compare customers' first years by the platform and promotion that won them."""
+    """Compare customers' first years by the platform and promotion that won them.
+
+    Only customers whose first 365 days ended before ``as_of`` count, so that all are measured over
+    the same length of time. One row per year of acquisition, first platform and use of a code.
+    """
     return cohorts.acquisition_channel_value(read_order_lines(spark, data_dir), as_of)
 
 
 def rolling_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, for every day, the customers active on it and in the last 30, 90 and 365 days."""
+    """Count, for every day, the customers active on it and in the last 30, 90 and 365 days.
+
+    The counts are exact and distinct, over lines of any status. Days without orders have a row too.
+    """
     return engagement.rolling_active_customers(read_order_lines(spark, data_dir))
 
 
 def rfm_scores(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Score every customer from 1 to 5 on recency, frequency and spend."""
+    """Score every customer from 1 to 5 on recency, frequency and spend.
+
+    A score is the fifth of the customer base that a value falls in, 5 being best. Frequency counts
+    order days before ``as_of``, and spend is net of refunds.
+    """
     return engagement.rfm_scores(read_order_lines(spark, data_dir), as_of)
 
 
 def overdue_customers(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """List customers who are not yet lost but have been silent far longer than usual for them."""
+    """List customers who are not yet lost but have been silent far longer than usual for them.
+
+    These have at least three order days and, on ``as_of``, a silence of over twice their median gap
+    but no more than 365 days. ``churn_date`` says how long there is to win them back.
+    """
     return engagement.overdue_customers(read_order_lines(spark, data_dir), as_of)
 
 
 def platform_switching(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how customers move between platforms from one purchase day to the next."""
+    """Show how customers move between platforms from one purchase day to the next.
+
+    A day's platform is that of its first line. One row per year and pair of platforms, staying put
+    included, with the pair's share of all moves from the first.
+    """
     return engagement.platform_switching(read_order_lines(spark, data_dir))
 
 
 def customer_country_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the periods that each customer spent in each country."""
+    """Store the periods that each customer spent in each country.
+
+    A day's country is that of its last line. A period runs from ``valid_from`` to just before
+    ``valid_to``; the current one has no end.
+    """
     table = Warehouse(spark, output_dir).table("customer_country_history")
     return table.replace(history.country_periods(read_order_lines(spark, data_dir)))
 
 
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the user ids of the feeds that belong to one customer, through chains of any length."""
+    """Group the user ids of the feeds that belong to one customer, through chains of any length.
+
+    Ids are linked if they differ only in case or appear in one checkout. Each id is returned with
+    the smallest id of its group and the group's size.
+    """
     return identity.identity_clusters(FeedLayers(spark, data_dir).standardised)
 
 
 def merged_identity_segments(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Measure how far duplicate identities inflate the customer count and distort the segments."""
+    """Measure how far duplicate identities inflate the customer count and distort the segments.
+
+    The published orders are segmented twice, by id and by group of linked ids. One row per segment
+    with both counts.
+    """
     layers = FeedLayers(spark, data_dir)
     clusters = identity.identity_clusters(layers.standardised)
     return identity.merged_identity_segments(layers.published, clusters, as_of)

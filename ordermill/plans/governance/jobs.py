@@ -79,7 +79,11 @@ def describe_published_tables(
     as_of: date = AS_OF,
     database: str | None = None,
 ) -> DataFrame:
-    """Store and describe the order and customer tables, and read the descriptions back."""
+    """Store and describe the order and customer tables, and read the descriptions back.
+
+    The latest non-blank note on each table and column becomes its comment in the catalog; the data
+    is not rewritten. One row per table and column.
+    """
     warehouse = Warehouse(spark, output_dir)
     orders = warehouse.table(ORDER_TABLE).replace(read_order_lines(spark, data_dir))
     tables = {ORDER_TABLE: orders, CUSTOMER_TABLE: _store_customers(warehouse, orders, as_of)}
@@ -88,6 +92,9 @@ def describe_published_tables(
 
 
 def data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every column of the order table with its description and a profile of its values."""
+    """List every column of the order table with its description and a profile of its values.
+
+    The profile gives nulls, empty texts and the exact number of distinct values.
+    """
     orders, notes = read_order_lines(spark, data_dir), read_notes(spark, data_dir)
     return dictionary.data_dictionary(orders, ORDER_TABLE, notes)

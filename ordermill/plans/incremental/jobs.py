@@ -2,7 +2,8 @@
 
 A job stores its starting table on first use of an output folder and afterwards writes only the
 rows that a batch of loads changes. The order tables are bucketed by order id, so a merge shuffles
-the load and leaves the table where it is.
+the load and leaves the table where it is. ``since`` spares a scheduled run the loads of earlier
+days.
 """
 
 from collections.abc import Callable
@@ -49,20 +50,36 @@ def _apply_loads(
 
 
 def append_new_orders(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int = BATCHES,
+    since: date | None = None,
 ) -> DataFrame:
-    """Add the orders that the table lacks; whatever was loaded first stays authoritative."""
-    warehouse, updates = Warehouse(spark, output_dir), read_updates(spark, data_dir)
+    """Add the orders that the table lacks; whatever was loaded first stays authoritative.
+
+    Stored lines are never changed. A new order enters as its first loaded version, tagged
+    'incremental'. Updates without an order id are set aside in a table of their own.
+    """
+    warehouse, updates = Warehouse(spark, output_dir), read_updates(spark, data_dir, since)
     table = warehouse.table("orders_appended", bucket_by=[ORDER])
     start = read_order_lines(spark, data_dir).select(*PUBLISHED_COLUMNS)
     return _apply_loads(warehouse, table, start, updates, batches, merges.new_orders)
 
 
 def upsert_order_updates(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int = BATCHES,
+    since: date | None = None,
 ) -> DataFrame:
-    """Merge new orders, status changes and corrections, so that each line shows its last state."""
-    warehouse, updates = Warehouse(spark, output_dir), read_updates(spark, data_dir)
+    """Merge new orders, status changes and corrections, so that each line shows its last state.
+
+    The version with the latest change time wins, whenever it arrives. ``merge_action`` compares
+    each line with the starting table. Updates without an order id are set aside.
+    """
+    warehouse, updates = Warehouse(spark, output_dir), read_updates(spark, data_dir, since)
     table = warehouse.table("orders_merged", key=[ORDER], bucket_by=[ORDER])
     start = merges.mergeable(read_order_lines(spark, data_dir))
     merged = _apply_loads(warehouse, table, start, updates, batches, merges.newer_lines)
@@ -75,7 +92,11 @@ def refresh_customers_incremental(
     output_dir: str | None = None,
     as_of: date = AS_OF_AFTER_LOADS,
 ) -> DataFrame:
-    """Bring the stored customer table up to date, rebuilding only customers whom updates touch."""
+    """Bring the stored customer table up to date, rebuilding only customers whom updates touch.
+
+    The result equals a full rebuild from the merged lines on ``as_of``: a line that changes hands
+    affects both owners, and a customer left without lines disappears.
+    """
     orders = read_order_lines(spark, data_dir)
     table = Warehouse(spark, output_dir).table(CUSTOMER_TABLE)
     stored = table.read_or_create(customer_table(orders, AS_OF))
@@ -86,7 +107,11 @@ def refresh_customers_incremental(
 def restate_monthly_bookings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Show each month's figures as first reported and after late orders and corrections."""
+    """Show each month's figures as first reported and after late orders and corrections.
+
+    Only the months that a real change touches are written again and marked ``is_restated``; a line
+    that is resent as it was does not count.
+    """
     orders, warehouse = read_order_lines(spark, data_dir), Warehouse(spark, output_dir)
     table = warehouse.table("monthly_bookings", ["order_month"])
     reported = table.read_or_create(merges.reported_months(orders))
@@ -96,7 +121,11 @@ def restate_monthly_bookings(
 
 
 def order_status_history(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int = BATCHES,
+    since: date | None = None,
 ) -> DataFrame:
     """Maintain each order's status periods; a late version corrects those already stored.
 
@@ -106,7 +135,7 @@ def order_status_history(
     warehouse = Warehouse(spark, output_dir)
     periods = warehouse.table("order_status_history", [ORDER, "version"])
     points = warehouse.table("order_status_points")
-    for batch in _load_batches(read_updates(spark, data_dir), batches):
+    for batch in _load_batches(read_updates(spark, data_dir, since), batches):
         arrived = checkpointed(history.status_points(batch))
         if not points.exists():
             periods.replace(history.status_periods(arrived))
@@ -122,6 +151,9 @@ def order_status_history(
 
 
 def load_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many days new orders take to be loaded, and so when a day's figures are final."""
+    """Show how many days new orders take to be loaded, and so when a day's figures are final.
+
+    One row per delay, with the share of all new, dated orders that had arrived by then.
+    """
     orders, updates = read_order_lines(spark, data_dir), read_updates(spark, data_dir)
     return merges.load_completeness(orders, updates)

@@ -25,7 +25,12 @@ def churn_prediction(
     output_dir: str | None = None,
     cutoff: date = PREDICTION_CUTOFF,
 ) -> DataFrame:
-    """Predict which active customers will not order for a year; store the quality achieved."""
+    """Predict which active customers will not order for a year; store the quality achieved.
+
+    Active means a line in the 365 days before ``cutoff``. A logistic regression on recency,
+    frequency and habits is learned a year earlier; ``churned`` shows what happened after the
+    cutoff.
+    """
     scored = next_year.predict_churn(read_order_lines(spark, data_dir), cutoff)
     report = evaluation.classifier_quality(scored, "churned", "churn_probability")
     Warehouse(spark, output_dir).table("churn_prediction_quality").replace(report)
@@ -38,7 +43,11 @@ def customer_value_prediction(
     output_dir: str | None = None,
     cutoff: date = PREDICTION_CUTOFF,
 ) -> DataFrame:
-    """Predict each active customer's margin over the next year; store the quality achieved."""
+    """Predict each active customer's margin over the next year; store the quality achieved.
+
+    Active means a line in the 365 days before ``cutoff``. Expected order days are valued at the
+    customer's usual margin per day; the margin that really followed stands beside the estimate.
+    """
     warehouse = Warehouse(spark, output_dir)
     predictions = next_year.predict_margin(read_order_lines(spark, data_dir), cutoff)
     scored = warehouse.table("customer_value_prediction").replace(predictions)
@@ -50,29 +59,48 @@ def customer_value_prediction(
 def customer_alive_probability(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF
 ) -> DataFrame:
-    """Estimate from each customer's own buying rhythm whether they are still active."""
+    """Estimate from each customer's own buying rhythm whether they are still active.
+
+    A month of silence means more from a weekly buyer than from a yearly one. Each row carries the
+    customer's history, the four fitted BG/NBD parameters and ``p_alive``.
+    """
     return purchase_rhythm.alive_probabilities(read_order_lines(spark, data_dir), as_of)
 
 
 def customer_clusters(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, seed: int = SEED
 ) -> DataFrame:
-    """Group customers into five learned segments by recency, order count and spend."""
+    """Group customers into five learned segments by recency, order count and spend.
+
+    The features are logarithms in standard scores, and the cluster numbers have no order.
+    """
     return clustering.cluster_customers(read_order_lines(spark, data_dir), as_of, seed)
 
 
 def refund_risk(spark: SparkSession, data_dir: str, cutoff: date = PREDICTION_CUTOFF) -> DataFrame:
-    """Predict, from what is known at purchase, which lines will end in a refund."""
+    """Predict, from what is known at purchase, which lines will end in a refund.
+
+    A logistic regression on price, discount, promo code, platform and the customer's record is
+    learned from lines before ``cutoff``. One row per later line, beside its real outcome.
+    """
     return refunds.predict_refunds(read_order_lines(spark, data_dir), cutoff)
 
 
 def daily_buyers_forecast(
     spark: SparkSession, data_dir: str, start: date = FORECAST_START
 ) -> DataFrame:
-    """Forecast each country's daily buying customers for the four weeks from ``start``."""
+    """Forecast each country's daily buying customers for the four weeks from ``start``.
+
+    The forecast uses earlier lines only: their level, weekday pattern and last year's season. The
+    actual count stands beside it.
+    """
     return forecast.forecast_buyers(read_order_lines(spark, data_dir), start)
 
 
 def promo_uplift(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Estimate what a promo code on the first order adds to later orders and margin."""
+    """Estimate what a promo code on the first order adds to later orders and margin.
+
+    Customers are compared with others whose first order had the same quarter, country, platform and
+    price range. One row per outcome, with the raw and the adjusted difference and its 95% interval.
+    """
     return uplift.promo_uplift(read_order_lines(spark, data_dir), as_of)

@@ -25,7 +25,11 @@ from ordermill.sources.workspace import spilled
 
 
 def quality_dashboard(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Give a pass or fail for every check from the raw feeds to the customer table."""
+    """Give a pass or fail for every check from the raw feeds to the customer table.
+
+    One row per check: S1 to S7 on the layer that each concerns, and the money rules F01 to F11 on
+    the published orders. A failed check is reported and stops nothing.
+    """
     feeds = FeedLayers(spark, data_dir)
     orders = spilled(feeds.published)
     customers = customer_table(orders, as_of)
@@ -35,51 +39,82 @@ def quality_dashboard(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -
 
 
 def source_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the raw union: rows and date range of each feed."""
+    """Check the raw union: rows and date range of each feed.
+
+    The range is given both as delivered text, where junk shows up at either end, and as real days.
+    """
     return quality.source_summary(FeedLayers(spark, data_dir).raw)
 
 
 def cast_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the typed stage: how many dates and numbers are null."""
+    """Check the typed stage: how many dates and numbers are null.
+
+    Values that came as null and values that were malformed are counted together.
+    """
     return quality.cast_null_counts(FeedLayers(spark, data_dir).typed)
 
 
 def malformed_value_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show in which formats each feed delivers the dates and numbers that casting loses."""
+    """Show in which formats each feed delivers the dates and numbers that casting loses.
+
+    One row per feed, column and shape, such as '9/9/9' or '$9.9', with its count and an example:
+    what to ask the source to fix first.
+    """
     return cleaning_audit.malformed_patterns(FeedLayers(spark, data_dir).raw)
 
 
 def standardised_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the standardised stage: which platforms and statuses occur, and how often."""
+    """Check the standardised stage: which platforms and statuses occur, and how often.
+
+    A new spelling or status shows up here before it can distort a report.
+    """
     return quality.value_counts(FeedLayers(spark, data_dir).standardised)
 
 
 def country_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the country backfill: how many rows had a country, got one, or still lack one."""
+    """Check the country backfill: how many rows had a country, got one, or still lack one.
+
+    Counted before deduplication, so the three classes add up to the rows of both feeds.
+    """
     return quality.country_resolution(FeedLayers(spark, data_dir).clean)
 
 
 def country_backfill_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how often filling by user and by city is right, on rows whose country is known."""
+    """Measure how often filling by user and by city is right, on rows whose country is known.
+
+    One row per rule: the share of rows for which it has an answer, and the share of answers that
+    match the delivered country.
+    """
     feeds = FeedLayers(spark, data_dir)
     return cleaning_audit.backfill_accuracy(feeds.standardised, feeds.cities)
 
 
 def city_lookup_hits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which entries of the city list fill countries, and which the customers contradict."""
+    """Show which entries of the city list fill countries, and which the customers contradict.
+
+    One row per listed city that occurs on rows without a country. A city that is often overruled by
+    its users' own country probably exists in two.
+    """
     feeds = FeedLayers(spark, data_dir)
     return quality.city_lookup_hits(staging.country_candidates(feeds.standardised, feeds.cities))
 
 
 def dedup_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check deduplication: rows, distinct orders and surplus rows before and after."""
+    """Check deduplication: rows, distinct orders and surplus rows before and after.
+
+    All rows without an id are one order, so one surplus row remains if there were any.
+    """
     # Filling countries changes no order id, so that stage is skipped.
     rows = FeedLayers(spark, data_dir).standardised
     return quality.dedup_summary(rows, staging.drop_duplicate_orders(rows))
 
 
 def staging_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tie published rows and bookings back to the feeds, month by month."""
+    """Tie published rows and bookings back to the feeds, month by month.
+
+    One row per feed and month: delivered, published and removed as copies. Finance can tick these
+    off against the source's own totals.
+    """
     feeds = FeedLayers(spark, data_dir)
     return cleaning_audit.control_totals(feeds.typed, feeds.published)
 
@@ -97,24 +132,39 @@ def customer_table_sanity(spark: SparkSession, data_dir: str, as_of: date = AS_O
 def financial_rule_violations(
     spark: SparkSession, data_dir: str, rule: str | None = None
 ) -> DataFrame:
-    """List every line that breaks a money rule; ``rule`` narrows this to one of F01 to F11."""
+    """List every line that breaks a money rule; ``rule`` narrows this to one of F01 to F11.
+
+    One row per line and broken rule, with the column to blame and its value. The rules and their
+    tolerances are in ``ordermill.functions.money_rules``.
+    """
     orders = read_order_lines(spark, data_dir)
     violations = quality.rule_violations(orders, [rule] if rule else MONEY_RULES)
     return violations.select(ORDER, "rule_id", "failing_column", "failing_value")
 
 
 def fx_inconsistencies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the countries and days on which orders carry more than one exchange rate."""
+    """Find the countries and days on which orders carry more than one exchange rate.
+
+    Rates that agree to six decimals are the same. A country's undated lines form one group.
+    """
     return exchange_rates.inconsistent_rates(read_order_lines(spark, data_dir))
 
 
 def fx_rate_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Propose a rate for each line whose own is missing, out of range or unusual for its day."""
+    """Propose a rate for each line whose own is missing, out of range or unusual for its day.
+
+    The proposal is the country's commonest plausible rate of that day or, failing that, of the
+    latest earlier day that has one. The order table itself is not changed.
+    """
     return exchange_rates.propose_rates(read_order_lines(spark, data_dir))
 
 
 def customer_count_reconcile(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Explain an inflated customer count by counting customers at each layer."""
+    """Explain an inflated customer count by counting customers at each layer.
+
+    One row: distinct ids as delivered, trimmed, published and in the customer table, surviving
+    duplicate orders, and how many fewer customers there would be if case were ignored.
+    """
     feeds = FeedLayers(spark, data_dir)
     orders = spilled(feeds.published)
     return reconciliation.customer_counts(feeds.raw, orders, customer_table(orders, as_of))
@@ -123,7 +173,11 @@ def customer_count_reconcile(spark: SparkSession, data_dir: str, as_of: date = A
 def trace_customers(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, user: str | None = None
 ) -> DataFrame:
-    """Follow every customer, or one ``user``, from the feeds to the customer table."""
+    """Follow every customer, or one ``user``, from the feeds to the customer table.
+
+    Rows and bookings are given at each of the three layers; ``is_consistent`` says that the
+    customer table agrees with the published orders.
+    """
     feeds = FeedLayers(spark, data_dir)
     orders = spilled(feeds.published)
     customers = customer_table(orders, as_of)
@@ -132,24 +186,38 @@ def trace_customers(
 
 
 def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which repeated orders are harmless replays, and in what the others disagree."""
+    """Show which repeated orders are harmless replays, and in what the others disagree.
+
+    Copies are compared after standardising, so padding and case do not count. An order with one
+    version is a plain replay.
+    """
     return reconciliation.duplicate_conflicts(FeedLayers(spark, data_dir).standardised)
 
 
 def suspected_double_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List purchases that look submitted twice: same user, day and price under different ids."""
+    """List purchases that look submitted twice: same user, day and price under different ids.
+
+    These are leads for review, not proof; a reseller can make many such purchases on purpose.
+    """
     return reconciliation.suspected_double_orders(read_order_lines(spark, data_dir))
 
 
 def checkout_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the checkouts whose lines disagree on date, user, country, platform or rate."""
+    """List the checkouts whose lines disagree on date, user, country, platform or rate.
+
+    A missing value counts as disagreeing with a present one.
+    """
     return reconciliation.checkout_conflicts(read_order_lines(spark, data_dir))
 
 
 def city_lookup_candidates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Judge each unlisted city of the feeds, and store the list extended by the clear cases."""
+    """Judge each unlisted city of the feeds, and store the list extended by the clear cases.
+
+    The verdict is 'add' for a city seen with exactly one country, 'ambiguous' with several and
+    'unknown' with none. Filled countries are no evidence.
+    """
     feeds, warehouse = FeedLayers(spark, data_dir), Warehouse(spark, output_dir)
     candidates = warehouse.table("city_candidates").replace(
         cities.lookup_candidates(feeds.standardised, feeds.cities)
@@ -162,26 +230,45 @@ def city_lookup_candidates(
 def city_spelling_matches(
     spark: SparkSession, data_dir: str, max_edits: int = cities.MAX_EDITS
 ) -> DataFrame:
-    """Suggest the listed city behind each misspelt name that the country lookup misses."""
+    """Suggest the listed city behind each misspelt name that the country lookup misses.
+
+    Every unlisted name within ``max_edits`` insertions, deletions or substitutions of a listed one,
+    ignoring case, is found. ``candidates`` above 1 warns that the choice was a tie.
+    """
     orders, listed = read_order_lines(spark, data_dir), read_cities(spark, data_dir)
     return cities.spelling_matches(orders, listed, max_edits)
 
 
 def feed_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how far the mix of platforms, statuses, countries and cities differs by feed."""
+    """Measure how far the mix of platforms, statuses, countries and cities differs by feed.
+
+    One row per column with its population stability index; above about 0.25 a shift is commonly
+    called large.
+    """
     return monitoring.feed_drift(read_order_lines(spark, data_dir))
 
 
 def order_value_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find implausibly large sales, such as amounts sent in cents, that pass every fixed rule."""
+    """Find implausibly large sales, such as amounts sent in cents, that pass every fixed rule.
+
+    The limit is five interquartile ranges above the third quartile of the country's sales in USD.
+    The quartiles are exact.
+    """
     return monitoring.order_value_outliers(read_order_lines(spark, data_dir))
 
 
 def daily_order_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the days on which a country's order volume breaks from its previous four weeks."""
+    """Flag the days on which a country's order volume breaks from its previous four weeks.
+
+    One row per country and day, days without orders included. A day is an anomaly if it lies over
+    three standard deviations from the mean of the 28 days before.
+    """
     return monitoring.daily_order_anomalies(read_order_lines(spark, data_dir))
 
 
 def metric_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the month-over-month change in orders, customers and bookings."""
+    """Report the month-over-month change in orders, customers and bookings.
+
+    Lines of any status count, and a month without any has a row of zeros.
+    """
     return monitoring.metric_trend(read_order_lines(spark, data_dir))

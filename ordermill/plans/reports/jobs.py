@@ -35,7 +35,11 @@ def _publish(
 def monthly_revenue_mix(
     spark: SparkSession, data_dir: str, database: str | None = None
 ) -> DataFrame:
-    """Split each month's bookings among activated, reactivated and retained customers."""
+    """Split each month's bookings among activated, reactivated and retained customers.
+
+    Only sales count, also when looking back for a customer's previous order, so a refund does not
+    keep anyone active. Evaluating the result fails if a month's shares do not add up to 100.
+    """
     report_sql = revenue_views.monthly_revenue_mix_sql()
     report = _publish(spark, data_dir, database, "monthly_revenue_mix", report_sql)
     return require_whole_shares(report, ["order_month"])
@@ -47,7 +51,11 @@ def recent_revenue_mix(
     database: str | None = None,
     months: int = revenue_views.RECENT_MONTHS,
 ) -> DataFrame:
-    """Split the last six months of bookings among activation, reactivation and retention."""
+    """Split the last six months of bookings among activation, reactivation and retention.
+
+    The window ends at the table's newest date rather than today, and sales are still labelled
+    against the whole history. One row per order type, the most frequent first.
+    """
     report_sql = revenue_views.recent_revenue_mix_sql(months)
     report = _publish(spark, data_dir, database, "recent_revenue_mix", report_sql)
     return require_whole_shares(report)
@@ -56,7 +64,10 @@ def recent_revenue_mix(
 def platform_performance(
     spark: SparkSession, data_dir: str, database: str | None = None
 ) -> DataFrame:
-    """Compare app and web on order value, purchase frequency and gross profit per customer."""
+    """Compare app and web on order value, purchase frequency and gross profit per customer.
+
+    Sales only. A customer who buys on both platforms counts on both.
+    """
     report_sql = revenue_views.platform_performance_sql()
     return _publish(spark, data_dir, database, "platform_performance", report_sql)
 
@@ -64,23 +75,37 @@ def platform_performance(
 def platform_share_monthly(
     spark: SparkSession, data_dir: str, database: str | None = None
 ) -> DataFrame:
-    """Track each platform's share of bookings month by month."""
+    """Track each platform's share of bookings month by month.
+
+    Sales only. A missing platform and a missing date each form a group of their own.
+    """
     report_sql = revenue_views.platform_share_monthly_sql()
     return _publish(spark, data_dir, database, "platform_share_monthly", report_sql)
 
 
 def platform_gap_significance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test whether the differences between app and web are more than noise."""
+    """Test whether the differences between app and web are more than noise.
+
+    One row per figure, with both values, the standard error of their difference and a verdict at
+    the 95% level. Only sales with a user and a plausible exchange rate count.
+    """
     return platform_gap(read_order_lines(spark, data_dir))
 
 
 def bookings_bridge(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Split each year's change in bookings among new, returned, growing and lost customers."""
+    """Split each year's change in bookings among new, returned, growing and lost customers.
+
+    Years are twelve-month periods counted back from ``as_of``. One row per period and kind of
+    movement, with those customers' sales before and after.
+    """
     return bridges.bookings_bridge(read_order_lines(spark, data_dir), as_of)
 
 
 def revenue_share_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what the shares of both revenue mix reports add up to; it should be 100."""
+    """Show what the shares of both revenue mix reports add up to; it should be 100.
+
+    One row for each of the ten newest months, and one for the six-month report.
+    """
     orders = read_order_lines(spark, data_dir)
     return revenue_views.share_totals(
         revenue_views.run_report(revenue_views.monthly_revenue_mix_sql(), orders),
@@ -89,37 +114,65 @@ def revenue_share_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profitability_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total bookings, margin and customers by year, country and platform, with all subtotals."""
+    """Total bookings, margin and customers by year, country and platform, with all subtotals.
+
+    Refunds reduce the sums, and customers are distinct at every level. A dimension that is totalled
+    over is null; ``totalled`` tells that from a missing value by adding 4 for the year, 2 for the
+    country and 1 for the platform.
+    """
     return profitability.profitability_cube(read_order_lines(spark, data_dir))
 
 
 def profit_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how much of the margin the best 1%, 2% and so on of customers bring."""
+    """Show how much of the margin the best 1%, 2% and so on of customers bring.
+
+    Customers are ranked by lifetime margin. The cumulative share can pass 1 before the loss-making
+    ones bring it back.
+    """
     return profitability.profit_concentration(read_order_lines(spark, data_dir))
 
 
 def top_customers_by_country(
     spark: SparkSession, data_dir: str, top: int = profitability.TOP_CUSTOMERS
 ) -> DataFrame:
-    """List the most profitable customers of each country."""
+    """List the most profitable customers of each country.
+
+    Customers belong to their last known country and are ranked by the margin of all their lines,
+    wherever placed. Ties go to the smaller id.
+    """
     return profitability.top_customers_by_country(read_order_lines(spark, data_dir), top)
 
 
 def promo_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what each promo code sold, cost and earned, and whom it won or won back."""
+    """Show what each promo code sold, cost and earned, and whom it won or won back.
+
+    One row per code, and one with a null code for all other lines. Lines of any status count.
+    """
     return profitability.promo_effectiveness(read_order_lines(spark, data_dir))
 
 
 def checkout_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll lines up to one row per checkout, with its size, value and refund state."""
+    """Roll lines up to one row per checkout, with its size, value and refund state.
+
+    A line without a parent is a checkout of its own. ``refund_state`` is 'none', 'partial' or
+    'full'.
+    """
     return profitability.checkout_baskets(read_order_lines(spark, data_dir))
 
 
 def voucher_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how vouchers ended per month and country, and the value left open or expired."""
+    """Show how vouchers ended per month and country, and the value left open or expired.
+
+    The redemption rate is taken over redeemed, open and expired vouchers, so refunds do not lower
+    it.
+    """
     return profitability.voucher_outcomes(read_order_lines(spark, data_dir))
 
 
 def constant_currency_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Separate each country's real yearly growth from the movement of its currency."""
+    """Separate each country's real yearly growth from the movement of its currency.
+
+    A month's local sales are valued again at the average rate of the same month a year before. Only
+    paid sales with a plausible rate count.
+    """
     return exchange_rates.constant_currency_growth(read_order_lines(spark, data_dir))

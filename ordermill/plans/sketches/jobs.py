@@ -11,7 +11,11 @@ from ordermill.sources.tables import Warehouse
 def approx_customer_counts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store a customer sketch per country and month, and count customers at four levels from it."""
+    """Store a customer sketch per country and month, and count customers at four levels from it.
+
+    The levels are country and month, country and year, year, and total. Order counts are exact;
+    customers are distinct at every level, with a standard error under 1%.
+    """
     monthly = sketches.monthly_customer_sketches(read_order_lines(spark, data_dir))
     table = Warehouse(spark, output_dir).table("customer_sketches_monthly")
     return sketches.customer_counts(table.replace(monthly))
@@ -20,26 +24,39 @@ def approx_customer_counts(
 def approx_quarter_overlap(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store a customer sketch per quarter, and estimate from it whom any two quarters share."""
+    """Store a customer sketch per quarter, and estimate from it whom any two quarters share.
+
+    One row per pair of quarters that have lines, the earlier first.
+    """
     quarterly = sketches.quarterly_customer_sketches(read_order_lines(spark, data_dir))
     table = Warehouse(spark, output_dir).table("customer_sketches_quarterly")
     return sketches.quarter_overlap(table.replace(quarterly))
 
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median and upper percentiles of order value per country and platform."""
+    """Estimate the median and upper percentiles of order value per country and platform.
+
+    Sales only, in USD. The rank of each estimate is off by at most 0.1% of its group.
+    """
     return sketches.order_value_quantiles(read_order_lines(spark, data_dir))
 
 
 def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the accounts, promo codes and cities that dominate the orders."""
+    """Find the accounts, promo codes and cities that dominate the orders.
+
+    Every value on at least 0.5% of a column's filled lines is listed, and none below 0.25%.
+    """
     return sketches.frequent_values(read_order_lines(spark, data_dir))
 
 
 def audit_customer_sample(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = SEED
 ) -> DataFrame:
-    """Draw 1% of the customers of each stratum, and store them with all their lines."""
+    """Draw 1% of the customers of each stratum, and store them with all their lines.
+
+    The strata are customers with one line, with up to ten, and with more. The same ``seed`` draws
+    the same customers.
+    """
     orders, warehouse = read_order_lines(spark, data_dir), Warehouse(spark, output_dir)
     drawn = warehouse.table("audit_customers").replace(sampling.draw_customers(orders, seed))
     warehouse.table("audit_order_lines").replace(sampling.lines_of(orders, drawn))

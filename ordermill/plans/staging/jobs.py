@@ -20,7 +20,9 @@ def publish_orders(
 ) -> DataFrame:
     """Turn both raw feeds into the clean, deduplicated order table and its quality log.
 
-    Every stage is stored and validated on the way. ``resume`` keeps those that are complete.
+    Rows are stacked, typed, standardised, given a country and reduced to one per order id. Every
+    stage is stored and validated on the way, and rows that break money rules are published as they
+    are. ``resume`` keeps the stages that are complete.
     """
     stages = StagingChain(data_dir, Warehouse(spark, output_dir))
     stages.run(resume)
@@ -28,7 +30,11 @@ def publish_orders(
 
 
 def run_staging_step(spark: SparkSession, data_dir: str, output_dir: str, step: int) -> DataFrame:
-    """Rebuild one stage (0 to 5) of the chain from the stored stage before it."""
+    """Rebuild one stage (0 to 5) of the chain from the stored stage before it.
+
+    The steps are raw union, typed, standardised, clean, deduped and published. Rebuilding one marks
+    all later ones as out of date.
+    """
     return StagingChain(data_dir, Warehouse(spark, output_dir)).run_step(step)
 
 
@@ -67,14 +73,22 @@ def resume_order_staging(
 
 
 def raw_union(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store both feeds as one table, unchanged and tagged with their origin; no row may be lost."""
+    """Store both feeds as one table, unchanged and tagged with their origin; no row may be lost.
+
+    Columns are matched by name, and a feed that lacks one is refused. Repeated and malformed rows
+    stay, so that every later stage can be traced back to what was delivered.
+    """
     raw = FeedLayers(spark, data_dir).raw
     table = Warehouse(spark, output_dir).table(chain.RAW_UNION.table)
     return table.replace(raw, check=lambda stored: chain.RAW_UNION.validate(stored, raw.count()))
 
 
 def typed_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the feeds with typed dates and numbers; malformed values become null."""
+    """Store the feeds with typed dates and numbers; malformed values become null.
+
+    A date must be a real day written year-month-day, a number finite and in decimal or exponent
+    notation. White space around them is ignored. Text columns and the number of rows stay the same.
+    """
     table = Warehouse(spark, output_dir).table(chain.TYPED.table)
     return table.replace(FeedLayers(spark, data_dir).typed)
 
@@ -82,32 +96,52 @@ def typed_orders(spark: SparkSession, data_dir: str, output_dir: str | None = No
 def standardised_orders(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the typed feeds with consistent text and one spelling per platform."""
+    """Store the typed feeds with consistent text and one spelling per platform.
+
+    Text is trimmed; countries become upper case, statuses lower case and cities title case; ids and
+    promo codes keep their case. ``platform_raw`` and ``platform_unknown`` show what was delivered.
+    """
     table = Warehouse(spark, output_dir).table(chain.STANDARDISED.table)
     return table.replace(FeedLayers(spark, data_dir).standardised)
 
 
 def country_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each user's last delivered country, which fills the gaps in their other orders."""
+    """List each user's last delivered country, which fills the gaps in their other orders.
+
+    Last means by date, then order id; undated rows count as oldest. Users who never gave a country
+    are left out.
+    """
     return staging.country_per_user(FeedLayers(spark, data_dir).standardised)
 
 
 def country_backfill(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the standardised feeds with missing countries filled by user, then by city."""
+    """Store the standardised feeds with missing countries filled by user, then by city.
+
+    A null country takes the user's last delivered one, else that of the city list, else stays null;
+    ``country_was_null`` marks all three cases. An empty country counts as delivered.
+    """
     table = Warehouse(spark, output_dir).table(chain.CLEAN.table)
     return table.replace(FeedLayers(spark, data_dir).clean)
 
 
 def deduped_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store one clean row per order, preferring the historical feed, with its audit columns."""
+    """Store one clean row per order, preferring the historical feed, with its audit columns.
+
+    Among the copies of an order id the historical feed wins, then the earliest date, then the
+    smallest row. The values of different copies are never mixed.
+    """
     table = Warehouse(spark, output_dir).table(chain.DEDUPED.table)
     return table.replace(FeedLayers(spark, data_dir).deduped, check=chain.DEDUPED.validate)
 
 
 def quality_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store what was repaired on each published order, so that repairs stay traceable."""
+    """Store what was repaired on each published order, so that repairs stay traceable.
+
+    One row per published order, with its feed, whether its country was missing, and its platform as
+    delivered.
+    """
     table = Warehouse(spark, output_dir).table(chain.QUALITY_LOG)
     return table.replace(staging.audit_columns(FeedLayers(spark, data_dir).deduped))
 
@@ -117,7 +151,9 @@ def ingest_order_csv(
 ) -> DataFrame:
     """Load CSV exports into an all-text source table and quarantine their malformed lines.
 
-    Lines are known by file name and number, so loading the same files again adds nothing.
+    A line is accepted if it has 15 soundly quoted fields; blank lines and headers are skipped
+    wherever they stand. Lines are known by file name and number, so loading the same files again
+    adds nothing.
     """
     warehouse = Warehouse(spark, output_dir)
     lines = csv_exports.classify_lines(read_csv_lines(spark, data_dir))
@@ -130,7 +166,11 @@ def ingest_order_csv(
 def publish_csv_exports(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Take CSV exports all the way to a clean order table; the earliest export of an order wins."""
+    """Take CSV exports all the way to a clean order table; the earliest export of an order wins.
+
+    The accepted lines go through the same cleaning as the feeds, with the file name as their
+    lineage tag. The quarantine and a quality log are stored beside the result.
+    """
     warehouse = Warehouse(spark, output_dir)
     records = ingest_order_csv(spark, data_dir, warehouse.path)
     raw = records.select(*ORDER_COLUMNS, F.col("file_name").alias(SOURCE))
@@ -145,5 +185,9 @@ def publish_csv_exports(
 
 
 def csv_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every line of every CSV export, so that broken files can be requested again."""
+    """Account for every line of every CSV export, so that broken files can be requested again.
+
+    One row per file: its blank, header, accepted and rejected lines, whether it opens with a
+    header, and the first line that was rejected.
+    """
     return csv_exports.load_report(csv_exports.classify_lines(read_csv_lines(spark, data_dir)))

@@ -1,5 +1,7 @@
 """The input tables of a data folder, each stored as ``<name>.parquet`` (a file or a folder)."""
 
+from datetime import UTC, date, datetime, time
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -60,9 +62,12 @@ def read_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(schema.ORDER_LINES_SCHEMA).parquet(order_lines_path(spark, data_dir))
 
 
-def read_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Incremental loads; each row is a whole version of one order line."""
-    return spark.read.schema(schema.UPDATES_SCHEMA).parquet(table_path(data_dir, UPDATES_TABLE))
+def read_updates(spark: SparkSession, data_dir: str, since: date | None = None) -> DataFrame:
+    """Incremental loads, all or from a UTC day on; each row is a whole version of one line."""
+    updates = spark.read.schema(schema.UPDATES_SCHEMA).parquet(table_path(data_dir, UPDATES_TABLE))
+    if since is None:
+        return updates
+    return updates.where(F.col(schema.LOADED_AT) >= datetime.combine(since, time.min, UTC))
 
 
 def read_notes(spark: SparkSession, data_dir: str) -> DataFrame:

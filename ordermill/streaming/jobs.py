@@ -22,7 +22,11 @@ def stream_clean_orders(
     batches: int = BATCHES,
     every: str | None = None,
 ) -> DataFrame:
-    """Clean feed rows as they arrive, and quarantine those without an id or a date."""
+    """Clean feed rows as they arrive, and quarantine those without an id or a date.
+
+    Rows are typed and standardised as in the batch chain. Countries are filled from the city list
+    alone and repeats stay, so no row waits for another.
+    """
     job = CleanOrders(Warehouse(spark, output_dir), read_cities(spark, data_dir))
     return job.run(data_dir, batches, every)
 
@@ -34,7 +38,10 @@ def stream_drop_replays(
     batches: int = BATCHES,
     every: str | None = None,
 ) -> DataFrame:
-    """Pass each order change on exactly once, although the source replays deliveries."""
+    """Pass each order change on exactly once, although the source replays deliveries.
+
+    A change is its time and all its order columns. Replays are recognised however late they come.
+    """
     return ChangeLog(Warehouse(spark, output_dir)).run(data_dir, batches, every)
 
 
@@ -45,7 +52,10 @@ def stream_order_upsert(
     batches: int = BATCHES,
     every: str | None = None,
 ) -> DataFrame:
-    """Keep the current state of each changed order up to date."""
+    """Keep the current state of each changed order up to date.
+
+    One row per order: its latest version, when it first changed, and how many deliveries named it.
+    """
     return CurrentOrders(Warehouse(spark, output_dir)).run(data_dir, batches, every)
 
 
@@ -56,7 +66,11 @@ def stream_daily_bookings(
     batches: int = BATCHES,
     every: str | None = None,
 ) -> DataFrame:
-    """Keep daily bookings per country that correct themselves as orders change."""
+    """Keep daily bookings per country that correct themselves as orders change.
+
+    Each order counts once, by its latest version, which withdraws what the one before had added to
+    any day.
+    """
     return DailyBookings(Warehouse(spark, output_dir)).run(data_dir, batches, every)
 
 
@@ -67,7 +81,11 @@ def stream_customer_activity(
     batches: int = BATCHES,
     every: str | None = None,
 ) -> DataFrame:
-    """Keep each customer's recent activity and latest platform current."""
+    """Keep each customer's recent activity and latest platform current.
+
+    One row per user over all updates that name them: first and last date and distinct orders,
+    checkouts and refunded orders. Replays change no count.
+    """
     return CustomerActivity(Warehouse(spark, output_dir)).run(data_dir, batches, every)
 
 
@@ -78,7 +96,10 @@ def stream_order_lifecycle(
     batches: int = BATCHES,
     every: str | None = None,
 ) -> DataFrame:
-    """Label incoming orders against stored history, revising labels when earlier ones come late."""
+    """Label incoming orders against stored history, revising labels when earlier ones come late.
+
+    One row per order that the stored table lacks, placed by the user and date of its first version.
+    """
     job = OrderLabels(Warehouse(spark, output_dir), read_order_lines(spark, data_dir))
     return job.run(data_dir, batches, every)
 
@@ -90,7 +111,11 @@ def stream_quality_monitor(
     batches: int = BATCHES,
     every: str | None = None,
 ) -> DataFrame:
-    """Run the money rules and key checks on each hourly load, and count its late data."""
+    """Run the money rules and key checks on each hourly load, and count its late data.
+
+    One row per UTC hour of loading. An update is late if it was loaded over 24 hours after its
+    change; an hour passes if no update lacks a key or breaks a rule.
+    """
     return LoadQuality(Warehouse(spark, output_dir)).run(data_dir, batches, every)
 
 
@@ -101,5 +126,9 @@ def stream_refund_matching(
     batches: int = BATCHES,
     every: str | None = None,
 ) -> DataFrame:
-    """Spot quick refunds by pairing each with the open voucher that it reverses."""
+    """Spot quick refunds by pairing each with the open voucher that it reverses.
+
+    One row per opening and refund of an order that lie at most 14 days apart, whichever arrives
+    first.
+    """
     return QuickRefunds(Warehouse(spark, output_dir)).run(data_dir, batches, every)

@@ -1,10 +1,14 @@
 """The full refresh and the descriptions in the catalog."""
 
+import pyarrow.csv
+
 from ordermill.operators import revenue_views
 from ordermill.plans.governance import jobs
+from ordermill.plans.quality.jobs import orders_summary
 from ordermill.sources.catalog import Catalog
+from ordermill.sources.inputs import FEED_TABLES
 from ordermill.sources.tables import Warehouse
-from tests.builders import line
+from tests.builders import arrow_table, feed_row, line
 from tests.compare import PLAIN_SQL, assert_matches_sql, assert_same_table, run_sql, values
 
 
@@ -26,6 +30,19 @@ def test_a_second_refresh_replaces_every_output(spark, small_dir, awkward_dir, t
     assert_matches_sql(descriptions, "describe_published_tables", awkward_dir)
 
 
+def test_two_csv_feeds_are_enough_for_a_described_warehouse(spark, tmp_path):
+    rows = [feed_row(order="a", city="lyon", country=None), feed_row(user='b, "c"', country="NA")]
+    for name in FEED_TABLES.values():
+        pyarrow.csv.write_csv(arrow_table(name, rows), tmp_path / f"{name}.csv")
+    output = str(tmp_path / "warehouse")
+    customers = jobs.warehouse_full_refresh(spark, str(tmp_path), output)
+    assert values(customers, "user_uuid", "customer_country") == [("ann", "FR"), ('b, "c"', "NA")]
+
+    descriptions = Catalog(Warehouse(spark, output)).descriptions("orders", "master_customer")
+    assert descriptions.dropna(subset="description").count() == 40
+    assert orders_summary(spark, output).first().total_rows == 2
+
+
 def test_describing_replaces_comments_and_leaves_the_files_alone(spark, orders, tmp_path):
     warehouse = Warehouse(spark, tmp_path)
     stored = warehouse.table("orders").replace(orders(line()))

@@ -1,5 +1,7 @@
 """Incremental loads give the same tables however they are cut, ordered, stopped or repeated."""
 
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -55,6 +57,15 @@ def test_a_later_run_picks_up_further_loads(spark, awkward_dir, tmp_path, job):
     assert_matches_sql(job(spark, complete, output), job.__name__, complete)
 
 
+@pytest.mark.parametrize(
+    "job", [jobs.append_new_orders, jobs.upsert_order_updates, jobs.order_status_history]
+)
+def test_earlier_loads_can_be_skipped(spark, tmp_path, job):
+    updates = [update(23.9, 0, order="first day"), update(24, 0, order="second day")]
+    data_dir = write_folder(tmp_path, order_updates=updates)
+    assert values(job(spark, data_dir, since=date(2025, 3, 2)), ORDER) == ["second day"]
+
+
 def test_loads_can_be_merged_newest_first(spark, awkward_dir, tmp_path):
     table = Warehouse(spark, tmp_path).table("orders", [ORDER])
     table.replace(merges.mergeable(read_order_lines(spark, awkward_dir)))
@@ -73,3 +84,16 @@ def test_untouched_customers_are_aged_but_not_rebuilt(spark, orders):
         ("idle", 99, "churned"),
         ("taker", 1, "regular"),
     ]
+
+
+def test_completeness_counts_each_new_order_by_its_first_load(spark, orders):
+    updates = [
+        update(1, 0, order="prompt", day="2025-03-01"),
+        update(99, 90, order="prompt", day="2025-03-01"),
+        update(24, 0, order="late", day="2025-02-27"),
+        update(1, 0, order="undated", day=None),
+        update(1, 0, order="stored"),
+    ]
+    stored = orders(line(order="stored"))
+    curve = merges.load_completeness(stored, frame(spark, "order_updates", updates))
+    assert values(curve, "days_to_load", "orders", "loaded_share") == [(0, 1, 0.5), (3, 1, 1.0)]

@@ -9,9 +9,9 @@ from ordermill.schema import DATE, ORDER
 from ordermill.sources.tables import Warehouse
 from ordermill.streaming import jobs
 from ordermill.streaming.customers import OrderLabels
-from ordermill.streaming.metrics import DailyBookings
+from ordermill.streaming.metrics import DailyBookings, LoadQuality
 from ordermill.streaming.orders import QuickRefunds
-from ordermill.streaming.sources import InputChanged
+from ordermill.streaming.sources import FolderStreams, InputChanged
 from tests.builders import arrow_table, feed_row, line, update, write_folder
 from tests.compare import assert_matches_sql, values
 from tests.faults import stop_after_commit, stop_before_commit
@@ -96,3 +96,19 @@ def test_a_rewritten_input_file_is_refused(spark, tmp_path):
     write_folder(tmp_path / "data", order_updates=[update(1, 0), update(2, 0)])
     with pytest.raises(InputChanged):
         jobs.stream_quality_monitor(spark, data_dir, str(tmp_path))
+
+
+def test_a_running_stream_picks_up_new_files(spark, tmp_path):
+    inbox = tmp_path / "order_updates.parquet"
+    inbox.mkdir()
+    job = LoadQuality(Warehouse(spark))
+    query = job.start(FolderStreams(str(tmp_path), job.warehouse).updates(), every="1 second")
+    try:
+        for number in (1, 2):
+            # Written under a hidden name first, so that the stream never sees half a file.
+            pq.write_table(arrow_table("order_updates", [update(30, 0)]), inbox / ".arriving")
+            (inbox / ".arriving").rename(inbox / f"load-{number}.parquet")
+            query.processAllAvailable()
+            assert values(job.result(), "deliveries", "late_deliveries") == [(number, number)]
+    finally:
+        query.stop()
