@@ -55,8 +55,8 @@ def _winsorised(outcomes: DataFrame) -> DataFrame:
         .agg(F.array(low, high).alias("range"))
         .agg(F.map_from_entries(F.collect_list(F.struct("outcome", "range"))))
     )
-    return outcomes.withColumn("limits", limits.scalar()[F.col("outcome")]).withColumn(
-        "value", F.expr("least(greatest(value, limits[0]), limits[1])")
+    return outcomes.withColumn("limits", limits.scalar()[F.col("outcome")]).withColumns(
+        {"value": F.expr("least(greatest(value, limits[0]), limits[1])"), "whole": F.col("value")}
     )
 
 
@@ -65,6 +65,7 @@ def promo_uplift(orders: DataFrame, as_of: date) -> DataFrame:
 
     Each stratum's difference is weighted by its precision, so strata that lack either kind of
     customer carry no weight; ``compared_customers`` counts those in the others.
+    ``uplift_with_extremes`` is the same estimate from the outcomes as they are, not winsorised.
     """
     strata = (
         _winsorised(checkpointed(_outcomes(orders, as_of)))
@@ -76,6 +77,8 @@ def promo_uplift(orders: DataFrame, as_of: date) -> DataFrame:
             F.expr("avg(value) FILTER (WHERE NOT promo)").alias("mean0"),
             F.expr("var_pop(value) FILTER (WHERE promo)").alias("var1"),
             F.expr("var_pop(value) FILTER (WHERE NOT promo)").alias("var0"),
+            F.expr("avg(whole) FILTER (WHERE promo)").alias("whole1"),
+            F.expr("avg(whole) FILTER (WHERE NOT promo)").alias("whole0"),
         )
         .withColumn("weight", F.expr("n1 / (n1 + n0) * n0"))
     )
@@ -86,6 +89,7 @@ def promo_uplift(orders: DataFrame, as_of: date) -> DataFrame:
         "compared_customers": "sum(if(weight > 0, n1 + n0, 0))",
         "naive_difference": "try_divide(sum(n1 * mean1), sum(n1))"
         " - try_divide(sum(n0 * mean0), sum(n0))",
+        "uplift_with_extremes": "try_divide(sum(weight * (whole1 - whole0)), sum(weight))",
         "adjusted_uplift": "try_divide(sum(weight * (mean1 - mean0)), sum(weight))",
         "standard_error": f"sqrt(try_divide({within}, sum(weight)))",
     }

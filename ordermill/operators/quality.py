@@ -73,6 +73,7 @@ def source_summary(raw: DataFrame) -> DataFrame:
             F.min(valid).alias("min_valid_date"),
             F.max(valid).alias("max_valid_date"),
         )
+        .orderBy(SOURCE)
     )
 
 
@@ -92,6 +93,7 @@ def value_counts(standardised: DataFrame) -> DataFrame:
         standardised.selectExpr(by_field)
         .groupBy("field", "field_value", "platform_unknown")
         .agg(F.count("*").alias("row_count"))
+        .orderBy("field", F.desc("row_count"))
     )
 
 
@@ -102,7 +104,11 @@ def country_resolution(clean: DataFrame) -> DataFrame:
         .when(F.col(COUNTRY).isNotNull(), BACKFILLED)
         .otherwise(UNRESOLVED)
     )
-    return clean.groupBy(outcome.alias("country_resolution")).agg(F.count("*").alias("row_count"))
+    return (
+        clean.groupBy(outcome.alias("country_resolution"))
+        .agg(F.count("*").alias("row_count"))
+        .orderBy("country_resolution")
+    )
 
 
 def city_lookup_hits(candidates: DataFrame) -> DataFrame:

@@ -42,7 +42,7 @@ def monthly_revenue_mix(
     """
     report_sql = revenue_views.monthly_revenue_mix_sql()
     report = _publish(spark, data_dir, database, "monthly_revenue_mix", report_sql)
-    return require_whole_shares(report, ["order_month"])
+    return require_whole_shares(report, ["order_month"]).orderBy("order_month", "order_type")
 
 
 def recent_revenue_mix(

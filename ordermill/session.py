@@ -35,3 +35,9 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """True if the whole session runs in one process."""
+    master = spark.sparkContext.master
+    return master == "local" or master.startswith("local[")

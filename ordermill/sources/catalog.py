@@ -15,15 +15,15 @@ from ordermill.sources.tables import Warehouse
 class Catalog:
     """The catalog database of a warehouse; by default its name is derived from the folder.
 
-    Tables are external, so the catalog never owns or deletes their files.
+    Tables are external and lie outside the database's own folder, so dropping either of them
+    deletes no data.
     """
 
     def __init__(self, warehouse: Warehouse, database: str | None = None):
         self.spark = warehouse.spark
         self.database = database or f"ordermill_{sha256(warehouse.path.encode()).hexdigest()[:12]}"
-        self.spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {sql_text(warehouse.path)}"
-        )
+        home = sql_text(f"{warehouse.path}/catalog")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {home}")
 
     def name_of(self, name: str) -> str:
         return f"`{self.database}`.`{name}`"

@@ -3,8 +3,12 @@
 from pyspark.sql import SparkSession
 
 
+def _apache(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, f"org.apache.{class_name}")
+
+
 def _resolve(spark: SparkSession, path: str):
-    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target = _apache(spark, "hadoop.fs.Path")(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
 
 
@@ -24,7 +28,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, target = _resolve(spark, folder)
     if not file_system.exists(target):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(target))
+    paths = _apache(spark, "hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(target))
+    if not paths:
+        return []
+    # Fetched as one text, "{path,path}": a long-running stream leaves too many to ask one by one.
+    listing = _apache(spark, "commons.lang3.ArrayUtils").toString(paths)
+    return sorted(f",{listing[1:-1]}".split(f",{paths[0].getParent()}/")[1:])
 
 
 def touch(spark: SparkSession, path: str) -> None:

@@ -1,16 +1,37 @@
 """What all streaming jobs share: exactly-once writes to stored tables."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ordermill.session import is_local
 from ordermill.sources.tables import Table, Warehouse
 from ordermill.streaming.sources import BATCHES, FolderStreams
 
 Write = tuple[Table, Callable[[DataFrame], DataFrame]]
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+@contextmanager
+def _partitions_to_suit(spark: SparkSession) -> Iterator[None]:
+    """Give streams started in the block one partition per core, if local and not told otherwise.
+
+    Spark cannot merge the partitions of stream state, and each of its default 200 writes its own
+    files in every batch, which on one machine takes far longer than the work.
+    """
+    if not is_local(spark) or spark.conf.get(_PARTITIONS, None):
+        yield
+        return
+    spark.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_PARTITIONS)
+
 
 class StreamJob:
     """A stream that maintains the table ``name`` in a warehouse.
@@ -57,14 +78,15 @@ class StreamJob:
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run at an interval such as '1 minute' or, by default, until the input is used up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        writer = (
             self.transform(stream)
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(self._store)
             .trigger(**trigger)
-            .start()
         )
+        with _partitions_to_suit(stream.sparkSession):
+            return writer.start()
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
         label = f"batch{batch_id}"

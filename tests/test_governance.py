@@ -43,6 +43,15 @@ def test_two_csv_feeds_are_enough_for_a_described_warehouse(spark, tmp_path):
     assert orders_summary(spark, output).first().total_rows == 2
 
 
+def test_dropping_the_database_leaves_the_tables(spark, orders, tmp_path):
+    warehouse = Warehouse(spark, tmp_path)
+    stored = warehouse.table("orders").replace(orders(line()))
+    catalog = Catalog(warehouse)
+    catalog.register("orders", warehouse.table("orders").location(), stored.schema)
+    spark.sql(f"DROP DATABASE {catalog.database} CASCADE")
+    assert warehouse.table("orders").read().count() == 1
+
+
 def test_describing_replaces_comments_and_leaves_the_files_alone(spark, orders, tmp_path):
     warehouse = Warehouse(spark, tmp_path)
     stored = warehouse.table("orders").replace(orders(line()))

@@ -180,6 +180,7 @@ def test_uplift_recovers_a_planted_effect_despite_confounding(spark, tmp_path):
     )
     assert orders.naive_difference > 3 and orders.compared_customers == 3000
     assert 0.8 < orders.ci_low < 1 < orders.ci_high < 1.2
+    assert orders.uplift_with_extremes == pytest.approx(1, abs=0.1)
     assert margin.adjusted_uplift == pytest.approx(4 * orders.adjusted_uplift)
 
 

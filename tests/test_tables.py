@@ -20,7 +20,7 @@ def rows(spark):
 @pytest.fixture
 def reopen(spark, tmp_path):
     """Opens the same table anew, as a later run would."""
-    return lambda *key: Warehouse(spark, tmp_path).table("t", key)
+    return lambda *key: Warehouse(spark, tmp_path / "odd, name").table("t", key)
 
 
 def test_a_failed_write_or_check_leaves_the_last_table(rows, reopen):
