@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ordermill.functions.lifecycle import last_known
 from ordermill.functions.parsing import finite, parse_date, parse_number
 from ordermill.functions.text import title_case, trimmed
-from ordermill.operators.joins import lookup_join, salted_join
+from ordermill.operators.joins import lookup_join
 from ordermill.schema import (
     AUDIT_COLUMNS,
     CITY,
@@ -27,6 +27,7 @@ from ordermill.schema import (
     STATUS,
     USER,
 )
+from ordermill.sources.workspace import checkpointed
 
 # Each platform with the lower-case spellings under which the feeds deliver it.
 PLATFORM_SPELLINGS = {
@@ -88,7 +89,8 @@ def city_lookup(cities: DataFrame) -> DataFrame:
 def country_candidates(standardised: DataFrame, cities: DataFrame) -> DataFrame:
     """The rows without a country, with the ``user_country`` and ``city_country`` they may take."""
     lacking = standardised.where(F.col(COUNTRY).isNull())
-    by_user = salted_join(lacking, country_per_user(standardised), [USER], [ORDER], "left")
+    users = checkpointed(country_per_user(standardised))
+    by_user = lookup_join(lacking, users, [USER], spread_by=[ORDER])
     return lookup_join(by_user, city_lookup(cities), [CITY], spread_by=[ORDER])
 
 
