@@ -3,7 +3,8 @@
 A sum of doubles depends on the order of its rows, so a distributed sum can flip a rounded cent from
 run to run. Money is therefore added up as whole *units* of 1e-14 USD: a local amount with four
 decimals times a rate with ten. Units are ``decimal(38, 0)``, on which Spark never drops digits,
-and become doubles only in the final projection.
+and become doubles only in the final projection. A total too large for them fails the job rather
+than being rounded.
 
 Each ``*_sql`` function gives the SQL text of its column twin, for use in catalog views.
 """

@@ -10,11 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.lifecycle import is_refund
-from ordermill.functions.money import rounded_usd, total_units
+from ordermill.functions.money import rounded_usd, total_units, usd, usd_units
 from ordermill.functions.money_rules import has_plausible_rate
 from ordermill.models import regression
 from ordermill.operators.lifecycle import customer_lines
-from ordermill.schema import DATE, MARGIN, PLATFORM, PROMO, RATE, USER
+from ordermill.schema import DATE, MARGIN, PLATFORM, PROMO, USER
 from ordermill.sources.workspace import checkpointed
 
 YEAR_DAYS = 365
@@ -42,7 +42,7 @@ def _snapshots(orders: DataFrame, cutoff: date) -> DataFrame:
         "refunds": F.count_if(is_refund()),
         "promo_lines": F.count(PROMO),
         "app_lines": F.count_if(F.col(PLATFORM) == "app"),
-        "sound_margin": F.sum(F.when(has_plausible_rate(), F.col(MARGIN) * F.col(RATE))),
+        "sound_margin": usd(F.sum(F.when(has_plausible_rate(), usd_units(MARGIN)))),
     }
     seen_on = F.when(F.col("is_current"), cutoff).otherwise(cutoff - timedelta(YEAR_DAYS))
     days = (

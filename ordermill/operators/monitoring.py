@@ -92,19 +92,17 @@ def daily_order_anomalies(orders: DataFrame) -> DataFrame:
 
     # Whole-number moments make "all equal" and "strictly more than" exact.
     n, today = BASELINE_DAYS, F.col("orders").cast("decimal(15, 0)")
-    baseline = Window.partitionBy(COUNTRY).orderBy("order_date").rowsBetween(-n, -1)
+    by_day = Window.partitionBy(COUNTRY).orderBy("order_date")
+    earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
+    running = {"total": F.sum(today), "squares": F.sum(today * today)}
     total, squares = F.col("total"), F.col("squares")
     spread, excess = n * squares - total * total, n * today - total
     stddev = F.sqrt(spread.cast("double") / (n * (n - 1)))
+    # Differences of running sums, because Spark adds up a sliding frame anew for every row.
     return (
-        days.withColumns(
-            {
-                "days": F.count("*").over(baseline),
-                "total": F.sum(today).over(baseline),
-                "squares": F.sum(today * today).over(baseline),
-            }
-        )
-        .where(F.col("days") == n)
+        days.withColumns({name: or_zero(sums.over(earlier)) for name, sums in running.items()})
+        .withColumns({name: F.col(name) - F.lag(name, n).over(by_day) for name in running})
+        .where(total.isNotNull())
         .select(
             COUNTRY,
             "order_date",

@@ -15,7 +15,7 @@ def _magnitude_band(value: str) -> Column:
 
     A band is about 0.4% wide; the numbers up to a billion span some 5,000 of them.
     """
-    return (F.signum(value) * F.floor(BANDS_PER_LOG_UNIT * F.log1p(F.abs(value)))).cast("int")
+    return F.signum(value) * F.rint(BANDS_PER_LOG_UNIT * F.log1p(F.abs(value)))
 
 
 def with_rows_before(

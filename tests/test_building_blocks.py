@@ -63,7 +63,7 @@ def test_group_values_equal_a_window_and_spread_hot_keys(skewed):
 def test_value_positions_equal_ranks(spark):
     rng = random.Random(3)
     numbers = [round(rng.gauss(0, 1) * 10 ** rng.randrange(4), 1) for _ in range(3000)]
-    numbers += [0.0, -0.0, 1e300, -1e300, 1e-300]
+    numbers += [0.0, -0.0, 1e300, -1e300, 1e-300, -1e-300, float("inf"), float("-inf")]
     groups = [rng.choice([None, "a"]) for _ in numbers]
     rows = spark.createDataFrame(pa.table({"g": groups, "v": numbers}))
     before = F.rank().over(Window.partitionBy("g").orderBy("v")) - 1
