@@ -1,5 +1,6 @@
 """Generalised linear models whose predictions are plain column expressions."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml.feature import VectorAssembler
@@ -7,6 +8,8 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 RIDGE = 1e-3
 TOLERANCE = 1e-5
 MIN_EXAMPLES_PER_FEATURE = 10
@@ -34,6 +37,8 @@ def fit(examples: DataFrame, features: Sequence[str], label: str, family: str) -
         model = learner.fit(vectors)
     finally:
         vectors.unpersist()
-    terms = (float(weight) * F.col(name) for name, weight in zip(features, model.coefficients))
+    weights = dict(zip(features, map(float, model.coefficients), strict=True))
+    log.info("Fitted %s on %d examples: %s, intercept %s", label, count, weights, model.intercept)
+    terms = (weight * F.col(name) for name, weight in weights.items())
     score = sum(terms, F.lit(model.intercept))
     return 1 / (1 + F.exp(-score)) if family == "binomial" else F.exp(score)

@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import DataFrame
 
 from ordermill import registry
-from ordermill.operators import merges
+from ordermill.operators import joins, merges
 from ordermill.schema import DATE, GROSS, MARGIN, ORDER, PLATFORM, RATE, STATUS, USER
 from ordermill.sources.inputs import read_order_lines, read_updates
 from ordermill.sources.tables import Warehouse
+from tests.compare import assert_matches_sql
 
 JOBS = registry.jobs()
 
@@ -111,3 +112,24 @@ def test_a_merge_does_not_shuffle_the_stored_table(large_scale, small_dir, tmp_p
     for result in (table.read(), merges.newer_lines(table.read(), updates)):
         assert nodes(result, r"Scan parquet .*buckets.*")
         assert not any(map(carries_whole_table, nodes(result, "Exchange")))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "country_backfill",
+        "duplicate_conflicts",
+        "customer_identity_clusters",
+        "fx_rate_repair",
+        "order_value_outliers",
+        "refresh_customers_incremental",
+        "order_status_history",
+        "stream_order_lifecycle",
+        "stream_refund_matching",
+    ],
+)
+def test_results_stand_when_no_lookup_can_be_broadcast(large_scale, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "MIN_PART_ROWS", 5)
+    large_scale.conf.set("spark.sql.exchange.reuse", True)
+    assert_matches_sql(JOBS[name](large_scale, awkward_dir), name, awkward_dir)
