@@ -33,7 +33,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
         return []
     # Fetched as one text, "{path,path}": a long-running stream leaves too many to ask one by one.
     listing = _apache(spark, "commons.lang3.ArrayUtils").toString(paths)
-    return sorted(f",{listing[1:-1]}".split(f",{paths[0].getParent()}/")[1:])
+    names = f",{listing[1:-1]}".split(f",{paths[0].getParent()}/")[1:]
+    if len(names) != len(paths):
+        raise OSError(f"Could not tell apart the names in {folder}")
+    return sorted(names)
 
 
 def touch(spark: SparkSession, path: str) -> None:

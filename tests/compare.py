@@ -24,8 +24,9 @@ def _sorted_rows(table: pa.Table) -> list[tuple]:
     """Rows in an order that floating-point noise does not change."""
 
     def key(row: tuple) -> tuple:
-        exact = [repr(value) for value in row if not isinstance(value, float)]
-        return exact, [f"{value + 0.0:.6e}" for value in row if isinstance(value, float)]
+        exact = ["" if isinstance(value, float) else repr(value) for value in row]
+        numbers = [value + 0.0 for value in row if isinstance(value, float)]
+        return exact, [f"{value:.6e}" for value in numbers], numbers
 
     columns = [c.cast(pa.int64()) if pa.types.is_temporal(c.type) else c for c in _widened(table)]
     return sorted(zip(*(column.to_pylist() for column in columns)), key=key)

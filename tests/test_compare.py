@@ -12,6 +12,11 @@ def test_row_order_is_ignored():
     assert_same_table(TABLE, TABLE.take([2, 1, 0]))
 
 
+def test_row_order_is_ignored_among_nearly_equal_rows():
+    table = pa.table({"a": [1.000001, 1.0000005, None, 2.0], "b": [1.0, 1.0, 2.0, None]})
+    assert_same_table(table, table.take([1, 0, 3, 2]))
+
+
 @pytest.mark.parametrize(
     "other",
     [

@@ -112,3 +112,27 @@ def test_a_running_stream_picks_up_new_files(spark, tmp_path):
             assert values(job.result(), "deliveries", "late_deliveries") == [(number, number)]
     finally:
         query.stop()
+
+
+@pytest.mark.parametrize("setting", [None, "3"])
+def test_local_state_has_one_partition_per_core_unless_set(spark, tmp_path, setting):
+    session, name = spark.newSession(), "spark.sql.shuffle.partitions"
+    session.conf.unset(name)
+    if setting:
+        session.conf.set(name, setting)
+    data_dir = write_folder(tmp_path / "data", order_updates=[update(1, 0)])
+    jobs.stream_quality_monitor(session, data_dir, str(tmp_path))
+    partitions = list(tmp_path.glob("streams/load_quality/checkpoint/state/0/[0-9]*"))
+    assert len(partitions) == int(setting or spark.sparkContext.defaultParallelism)
+    assert session.conf.get(name, None) == setting
+
+
+def test_feeds_that_are_folders_are_streamed_in_place(spark, awkward_dir, tmp_path):
+    for table in ("orders_historical", "orders_2024_2025", "city_countries"):
+        rows = spark.read.parquet(f"{awkward_dir}/{table}.parquet")
+        rows.repartition(7).write.parquet(str(tmp_path / f"{table}.parquet"))
+    output = tmp_path / "output"
+    cleaned = jobs.stream_clean_orders(spark, str(tmp_path), str(output))
+    assert_matches_sql(cleaned, "stream_clean_orders", awkward_dir)
+    assert len(Warehouse(spark, output).table("stream_clean_orders").commits()) == 3
+    assert not list((output / "streams").rglob("*.parquet"))
