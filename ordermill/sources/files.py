@@ -1,5 +1,7 @@
 """The few file system calls that Spark's readers and writers don't offer, on any Hadoop path."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -39,10 +41,16 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(names)
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty file; fails if there is one already."""
+def create(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file; fails if there is one already."""
     file_system, target = _resolve(spark, path)
-    file_system.create(target, False).close()
+    with closing(file_system.create(target, False)) as stream:
+        stream.write(content)
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file, which unlike one with content cannot be left half written."""
+    create(spark, path, b"")
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
