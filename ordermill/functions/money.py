@@ -1,76 +1,142 @@
-"""Exact USD arithmetic.
+"""USD arithmetic that is exact to the cent at any precision and never overflows.
 
 A sum of doubles depends on the order of its rows, so a distributed sum can flip a rounded cent from
-run to run. Money is therefore added up as whole *units* of 1e-14 USD: a local amount with four
-decimals times a rate with ten. Units are ``decimal(38, 0)``, on which Spark never drops digits,
-and become doubles only in the final projection. A total too large for them fails the job rather
-than being rounded.
+run to run. *Money* is therefore a struct of two parts, which are summed apart and added only in the
+final projection. ``units`` counts whole 1e-14 USD as a decimal, on which Spark drops no digits.
+``rest`` is a double for what units cannot hold: further digits, and lines so large that a double
+has no room for their cents anyway. Both parts are null where there is no value.
 
 Each ``*_sql`` function gives the SQL text of its column twin, for use in catalog views.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 from ordermill.schema import RATE
 
-AMOUNT_PLACES = 4
-RATE_PLACES = 10
-UNIT_PLACES = AMOUNT_PLACES + RATE_PLACES
-UNITS_PER_USD = 10**UNIT_PLACES
+UNIT_PLACES = 14
 
+# Nearly all amounts and rates have at most so many decimals, and their product is whole units.
+_AMOUNT_PLACES, _RATE_PLACES = 4, 10
 
-def _whole_sql(column: str, places: int) -> str:
-    # Going through BIGINT avoids printing the double, which a direct cast to decimal does.
-    scaled = f"rint({column} * 1E{places})"
-    return (
-        f"coalesce(CAST(try_cast({scaled} AS BIGINT) AS DECIMAL(38, 0)),"
-        f" try_cast({scaled} AS DECIMAL(38, 0)))"
-    )
+# A double holds 15 digits for certain, so from here on it has none left for decimals.
+_DIGITS = 15
+_HUGE = "1E14"
 
+_PARTS = ("units", "rest")
 
-def usd_units_sql(amount: str) -> str:
-    return f"try_multiply({_whole_sql(amount, AMOUNT_PLACES)}, {_whole_sql(RATE, RATE_PLACES)})"
 
+def _money(units: Column, rest: Column) -> Column:
+    return F.struct(units.alias("units"), rest.alias("rest"))
 
-def usd_units(amount: str) -> Column:
-    """A line's local ``amount`` times its rate, in units.
 
-    Null if a factor is null, or if the product is 1e24 USD or more and so cannot be money.
-    """
-    return F.expr(usd_units_sql(amount))
+def _money_sql(units: str, rest: str) -> str:
+    return f"named_struct('units', {units}, 'rest', {rest})"
 
 
-def total_units(amount: str) -> Column:
-    """Aggregate: the USD sum of ``amount`` in units, null without values."""
-    return F.expr(f"sum({usd_units_sql(amount)})")
+def _column(value: Column | str) -> Column:
+    return F.col(value) if isinstance(value, str) else value
 
 
 def or_zero(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
-def usd(units: Column | str) -> Column:
-    """Units as unrounded dollars."""
-    units = F.col(units) if isinstance(units, str) else units
-    return units.cast("double") / float(UNITS_PER_USD)
+def line_money_sql(amount: str, rate: str = RATE) -> str:
+    # The usual line goes through BIGINT, since a cast from double to decimal prints the number.
+    factors = ((amount, _AMOUNT_PLACES), (rate, _RATE_PLACES))
+    is_usual = " AND ".join(
+        f"abs({value}) < 1E{_DIGITS - places} AND rint({value} * 1E{places}) / 1E{places} = {value}"
+        for value, places in factors
+    )
+    usual = " * ".join(
+        f"bigint(rint({value} * 1E{places}))::DECIMAL({_DIGITS}, 0)" for value, places in factors
+    )
+    fits_decimals = f"abs({amount}) BETWEEN 1E-5 AND 1E15 AND abs({rate}) BETWEEN 1E-8 AND 1E12"
+    fine = f"({amount}::DECIMAL(38, 22) * {10**UNIT_PLACES}BD * {rate}::DECIMAL(38, 25))"
+    product = f"{amount} * {rate}"
+
+    def by_kind(if_usual: str, if_fine: str, otherwise: str) -> str:
+        return f"""CASE WHEN abs({product}) >= {_HUGE} THEN {otherwise}
+                        WHEN {is_usual} THEN {if_usual}
+                        WHEN {fits_decimals} THEN {if_fine}
+                        WHEN {product} IS NOT NULL THEN {otherwise} END"""
+
+    return _money_sql(
+        by_kind(usual, f"round({fine})", "0"),
+        by_kind("0D", f"double({fine} - round({fine})) / 1E{UNIT_PLACES}", product),
+    )
+
+
+def line_money(amount: str, rate: str = RATE) -> Column:
+    """A line's local ``amount`` times its rate; a double stands for its shortest decimal form."""
+    return F.expr(line_money_sql(amount, rate))
+
+
+def sum_money_sql(money: str, over: str = "") -> str:
+    return _money_sql(*(f"sum({money}.{part}) {over}" for part in _PARTS))
+
+
+def sum_money(money: Column | str, over: WindowSpec | None = None) -> Column:
+    """Aggregate, or window function: the sum of money, null without values."""
+    totals = (F.sum(_column(money)[part]) for part in _PARTS)
+    return _money(*(total.over(over) if over else total for total in totals))
+
+
+def total_money(amount: str, where: Column | None = None) -> Column:
+    """Aggregate: the USD sum of ``amount``, on all lines or those ``where`` a condition holds."""
+    parts = (line_money(amount)[part] for part in _PARTS)
+    return _money(*(F.sum(part if where is None else F.when(where, part)) for part in parts))
+
+
+def signed(money: Column | str, sign: Column) -> Column:
+    """Money as it is where ``sign`` is 1, and negated where it is -1."""
+    return _money(*(_column(money)[part] * sign for part in _PARTS))
 
 
-def rounded_usd_sql(units: str) -> str:
-    return f"CAST(round({units}, {2 - UNIT_PLACES}) * 1E-{UNIT_PLACES}BD AS DOUBLE)"
+def difference_sql(first: str, second: str) -> str:
+    """The first money less the second; null counts as zero."""
+    return _money_sql(*(f"coalesce({first}.{p}, 0) - coalesce({second}.{p}, 0)" for p in _PARTS))
 
 
-def rounded_usd(units: str) -> Column:
-    """Units as dollars and cents, halves away from zero."""
-    return F.expr(rounded_usd_sql(units))
+def usd_sql(money: str) -> str:
+    return f"(double({money}.units) / 1E{UNIT_PLACES} + {money}.rest)"
+
+
+def usd(money: Column | str) -> Column:
+    """Money as unrounded dollars."""
+    return _column(money)["units"].cast("double") / 10.0**UNIT_PLACES + _column(money)["rest"]
+
+
+def _has_cents_sql(money: str) -> str:
+    return f"({money}.rest = 0 OR greatest(abs({money}.rest), abs({usd_sql(money)})) < {_HUGE})"
+
+
+def _whole_units_sql(money: str) -> str:
+    """Both parts together, cut towards zero, which takes no value across half a cent."""
+    total = f"({money}.units + {money}.rest::DECIMAL(38, 22) * {10**UNIT_PLACES}BD)"
+    return f"if({money}.rest = 0, {money}.units, ({total} - {total} % 1)::DECIMAL(38, 0))"
+
+
+def rounded_usd_sql(money: str) -> str:
+    cents = f"round({_whole_units_sql(money)}, {2 - UNIT_PLACES}) * 1E-{UNIT_PLACES}BD"
+    return f"if({_has_cents_sql(money)}, double({cents}), round({usd_sql(money)}, 2))"
+
+
+def rounded_usd(money: str) -> Column:
+    """Money as dollars and cents, halves away from zero."""
+    return F.expr(rounded_usd_sql(money))
 
 
 def rounded_ratio_sql(dividend: str, divisor: str, places: int) -> str:
-    estimate = f"CAST({dividend} AS DOUBLE) / CAST({divisor} AS DOUBLE)"
-    steps = f"(abs({dividend}) * {2 * 10**places} + abs({divisor})) div (abs({divisor}) * 2)"
-    # From 1e14 on a double has no room for decimals. Adding zero turns -0.0 into 0.0.
+    estimate = f"double({dividend}) / double({divisor})"
+    largest = f"greatest(abs(double({dividend})), abs(double({divisor})))"
+    top, bottom = (f"abs(({number})::DECIMAL(38, 0))" for number in (dividend, divisor))
+    steps = f"({top} * {2 * 10**places} + {bottom}) div ({bottom} * 2)"
+    # Adding zero turns -0.0 into 0.0.
     return f"""CASE WHEN {divisor} = 0 THEN NULL
-                    WHEN abs({estimate}) >= 1E14 THEN {estimate}
+                    WHEN abs({estimate}) >= {_HUGE} OR {largest} >= 1E{37 - places}
+                        THEN round({estimate}, {places})
                     ELSE sign({estimate}) * ({steps}) / 1E{places} + 0D END"""
 
 
@@ -80,3 +146,19 @@ def rounded_ratio(dividend: str, divisor: str, places: int) -> Column:
     Integer division decides the last digit, so a quotient close to a half is never rounded twice.
     """
     return F.expr(rounded_ratio_sql(dividend, divisor, places))
+
+
+def rounded_mean(money: str, count: str) -> Column:
+    """Money divided by a ``count``, as dollars and cents; null for a count of 0."""
+    exact = rounded_ratio_sql(_whole_units_sql(money), f"{count} * {10**UNIT_PLACES}BD", 2)
+    huge = f"round(try_divide({usd_sql(money)}, {count}), 2)"
+    return F.expr(f"if({_has_cents_sql(money)}, {exact}, {huge})")
+
+
+def rounded_percent_sql(part: str, whole: str) -> str:
+    """One money as a percentage of another, to two places; null if that is zero."""
+    are_units = (f"{one}.rest = 0 AND abs(double({one}.units)) < 1E35" for one in (part, whole))
+    exact = rounded_ratio_sql(f"100 * {part}.units", f"{whole}.units", 2)
+    # Rounded twice, so that a half which the division has missed by a hair is still a half.
+    close = f"round(round(100 * try_divide({usd_sql(part)}, {usd_sql(whole)}), 12), 2)"
+    return f"if({' AND '.join(are_units)}, {exact}, {close})"

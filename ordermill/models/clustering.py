@@ -7,7 +7,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.money import total_units, usd
+from ordermill.functions.money import total_money, usd
 from ordermill.operators.lifecycle import customer_lines
 from ordermill.schema import DATE, GROSS, USER
 from ordermill.sources.workspace import checkpointed
@@ -31,7 +31,7 @@ def behaviour_scores(orders: DataFrame, as_of: date) -> DataFrame:
         .agg(
             F.log1p(F.datediff(F.lit(as_of), F.max(DATE))),
             F.log1p(F.count("*")),
-            F.log1p(F.greatest(usd(total_units(GROSS)), F.lit(0.0))),
+            F.log1p(F.greatest(usd(total_money(GROSS)), F.lit(0.0))),
         )
         .toDF(USER, *FEATURES)
     )

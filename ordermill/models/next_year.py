@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.lifecycle import is_refund
-from ordermill.functions.money import rounded_usd, total_units, usd, usd_units
+from ordermill.functions.money import or_zero, rounded_usd, sum_money, total_money, usd
 from ordermill.functions.money_rules import has_plausible_rate
 from ordermill.models import regression
 from ordermill.operators.lifecycle import customer_lines
@@ -42,13 +42,13 @@ def _snapshots(orders: DataFrame, cutoff: date) -> DataFrame:
         "refunds": F.count_if(is_refund()),
         "promo_lines": F.count(PROMO),
         "app_lines": F.count_if(F.col(PLATFORM) == "app"),
-        "sound_margin": usd(F.sum(F.when(has_plausible_rate(), usd_units(MARGIN)))),
+        "sound_margin": usd(total_money(MARGIN, where=has_plausible_rate())),
     }
     seen_on = F.when(F.col("is_current"), cutoff).otherwise(cutoff - timedelta(YEAR_DAYS))
     days = (
         customer_lines(orders, before=cutoff + timedelta(YEAR_DAYS))
         .groupBy(USER, DATE)
-        .agg(total_units(MARGIN).alias("margin"), *(n.alias(name) for name, n in counts.items()))
+        .agg(total_money(MARGIN).alias("margin"), *(n.alias(name) for name, n in counts.items()))
         .withColumn("is_current", F.explode(F.lit([False, True])))
         .withColumn("age", F.datediff(seen_on, DATE))
     )
@@ -68,7 +68,7 @@ def _snapshots(orders: DataFrame, cutoff: date) -> DataFrame:
             F.count_if(age.between(1, YEAR_DAYS)).alias("days_last_year"),
             *(F.coalesce(F.sum(past(name)), F.lit(0)).alias(name) for name in counts),
             F.count_if(is_ahead).alias("days_ahead"),
-            F.sum(F.when(is_ahead, F.col("margin"))).alias("margin_ahead"),
+            sum_money(F.when(is_ahead, F.col("margin"))).alias("margin_ahead"),
         )
         .where(F.col("days_last_year") > 0)
         .withColumns({name: F.expr(formula) for name, formula in FEATURES.items()})
@@ -98,6 +98,6 @@ def predict_margin(orders: DataFrame, cutoff: date) -> DataFrame:
     )
     return current.select(
         USER,
-        rounded_usd("coalesce(margin_ahead, 0)").alias("actual_margin_usd"),
+        or_zero(rounded_usd("margin_ahead")).alias("actual_margin_usd"),
         (days * per_day).alias("predicted_margin_usd"),
     )

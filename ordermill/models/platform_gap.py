@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.lifecycle import is_sale
-from ordermill.functions.money import or_zero, usd, usd_units
+from ordermill.functions.money import or_zero, total_money, usd
 from ordermill.functions.money_rules import has_plausible_rate
 from ordermill.models.evaluation import Z_95
 from ordermill.schema import GROSS, MARGIN, PLATFORM, USER
@@ -29,8 +29,8 @@ def _totals_on(platform: str) -> list[Column]:
     totals = {
         "orders": F.count_if(here),
         "customers": F.bool_or(here),
-        "gross": usd(or_zero(F.sum(F.when(here, usd_units(GROSS))))),
-        "margin": usd(or_zero(F.sum(F.when(here, usd_units(MARGIN))))),
+        "gross": or_zero(usd(total_money(GROSS, where=here))),
+        "margin": or_zero(usd(total_money(MARGIN, where=here))),
     }
     return [total.cast("double").alias(f"{platform}_{name}") for name, total in totals.items()]
 

@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.money import usd
+from ordermill.functions.money import or_zero, usd
 from ordermill.models.evaluation import Z_95
 from ordermill.operators.cohorts import first_years
 from ordermill.operators.ranking import value_positions
@@ -34,7 +34,7 @@ def _outcomes(orders: DataFrame, as_of: date) -> DataFrame:
     outcomes = {
         "repeat_purchase": (F.col("order_days") > 1).cast("double"),
         "later_orders": F.col("later_lines").cast("double"),
-        "later_margin_usd": usd("later_margin"),
+        "later_margin_usd": or_zero(usd("later_margin")),
     }
     return (
         first_years(orders, as_of, PROMO, COUNTRY, PLATFORM, LIST_PRICE, RATE)

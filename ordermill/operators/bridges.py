@@ -6,7 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.lifecycle import is_sale
-from ordermill.functions.money import or_zero, rounded_usd, total_units
+from ordermill.functions.money import (
+    difference_sql,
+    or_zero,
+    rounded_usd,
+    sum_money,
+    total_money,
+    usd,
+)
 from ordermill.operators.lifecycle import customer_lines, timeline
 from ordermill.schema import DATE, GROSS, USER
 
@@ -37,7 +44,7 @@ def bookings_bridge(orders: DataFrame, as_of: date) -> DataFrame:
         customer_lines(orders, before=end)
         .where(is_sale())
         .groupBy(USER, start.alias("start"))
-        .agg(or_zero(total_units(GROSS)).alias("gross"))
+        .agg(total_money(GROSS).alias("gross"))
         .withColumns(
             {
                 "last_start": F.lag("start").over(history),
@@ -48,18 +55,19 @@ def bookings_bridge(orders: DataFrame, as_of: date) -> DataFrame:
     )
     gross, following = F.col("gross"), F.add_months("start", PERIOD_MONTHS)
     continues = F.add_months("last_start", PERIOD_MONTHS) == F.col("start")
-    prior = F.when(continues, F.col("last_gross")).otherwise(0)
+    prior = F.when(continues, F.col("last_gross"))
+    change = usd(F.expr(difference_sql("gross", "last_gross")))
     movement = (
         F.when(F.col("last_start").isNull(), "new")
         .when(~continues, "returned")
-        .when(gross > prior, "grew")
-        .when(gross < prior, "shrank")
+        .when(change > 0, "grew")
+        .when(change < 0, "shrank")
         .otherwise("level")
     )
     leaves = (following < F.lit(end)) & ~following.eqNullSafe(F.col("next_start"))
     entries = F.array(
         _entry(F.col("start"), movement, prior, gross),
-        F.when(leaves, _entry(following, F.lit("lost"), gross, F.lit(0))),
+        F.when(leaves, _entry(following, F.lit("lost"), gross, F.lit(None))),
     )
     return (
         periods.select(F.inline(entries))
@@ -67,8 +75,14 @@ def bookings_bridge(orders: DataFrame, as_of: date) -> DataFrame:
         .groupBy("period_start", "movement")
         .agg(
             F.count("*").alias("customers"),
-            rounded_usd("sum(prior)").alias("prior_gross_usd"),
-            rounded_usd("sum(current)").alias("gross_usd"),
-            rounded_usd("sum(current) - sum(prior)").alias("change_usd"),
+            *(sum_money(name).alias(name) for name in ("prior", "current")),
         )
+        .withColumns(
+            {
+                "prior_gross_usd": or_zero(rounded_usd("prior")),
+                "gross_usd": or_zero(rounded_usd("current")),
+                "change_usd": rounded_usd(difference_sql("current", "prior")),
+            }
+        )
+        .drop("prior", "current")
     )

@@ -5,6 +5,7 @@ from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 ONE_DAY, ONE_MONTH = "INTERVAL 1 DAY", "INTERVAL 1 MONTH"
 SECONDS_PER_HOUR = 3600
@@ -20,11 +21,10 @@ def fill_gaps(
     start: Column | None = None,
     end: Column | None = None,
 ) -> DataFrame:
-    """Add a row of zeros for each period that a group lacks.
+    """Add a row for each period that a group lacks, with 0 for numbers and null for the rest.
 
-    ``series`` has one row per group and period, and its other columns are numbers. Each row emits
-    the periods up to the next one. ``start`` and ``end`` widen a group's own range; they must not
-    lie inside it.
+    ``series`` has one row per group and period. Each row emits the periods up to the next one.
+    ``start`` and ``end`` widen a group's own range; they must not lie inside it.
     """
     here, stride = F.col(period), F.expr(step)
     in_order = Window.partitionBy(*groups).orderBy(period)
@@ -36,10 +36,13 @@ def fill_gaps(
             "_to": F.coalesce(F.lead(period).over(in_order) - stride, last),
         }
     )
+    fillers = {
+        field.name: 0 if isinstance(field.dataType, NumericType) else None
+        for field in series.drop(*groups, period).schema
+    }
     values = [
-        F.when(F.col("_period") == here, F.col(name)).otherwise(0).alias(name)
-        for name in series.columns
-        if name not in (*groups, period)
+        F.when(F.col("_period") == here, F.col(name)).otherwise(filler).alias(name)
+        for name, filler in fillers.items()
     ]
     return spans.withColumn("_period", F.explode(F.sequence("_from", "_to", stride))).select(
         *groups, F.col("_period").alias(period), *values

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions.lifecycle import last_known, order_month
-from ordermill.functions.money import or_zero, rounded_usd, total_units
+from ordermill.functions.money import difference_sql, or_zero, rounded_usd, sum_money, total_money
 from ordermill.functions.parsing import finite, parse_date, parse_number
 from ordermill.functions.text import trimmed
 from ordermill.operators.staging import city_lookup
@@ -79,22 +79,24 @@ def control_totals(delivered: DataFrame, published: DataFrame) -> DataFrame:
 
     def totals(rows: DataFrame, layer: str) -> DataFrame:
         return rows.groupBy(SOURCE, order_month()).agg(
-            F.count("*").alias(f"{layer}_rows"), total_units(GROSS).alias(f"{layer}_gross")
+            F.count("*").alias(f"{layer}_rows"), total_money(GROSS).alias(f"{layer}_gross")
         )
 
-    figures = ("delivered_rows", "published_rows", "delivered_gross", "published_gross")
+    counts, amounts = ("delivered_rows", "published_rows"), ("delivered_gross", "published_gross")
     return (
         totals(delivered, "delivered")
         .unionByName(totals(published, "published"), allowMissingColumns=True)
         .groupBy(SOURCE, "order_month")
-        .agg(*(or_zero(F.sum(name)).alias(name) for name in figures))
+        .agg(
+            *(or_zero(F.sum(name)).alias(name) for name in counts),
+            *(sum_money(name).alias(name) for name in amounts),
+        )
         .withColumns(
             {
                 "removed_rows": F.col("delivered_rows") - F.col("published_rows"),
-                "delivered_gross_usd": rounded_usd("delivered_gross"),
-                "published_gross_usd": rounded_usd("published_gross"),
-                "removed_gross_usd": rounded_usd("delivered_gross - published_gross"),
+                **{f"{name}_usd": or_zero(rounded_usd(name)) for name in amounts},
+                "removed_gross_usd": rounded_usd(difference_sql(*amounts)),
             }
         )
-        .drop("delivered_gross", "published_gross")
+        .drop(*amounts)
     )

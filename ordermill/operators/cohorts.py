@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions.lifecycle import first_line, order_month
-from ordermill.functions.money import or_zero, rounded_ratio, total_units, usd
+from ordermill.functions.money import or_zero, rounded_ratio, sum_money, total_money, usd
 from ordermill.operators.calendar import ONE_MONTH, fill_gaps
 from ordermill.operators.lifecycle import customer_lines, timeline
 from ordermill.schema import DATE, GROSS, MARGIN, PLATFORM, PROMO, USER
@@ -15,7 +15,7 @@ FIRST_YEAR_DAYS = 365
 
 
 def _cohort_months(orders: DataFrame, **totals: Column) -> DataFrame:
-    """Per cohort and order month: its ``active_customers`` and the sums ``totals``."""
+    """Per cohort and order month: its ``active_customers`` and the money ``totals``."""
     named = (total.alias(name) for name, total in totals.items())
     return (
         customer_lines(orders)
@@ -23,7 +23,7 @@ def _cohort_months(orders: DataFrame, **totals: Column) -> DataFrame:
         .agg(F.count("*").alias("lines"), *named)
         .withColumn("cohort_month", F.min("order_month").over(Window.partitionBy(USER)))
         .groupBy("cohort_month", "order_month")
-        .agg(F.count("*").alias("active_customers"), *(F.sum(name).alias(name) for name in totals))
+        .agg(F.count("*").alias("active_customers"), *(sum_money(n).alias(n) for n in totals))
     )
 
 
@@ -47,20 +47,20 @@ def cohort_retention(orders: DataFrame) -> DataFrame:
 
 def cohort_lifetime_value(orders: DataFrame) -> DataFrame:
     """Bookings and margin of each cohort by age, and their running totals per acquired customer."""
-    active = _cohort_months(orders, gross=total_units(GROSS), margin=total_units(MARGIN))
+    active = _cohort_months(orders, gross=total_money(GROSS), margin=total_money(MARGIN))
     last_month = customer_lines(orders).agg(F.trunc(F.max(DATE), "month")).scalar()
     so_far = Window.partitionBy("cohort_month").orderBy("period")
 
     def per_customer(amount: str) -> Column:
-        return usd(or_zero(F.sum(amount).over(so_far))) / F.col("cohort_size")
+        return or_zero(usd(sum_money(amount, over=so_far))) / F.col("cohort_size")
 
     return (
         fill_gaps(active, ["cohort_month"], "order_month", ONE_MONTH, end=last_month)
         .select(*_cohort_columns(), "gross", "margin")
         .withColumns(
             {
-                "gross_bookings_usd": usd(or_zero("gross")),
-                "margin_1_usd": usd(or_zero("margin")),
+                "gross_bookings_usd": or_zero(usd("gross")),
+                "margin_1_usd": or_zero(usd("margin")),
                 "cumulative_gross_per_customer_usd": per_customer("gross"),
                 "cumulative_margin_per_customer_usd": per_customer("margin"),
             }
@@ -99,8 +99,8 @@ def repurchase_survival(orders: DataFrame, as_of: date) -> DataFrame:
 def first_years(orders: DataFrame, as_of: date, *columns: str) -> DataFrame:
     """One row per user whose first year ended before ``as_of``, with that year's totals.
 
-    ``first_line`` holds the date and ``columns`` of the line that won the customer. Money is in
-    units, and the ``later_`` totals leave out the first day.
+    ``first_line`` holds the date and ``columns`` of the line that won the customer. Gross and
+    margin are money, and the ``later_`` totals leave out the first day.
     """
     age = F.datediff(DATE, "first_day")
     return (
@@ -109,8 +109,8 @@ def first_years(orders: DataFrame, as_of: date, *columns: str) -> DataFrame:
         .agg(
             first_line(*columns).alias("first_line"),
             F.count("*").alias("lines"),
-            total_units(GROSS).alias("gross"),
-            total_units(MARGIN).alias("margin"),
+            total_money(GROSS).alias("gross"),
+            total_money(MARGIN).alias("margin"),
         )
         .withColumn("first_day", F.min(DATE).over(Window.partitionBy(USER)))
         .where((age < FIRST_YEAR_DAYS) & (F.datediff(F.lit(as_of), "first_day") >= FIRST_YEAR_DAYS))
@@ -118,11 +118,10 @@ def first_years(orders: DataFrame, as_of: date, *columns: str) -> DataFrame:
         .agg(
             F.min("first_line").alias("first_line"),
             F.count("*").alias("order_days"),
-            *(or_zero(F.sum(name)).alias(name) for name in ("lines", "gross", "margin")),
-            *(
-                or_zero(F.sum(F.when(age > 0, F.col(name)))).alias(f"later_{name}")
-                for name in ("lines", "margin")
-            ),
+            F.sum("lines").alias("lines"),
+            *(sum_money(name).alias(name) for name in ("gross", "margin")),
+            or_zero(F.sum(F.when(age > 0, F.col("lines")))).alias("later_lines"),
+            sum_money(F.when(age > 0, F.col("margin"))).alias("later_margin"),
         )
     )
 
@@ -141,7 +140,7 @@ def acquisition_channel_value(orders: DataFrame, as_of: date) -> DataFrame:
             customers.alias("customers"),
             (F.count_if(F.col("order_days") > 1) / customers).alias("repeat_rate"),
             (F.sum("lines") / customers).alias("orders_per_customer"),
-            (usd(F.sum("gross")) / customers).alias("gross_per_customer_usd"),
-            (usd(F.sum("margin")) / customers).alias("margin_per_customer_usd"),
+            (or_zero(usd(sum_money("gross"))) / customers).alias("gross_per_customer_usd"),
+            (or_zero(usd(sum_money("margin"))) / customers).alias("margin_per_customer_usd"),
         )
     )

@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions.lifecycle import first_line, is_refund, is_sale, last_known, standing
-from ordermill.functions.money import UNITS_PER_USD, rounded_ratio, rounded_usd, usd_units
+from ordermill.functions.money import (
+    line_money,
+    rounded_mean,
+    rounded_ratio,
+    rounded_usd,
+    sum_money,
+)
 from ordermill.operators.lifecycle import USD_COLUMNS, ends_a_lapse
 from ordermill.operators.validation import validate
 from ordermill.schema import CITY, COUNTRY, DATE, PARENT, PLATFORM, PROMO, USER
@@ -44,17 +50,16 @@ def _history_totals(lines: DataFrame) -> DataFrame:
     shrinks the largest account to a few rows before anything is partitioned by user alone.
     """
     sale_gross = F.when(is_sale(), F.col("gross_bookings_usd"))
-    additive = {
+    counts = {
         "total_orders": F.count("*"),
         "total_refunds": F.count_if(is_refund()),
         "sales": F.count_if(is_sale()),
         "promo_sales": F.count_if(is_sale() & F.col(PROMO).isNotNull()),
-        "valued_sales": F.count(sale_gross),
-        "sales_gross": F.sum(sale_gross),
-        **{name: F.sum(name) for name in USD_COLUMNS},
+        "valued_sales": F.count(sale_gross["rest"]),
     }
+    amounts = {"sales_gross": sale_gross, **{name: F.col(name) for name in USD_COLUMNS}}
     spans = (
-        lines.withColumns({name: usd_units(amount) for name, amount in USD_COLUMNS.items()})
+        lines.withColumns({name: line_money(amount) for name, amount in USD_COLUMNS.items()})
         .groupBy(USER, PLATFORM, F.year(DATE))
         .agg(
             F.min(DATE).alias("first_day"),
@@ -62,7 +67,8 @@ def _history_totals(lines: DataFrame) -> DataFrame:
             first_line().alias("first_line"),
             last_known(CITY).alias("last_city"),
             last_known(COUNTRY).alias("last_country"),
-            *(total.alias(name) for name, total in additive.items()),
+            *(total.alias(name) for name, total in counts.items()),
+            *(sum_money(amount).alias(name) for name, amount in amounts.items()),
         )
         .withColumns(
             {
@@ -80,7 +86,8 @@ def _history_totals(lines: DataFrame) -> DataFrame:
         F.min("first_day").alias("first_order_date"),
         F.max("last_day").alias("last_order_date"),
         F.count_if("ends_a_lapse").alias("total_reactivations"),
-        *(F.sum(name).alias(name) for name in additive),
+        *(F.sum(name).alias(name) for name in counts),
+        *(sum_money(name).alias(name) for name in amounts),
     )
 
 
@@ -95,7 +102,7 @@ def customer_table(orders: DataFrame, as_of: date) -> DataFrame:
     sessions = lines.groupBy(USER).agg(F.count_distinct(PARENT).alias("total_sessions"))
     derived = {
         "cohort_month": F.trunc("first_order_date", "month"),
-        "avg_order_value_usd": rounded_ratio("sales_gross", f"valued_sales * {UNITS_PER_USD}BD", 2),
+        "avg_order_value_usd": rounded_mean("sales_gross", "valued_sales"),
         "promo_usage_rate": rounded_ratio("promo_sales", "sales", 4),
         "refund_rate": rounded_ratio("total_refunds", "total_orders", 4),
         **{name: rounded_usd(name) for name in USD_COLUMNS},

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions.lifecycle import LAPSE_DAYS, first_line
-from ordermill.functions.money import or_zero, rounded_usd, total_units
+from ordermill.functions.money import or_zero, rounded_usd, sum_money_sql, total_money
 from ordermill.operators.calendar import ONE_DAY, fill_gaps
 from ordermill.operators.lifecycle import customer_lines, timeline
 from ordermill.operators.ranking import value_positions
@@ -78,9 +78,9 @@ def rfm_scores(orders: DataFrame, as_of: date) -> DataFrame:
         .agg(
             F.datediff(F.lit(as_of), F.max(DATE)).cast("long").alias("recency_days"),
             F.count_distinct(DATE).alias("frequency"),
-            or_zero(total_units(GROSS)).alias("monetary_usd"),
+            total_money(GROSS).alias("monetary_usd"),
         )
-        .withColumn("monetary_usd", rounded_usd("monetary_usd"))
+        .withColumn("monetary_usd", or_zero(rounded_usd("monetary_usd")))
     )
     merits = {
         "r_score": (-F.col("recency_days")).cast("double"),
@@ -106,7 +106,7 @@ def overdue_customers(orders: DataFrame, as_of: date) -> DataFrame:
     return (
         customer_lines(orders, before=as_of)
         .groupBy(USER, DATE)
-        .agg(total_units(MARGIN).alias("margin"))
+        .agg(total_money(MARGIN).alias("margin"))
         .withColumn("gap", F.datediff(DATE, F.lag(DATE).over(timeline())))
         .groupBy(USER)
         .agg(
@@ -114,7 +114,7 @@ def overdue_customers(orders: DataFrame, as_of: date) -> DataFrame:
             F.median("gap").alias("median_gap_days"),
             F.datediff(F.lit(as_of), F.max(DATE)).cast("long").alias("days_since_last_order"),
             F.date_add(F.max(DATE), LAPSE_DAYS + 1).alias("churn_date"),
-            rounded_usd("coalesce(sum(margin), 0)").alias("margin_1_usd"),
+            or_zero(rounded_usd(sum_money_sql("margin"))).alias("margin_1_usd"),
         )
         .where(F.col("order_days") >= MIN_DAYS_FOR_RHYTHM)
         .where((silence > OVERDUE_FACTOR * F.col("median_gap_days")) & (silence <= LAPSE_DAYS))

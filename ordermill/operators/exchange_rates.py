@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions.lifecycle import is_sale, order_month
-from ordermill.functions.money import total_units, usd
+from ordermill.functions.money import total_money, usd
 from ordermill.functions.money_rules import has_plausible_rate
 from ordermill.functions.text import is_filled
 from ordermill.operators.joins import lookup_join
@@ -81,7 +81,7 @@ def constant_currency_growth(orders: DataFrame) -> DataFrame:
     return (
         orders.where(is_placed & is_sale() & (F.col(GROSS) > 0) & has_plausible_rate())
         .groupBy(COUNTRY, order_month())
-        .agg(F.sum(GROSS).alias("gross_local"), usd(total_units(GROSS)).alias("gross_usd"))
+        .agg(F.sum(GROSS).alias("gross_local"), usd(total_money(GROSS)).alias("gross_usd"))
         .withColumns(
             {
                 "prior_gross_usd": prior_usd,

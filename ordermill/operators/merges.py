@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions.lifecycle import is_refund, order_month, standing
-from ordermill.functions.money import or_zero, usd, usd_units
+from ordermill.functions.money import line_money, or_zero, signed, sum_money, usd
 from ordermill.operators.calendar import SECONDS_PER_DAY
 from ordermill.operators.customers import customer_table
 from ordermill.operators.joins import lookup_join, missing_from
@@ -176,12 +176,12 @@ def _monthly_figures(lines: DataFrame, weight: Column) -> DataFrame:
     return lines.groupBy(order_month()).agg(
         F.sum(weight).alias("orders"),
         F.sum(F.when(is_refund(), weight).otherwise(0)).alias("refunds"),
-        or_zero(F.sum(usd_units(GROSS) * weight)).alias("gross"),
+        sum_money(signed(line_money(GROSS), weight)).alias("gross"),
     )
 
 
 def reported_months(orders: DataFrame) -> DataFrame:
-    """Monthly orders, refunds and gross (in units) as first reported: after equals before."""
+    """Monthly orders, refunds and gross (as money) as first reported: after equals before."""
     figures = (
         F.col(name).alias(f"{name}_{state}") for name in _FIGURES for state in ("before", "after")
     )
@@ -203,8 +203,9 @@ def restated_months(reported: DataFrame, changes: DataFrame) -> DataFrame:
     )
     figures = []
     for name in _FIGURES:
-        before, change = or_zero(F.sum(f"{name}_before")), or_zero(F.sum(name))
-        figures += [before.alias(f"{name}_before"), (before + change).alias(f"{name}_after")]
+        total = sum_money if name == "gross" else lambda counts: or_zero(F.sum(counts))
+        before, after = total(f"{name}_before"), total(F.coalesce(name, f"{name}_before"))
+        figures += [before.alias(f"{name}_before"), after.alias(f"{name}_after")]
     return (
         _monthly_figures(entries, F.col("weight"))
         .unionByName(reported, allowMissingColumns=True)
@@ -224,6 +225,6 @@ def months_in_usd(months: DataFrame) -> DataFrame:
     names = {f"gross_{state}": f"gross_{state}_usd" for state in ("before", "after")}
     return (
         months.where("orders_before > 0 OR orders_after > 0")
-        .withColumns({name: usd(name) for name in names})
+        .withColumns({name: or_zero(usd(name)) for name in names})
         .withColumnsRenamed(names)
     )

@@ -1,10 +1,10 @@
 """Statistical checks for what fixed rules miss: drift, outliers and broken trends."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions.lifecycle import is_sale, order_month
-from ordermill.functions.money import or_zero, rounded_usd, total_units, usd, usd_units_sql
+from ordermill.functions.money import line_money, or_zero, rounded_usd, total_money, usd
 from ordermill.operators.calendar import ONE_DAY, ONE_MONTH, fill_gaps
 from ordermill.operators.joins import lookup_join
 from ordermill.operators.ranking import value_positions
@@ -61,11 +61,17 @@ def feed_drift(orders: DataFrame) -> DataFrame:
 def order_value_outliers(orders: DataFrame, spreads: int = OUTLIER_SPREADS) -> DataFrame:
     """Sales that lie over ``spreads`` interquartile ranges above their country's third quartile."""
     value = "gross_bookings_usd"
-    sales = orders.where(is_sale() & (F.col(GROSS) > 0) & (F.col(RATE) > 0)).select(
-        ORDER, COUNTRY, rounded_usd(usd_units_sql(GROSS)).alias(value)
+    sales = (
+        orders.where(is_sale() & (F.col(GROSS) > 0) & (F.col(RATE) > 0))
+        .withColumn("gross", line_money(GROSS))
+        .select(ORDER, COUNTRY, rounded_usd("gross").alias(value))
     )
     reached = 4 * (F.col("rows_before") + F.col("count"))
-    q1, q3 = (F.col(name).cast("decimal(30, 2)") for name in ("q1_usd", "q3_usd"))
+
+    def limit_as(number_type: str) -> Column:
+        q1, q3 = (F.col(name).try_cast(number_type) for name in ("q1_usd", "q3_usd"))
+        return (q3 + spreads * (q3 - q1)).cast("double")
+
     limits = (
         value_positions(sales, [COUNTRY], value)
         .groupBy(COUNTRY)
@@ -73,7 +79,7 @@ def order_value_outliers(orders: DataFrame, spreads: int = OUTLIER_SPREADS) -> D
             F.min(F.when(reached >= F.col("group_rows"), F.col(value))).alias("q1_usd"),
             F.min(F.when(reached >= 3 * F.col("group_rows"), F.col(value))).alias("q3_usd"),
         )
-        .withColumn("limit_usd", (q3 + spreads * (q3 - q1)).cast("double"))
+        .withColumn("limit_usd", F.coalesce(limit_as("decimal(20, 2)"), limit_as("double")))
     )
     return lookup_join(sales, checkpointed(limits), [COUNTRY], [ORDER], "inner").where(
         F.col(value) > F.col("limit_usd")
@@ -123,7 +129,7 @@ def metric_trend(orders: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("orders"),
             F.count_distinct(USER).alias("customers"),
-            usd(or_zero(total_units(GROSS))).alias("gross_bookings_usd"),
+            or_zero(usd(total_money(GROSS))).alias("gross_bookings_usd"),
         )
     )
     metrics = {"orders": "orders", "customers": "customers", "gross": "gross_bookings_usd"}

@@ -11,14 +11,15 @@ from ordermill.functions.lifecycle import (
     order_month,
     order_type,
 )
-from ordermill.functions.money import or_zero, rounded_usd, total_units, usd, usd_units
+from ordermill.functions.money import line_money, or_zero, rounded_usd, sum_money, total_money, usd
 from ordermill.operators.joins import null_safe_join
 from ordermill.operators.lifecycle import USD_COLUMNS, customer_lines, timeline, yearly_spans
-from ordermill.operators.ranking import value_positions
+from ordermill.operators.ranking import PUSHED_RANK_LIMIT, value_positions
 from ordermill.schema import COUNTRY, DATE, DISCOUNT, GROSS, MARGIN, PLATFORM, PROMO, STATUS, USER
 
 CUBE_DIMENSIONS = ("order_year", COUNTRY, PLATFORM)
 TOP_CUSTOMERS = 10
+COUNTRY_SLICES = 256
 VOUCHER_STATUSES = ("redeemed", "unredeemed", "refunded", "expired")
 
 
@@ -41,12 +42,12 @@ def profitability_cube(orders: DataFrame) -> DataFrame:
     groups = ["totalled", *CUBE_DIMENSIONS]
     cells = lines.groupBy(*CUBE_DIMENSIONS).agg(
         F.count("*").alias("orders"),
-        *(total_units(amount).alias(name) for name, amount in USD_COLUMNS.items()),
+        *(total_money(amount).alias(name) for name, amount in USD_COLUMNS.items()),
     )
     totals = (
         _in_every_subtotal(cells)
         .groupBy(*groups)
-        .agg(F.sum("orders").alias("orders"), *(usd(F.sum(n)).alias(n) for n in USD_COLUMNS))
+        .agg(F.sum("orders").alias("orders"), *(usd(sum_money(n)).alias(n) for n in USD_COLUMNS))
     )
     # With each user's few cells in one partition, their eight copies are never shuffled.
     visits = lines.where(F.col(USER).isNotNull()).select(USER, *CUBE_DIMENSIONS).distinct()
@@ -69,8 +70,8 @@ def profit_concentration(orders: DataFrame) -> DataFrame:
     margins = (
         orders.where(F.col(USER).isNotNull())
         .groupBy(USER)
-        .agg(or_zero(total_units(MARGIN)).alias("units"))
-        .select(rounded_usd("units").alias("margin"))
+        .agg(total_money(MARGIN).alias("margin"))
+        .select(or_zero(rounded_usd("margin")).alias("margin"))
     )
     runs = value_positions(margins, [], "margin").selectExpr(
         "margin",
@@ -83,8 +84,8 @@ def profit_concentration(orders: DataFrame) -> DataFrame:
         "least(last_rank, percentile * n div 100)"
         " - greatest(first_rank - 1, (percentile - 1) * n div 100)"
     )
-    so_far = F.sum("total").over(Window.orderBy("percentile")).cast("double")
-    overall = F.sum("total").over(Window.partitionBy()).cast("double")
+    so_far = usd(sum_money("total", over=Window.orderBy("percentile")))
+    overall = usd(sum_money("total", over=Window.partitionBy()))
     return (
         runs.withColumn("percentile", F.explode(F.expr(percentiles)))
         .withColumn("users", F.expr(overlap))
@@ -92,13 +93,13 @@ def profit_concentration(orders: DataFrame) -> DataFrame:
         .groupBy(F.col("percentile").cast("int").alias("percentile"))
         .agg(
             F.sum("users").alias("customers"),
-            F.sum(F.col("margin").cast("decimal(26, 2)") * F.col("users")).alias("total"),
+            sum_money(line_money("margin", rate="double(users)")).alias("total"),
             F.min("margin").alias("min_customer_margin_usd"),
         )
         .select(
             "percentile",
             "customers",
-            F.col("total").cast("double").alias("margin_1_usd"),
+            rounded_usd("total").alias("margin_1_usd"),
             "min_customer_margin_usd",
             F.try_divide(so_far, overall).alias("cumulative_share"),
         )
@@ -107,22 +108,30 @@ def profit_concentration(orders: DataFrame) -> DataFrame:
 
 def top_customers_by_country(orders: DataFrame, top: int = TOP_CUSTOMERS) -> DataFrame:
     """The ``top`` customers of each country by margin, placed by their last known country."""
-    # Spark applies a row-number limit in each task before the shuffle, so no country is gathered.
-    ranking = Window.partitionBy(COUNTRY).orderBy(F.desc("margin_1_usd"), USER)
-    return (
+
+    def best(rows: DataFrame, *groups: Column | str) -> DataFrame:
+        ranking = Window.partitionBy(*groups).orderBy(F.desc("margin_1_usd"), USER)
+        ranked = rows.withColumn("position", F.row_number().over(ranking))
+        return ranked.where(F.col("position") <= top)
+
+    customers = (
         orders.where(F.col(USER).isNotNull())
         .groupBy(USER)
         .agg(
             last_known(COUNTRY)[COUNTRY].alias(COUNTRY),
             F.count("*").alias("total_orders"),
-            total_units(MARGIN).alias("margin"),
-            total_units(GROSS).alias("gross"),
+            total_money(MARGIN).alias("margin"),
+            total_money(GROSS).alias("gross"),
         )
-        .where(F.col("margin").isNotNull())
         .withColumns(_rounded_totals())
-        .withColumn("position", F.row_number().over(ranking))
-        .where(F.col("position") <= top)
-        .select(COUNTRY, "position", USER, "total_orders", "margin_1_usd", "gross_bookings_usd")
+        .where(F.col("margin_1_usd").isNotNull())
+    )
+    # Spark applies a small limit in each task before the shuffle. A greater one is applied to
+    # slices of each country first, so that either way no country is gathered whole.
+    if top > PUSHED_RANK_LIMIT:
+        customers = best(customers, COUNTRY, F.pmod(F.hash(USER), COUNTRY_SLICES))
+    return best(customers, COUNTRY).select(
+        COUNTRY, "position", USER, "total_orders", "margin_1_usd", "gross_bookings_usd"
     )
 
 
@@ -137,7 +146,7 @@ def promo_effectiveness(orders: DataFrame) -> DataFrame:
         F.count("*").alias("orders"),
         F.count_distinct(USER).alias("customers"),
         (F.count_if(is_refund()) / F.count("*")).alias("refund_rate"),
-        *(usd(total_units(amount)).alias(name) for name, amount in amounts.items()),
+        *(usd(total_money(amount)).alias(name) for name, amount in amounts.items()),
     )
     # Only a user's first line of a year can be an activation or a reactivation.
     kind = order_type("first_day", "previous_day")
@@ -172,8 +181,8 @@ def checkout_baskets(orders: DataFrame) -> DataFrame:
             refunds.alias("refunded_lines"),
             state.alias("refund_state"),
             (F.count(PROMO) > 0).alias("has_promo"),
-            total_units(GROSS).alias("gross"),
-            total_units(MARGIN).alias("margin"),
+            total_money(GROSS).alias("gross"),
+            total_money(MARGIN).alias("margin"),
         )
         .withColumns(_rounded_totals())
         .drop("gross", "margin")
@@ -186,7 +195,7 @@ def voucher_outcomes(orders: DataFrame) -> DataFrame:
     usable = counts["redeemed"] + counts["unredeemed"] + counts["expired"]
 
     def value_of(status: str) -> Column:
-        return usd(or_zero(F.sum(F.when(F.col(STATUS) == status, usd_units(GROSS)))))
+        return or_zero(usd(total_money(GROSS, where=F.col(STATUS) == status)))
 
     return orders.groupBy(order_month(), COUNTRY).agg(
         F.count("*").alias("orders"),

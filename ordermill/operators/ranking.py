@@ -9,6 +9,9 @@ from ordermill.operators.joins import null_safe_join
 
 BANDS_PER_LOG_UNIT = 256
 
+# Up to this rank, Spark applies a limit per window group before the shuffle.
+PUSHED_RANK_LIMIT = 1000
+
 
 def _magnitude_band(value: str) -> Column:
     """An order-preserving band on a logarithmic scale.

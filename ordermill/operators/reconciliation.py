@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.lifecycle import checkout_id, is_sale
-from ordermill.functions.money import or_zero, rounded_usd, total_units
+from ordermill.functions.money import or_zero, rounded_usd, total_money
 from ordermill.functions.text import is_filled, trimmed
 from ordermill.operators.joins import lookup_join
 from ordermill.schema import (
@@ -52,7 +52,7 @@ def _user_totals(rows: DataFrame, layer: str) -> DataFrame:
     return (
         rows.where(F.col(USER).isNotNull())
         .groupBy(USER)
-        .agg(F.count("*").alias(f"{layer}_rows"), total_units(GROSS).alias("gross"))
+        .agg(F.count("*").alias(f"{layer}_rows"), total_money(GROSS).alias("gross"))
         .select(USER, f"{layer}_rows", rounded_usd("gross").alias(f"{layer}_gross_usd"))
     )
 

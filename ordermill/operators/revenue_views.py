@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.lifecycle import order_type_sql
 from ordermill.functions.money import (
-    UNITS_PER_USD,
-    rounded_ratio_sql,
+    difference_sql,
+    line_money_sql,
+    rounded_percent_sql,
     rounded_usd_sql,
-    usd_units_sql,
+    sum_money_sql,
+    usd_sql,
 )
 from ordermill.functions.money_rules import SALES
 from ordermill.schema import DATE, GROSS, MARGIN, ORDER, PLATFORM, USER
@@ -20,6 +22,11 @@ from ordermill.schema import DATE, GROSS, MARGIN, ORDER, PLATFORM, USER
 RECENT_MONTHS = 6
 CHECKED_MONTHS = 10
 
+_GROSS_TOTAL = sum_money_sql("gross")
+_VALUED_SALES = f"""(
+    SELECT *, {line_money_sql(GROSS)} AS gross, {line_money_sql(MARGIN)} AS margin
+    FROM {{orders}} WHERE {SALES})"""
+
 
 def _typed_sales(span: str) -> str:
     """Sales per user, ``span`` and order type, without sequencing single lines.
@@ -30,17 +37,16 @@ def _typed_sales(span: str) -> str:
     return f"""
         spans AS (
             SELECT {USER}, span, min({DATE}) AS first_day, max({DATE}) AS last_day,
-                   count(*) AS lines, count(gross) AS valued_lines, sum(gross) AS gross,
+                   count(*) AS lines, count(gross.rest) AS valued_lines, {_GROSS_TOTAL} AS gross,
                    min_by(gross, struct({DATE}, {ORDER})) AS first_gross
-            FROM (SELECT *, {span} AS span, {usd_units_sql(GROSS)} AS gross
-                  FROM {{orders}} WHERE {SALES})
+            FROM (SELECT *, {span} AS span FROM {_VALUED_SALES})
             GROUP BY {USER}, span
         ),
         typed_spans AS (
             SELECT *, {order_type_sql("first_day", "previous_day")} AS first_type,
                    {order_type_sql("first_day", "first_day")} AS later_type,
-                   CASE WHEN valued_lines > int(first_gross IS NOT NULL)
-                        THEN gross - coalesce(first_gross, 0) END AS later_gross
+                   CASE WHEN valued_lines > int(first_gross.rest IS NOT NULL)
+                        THEN {difference_sql("gross", "first_gross")} END AS later_gross
             FROM (SELECT *, lag(last_day) OVER (PARTITION BY {USER} ORDER BY span) AS previous_day
                   FROM spans)
         ),
@@ -57,11 +63,12 @@ def _typed_sales(span: str) -> str:
 
 
 def _with_shares(columns: str, totals: str, partition: str) -> str:
-    """Finish a report whose few ``totals`` rows hold ``gross`` in units."""
+    """Finish a report whose few ``totals`` rows hold the money ``gross``."""
     return f"""
         SELECT {columns}, {rounded_usd_sql("gross")} AS gross_bookings_usd,
-               {rounded_ratio_sql("100 * gross", "whole", 2)} AS share_pct
-        FROM (SELECT *, sum(gross) OVER ({partition}) AS whole FROM ({totals}))"""
+               {rounded_percent_sql("gross", "whole")} AS share_pct
+        FROM (SELECT *, {sum_money_sql("gross", f"OVER ({partition})")} AS whole
+              FROM ({totals}))"""
 
 
 def monthly_revenue_mix_sql() -> str:
@@ -69,7 +76,7 @@ def monthly_revenue_mix_sql() -> str:
     # A user has one row per month and type, so counting users needs no DISTINCT.
     totals = f"""
         SELECT span AS order_month, order_type, count({USER}) AS customers,
-               sum(lines) AS orders, sum(gross) AS gross
+               sum(lines) AS orders, {_GROSS_TOTAL} AS gross
         FROM typed_sales GROUP BY span, order_type"""
     columns = "order_month, order_type, customers, orders"
     return f"""
@@ -84,7 +91,7 @@ def recent_revenue_mix_sql(months: int = RECENT_MONTHS) -> str:
     span = f"CASE WHEN {DATE} >= {start} THEN year({DATE}) END"
     totals = f"""
         SELECT order_type, count(DISTINCT {USER}) AS customers,
-               sum(lines) AS orders, sum(gross) AS gross
+               sum(lines) AS orders, {_GROSS_TOTAL} AS gross
         FROM typed_sales WHERE span IS NOT NULL GROUP BY order_type"""
     return f"""
         WITH {_typed_sales(span)}
@@ -96,13 +103,12 @@ def platform_performance_sql() -> str:
     """App against web on order value, purchase frequency and gross profit per customer."""
     return f"""
         SELECT {PLATFORM}, orders, customers,
-               double(gross) / {UNITS_PER_USD} / orders AS avg_order_value_usd,
+               {usd_sql("gross")} / orders AS avg_order_value_usd,
                try_divide(orders, customers) AS purchase_frequency,
-               try_divide(double(margin) / {UNITS_PER_USD}, customers)
-                   AS gross_profit_per_customer_usd
+               try_divide({usd_sql("margin")}, customers) AS gross_profit_per_customer_usd
         FROM (SELECT {PLATFORM}, count(*) AS orders, count(DISTINCT {USER}) AS customers,
-                     sum({usd_units_sql(GROSS)}) AS gross, sum({usd_units_sql(MARGIN)}) AS margin
-              FROM {{orders}} WHERE {SALES} AND {PLATFORM} IN ('app', 'web')
+                     {_GROSS_TOTAL} AS gross, {sum_money_sql("margin")} AS margin
+              FROM {_VALUED_SALES} WHERE {PLATFORM} IN ('app', 'web')
               GROUP BY {PLATFORM})"""
 
 
@@ -110,8 +116,8 @@ def platform_share_monthly_sql() -> str:
     """Each platform's share of the month's bookings; a missing platform is one of its own."""
     totals = f"""
         SELECT trunc({DATE}, 'month') AS order_month, {PLATFORM}, count(*) AS orders,
-               count(DISTINCT {USER}) AS customers, sum({usd_units_sql(GROSS)}) AS gross
-        FROM {{orders}} WHERE {SALES} GROUP BY trunc({DATE}, 'month'), {PLATFORM}"""
+               count(DISTINCT {USER}) AS customers, {_GROSS_TOTAL} AS gross
+        FROM {_VALUED_SALES} GROUP BY trunc({DATE}, 'month'), {PLATFORM}"""
     columns = f"order_month, {PLATFORM}, orders, customers"
     return _with_shares(columns, totals, "PARTITION BY order_month")
 

@@ -1,4 +1,6 @@
 -- Order lines with short names for the date and month, and exact decimal USD amounts.
+-- DuckDB's 38 digits leave room for 4 decimals of an amount and 10 of a rate, which is all that the
+-- sample tables have. Finer and larger values are tested against Python's decimals instead.
 WITH rated AS (
     SELECT *, fx_rate_loc_to_usd_fxn::VARCHAR::DECIMAL(24, 10) AS rate FROM order_lines
 )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.lifecycle import is_refund
-from ordermill.functions.money import or_zero, rounded_usd, usd_units
+from ordermill.functions.money import line_money, or_zero, rounded_usd, signed, sum_money
 from ordermill.functions.money_rules import breaks_any
 from ordermill.functions.text import is_filled
 from ordermill.operators.calendar import MICROS_PER_HOUR, SECONDS_PER_HOUR
@@ -17,7 +17,8 @@ from ordermill.streaming.base import StreamJob, Write
 
 LATE_AFTER_HOURS = 24
 
-_FIGURES = ("orders", "refunds", "gross_units", "margin_units")
+_COUNTS, _AMOUNTS = ("orders", "refunds"), ("gross", "margin")
+_FIGURES = (*_COUNTS, *_AMOUNTS)
 
 
 class DailyBookings(StreamJob):
@@ -36,8 +37,8 @@ class DailyBookings(StreamJob):
 
     def digest(self, batch: DataFrame) -> DataFrame:
         """The new ledger entries, each with the ``stored`` one that it replaces."""
-        figures = (F.lit(1), is_refund().cast("int"), usd_units(GROSS), usd_units(MARGIN))
-        valued = batch.withColumns(dict(zip(_FIGURES, map(or_zero, figures))))
+        figures = (F.lit(1), or_zero(is_refund().cast("int")), *map(line_money, (GROSS, MARGIN)))
+        valued = batch.withColumns(dict(zip(_FIGURES, figures)))
         entries = latest_versions(valued, values=(*self.key, *_FIGURES))
         stored = self.ledger.read_or_empty(entries)
         return checkpointed(with_stored_line(entries, stored).where(is_newer_than_stored()))
@@ -47,25 +48,29 @@ class DailyBookings(StreamJob):
         return [(self.table, self._new_totals), (self.ledger, lambda new: new.drop("stored"))]
 
     def _new_totals(self, entries: DataFrame) -> DataFrame:
-        withdrawn = entries.where(F.col("stored").isNotNull()).selectExpr(
+        withdrawn = entries.where(F.col("stored").isNotNull()).select(
             *(f"stored.{name}" for name in self.key),
-            *(f"-stored.{name} AS {name}" for name in _FIGURES),
+            *((-F.col(f"stored.{name}")).alias(name) for name in _COUNTS),
+            *(signed(f"stored.{name}", F.lit(-1)).alias(name) for name in _AMOUNTS),
         )
         movements = self._summed(entries.select(*self.key, *_FIGURES).unionByName(withdrawn))
         stored = self.table.read_or_empty(movements).select(*self.key, *_FIGURES)
         earlier = null_safe_join(stored, movements.select(*self.key), self.key, "left_semi")
         return self._summed(movements.unionByName(earlier)).withColumns(
             {
-                "gross_bookings_usd": rounded_usd("gross_units"),
-                "margin_1_usd": rounded_usd("margin_units"),
+                "gross_bookings_usd": or_zero(rounded_usd("gross")),
+                "margin_1_usd": or_zero(rounded_usd("margin")),
             }
         )
 
     def _summed(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*self.key).agg(*(F.sum(name).alias(name) for name in _FIGURES))
+        return rows.groupBy(*self.key).agg(
+            *(F.sum(name).alias(name) for name in _COUNTS),
+            *(sum_money(name).alias(name) for name in _AMOUNTS),
+        )
 
     def result(self) -> DataFrame:
-        return self.table.read().where(F.col("orders") > 0).drop("gross_units", "margin_units")
+        return self.table.read().where(F.col("orders") > 0).drop(*_AMOUNTS)
 
 
 class LoadQuality(StreamJob):

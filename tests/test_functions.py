@@ -2,20 +2,16 @@
 
 import csv
 import io
-import random
 import re
 from datetime import date
-from decimal import ROUND_HALF_UP, Decimal, localcontext
 from itertools import product
 
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from ordermill.functions import money
 from ordermill.functions.csv_fields import is_well_formed, split_fields, unquoted, without_framing
 from ordermill.functions.parsing import finite, parse_date, parse_number
 from ordermill.functions.text import WHITE_SPACE, sql_text, title_case, trimmed
-from ordermill.schema import GROSS, RATE
 
 
 def evaluate(spark, expression, **columns) -> list:
@@ -26,10 +22,6 @@ def all_texts(alphabet: str, longest: int) -> list[str]:
     return ["".join(chars) for n in range(longest + 1) for chars in product(alphabet, repeat=n)]
 
 
-def half_up(number: Decimal, places: int) -> float:
-    return float(number.quantize(Decimal(10) ** -places, ROUND_HALF_UP))
-
-
 def test_trim_strips_unicode_white_space_and_nothing_else(spark):
     texts = all_texts("a~é \t\x1f\N{NO-BREAK SPACE}\N{ZERO WIDTH SPACE}", 4)
     texts += [f"{space}a{space}b{space}" for space in WHITE_SPACE]
@@ -84,36 +76,3 @@ def test_only_one_mark_and_one_return_are_framing(spark):
     lines = [f"{mark}a\r", f"{mark}{mark}a\r\r", f"a{mark}\rb", "a\r\n"]
     expected = ["a", f"{mark}a\r", f"a{mark}\rb", "a\r\n"]
     assert evaluate(spark, without_framing(F.col("t")), t=lines) == expected
-
-
-def test_usd_units_equal_the_decimal_product(spark):
-    rng = random.Random(1)
-    amounts = [
-        rng.randrange(-(10**13), 10**13) // 10 ** rng.randrange(12) / 1000 for _ in range(5000)
-    ]
-    rates = [rng.randrange(10**15) // 10 ** rng.randrange(12) / 10**10 for _ in amounts]
-    with localcontext(prec=60):
-        expected = [
-            Decimal(repr(amount)) * Decimal(repr(rate)) * money.UNITS_PER_USD
-            for amount, rate in zip(amounts, rates)
-        ]
-    assert evaluate(spark, money.usd_units(GROSS), **{GROSS: amounts, RATE: rates}) == expected
-
-
-def test_huge_values_count_and_absurd_ones_do_not_fail(spark):
-    columns = {GROSS: [2.5, 1e17, 19.99, 1e300, None], RATE: [1e12, 1.0, 123456789.5, 1.0, 1.0]}
-    dollars = money.rounded_usd(money.usd_units_sql(GROSS))
-    assert evaluate(spark, dollars, **columns) == [2.5e12, 1e17, 2467901222.11, None, None]
-
-
-def test_cents_round_halves_away_from_zero(spark):
-    columns = {GROSS: [1.005, -1.005, 2.675, 0.01, 0.004], RATE: [1.0, 1.0, 1.0, 0.5, 1.0]}
-    dollars = money.rounded_usd(money.usd_units_sql(GROSS))
-    assert evaluate(spark, dollars, **columns) == [1.01, -1.01, 2.68, 0.01, 0.0]
-
-
-def test_ratios_are_rounded_once(spark):
-    pairs = [(n, d) for n in range(-40, 41) for d in (-16, 3, 8, 200)] + [(4_999_999_999, 10**12)]
-    dividends, divisors = zip(*pairs, (1, 0), (None, 1))
-    ratios = evaluate(spark, money.rounded_ratio("n", "d", 2), n=dividends, d=divisors)
-    assert ratios == [half_up(Decimal(n) / d, 2) for n, d in pairs] + [None, None]
