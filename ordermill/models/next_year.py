@@ -1,10 +1,12 @@
 """What each active customer will do in the year after a cutoff: leave, or bring margin.
 
-Both models learn from the same question asked one year earlier, whose answer is complete before
-the cutoff. Nothing dated on or after the cutoff reaches a prediction.
+Both models learn from the same question asked earlier, whose answer is complete before the cutoff:
+a year earlier or, in a short history, at its middle. What they learn about a shorter horizon is
+scaled up to a year. Nothing dated on or after the cutoff reaches a prediction.
 """
 
 from datetime import date, timedelta
+from math import log
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,8 +37,19 @@ FEATURES = {
 }
 
 
-def _snapshots(orders: DataFrame, cutoff: date) -> DataFrame:
-    """Active customers as seen at the cutoff (``is_current``) and a year before, with outcomes."""
+def _training_horizon(orders: DataFrame, cutoff: date) -> int:
+    """The days to look back: at most a year, and so few that half the history lies before them."""
+    days = customer_lines(orders, before=cutoff).select(USER, DATE).distinct()
+    middle = days.agg(F.median(F.datediff(F.lit(cutoff), DATE))).first()[0] or 0
+    return max(1, min(YEAR_DAYS, int(middle) - 1))
+
+
+def _snapshots(orders: DataFrame, cutoff: date, horizon: int) -> DataFrame:
+    """Active customers with their outcomes, as seen at two moments.
+
+    Those at the cutoff (``is_current``) look a year ahead, and those ``horizon`` days before it
+    look ahead to the cutoff.
+    """
     counts = {
         "lines": F.count("*"),
         "refunds": F.count_if(is_refund()),
@@ -44,7 +57,7 @@ def _snapshots(orders: DataFrame, cutoff: date) -> DataFrame:
         "app_lines": F.count_if(F.col(PLATFORM) == "app"),
         "sound_margin": usd(total_money(MARGIN, where=has_plausible_rate())),
     }
-    seen_on = F.when(F.col("is_current"), cutoff).otherwise(cutoff - timedelta(YEAR_DAYS))
+    seen_on = F.when(F.col("is_current"), cutoff).otherwise(cutoff - timedelta(horizon))
     days = (
         customer_lines(orders, before=cutoff + timedelta(YEAR_DAYS))
         .groupBy(USER, DATE)
@@ -53,7 +66,8 @@ def _snapshots(orders: DataFrame, cutoff: date) -> DataFrame:
         .withColumn("age", F.datediff(seen_on, DATE))
     )
     age = F.col("age")
-    is_past, is_ahead = age > 0, age.between(1 - YEAR_DAYS, 0)
+    is_past = age > 0
+    is_ahead = ~is_past & (F.col("is_current") | (F.col(DATE) < cutoff))
 
     def past(column: str) -> Column:
         return F.when(is_past, F.col(column))
@@ -77,9 +91,15 @@ def _snapshots(orders: DataFrame, cutoff: date) -> DataFrame:
 
 
 def predict_churn(orders: DataFrame, cutoff: date) -> DataFrame:
-    """Each active customer's chance of not ordering within a year, beside what happened."""
-    snapshots = _snapshots(orders, cutoff)
-    chance = regression.fit(snapshots.where("NOT is_current"), FEATURES, "churned", "binomial")
+    """Each active customer's chance of not ordering within a year, beside what happened.
+
+    Among customers who look alike but buy at exponentially distributed rates, the odds of a return
+    grow in proportion to the time allowed. That scales a shorter horizon to the year.
+    """
+    horizon = _training_horizon(orders, cutoff)
+    snapshots = _snapshots(orders, cutoff, horizon)
+    log_odds = regression.fit(snapshots.where("NOT is_current"), FEATURES, "churned", "binomial")
+    chance = regression.probability(log_odds - log(YEAR_DAYS / horizon))
     return snapshots.where("is_current").select(USER, "churned", chance.alias("churn_probability"))
 
 
@@ -89,8 +109,10 @@ def predict_margin(orders: DataFrame, cutoff: date) -> DataFrame:
     Margin is too heavy-tailed to regress on. The model predicts order days instead, and values
     them at the customer's own margin per order day, pulled towards the average.
     """
-    snapshots = _snapshots(orders, cutoff)
-    days = regression.fit(snapshots.where("NOT is_current"), FEATURES, "days_ahead", "poisson")
+    horizon = _training_horizon(orders, cutoff)
+    snapshots = _snapshots(orders, cutoff, horizon)
+    log_days = regression.fit(snapshots.where("NOT is_current"), FEATURES, "days_ahead", "poisson")
+    days = F.least(F.exp(log_days) / horizon, F.lit(1.0)) * YEAR_DAYS
     current = snapshots.where("is_current")
     average = current.agg(F.avg(F.col("sound_margin") / F.col("order_days"))).scalar()
     per_day = (F.col("sound_margin") + PRIOR_ORDER_DAYS * average) / (

@@ -6,7 +6,6 @@ Beta(a, b). Spark sums the log-likelihood with its derivatives over all customer
 Newton step; only those 15 sums leave the cluster.
 """
 
-import logging
 from datetime import date
 from itertools import combinations_with_replacement
 from typing import NamedTuple
@@ -19,13 +18,12 @@ from ordermill.operators.lifecycle import customer_lines
 from ordermill.schema import DATE, USER
 from ordermill.sources.workspace import checkpointed
 
-log = logging.getLogger(__name__)
-
 PARAMETERS = ("r", "alpha", "a", "b")
 TOLERANCE = 1e-7
-MAX_STEPS = 200
+MAX_STEPS = 1000
 # The most that one step may change the logarithm of a parameter.
 MAX_STRIDE = 1.5
+MIN_STRIDE = 1e-9
 
 # Log-odds that a repeat buyer dropped out right after the last purchase, with derivatives.
 _LOG_ODDS = "ln(a / (b + x - 1)) + (r + x) * ln((alpha + age) / (alpha + t))"
@@ -51,6 +49,10 @@ _ACTIVE_BENDS = {
 _PAIRS = list(combinations_with_replacement(PARAMETERS, 2))
 
 
+class NotConverged(RuntimeError):
+    """The fit did not reach a maximum of the likelihood."""
+
+
 class Likelihood(NamedTuple):
     """The total log-likelihood, with gradient and Hessian in the logarithms of the parameters."""
 
@@ -99,7 +101,7 @@ def _likelihood(histories: DataFrame, beyond: np.ndarray, logs: np.ndarray) -> L
 
 
 def fit(customers: DataFrame) -> np.ndarray:
-    """Maximum-likelihood r, alpha, a and b for rows of ``x``, ``t`` and ``age``."""
+    """Maximum-likelihood r, alpha, a and b for rows of ``x``, ``t`` and ``age``, or an error."""
     histories = checkpointed(customers.groupBy("x", "t", "age").count())
     # At most one row per day of the calendar, since x counts distinct days.
     by_repeats = histories.groupBy("x").agg(F.sum("count"), F.expr("sum(count * age)")).collect()
@@ -114,7 +116,9 @@ def fit(customers: DataFrame) -> np.ndarray:
         # Treating every curvature as downward makes the Newton step climb from any start.
         curvatures, axes = np.linalg.eigh(best.hessian)
         step = axes @ (axes.T @ best.gradient / np.maximum(np.abs(curvatures), 1e-9))
-        if best.gradient @ step <= TOLERANCE * max(abs(best.value), 1e-3) or stride < 1e-6:
+        if best.gradient @ step <= TOLERANCE * max(abs(best.value), 1e-3):
+            return np.exp(logs)
+        if stride < MIN_STRIDE:
             break
         step *= min(1.0, stride / np.abs(step).max())
         trial = _likelihood(histories, beyond, logs + step)
@@ -122,9 +126,7 @@ def fit(customers: DataFrame) -> np.ndarray:
             logs, best, stride = logs + step, trial, min(2 * stride, MAX_STRIDE)
         else:
             stride = np.abs(step).max() / 4
-    else:
-        log.warning("The purchase rhythm model was still improving after %d steps", MAX_STEPS)
-    return np.exp(logs)
+    raise NotConverged(f"The purchase rhythm model got no further than {np.exp(logs)}.")
 
 
 def alive_probabilities(orders: DataFrame, as_of: date) -> DataFrame:

@@ -54,5 +54,6 @@ def predict_refunds(orders: DataFrame, cutoff: date) -> DataFrame:
             ORDER, "refunded", "is_past", *(f"{sql} AS {name}" for name, sql in FEATURES.items())
         )
     )
-    risk = regression.fit(scored.where("is_past"), FEATURES, "refunded", "binomial")
-    return scored.where("NOT is_past").select(ORDER, "refunded", risk.alias("refund_probability"))
+    log_odds = regression.fit(scored.where("is_past"), FEATURES, "refunded", "binomial")
+    risk = regression.probability(log_odds).alias("refund_probability")
+    return scored.where("NOT is_past").select(ORDER, "refunded", risk)

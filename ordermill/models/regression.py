@@ -11,34 +11,40 @@ from pyspark.sql import functions as F
 log = logging.getLogger(__name__)
 
 RIDGE = 1e-3
+# The penalty on weights also has this fixed part, which matters less the more examples there are.
+PRIOR_PRECISION = 2.0
 TOLERANCE = 1e-5
-MIN_EXAMPLES_PER_FEATURE = 10
 
 
 def fit(examples: DataFrame, features: Sequence[str], label: str, family: str) -> Column:
-    """Fit a 'binomial' or 'poisson' model on all examples; return the expected ``label``.
+    """Fit a 'binomial' or 'poisson' model on all examples; return its log odds or log mean.
 
-    Features must be finite and not null. With too few examples, or only one outcome among them,
-    the prediction is the smoothed mean.
+    Features must be finite and not null. Half an average example with the label 0 and half a one
+    with 1 are added, so a fit exists however few examples or outcomes there are.
     """
-    vectors = (
-        VectorAssembler(inputCols=list(features), outputCol="features")
-        .transform(examples)
-        .select("features", F.col(label).cast("double").alias("label"))
-        .persist()
-    )
+    rows = examples.selectExpr(
+        *(f"double({name}) AS {name}" for name in features), f"double({label}) AS label"
+    ).persist()
     try:
-        count, total, varies = vectors.selectExpr(
-            "count(*)", "coalesce(sum(label), 0)", "min(label) < max(label)"
-        ).first()
-        if not varies or count < MIN_EXAMPLES_PER_FEATURE * len(features):
-            return F.lit((total + 0.5) / (count + 1))
-        learner = GeneralizedLinearRegression(family=family, regParam=RIDGE, tol=TOLERANCE)
-        model = learner.fit(vectors)
+        count, *means = rows.agg(F.count("*"), *map(F.avg, features)).first()
+        average = (F.lit(mean or 0.0) for mean in means)
+        prior = rows.sparkSession.range(2, numPartitions=1).select(*average, "id", F.lit(0.5))
+        assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+        model = GeneralizedLinearRegression(
+            family=family,
+            regParam=RIDGE + PRIOR_PRECISION / (count + 1),
+            tol=TOLERANCE,
+            weightCol="weight",
+        ).fit(assembler.transform(rows.withColumn("weight", F.lit(1.0)).union(prior)))
     finally:
-        vectors.unpersist()
+        rows.unpersist()
     weights = dict(zip(features, map(float, model.coefficients), strict=True))
     log.info("Fitted %s on %d examples: %s, intercept %s", label, count, weights, model.intercept)
+    if not count:
+        log.warning("There is no history to learn %s from; all estimates will be equal", label)
     terms = (weight * F.col(name) for name, weight in weights.items())
-    score = sum(terms, F.lit(model.intercept))
-    return 1 / (1 + F.exp(-score)) if family == "binomial" else F.exp(score)
+    return sum(terms, F.lit(model.intercept))
+
+
+def probability(log_odds: Column) -> Column:
+    return 1 / (1 + F.exp(-log_odds))

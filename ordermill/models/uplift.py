@@ -17,9 +17,10 @@ from ordermill.operators.ranking import value_positions
 from ordermill.schema import COUNTRY, DATE, LIST_PRICE, PLATFORM, PROMO, RATE
 from ordermill.sources.workspace import checkpointed
 
-# Outcomes are winsorised at this percentage on both sides: every customer still counts, but one
-# reseller or one wrong exchange rate no longer decides the answer.
+# Unbounded outcomes are winsorised at this percentage on both sides: every customer still counts,
+# but one reseller or one wrong exchange rate no longer decides the answer.
 TAIL_PERCENT = 1
+_YES_OR_NO = "repeat_purchase"
 
 
 def _outcomes(orders: DataFrame, as_of: date) -> DataFrame:
@@ -32,7 +33,7 @@ def _outcomes(orders: DataFrame, as_of: date) -> DataFrame:
         F.floor(F.log(4.0, first[LIST_PRICE] * first[RATE])).alias("price_range"),
     )
     outcomes = {
-        "repeat_purchase": (F.col("order_days") > 1).cast("double"),
+        _YES_OR_NO: (F.col("order_days") > 1).cast("double"),
         "later_orders": F.col("later_lines").cast("double"),
         "later_margin_usd": or_zero(usd("later_margin")),
     }
@@ -50,7 +51,7 @@ def _winsorised(outcomes: DataFrame) -> DataFrame:
         for percent in (TAIL_PERCENT, 100 - TAIL_PERCENT)
     )
     limits = (
-        value_positions(outcomes, ["outcome"], "value")
+        value_positions(outcomes.where(F.col("outcome") != _YES_OR_NO), ["outcome"], "value")
         .groupBy("outcome")
         .agg(F.array(low, high).alias("range"))
         .agg(F.map_from_entries(F.collect_list(F.struct("outcome", "range"))))

@@ -28,8 +28,8 @@ def churn_prediction(
     """Predict which active customers will not order for a year; store the quality achieved.
 
     Active means a line in the 365 days before ``cutoff``. A logistic regression on recency,
-    frequency and habits is learned a year earlier; ``churned`` shows what happened after the
-    cutoff.
+    frequency and habits is learned from the history before it, however short; ``churned`` shows
+    what happened after the cutoff.
     """
     scored = next_year.predict_churn(read_order_lines(spark, data_dir), cutoff)
     report = evaluation.classifier_quality(scored, "churned", "churn_probability")

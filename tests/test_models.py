@@ -8,6 +8,7 @@ from itertools import product
 import numpy as np
 import pytest
 
+from ordermill.models import purchase_rhythm
 from ordermill.plans import FORECAST_START, PREDICTION_CUTOFF
 from ordermill.plans.predictions import jobs
 from ordermill.schema import COUNTRY, DATE, GROSS, MARGIN, ORDER, STATUS, USER, VFM
@@ -39,6 +40,15 @@ def lonely_dir(tmp_path_factory):
     return write_folder(tmp_path_factory.mktemp("lonely"), order_lines=lines)
 
 
+@pytest.fixture(scope="module")
+def young_dir(tmp_path_factory, large_dir):
+    """A history that begins just a year before the cutoff, but for one stray date."""
+    rows = read_rows(large_dir, "order_lines")
+    lines = [row for row in rows if row[DATE] and row[DATE] >= date(2023, 3, 2)]
+    stray = line(day="2001-01-01")
+    return write_folder(tmp_path_factory.mktemp("young"), order_lines=[stray, *lines])
+
+
 @pytest.mark.parametrize("data", ["awkward", "empty"])
 @pytest.mark.parametrize("job", FACTS)
 def test_facts_are_exact_and_estimates_finite(spark, request, job, data):
@@ -79,7 +89,9 @@ def test_the_future_does_not_reach_the_estimates(spark, medium_dir, tmp_path, jo
     np.testing.assert_allclose(after, before, rtol=1e-9)
 
 
-@pytest.mark.parametrize(("data", "least_area"), [("medium", 0.62), ("large", 0.67)])
+@pytest.mark.parametrize(
+    ("data", "least_area"), [("medium", 0.62), ("large", 0.67), ("young", 0.67)]
+)
 def test_churn_accuracy_and_its_report(spark, request, tmp_path, data, least_area):
     data_dir = request.getfixturevalue(f"{data}_dir")
     scored = jobs.churn_prediction(spark, data_dir, str(tmp_path)).toPandas()
@@ -90,7 +102,9 @@ def test_churn_accuracy_and_its_report(spark, request, tmp_path, data, least_are
     assert report.roc_area >= least_area and error < scored.churned.var(ddof=0)
 
 
-@pytest.mark.parametrize(("data", "least_correlation"), [("medium", 0.15), ("large", 0.3)])
+@pytest.mark.parametrize(
+    ("data", "least_correlation"), [("medium", 0.15), ("large", 0.3), ("young", 0.3)]
+)
 def test_value_accuracy_and_its_report(spark, request, tmp_path, data, least_correlation):
     data_dir = request.getfixturevalue(f"{data}_dir")
     scored = jobs.customer_value_prediction(spark, data_dir, str(tmp_path)).toPandas()
@@ -107,6 +121,15 @@ def test_refund_risk_ranks_and_is_calibrated(spark, request, data):
     assert scored.refund_probability.mean() == pytest.approx(scored.refunded.mean(), abs=0.04)
 
 
+def test_a_handful_of_examples_is_learned_from(spark, tmp_path):
+    past = [line(day="2024-01-01", user=None, platform="web", status="refunded") for _ in range(4)]
+    past += [line(day="2024-01-01", user=None) for _ in range(4)]
+    later = [line(order=name, user=None, platform=name) for name in ("app", "web")]
+    scored = jobs.refund_risk(spark, write_folder(tmp_path, order_lines=past + later))
+    app, web = scored.orderBy(ORDER).collect()
+    assert 0 < app.refund_probability < 0.4 and 0.6 < web.refund_probability < 1
+
+
 def test_the_forecast_beats_repeating_last_week(spark, large_dir):
     last_week = run_sql(
         f"""SELECT customer_country, isodow(day), count(DISTINCT user_uuid) FROM {LINES}
@@ -150,6 +173,12 @@ def test_the_rhythm_model_is_a_maximum_of_the_likelihood(spark, request, data):
     np.testing.assert_allclose(customers.p_alive, expected, rtol=1e-9)
 
 
+def test_an_unfinished_rhythm_fit_is_an_error(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(purchase_rhythm, "MAX_STEPS", 1)
+    with pytest.raises(purchase_rhythm.NotConverged):
+        jobs.customer_alive_probability(spark, small_dir)
+
+
 @pytest.mark.parametrize("data", ["medium", "large"])
 def test_clusters_are_tight(spark, request, data):
     customers = jobs.customer_clusters(spark, request.getfixturevalue(f"{data}_dir")).toPandas()
@@ -184,6 +213,13 @@ def test_uplift_recovers_a_planted_effect_despite_confounding(spark, tmp_path):
     assert margin.adjusted_uplift == pytest.approx(4 * orders.adjusted_uplift)
 
 
+def test_uplift_sees_repeat_purchases_however_rare(spark, tmp_path):
+    lines = [line(user=f"u{n}", day="2022-01-01", promo="HI" if n % 2 else None) for n in range(400)]
+    data_dir = write_folder(tmp_path, order_lines=[*lines, line(user="u1", day="2022-02-01")])
+    repeat = jobs.promo_uplift(spark, data_dir).where("outcome = 'repeat_purchase'").first()
+    assert repeat.adjusted_uplift == pytest.approx(1 / 200)
+
+
 @pytest.mark.parametrize(("data", "outcomes"), [("awkward", 3), ("lonely", 3), ("empty", 0)])
 def test_uplift_copes_with_odd_input(spark, request, data, outcomes):
     data_dir = request.getfixturevalue(f"{data}_dir")
