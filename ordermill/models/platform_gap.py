@@ -8,9 +8,8 @@ method (Deng, Knoblich and Lu, "Applying the Delta Method in Metric Analytics",
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.lifecycle import is_sale
+from ordermill.functions.lifecycle import checkout_id, is_sale
 from ordermill.functions.money import or_zero, total_money, usd
-from ordermill.functions.money_rules import has_plausible_rate
 from ordermill.models.evaluation import Z_95
 from ordermill.schema import GROSS, MARGIN, PLATFORM, USER
 from ordermill.sources.workspace import checkpointed
@@ -28,7 +27,7 @@ def _totals_on(platform: str) -> list[Column]:
     here = F.col(PLATFORM) == platform
     totals = {
         "orders": F.count_if(here),
-        "customers": F.bool_or(here),
+        "customers": F.bool_or(here & F.col(USER).isNotNull()),
         "gross": or_zero(usd(total_money(GROSS, where=here))),
         "margin": or_zero(usd(total_money(MARGIN, where=here))),
     }
@@ -38,11 +37,10 @@ def _totals_on(platform: str) -> list[Column]:
 def _fractions(orders: DataFrame) -> DataFrame:
     """What each customer adds to the ``top`` and ``bottom`` of each figure on both platforms."""
     customers = checkpointed(
-        orders.where(is_sale() & has_plausible_rate())
-        .where(F.col(USER).isNotNull() & F.col(PLATFORM).isin(*COMPARED))
-        .groupBy(USER)
+        orders.where(is_sale() & F.col(PLATFORM).isin(*COMPARED))
+        .groupBy(USER, F.when(F.col(USER).isNull(), checkout_id()).alias("anonymous_checkout"))
         .agg(*(total for platform in COMPARED for total in _totals_on(platform)))
-        .drop(USER)
+        .drop(USER, "anonymous_checkout")
     )
     figures = ", ".join(
         f"'{metric}', app_{top}, app_{bottom}, web_{top}, web_{bottom}"
@@ -54,8 +52,9 @@ def _fractions(orders: DataFrame) -> DataFrame:
 
 
 def platform_gap(orders: DataFrame) -> DataFrame:
-    """App less web for each figure, over sales with a user and a plausible rate.
+    """App less web for each figure, over all their sales.
 
+    A checkout without a user adds orders and money but no customer, and is a unit of its own.
     ``top_customer_weight`` is the share of the uncertainty that comes from a single customer.
     """
     fractions = _fractions(orders)

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions.lifecycle import is_sale
@@ -20,12 +20,15 @@ from ordermill.schema import DATE, GROSS, USER
 PERIOD_MONTHS = 12
 
 
-def _entry(period: Column, movement: Column, prior: Column, current: Column) -> Column:
+def _entry(
+    period: Column, movement: Column, prior: Column, current: Column, months: Column
+) -> Column:
     return F.struct(
         period.alias("period_start"),
         movement.alias("movement"),
         prior.alias("prior"),
         current.alias("current"),
+        months.alias("months"),
     )
 
 
@@ -35,16 +38,18 @@ def bookings_bridge(orders: DataFrame, as_of: date) -> DataFrame:
     Periods are counted back from the start of the month of ``as_of``, so the last one is whole.
     A customer is 'new', 'returned' after a period without sales, 'grew', 'shrank', stayed 'level'
     or was 'lost'. A period's ``change_usd`` adds up to its sales less those of the period before.
+    That change ``is_comparable`` only if both periods had sales in all twelve months.
     """
     end = as_of.replace(day=1)
     periods_back = F.ceil(F.months_between(F.lit(end), F.trunc(DATE, "month")) / PERIOD_MONTHS)
     start = F.add_months(F.lit(end), (-PERIOD_MONTHS * periods_back).cast("int"))
     history = timeline("start")
+    month_bits = F.expr(f"bit_or(shiftleft(1, month({DATE})))")
     periods = (
         customer_lines(orders, before=end)
         .where(is_sale())
         .groupBy(USER, start.alias("start"))
-        .agg(total_money(GROSS).alias("gross"))
+        .agg(total_money(GROSS).alias("gross"), month_bits.alias("months"))
         .withColumns(
             {
                 "last_start": F.lag("start").over(history),
@@ -66,15 +71,21 @@ def bookings_bridge(orders: DataFrame, as_of: date) -> DataFrame:
     )
     leaves = (following < F.lit(end)) & ~following.eqNullSafe(F.col("next_start"))
     entries = F.array(
-        _entry(F.col("start"), movement, prior, gross),
-        F.when(leaves, _entry(following, F.lit("lost"), gross, F.lit(None))),
+        _entry(F.col("start"), movement, prior, gross, F.col("months")),
+        F.when(leaves, _entry(following, F.lit("lost"), gross, F.lit(None), F.lit(0))),
     )
+
+    def months_covered(years_back: int) -> Column:
+        period = Window.orderBy(F.year("period_start")).rangeBetween(-years_back, -years_back)
+        return or_zero(F.bit_count(F.bit_or("months").over(period)))
+
     return (
         periods.select(F.inline(entries))
         .where(F.col("movement").isNotNull())
         .groupBy("period_start", "movement")
         .agg(
             F.count("*").alias("customers"),
+            F.bit_or("months").alias("months"),
             *(sum_money(name).alias(name) for name in ("prior", "current")),
         )
         .withColumns(
@@ -82,7 +93,10 @@ def bookings_bridge(orders: DataFrame, as_of: date) -> DataFrame:
                 "prior_gross_usd": or_zero(rounded_usd("prior")),
                 "gross_usd": or_zero(rounded_usd("current")),
                 "change_usd": rounded_usd(difference_sql("current", "prior")),
+                "months_covered": months_covered(0),
+                "prior_months_covered": months_covered(1),
+                "is_comparable": F.least(months_covered(0), months_covered(1)) == PERIOD_MONTHS,
             }
         )
-        .drop("prior", "current")
+        .drop("months", "prior", "current")
     )

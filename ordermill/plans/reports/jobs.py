@@ -87,7 +87,7 @@ def platform_gap_significance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test whether the differences between app and web are more than noise.
 
     One row per figure, with both values, the standard error of their difference and a verdict at
-    the 95% level. Only sales with a user and a plausible exchange rate count.
+    the 95% level. The values are those of ``platform_performance``.
     """
     return platform_gap(read_order_lines(spark, data_dir))
 
@@ -96,7 +96,8 @@ def bookings_bridge(spark: SparkSession, data_dir: str, as_of: date = AS_OF) ->
     """Split each year's change in bookings among new, returned, growing and lost customers.
 
     Years are twelve-month periods counted back from ``as_of``. One row per period and kind of
-    movement, with those customers' sales before and after.
+    movement, with those customers' sales before and after. ``is_comparable`` warns where either
+    period had sales in fewer than twelve months, as at the start of the history.
     """
     return bridges.bookings_bridge(read_order_lines(spark, data_dir), as_of)
 

@@ -1,23 +1,24 @@
 WITH per_customer AS (
-    SELECT user_uuid, platform, count(*)::DOUBLE AS orders,
+    SELECT coalesce('user ' || user_uuid,
+                    'checkout ' || coalesce(nullif(parent_order_uuid, ''), order_uuid)) AS unit,
+           platform, count(*)::DOUBLE AS orders, count(DISTINCT user_uuid) AS customers,
            coalesce(sum(gross), 0)::DOUBLE AS gross, coalesce(sum(margin), 0)::DOUBLE AS margin
     FROM {{usd_lines}}
-    WHERE user_uuid IS NOT NULL AND platform IN ('app', 'web') AND last_status <> 'refunded'
-      AND rate > 0 AND rate <= 10000
+    WHERE platform IN ('app', 'web') AND last_status <> 'refunded'
     GROUP BY ALL
 ),
 fractions AS (
-    SELECT user_uuid, platform,
+    SELECT unit, platform,
            unnest(['avg_order_value_usd', 'purchase_frequency', 'gross_profit_per_customer_usd'])
                AS metric,
-           unnest([gross, orders, margin]) AS y, unnest([orders, 1, 1]) AS x
+           unnest([gross, orders, margin]) AS y, unnest([orders, customers, customers]) AS x
     FROM per_customer
 ),
 ratios AS (
     SELECT metric, platform, fsum(y) / sum(x) AS ratio, sum(x) AS size FROM fractions GROUP BY ALL
 ),
 influences AS (
-    SELECT metric, user_uuid, sum(if(platform = 'app', 1, -1) * (y - ratio * x) / size) ** 2 AS part
+    SELECT metric, unit, sum(if(platform = 'app', 1, -1) * (y - ratio * x) / size) ** 2 AS part
     FROM fractions JOIN ratios USING (metric, platform) GROUP BY ALL
 ),
 gaps AS (

@@ -8,6 +8,7 @@ import pytest
 
 from ordermill.models.platform_gap import platform_gap
 from ordermill.operators.bridges import bookings_bridge
+from ordermill.plans.reports import jobs
 from tests.builders import line
 from tests.compare import values
 
@@ -28,6 +29,22 @@ def test_the_bridge_follows_a_customer_through_every_movement(orders):
     ]
 
 
+def test_a_history_that_starts_in_mid_period_is_flagged(orders):
+    months = [date(year, month, 1) for year in (2021, 2022, 2023) for month in range(1, 13)]
+    bridge = bookings_bridge(orders(*(line(day=day) for day in months)), date(2023, 3, 1))
+    assert values(bridge, "prior_months_covered", "months_covered", "is_comparable") == [
+        (0, 2, False),
+        (2, 12, False),
+        (12, 12, True),
+    ]
+
+
+def test_the_gap_is_that_between_the_reported_figures(spark, awkward_dir):
+    app, web = jobs.platform_performance(spark, awkward_dir).orderBy("platform").collect()
+    for gap in jobs.platform_gap_significance(spark, awkward_dir).collect():
+        assert (gap.app_value, gap.web_value) == pytest.approx((app[gap.metric], web[gap.metric]))
+
+
 @pytest.mark.parametrize("repeats", [1, 5])
 def test_the_error_of_the_gap_depends_on_customers_not_on_their_repeats(orders, repeats):
     rng = random.Random(4)
