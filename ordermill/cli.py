@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, date, datetime
 
 from ordermill import registry
@@ -14,33 +14,37 @@ def _day(text: str) -> date:
     return datetime.now(UTC).date() if text == "today" else date.fromisoformat(text)
 
 
-_PARSERS: dict[object, Callable[[str], object]] = {date: _day, date | None: _day, int: int}
+_PARSERS: dict[object, Callable] = {date: _day, date | None: _day, int: int, float: float}
 
 _OPTION_HELP = {
     "as_of": "day on which customers are judged, or 'today'",
     "batches": "number of batches in which the waiting input is worked off",
+    "context": "add the columns that help to correct a line",
     "cutoff": "first day that the model must not see",
     "database": "catalog database for tables and views",
     "every": "keep running and look for new files at this interval, such as '1 minute'",
     "max_edits": "greatest edit distance that counts as a misspelling",
     "months": "length of the window",
     "output_dir": "folder for stored tables; by default a new one under spark.checkpoint.dir",
-    "resume": "keep the staging stages that are complete",
+    "resume": "finish the last run, keeping the staging stages that it completed",
     "rule": "id of the only money rule to apply",
     "seed": "seed of the random choices",
     "since": "skip loads from before this UTC day, which earlier runs have applied",
     "start": "first day of the forecast",
     "step": "number of the stage to build",
     "stop_in_step": "number of the stage at which the first run is stopped",
+    "stored": "check the tables stored in the folder, which is a warehouse, instead of feeds",
     "top": "customers to list per country",
     "user": "id of the only customer to show",
 }
 
 
-def _add_job_options(parser: argparse.ArgumentParser, job: registry.Job) -> None:
+def _add_job_options(
+    parser: argparse.ArgumentParser, job: registry.Job, option_help: Mapping[str, str]
+) -> None:
     """One option for each parameter after the session and the data folder."""
     for parameter in list(inspect.signature(job).parameters.values())[2:]:
-        flag, text = f"--{parameter.name.replace('_', '-')}", _OPTION_HELP[parameter.name]
+        flag, text = f"--{parameter.name.replace('_', '-')}", option_help[parameter.name]
         parse, default = _PARSERS.get(parameter.annotation, str), parameter.default
         if parameter.annotation is bool:
             parser.add_argument(flag, action="store_true", help=text)
@@ -51,10 +55,14 @@ def _add_job_options(parser: argparse.ArgumentParser, job: registry.Job) -> None
             parser.add_argument(flag, type=parse, default=default, help=shown)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="ordermill", description="Order and customer analytics.")
-    commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in registry.jobs().items():
+def add_jobs(
+    parser: argparse.ArgumentParser,
+    jobs: Mapping[str, registry.Job],
+    option_help: Mapping[str, str],
+) -> argparse.ArgumentParser:
+    """Give ``parser`` a command for each job, described by the job's docstring."""
+    commands = parser.add_subparsers(required=True, metavar="JOB")
+    for name, job in jobs.items():
         purpose = inspect.getdoc(job).replace("``", "")
         summary = purpose.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(
@@ -64,17 +72,22 @@ def build_parser() -> argparse.ArgumentParser:
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
         command.add_argument("data_dir", help="folder that holds the input tables")
-        _add_job_options(command, job)
+        command.set_defaults(job=job)
+        _add_job_options(command, job, option_help)
         command.add_argument("--save", metavar="PATH", help="write the result to a new folder")
         command.add_argument("--show", type=int, default=20, help="rows to print if not saving")
         command.add_argument("--master", help="Spark master, when not using spark-submit")
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(argv))
-    job = registry.jobs()[options.pop("job")]
-    save, show, master = options.pop("save"), options.pop("show"), options.pop("master")
+def build_parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="ordermill", description="Order and customer analytics.")
+    return add_jobs(parser, registry.jobs(), _OPTION_HELP)
+
+
+def main(argv: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> None:
+    options = vars((parser or build_parser()).parse_args(argv))
+    job, save, show, master = (options.pop(name) for name in ("job", "save", "show", "master"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("ordermill").setLevel(logging.INFO)
     result = job(build_session(master), **options)

@@ -2,7 +2,7 @@
 
 import inspect
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from importlib import import_module
 from pathlib import Path
 
@@ -23,9 +23,9 @@ JOB_PACKAGES = (
 )
 
 
-def jobs() -> dict[str, Job]:
-    """The public functions of every ``jobs`` module, in the order of their definition."""
-    modules = (import_module(f"ordermill.{package}.jobs") for package in JOB_PACKAGES)
+def jobs(packages: Sequence[str] = JOB_PACKAGES) -> dict[str, Job]:
+    """The public functions of each package's ``jobs`` module, in the order of their definition."""
+    modules = (import_module(f"ordermill.{package}.jobs") for package in packages)
     return {
         name: member
         for module in modules
