@@ -95,3 +95,8 @@ def breaks_any(rule_ids: Iterable[str] = tuple(MONEY_RULES)) -> Column:
 
 def has_plausible_rate() -> Column:
     return (F.col(RATE) > 0) & (F.col(RATE) <= MAX_RATE)
+
+
+def expected_gross() -> Column:
+    """What a sale should have cost."""
+    return (F.col(LIST_PRICE) - F.col(DISCOUNT)).alias("expected_gross")

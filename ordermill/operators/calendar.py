@@ -1,6 +1,7 @@
 """Calendar helpers: filling periods in which nothing happened, and cutting time into slices."""
 
 from collections.abc import Sequence
+from datetime import UTC, date, datetime, time, timedelta
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
@@ -60,3 +61,13 @@ def time_slices(rows: DataFrame, moment: Column, count: int) -> list[Column]:
     cuts = (F.timestamp_micros(F.lit(first + (last - first) * k // count)) for k in range(1, count))
     up_to = [F.lit(False), *(moment.isNull() | (moment <= cut) for cut in cuts), F.lit(True)]
     return [within & ~earlier for earlier, within in pairwise(up_to)]
+
+
+def utc_months(rows: DataFrame, moment: Column) -> dict[date, Column]:
+    """The first day of each UTC month that a timestamp falls in, in order, with its condition."""
+    day = F.date_from_unix_date(F.floor(F.unix_seconds(moment) / SECONDS_PER_DAY))
+    months = {}
+    for (month,) in sorted(rows.select(F.trunc(day, "month")).dropna().distinct().collect()):
+        start = datetime.combine(month, time.min, UTC)
+        months[month] = (moment >= start) & (moment < (start + timedelta(31)).replace(day=1))
+    return months

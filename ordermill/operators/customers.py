@@ -42,6 +42,9 @@ CUSTOMER_COLUMNS = (
     "customer_segment",
 )
 
+# The order columns that decide which customers there are, and in which segment.
+SEGMENT_INPUTS = (USER, DATE)
+
 
 def _history_totals(lines: DataFrame) -> DataFrame:
     """Everything but the sessions, by way of one row per user, platform and year.

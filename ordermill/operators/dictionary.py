@@ -58,3 +58,13 @@ def data_dictionary(rows: DataFrame, table_name: str, notes: DataFrame) -> DataF
     return profile.join(descriptions, "column_name", "left").select(
         "column_name", "data_type", "description", *profile.columns[2:]
     )
+
+
+def filled_rows(rows: DataFrame) -> DataFrame:
+    """The number of values in each column and, under a null ``column_name``, of all rows."""
+    counts = [(None, F.count("*")), *((name, F.count(name)) for name in rows.columns)]
+    entries = (
+        F.struct(F.lit(name).cast("string").alias("column_name"), count.alias("filled_rows"))
+        for name, count in counts
+    )
+    return rows.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))

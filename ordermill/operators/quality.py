@@ -1,8 +1,9 @@
 """Checks on each layer of the warehouse. They report what they find and never stop a job."""
 
 from collections.abc import Collection, Mapping
-from dataclasses import dataclass
+from datetime import date
 from functools import reduce
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,8 @@ from ordermill.functions.money import or_zero, rounded_ratio
 from ordermill.functions.money_rules import MONEY_RULES, breaks_any
 from ordermill.functions.parsing import parse_date
 from ordermill.functions.text import trimmed
+from ordermill.operators.customers import SEGMENT_INPUTS, customer_table
+from ordermill.operators.staging import drop_duplicate_orders
 from ordermill.schema import (
     CITY,
     COUNTRY,
@@ -27,6 +30,7 @@ from ordermill.schema import (
     USER,
     VFM,
 )
+from ordermill.sources.workspace import spilled
 
 # Labels that dashboards match on.
 PASSED, FAILED = "✓ PASS", "✗ FAIL"
@@ -182,43 +186,77 @@ def rule_violations(orders: DataFrame, rule_ids: Collection[str] = tuple(MONEY_R
     )
 
 
-@dataclass(frozen=True)
-class Layers:
+class Layers(Protocol):
     """The tables that the dashboard measures."""
 
     raw: DataFrame
     typed: DataFrame
     standardised: DataFrame
     clean: DataFrame
-    orders: DataFrame
+    deduped: DataFrame
+    published: DataFrame
     customers: DataFrame
 
 
+def _staged_row_checks() -> dict[str, Column]:
+    """One check for each of the raw, typed, standardised and clean layers."""
+    return {
+        "S1": _nulls(SOURCE),
+        "S2": F.count_if(MONEY_RULES["F02"].is_broken()),
+        "S3": F.count_if("platform_unknown"),
+        "S4": _nulls(COUNTRY),
+    }
+
+
+def _order_faults() -> dict[str, Column]:
+    broken = {rule_id: rule.is_broken() for rule_id, rule in MONEY_RULES.items()}
+    return {"S6": F.col(PLATFORM).isNull(), **broken}
+
+
+def _surplus(key: str) -> Column:
+    return F.count("*") - F.count_distinct(key)
+
+
 def _measure(layer: DataFrame, checks: Mapping[str, Column]) -> DataFrame:
     counts = layer.agg(*(count.alias(check_id) for check_id, count in checks.items()))
     return counts.unpivot([], list(checks), "check_id", "violations")
 
 
-def dashboard(layers: Layers) -> DataFrame:
-    """Pass or fail for every check, with one aggregation per layer."""
-    broken = {rule_id: F.count_if(rule.is_broken()) for rule_id, rule in MONEY_RULES.items()}
-    measured = (
-        _measure(layers.raw, {"S1": _nulls(SOURCE)}),
-        _measure(layers.typed, {"S2": broken["F02"]}),
-        _measure(layers.standardised, {"S3": F.count_if("platform_unknown")}),
-        _measure(layers.clean.where("country_was_null"), {"S4": _nulls(COUNTRY)}),
-        # On its own, or the distinct count would drag twelve more counters through its shuffle.
-        _measure(layers.orders, {"S5": F.count("*") - F.count_distinct(ORDER)}),
-        _measure(layers.orders, {"S6": _nulls(PLATFORM), **broken}),
-        _measure(
-            layers.customers,
-            {"S7a": F.count("*") - F.count_distinct(USER), "S7b": _nulls("customer_segment")},
-        ),
-    )
+def _verdicts(deduped: DataFrame, customers: DataFrame, *measured: DataFrame) -> DataFrame:
+    """Add the checks on keys, whose distinct counts should drag no other counters along."""
+    on_orders = _measure(deduped, {"S5": _surplus(ORDER)})
+    on_customers = _measure(customers, {"S7a": _surplus(USER), "S7b": _nulls("customer_segment")})
     names = F.map_from_arrays(F.lit(list(CHECK_NAMES)), F.lit(list(CHECK_NAMES.values())))
-    return reduce(DataFrame.unionByName, measured).select(
+    return reduce(DataFrame.unionByName, (*measured, on_orders, on_customers)).select(
         "check_id",
         names[F.col("check_id")].alias("check_name"),
         or_zero("violations").alias("violations"),
         F.when(F.col("violations") > 0, FAILED).otherwise(PASSED).alias("status"),
     )
+
+
+def dashboard(layers: Layers) -> DataFrame:
+    """Pass or fail for every check, each measured on its own stored layer alone."""
+    staged = (layers.raw, layers.typed, layers.standardised, layers.clean)
+    on_rows = (
+        _measure(rows, {check_id: count})
+        for rows, (check_id, count) in zip(staged, _staged_row_checks().items(), strict=True)
+    )
+    faults = {check_id: F.count_if(fault) for check_id, fault in _order_faults().items()}
+    return _verdicts(layers.deduped, layers.customers, *on_rows, _measure(layers.published, faults))
+
+
+def dashboard_of_clean_rows(clean: DataFrame, as_of: date) -> DataFrame:
+    """The same checks where no layer is stored, in one pass.
+
+    Clean rows still carry all that the earlier layers are checked for. Those findings are counted
+    while the copies of each order are dropped, so only ids, dates and counters are spilled.
+    """
+    on_copies, faults = _staged_row_checks(), _order_faults()
+    flags = {check_id: fault.cast("byte") for check_id, fault in faults.items()}
+    orders = spilled(
+        drop_duplicate_orders(clean, **on_copies).withColumns(flags),
+        only=[ORDER, *SEGMENT_INPUTS, *on_copies, *flags],
+    )
+    counted = _measure(orders, {check_id: F.sum(check_id) for check_id in (*on_copies, *flags)})
+    return _verdicts(orders, customer_table(orders, as_of), counted)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ordermill.functions.lifecycle import checkout_id, is_sale
 from ordermill.functions.money import or_zero, rounded_usd, total_money
 from ordermill.functions.text import is_filled, trimmed
-from ordermill.operators.joins import lookup_join
+from ordermill.operators.joins import lookup_join, null_safe_join
 from ordermill.schema import (
     COUNTRY,
     DATE,
@@ -148,3 +148,23 @@ def suspected_double_orders(orders: DataFrame) -> DataFrame:
         )
         .where(F.col("checkouts") > 1)
     )
+
+
+def release_changes(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """The orders that a release inserts or updates, and what differs; null equals null."""
+    old = earlier.select(ORDER, F.struct(*ORDER_COLUMNS).alias("old"))
+    differing = (F.when(F.expr(f"NOT {name} <=> old.{name}"), name) for name in ORDER_COLUMNS)
+    was_published = F.col("old").isNotNull()
+    return (
+        null_safe_join(later, old, [ORDER], "left")
+        .select(
+            ORDER,
+            F.when(was_published, "updated").otherwise("inserted").alias("change_type"),
+            F.when(was_published, F.concat_ws(",", *differing)).alias("changed_columns"),
+            F.col(f"old.{COUNTRY}").alias("old_country"),
+            F.col(COUNTRY).alias("new_country"),
+            USER,
+            SOURCE,
+        )
+        .where(~F.col("changed_columns").eqNullSafe(""))
+    )

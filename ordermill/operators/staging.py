@@ -109,21 +109,27 @@ def fill_countries(standardised: DataFrame, cities: DataFrame) -> DataFrame:
     return delivered.select(*columns).unionByName(filled.select(*columns))
 
 
-def drop_duplicate_orders(rows: DataFrame, source_rank: Column | None = None) -> DataFrame:
+def drop_duplicate_orders(
+    rows: DataFrame, source_rank: Column | None = None, **over_copies: Column
+) -> DataFrame:
     """Keep one whole row per order id; all null ids are one order.
 
     The smallest ``source_rank`` wins (by default the historical feed), then the earliest date.
     The remaining columns settle ties, so the winner never depends on row order. Each map task
     forwards only its own best copy, which keeps a heavily replayed order from piling up.
+    ``over_copies`` are aggregates of all an order's copies to add as columns.
     """
     rank = F.col(SOURCE) != HISTORICAL if source_rank is None else source_rank
     precedence = (*ORDER_COLUMNS, *AUDIT_COLUMNS, SOURCE)
     values = [name for name in precedence if name != ORDER and name in rows.columns]
     return (
         rows.groupBy(ORDER)
-        .agg(F.min(F.struct(rank.alias("source_rank"), *values)).alias("best"))
-        .select(ORDER, "best.*")
-        .select(*rows.columns)
+        .agg(
+            F.min(F.struct(rank.alias("source_rank"), *values)).alias("best"),
+            *(aggregate.alias(name) for name, aggregate in over_copies.items()),
+        )
+        .select("*", "best.*")
+        .select(*rows.columns, *over_copies)
     )
 
 

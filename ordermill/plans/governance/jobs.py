@@ -1,47 +1,22 @@
-"""The full refresh of the warehouse, and the jobs that document its tables."""
+"""The full refresh of the warehouse, and the jobs that document and reopen its tables."""
 
-from collections.abc import Mapping
 from datetime import date
 from functools import reduce
-from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.operators import dictionary, quality, revenue_views
-from ordermill.operators.customers import customer_table, validate_customers
+from ordermill.operators import dictionary, quality
+from ordermill.operators.joins import null_safe_join
 from ordermill.plans import AS_OF
-from ordermill.plans.staging import chain
-from ordermill.schema import CUSTOMER_TABLE, ORDER_TABLE
-from ordermill.sources.catalog import Catalog
+from ordermill.plans.governance import builds
+from ordermill.plans.staging.chain import StagingChain
+from ordermill.plans.staging.layers import StoredLayers
+from ordermill.schema import ORDER_TABLE
 from ordermill.sources.inputs import read_notes, read_order_lines
 from ordermill.sources.tables import Warehouse
 
 
-def _store_customers(warehouse: Warehouse, orders: DataFrame, as_of: date) -> DataFrame:
-    table = warehouse.table(CUSTOMER_TABLE)
-    return table.replace(customer_table(orders, as_of), check=validate_customers)
-
-
-def _publish_tables(
-    warehouse: Warehouse, database: str | None, tables: Mapping[str, DataFrame], notes: DataFrame
-) -> Catalog:
-    """Enter stored tables in the catalog and describe them from the analysts' notes."""
-    column = F.col("column_name")
-    applies = (
-        (F.col("table_name") == name) & (column.isNull() | column.isin(rows.columns))
-        for name, rows in tables.items()
-    )
-    # At most one row per published column is left to collect.
-    current = dictionary.current_descriptions(notes.where(reduce(or_, applies))).collect()
-    catalog = Catalog(warehouse, database)
-    for name, rows in tables.items():
-        catalog.register(name, warehouse.table(name).location(), rows.schema)
-        own = (note for note in current if note.table_name == name)
-        catalog.describe(name, {note.column_name: note.description for note in own})
-    return catalog
-
-
 def warehouse_full_refresh(
     spark: SparkSession,
     data_dir: str,
@@ -53,25 +28,53 @@ def warehouse_full_refresh(
     """Rebuild every layer from the raw feeds on, and return the customer table.
 
     In order: the staging chain with the quality log, the customer table, descriptions, the report
-    views, and last the quality dashboard. ``resume`` keeps the complete staging stages.
+    views, and last the quality dashboard. ``resume`` keeps the complete staging stages. Views and
+    descriptions are kept in the folder too, from which ``open_warehouse`` restores them.
     """
     warehouse = Warehouse(spark, output_dir)
-    stages = chain.StagingChain(data_dir, warehouse)
-    stages.run(resume)
-    orders = stages.read(chain.PUBLISHED)
-    customers = _store_customers(warehouse, orders, as_of)
-
-    tables = {ORDER_TABLE: orders, CUSTOMER_TABLE: customers}
-    catalog = _publish_tables(warehouse, database, tables, read_notes(spark, data_dir))
-    for name, report_sql in revenue_views.REPORTS.items():
-        catalog.publish_view(name, report_sql(), ORDER_TABLE)
-
-    staged = map(stages.read, (chain.RAW_UNION, chain.TYPED, chain.STANDARDISED, chain.CLEAN))
-    checks = quality.dashboard(quality.Layers(*staged, orders, customers))
+    orders = StagingChain(data_dir, warehouse).run(resume)
+    customers = builds.store_customers(warehouse, orders, as_of)
+    entries = builds.catalog_entries(warehouse, read_notes(spark, data_dir))
+    builds.publish(warehouse, entries, database)
+    checks = quality.dashboard(StoredLayers(spark, warehouse.path))
     warehouse.table("quality_dashboard").replace(checks)
+    builds.record(warehouse, entries)
     return customers
 
 
+def open_warehouse(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    """Restore the tables, views and descriptions of a built warehouse from its folder alone.
+
+    Nothing is rebuilt or rewritten. The result is read from the restored tables and revenue mix
+    views: one row for each and for each of its columns, with its description and filled rows.
+    """
+    catalog = builds.restore(Warehouse(spark, data_dir), database)
+    kinds = {"table": builds.TABLES, "view": ("monthly_revenue_mix", "recent_revenue_mix")}
+    counts = (
+        dictionary.filled_rows(spark.table(catalog.name_of(name))).withColumns(
+            {"object_name": F.lit(name), "object_type": F.lit(kind)}
+        )
+        for kind, names in kinds.items()
+        for name in names
+    )
+    subject = ["object_name", "column_name"]
+    descriptions = catalog.descriptions(*builds.TABLES).toDF(*subject, "description")
+    found = null_safe_join(reduce(DataFrame.unionByName, counts), descriptions, subject, "left")
+    return found.select("object_name", "object_type", "column_name", "description", "filled_rows")
+
+
+def reopen_warehouse(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
+    """Restart drill: build the warehouse, then open it into a new, empty database.
+
+    The result is that of ``open_warehouse``, which can use none of the names the build registered.
+    """
+    folder = Warehouse(spark, output_dir).path
+    warehouse_full_refresh(spark, data_dir, folder, as_of)
+    return open_warehouse(spark, folder, builds.empty_database(spark))
+
+
 def describe_published_tables(
     spark: SparkSession,
     data_dir: str,
@@ -86,9 +89,10 @@ def describe_published_tables(
     """
     warehouse = Warehouse(spark, output_dir)
     orders = warehouse.table(ORDER_TABLE).replace(read_order_lines(spark, data_dir))
-    tables = {ORDER_TABLE: orders, CUSTOMER_TABLE: _store_customers(warehouse, orders, as_of)}
-    catalog = _publish_tables(warehouse, database, tables, read_notes(spark, data_dir))
-    return catalog.descriptions(*tables)
+    builds.store_customers(warehouse, orders, as_of)
+    entries = builds.catalog_entries(warehouse, read_notes(spark, data_dir))
+    builds.record(warehouse, entries)
+    return builds.publish(warehouse, entries, database).descriptions(*builds.TABLES)
 
 
 def data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,8 @@
 A job stores its starting table on first use of an output folder and afterwards writes only the
 rows that a batch of loads changes. The order tables are bucketed by order id, so a merge shuffles
 the load and leaves the table where it is. ``since`` spares a scheduled run the loads of earlier
-days.
+days. Report and customer jobs that are given the output folder read the loaded orders, and so do the
+report views in ``database``.
 """
 
 from collections.abc import Callable
@@ -12,39 +13,57 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.operators import history, merges
-from ordermill.operators.calendar import time_slices
+from ordermill.functions.money_rules import breaks_any
+from ordermill.operators import history, merges, quarantine, revenue_views
+from ordermill.operators.calendar import time_slices, utc_months
 from ordermill.operators.customers import customer_table, validate_customers
-from ordermill.operators.joins import lookup_join
 from ordermill.operators.validation import validate
 from ordermill.plans import AS_OF, AS_OF_AFTER_LOADS
 from ordermill.schema import CUSTOMER_TABLE, DELIVERY, LOADED_AT, ORDER, PUBLISHED_COLUMNS
-from ordermill.sources.inputs import read_order_lines, read_updates
+from ordermill.sources.catalog import Catalog, follow_loads
+from ordermill.sources.inputs import appended_orders, merged_orders, read_order_lines, read_updates
 from ordermill.sources.tables import Table, Warehouse
 from ordermill.sources.workspace import checkpointed
 
 BATCHES = 2
 
+# From stored lines and a batch of updates to the rows that must be written.
+ChangedRows = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 def _load_batches(updates: DataFrame, count: int) -> list[DataFrame]:
     return [updates.where(within) for within in time_slices(updates, F.col(LOADED_AT), count)]
 
 
+def _lines_before_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_order_lines(spark, data_dir, with_loads=False)
+
+
+def _set_aside_unkeyed(warehouse: Warehouse, updates: DataFrame) -> None:
+    unkeyed = updates.where(F.col(ORDER).isNull())
+    warehouse.table("updates_without_order").append_missing(unkeyed, [DELIVERY])
+
+
+def _apply_batch(table: Table, batch: DataFrame, changed_rows: ChangedRows) -> None:
+    """Write what a batch changes, given the stored lines of the orders that it names."""
+    named = merges.keyed(batch).select(ORDER).distinct()
+    table.add(changed_rows(table.read(matching=named), batch))
+
+
 def _apply_loads(
     warehouse: Warehouse,
     table: Table,
-    start: DataFrame,
     updates: DataFrame,
     batches: int,
-    changed_rows: Callable[[DataFrame, DataFrame], DataFrame],
+    changed_rows: ChangedRows,
+    database: str | None,
 ) -> DataFrame:
-    """Write ``changed_rows(table, batch)`` for each batch of loads; return the checked table."""
-    orders = table.read_or_create(start)
-    unkeyed = updates.where(F.col(ORDER).isNull())
-    warehouse.table("updates_without_order").append_missing(unkeyed, [DELIVERY])
+    """Apply the loads in batches and return the checked table."""
+    _set_aside_unkeyed(warehouse, updates)
     for batch in _load_batches(updates, batches):
-        table.add(changed_rows(orders, batch))
-        orders = table.read()
+        _apply_batch(table, batch, changed_rows)
+        follow_loads(warehouse, database)
+    orders = table.read()
     validate(orders, table.path, unique=ORDER)
     return orders
 
@@ -55,6 +74,7 @@ def append_new_orders(
     output_dir: str | None = None,
     batches: int = BATCHES,
     since: date | None = None,
+    database: str | None = None,
 ) -> DataFrame:
     """Add the orders that the table lacks; whatever was loaded first stays authoritative.
 
@@ -62,9 +82,9 @@ def append_new_orders(
     'incremental'. Updates without an order id are set aside in a table of their own.
     """
     warehouse, updates = Warehouse(spark, output_dir), read_updates(spark, data_dir, since)
-    table = warehouse.table("orders_appended", bucket_by=[ORDER])
-    start = read_order_lines(spark, data_dir).select(*PUBLISHED_COLUMNS)
-    return _apply_loads(warehouse, table, start, updates, batches, merges.new_orders)
+    table = appended_orders(warehouse)
+    table.read_or_create(_lines_before_loads(spark, data_dir).select(*PUBLISHED_COLUMNS))
+    return _apply_loads(warehouse, table, updates, batches, merges.new_orders, database)
 
 
 def upsert_order_updates(
@@ -73,6 +93,7 @@ def upsert_order_updates(
     output_dir: str | None = None,
     batches: int = BATCHES,
     since: date | None = None,
+    database: str | None = None,
 ) -> DataFrame:
     """Merge new orders, status changes and corrections, so that each line shows its last state.
 
@@ -80,12 +101,74 @@ def upsert_order_updates(
     each line with the starting table. Updates without an order id are set aside.
     """
     warehouse, updates = Warehouse(spark, output_dir), read_updates(spark, data_dir, since)
-    table = warehouse.table("orders_merged", key=[ORDER], bucket_by=[ORDER])
-    start = merges.mergeable(read_order_lines(spark, data_dir))
-    merged = _apply_loads(warehouse, table, start, updates, batches, merges.newer_lines)
+    table = merged_orders(warehouse)
+    table.read_or_create(merges.mergeable(_lines_before_loads(spark, data_dir)))
+    merged = _apply_loads(warehouse, table, updates, batches, merges.newer_lines, database)
     return merges.with_merge_action(merged)
 
 
+def live_report_views(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Merge the loads month by month, and record what the revenue mix views show after each.
+
+    Both views are published once, before the first load. ``load_month`` is the UTC month of loading
+    just merged, and null for the reading before any. A reading, once stored, never changes.
+    """
+    warehouse, updates = Warehouse(spark, output_dir), read_updates(spark, data_dir)
+    table, readings = merged_orders(warehouse), warehouse.table("report_readings")
+    if table.exists() and not readings.exists() and len(table.commits()) > 1:
+        raise ValueError(f"{table.path} already holds loads, so earlier readings cannot be taken.")
+    table.read_or_create(merges.mergeable(_lines_before_loads(spark, data_dir)))
+    _set_aside_unkeyed(warehouse, updates)
+
+    catalog, views = Catalog(warehouse, database), ("monthly_revenue_mix", "recent_revenue_mix")
+    catalog.follow_orders(table)
+    for name in views:
+        catalog.publish_view(name, revenue_views.REPORTS[name]())
+
+    def take_reading(month: date | None) -> None:
+        label = (month or date.min).isoformat()
+        if label > (readings.last_label() or ""):
+            monthly, recent = (
+                spark.table(catalog.name_of(name)).select(
+                    F.lit(month).cast("date").alias("load_month"),
+                    F.lit(name.removesuffix("_revenue_mix")).alias("report"),
+                    "*",
+                )
+                for name in views
+            )
+            readings.append(monthly.unionByName(recent, allowMissingColumns=True), label)
+
+    take_reading(None)
+    for month, within in utc_months(updates, F.col(LOADED_AT)).items():
+        _apply_batch(table, updates.where(within), merges.newer_lines)
+        catalog.follow_orders(table)
+        take_reading(month)
+    return readings.read()
+
+
+def quarantine_bad_orders(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store each order's last version that keeps the money rules, and hold back all that don't.
+
+    One row per held version, with its numbers and broken rules. Its ``outcome`` is 'superseded' if
+    a later version was accepted, 'fell_back' if an earlier one stands in, and otherwise 'missing'.
+    """
+    warehouse, updates = Warehouse(spark, output_dir), read_updates(spark, data_dir)
+    _set_aside_unkeyed(warehouse, updates)
+    versions = quarantine.all_versions(_lines_before_loads(spark, data_dir), updates)
+
+    def check(stored: DataFrame) -> None:
+        validate(stored, "orders_accepted", unique=ORDER, forbid={"a broken rule": breaks_any()})
+
+    held = warehouse.table("order_quarantine").replace(quarantine.held_versions(versions))
+    sound = quarantine.accepted_lines(versions)
+    accepted = warehouse.table("orders_accepted").replace(sound, check=check)
+    return quarantine.corrections_needed(held, accepted)
+
+
 def refresh_customers_incremental(
     spark: SparkSession,
     data_dir: str,
@@ -97,7 +180,7 @@ def refresh_customers_incremental(
     The result equals a full rebuild from the merged lines on ``as_of``: a line that changes hands
     affects both owners, and a customer left without lines disappears.
     """
-    orders = read_order_lines(spark, data_dir)
+    orders = _lines_before_loads(spark, data_dir)
     table = Warehouse(spark, output_dir).table(CUSTOMER_TABLE)
     stored = table.read_or_create(customer_table(orders, AS_OF))
     refreshed = merges.refresh_customers(stored, orders, read_updates(spark, data_dir), as_of)
@@ -112,7 +195,7 @@ def restate_monthly_bookings(
     Only the months that a real change touches are written again and marked ``is_restated``; a line
     that is resent as it was does not count.
     """
-    orders, warehouse = read_order_lines(spark, data_dir), Warehouse(spark, output_dir)
+    orders, warehouse = _lines_before_loads(spark, data_dir), Warehouse(spark, output_dir)
     table = warehouse.table("monthly_bookings", ["order_month"])
     reported = table.read_or_create(merges.reported_months(orders))
     changes = merges.line_changes(orders, read_updates(spark, data_dir))
@@ -133,20 +216,20 @@ def order_status_history(
     points are written last: after a stop, the batch is simply worked through again.
     """
     warehouse = Warehouse(spark, output_dir)
-    periods = warehouse.table("order_status_history", [ORDER, "version"])
-    points = warehouse.table("order_status_points")
+    periods = warehouse.table("order_status_history", [ORDER, "version"], bucket_by=[ORDER])
+    points = warehouse.table("order_status_points", bucket_by=[ORDER])
     for batch in _load_batches(read_updates(spark, data_dir, since), batches):
         arrived = checkpointed(history.status_points(batch))
         if not points.exists():
-            periods.replace(history.status_periods(arrived))
+            periods.replace(checkpointed(history.status_periods(arrived)))
+            points.replace(arrived)
         else:
             touched = arrived.select(ORDER).distinct()
-            known = lookup_join(points.read(), touched, [ORDER], [DELIVERY], "left_semi")
-            outdated = lookup_join(periods.read(), touched, [ORDER], ["version"], "left_semi")
+            known, outdated = checkpointed(points.read(touched)), periods.read(touched)
             all_points = history.status_points(known.unionByName(arrived))
             revised = checkpointed(history.status_periods(all_points))
             periods.upsert(revised, deleted=outdated.join(revised, periods.key, "left_anti"))
-        points.append_missing(arrived, [DELIVERY])
+            points.append(arrived.join(known, DELIVERY, "left_anti").select(*arrived.columns))
     return periods.read()
 
 
@@ -155,5 +238,5 @@ def load_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per delay, with the share of all new, dated orders that had arrived by then.
     """
-    orders, updates = read_order_lines(spark, data_dir), read_updates(spark, data_dir)
+    orders, updates = _lines_before_loads(spark, data_dir), read_updates(spark, data_dir)
     return merges.load_completeness(orders, updates)

@@ -1,57 +1,105 @@
-"""Quality jobs: checks per layer, money rules, reconciliations and statistical monitors."""
+"""Quality jobs: checks per layer, money rules, reconciliations and statistical monitors.
+
+The checks per layer work their layer out from the feeds. With ``stored``, the folder is a warehouse
+instead, and they read what it holds; a stage that is missing or unfinished there is an error.
+"""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.functions.money_rules import MONEY_RULES
+from ordermill.functions.money_rules import MONEY_RULES, expected_gross
 from ordermill.operators import (
     cities,
     cleaning_audit,
+    documented_rules,
     exchange_rates,
     monitoring,
     quality,
     reconciliation,
     staging,
 )
-from ordermill.operators.customers import customer_table
+from ordermill.operators.customers import SEGMENT_INPUTS, customer_table
 from ordermill.plans import AS_OF
-from ordermill.plans.staging.layers import FeedLayers
-from ordermill.schema import ORDER, USER
+from ordermill.plans.governance.builds import store_customers
+from ordermill.plans.staging import chain
+from ordermill.plans.staging.layers import FeedLayers, StoredLayers
+from ordermill.schema import (
+    COUNTRY,
+    CUSTOMER_TABLE,
+    GROSS,
+    NUMBERS,
+    ORDER,
+    RATE,
+    RECENT,
+    SOURCE,
+    STATUS,
+    USER,
+)
 from ordermill.sources.inputs import read_cities, read_order_lines
 from ordermill.sources.tables import Warehouse
 from ordermill.sources.workspace import spilled
 
 
-def quality_dashboard(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def _layers(spark: SparkSession, data_dir: str, stored: bool) -> FeedLayers | StoredLayers:
+    return StoredLayers(spark, data_dir) if stored else FeedLayers(spark, data_dir)
+
+
+def quality_dashboard(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, stored: bool = False
+) -> DataFrame:
     """Give a pass or fail for every check from the raw feeds to the customer table.
 
     One row per check: S1 to S7 on the layer that each concerns, and the money rules F01 to F11 on
     the published orders. A failed check is reported and stops nothing.
     """
-    feeds = FeedLayers(spark, data_dir)
-    orders = spilled(feeds.published)
-    customers = customer_table(orders, as_of)
-    return quality.dashboard(
-        quality.Layers(feeds.raw, feeds.typed, feeds.standardised, feeds.clean, orders, customers)
-    )
+    if stored:
+        return quality.dashboard(StoredLayers(spark, data_dir))
+    return quality.dashboard_of_clean_rows(FeedLayers(spark, data_dir).clean, as_of)
 
 
-def source_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_stored_stages(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Alarm drill: show that the checks notice damage to stored tables while the feeds are sound.
+
+    A scratch warehouse is built and checked. Then the newer feed loses its lineage, deduplication
+    is undone, refunds lose their sign and customers are doubled, and it is checked again.
+    """
+    warehouse = Warehouse(spark)
+    store_customers(warehouse, chain.StagingChain(data_dir, warehouse).run(), as_of)
+    layers = StoredLayers(spark, warehouse.path)
+
+    def checks(moment: str) -> DataFrame:
+        names = {name: f"{name}_{moment}" for name in ("violations", "status")}
+        return quality.dashboard(layers).drop("check_name").withColumnsRenamed(names)
+
+    before = spilled(checks("before"))
+    damaged = {
+        chain.RAW_UNION.table: layers.raw.withColumn(SOURCE, F.nullif(SOURCE, F.lit(RECENT))),
+        chain.DEDUPED.table: layers.clean,
+        chain.PUBLISHED.table: layers.published.withColumn(GROSS, F.abs(GROSS)),
+        CUSTOMER_TABLE: layers.customers.union(layers.customers),
+    }
+    for name, rows in damaged.items():
+        table = warehouse.table(name)
+        table.replace(rows, table.last_label())
+    return before.join(checks("after"), "check_id")
+
+
+def source_summary(spark: SparkSession, data_dir: str, stored: bool = False) -> DataFrame:
     """Check the raw union: rows and date range of each feed.
 
     The range is given both as delivered text, where junk shows up at either end, and as real days.
     """
-    return quality.source_summary(FeedLayers(spark, data_dir).raw)
+    return quality.source_summary(_layers(spark, data_dir, stored).raw)
 
 
-def cast_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def cast_null_counts(spark: SparkSession, data_dir: str, stored: bool = False) -> DataFrame:
     """Check the typed stage: how many dates and numbers are null.
 
     Values that came as null and values that were malformed are counted together.
     """
-    return quality.cast_null_counts(FeedLayers(spark, data_dir).typed)
+    return quality.cast_null_counts(_layers(spark, data_dir, stored).typed)
 
 
 def malformed_value_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,20 +111,22 @@ def malformed_value_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning_audit.malformed_patterns(FeedLayers(spark, data_dir).raw)
 
 
-def standardised_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def standardised_value_counts(
+    spark: SparkSession, data_dir: str, stored: bool = False
+) -> DataFrame:
     """Check the standardised stage: which platforms and statuses occur, and how often.
 
     A new spelling or status shows up here before it can distort a report.
     """
-    return quality.value_counts(FeedLayers(spark, data_dir).standardised)
+    return quality.value_counts(_layers(spark, data_dir, stored).standardised)
 
 
-def country_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+def country_resolution(spark: SparkSession, data_dir: str, stored: bool = False) -> DataFrame:
     """Check the country backfill: how many rows had a country, got one, or still lack one.
 
     Counted before deduplication, so the three classes add up to the rows of both feeds.
     """
-    return quality.country_resolution(FeedLayers(spark, data_dir).clean)
+    return quality.country_resolution(_layers(spark, data_dir, stored).clean)
 
 
 def country_backfill_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,11 +149,14 @@ def city_lookup_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.city_lookup_hits(staging.country_candidates(feeds.standardised, feeds.cities))
 
 
-def dedup_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def dedup_summary(spark: SparkSession, data_dir: str, stored: bool = False) -> DataFrame:
     """Check deduplication: rows, distinct orders and surplus rows before and after.
 
     All rows without an id are one order, so one surplus row remains if there were any.
     """
+    if stored:
+        layers = StoredLayers(spark, data_dir)
+        return quality.dedup_summary(layers.clean, layers.deduped)
     # Filling countries changes no order id, so that stage is skipped.
     rows = FeedLayers(spark, data_dir).standardised
     return quality.dedup_summary(rows, staging.drop_duplicate_orders(rows))
@@ -124,22 +177,37 @@ def orders_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.orders_summary(read_order_lines(spark, data_dir))
 
 
-def customer_table_sanity(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def customer_table_sanity(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, stored: bool = False
+) -> DataFrame:
     """Check the customer table: grain, missing key fields, ranges of orders and bookings."""
+    if stored:
+        return quality.customer_sanity(StoredLayers(spark, data_dir).customers)
     return quality.customer_sanity(customer_table(read_order_lines(spark, data_dir), as_of))
 
 
 def financial_rule_violations(
-    spark: SparkSession, data_dir: str, rule: str | None = None
+    spark: SparkSession, data_dir: str, rule: str | None = None, context: bool = False
 ) -> DataFrame:
     """List every line that breaks a money rule; ``rule`` narrows this to one of F01 to F11.
 
     One row per line and broken rule, with the column to blame and its value. The rules and their
-    tolerances are in ``ordermill.functions.money_rules``.
+    tolerances are in ``ordermill.functions.money_rules``. ``context`` adds the line's country,
+    status and six numbers, and the gross that its price and discount lead to.
     """
     orders = read_order_lines(spark, data_dir)
     violations = quality.rule_violations(orders, [rule] if rule else MONEY_RULES)
-    return violations.select(ORDER, "rule_id", "failing_column", "failing_value")
+    details = (COUNTRY, STATUS, *NUMBERS, expected_gross()) if context else ()
+    return violations.select(ORDER, "rule_id", "failing_column", "failing_value", *details)
+
+
+def documented_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the lines that contradict what the order table's documentation promises.
+
+    Every line should have a date, user and checkout, a known status, platform and feed, a country
+    code of two capitals and a date within its feed's period. A checkout's only line shares its id.
+    """
+    return documented_rules.violations(read_order_lines(spark, data_dir))
 
 
 def fx_inconsistencies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,7 +234,7 @@ def customer_count_reconcile(spark: SparkSession, data_dir: str, as_of: date = A
     duplicate orders, and how many fewer customers there would be if case were ignored.
     """
     feeds = FeedLayers(spark, data_dir)
-    orders = spilled(feeds.published)
+    orders = spilled(feeds.published, only=[ORDER, *SEGMENT_INPUTS])
     return reconciliation.customer_counts(feeds.raw, orders, customer_table(orders, as_of))
 
 
@@ -179,7 +247,7 @@ def trace_customers(
     customer table agrees with the published orders.
     """
     feeds = FeedLayers(spark, data_dir)
-    orders = spilled(feeds.published)
+    orders = spilled(feeds.published, only=[*SEGMENT_INPUTS, GROSS, RATE])
     customers = customer_table(orders, as_of)
     traces = reconciliation.trace_customers(feeds.standardised, orders, customers)
     return traces if user is None else traces.where(F.col(USER) == user)

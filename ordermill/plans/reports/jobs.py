@@ -1,7 +1,8 @@
 """Report jobs over the standing order table.
 
 The four dashboard reports are also published as views of the same name: in the catalog if a
-``database`` is named, otherwise in the session.
+``database`` is named, otherwise in the session. Catalog views follow the loads of every job that
+is given the same ``database``.
 """
 
 from datetime import date
@@ -12,24 +13,21 @@ from ordermill.models.platform_gap import platform_gap
 from ordermill.operators import bridges, exchange_rates, profitability, revenue_views
 from ordermill.operators.validation import require_whole_shares
 from ordermill.plans import AS_OF
-from ordermill.sources import files
 from ordermill.sources.catalog import Catalog
-from ordermill.sources.inputs import order_lines_path, read_order_lines
+from ordermill.sources.inputs import read_order_lines
 from ordermill.sources.tables import Warehouse
 
 
 def _publish(
     spark: SparkSession, data_dir: str, database: str | None, name: str, report_sql: str
 ) -> DataFrame:
-    orders = read_order_lines(spark, data_dir)
     if database is None:
-        report = revenue_views.run_report(report_sql, orders)
+        report = revenue_views.run_report(report_sql, read_order_lines(spark, data_dir))
         report.createOrReplaceTempView(name)
         return report
-    catalog = Catalog(Warehouse(spark), database)
-    location = files.qualified(spark, order_lines_path(spark, data_dir))
-    catalog.register("order_lines", location, orders.schema)
-    return catalog.publish_view(name, report_sql, "order_lines")
+    catalog = Catalog(Warehouse(spark, data_dir), database)
+    catalog.follow_orders()
+    return catalog.publish_view(name, report_sql)
 
 
 def monthly_revenue_mix(

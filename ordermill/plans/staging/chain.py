@@ -1,19 +1,28 @@
 """The staging chain as six stored stages that can be run one by one or resumed after a failure."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
+from itertools import takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators import staging
 from ordermill.operators.validation import validate
-from ordermill.schema import COUNTRY, NUMBERS, ORDER, ORDER_TABLE, PLATFORM, PROMO, SOURCE
-from ordermill.sources.inputs import read_cities, read_feeds
+from ordermill.schema import (
+    COUNTRY,
+    NUMBERS,
+    ORDER,
+    ORDER_TABLE,
+    PLATFORM,
+    PROMO,
+    QUALITY_LOG,
+    SOURCE,
+)
+from ordermill.sources import files
+from ordermill.sources.inputs import FEED_TABLES, read_cities, read_feeds
 from ordermill.sources.tables import Warehouse
 
-QUALITY_LOG = "quality_log"
-
 
 @dataclass(frozen=True)
 class Stage:
@@ -52,15 +61,81 @@ STAGES = (RAW_UNION, TYPED, STANDARDISED, CLEAN, DEDUPED, PUBLISHED)
 
 
 class StageNotReady(RuntimeError):
-    """A step was asked to run before the stage that it reads is complete."""
+    """A stage was to be read, but is missing, unfinished or left over from an earlier run."""
+
+
+class StoredStages:
+    """The stages of a warehouse, and which of them are complete.
+
+    Runs are numbered. Before it writes anything, a run records the step that it starts from, which
+    outdates that stage and all after it. A stage is complete if no run has outdated it since it
+    was committed.
+    """
+
+    def __init__(self, warehouse: Warehouse):
+        self.warehouse = warehouse
+        self.tables = {stage.name: warehouse.table(stage.table) for stage in STAGES}
+        self._runs_folder = f"{warehouse.path}/_staging_runs"
+
+    def begin_run(self, step: int) -> int:
+        run = max(self._first_steps(), default=0) + 1
+        files.touch(self.warehouse.spark, f"{self._runs_folder}/{run}-{step}")
+        return run
+
+    def completed_runs(self) -> list[int]:
+        """For each complete stage, from the first on, the run that built it."""
+        return list(takewhile(bool, map(self._completed_in, STAGES)))
+
+    def read(self, stage: Stage) -> DataFrame:
+        if not self._completed_in(stage):
+            raise StageNotReady(f"{self.warehouse.path} has no complete '{stage.name}' stage.")
+        return self.tables[stage.name].read()
+
+    def store(
+        self,
+        stage: Stage,
+        rows: DataFrame,
+        run: int,
+        row_count: int | None = None,
+        before_commit: Callable[[Stage], None] | None = None,
+    ) -> int:
+        """Write, validate and commit a stage, and return its number of rows.
+
+        The published stage takes rows with their audit columns. Those go to the quality log, which
+        is committed in the same instant.
+        """
+        stored_rows, companions = 0, {}
+        if stage is PUBLISHED:
+            companions[self.warehouse.table(QUALITY_LOG)] = staging.audit_columns(rows)
+            rows = staging.published_columns(rows)
+
+        def check(stored: DataFrame, *logs: DataFrame) -> None:
+            nonlocal stored_rows
+            stored_rows = stage.validate(stored, row_count)
+            for audit_log in logs:
+                validate(audit_log, QUALITY_LOG, row_count=stored_rows)
+            if before_commit:
+                before_commit(stage)
+
+        self.tables[stage.name].replace(rows, str(run), check, companions=companions)
+        return stored_rows
 
+    def _first_steps(self) -> dict[int, int]:
+        names = files.list_names(self.warehouse.spark, self._runs_folder)
+        return dict(map(int, name.split("-")) for name in names)
 
-class StagingChain:
+    def _completed_in(self, stage: Stage) -> int:
+        """The run that built a stage; 0 unless the stage is complete."""
+        built, step = int(self.tables[stage.name].last_label() or 0), STAGES.index(stage)
+        outdated = any(run > built and first <= step for run, first in self._first_steps().items())
+        return 0 if outdated else built
+
+
+class StagingChain(StoredStages):
     """Builds each stage from the stored one before it, and validates it before it counts.
 
-    Runs are numbered, and each stage's commit records the run that built it. A stage is complete
-    if it is committed and no older than its input, so rebuilding one outdates all after it.
-    ``before_commit`` is called with every stage once it is written and validated.
+    ``before_commit`` is called with every stage once it is written and validated. ``feeds`` are
+    the lineage tags of the feeds to read.
     """
 
     def __init__(
@@ -68,46 +143,35 @@ class StagingChain:
         data_dir: str,
         warehouse: Warehouse,
         before_commit: Callable[[Stage], None] | None = None,
+        feeds: Collection[str] = tuple(FEED_TABLES),
     ):
+        super().__init__(warehouse)
         self.spark = warehouse.spark
         self.data_dir = data_dir
-        self.warehouse = warehouse
         self.before_commit = before_commit
-        self.tables = {stage.name: warehouse.table(stage.table) for stage in STAGES}
-
-    def read(self, stage: Stage) -> DataFrame:
-        return self.tables[stage.name].read()
+        self.feeds = feeds
 
-    def completed_runs(self) -> list[int]:
-        """For each complete stage, from the first on, the run that built it."""
-        runs = []
-        for run in self._last_runs():
-            if run < max(runs, default=1):
-                break
-            runs.append(run)
-        return runs
-
-    def run(self, resume: bool = False) -> None:
-        """Build all stages or, with ``resume``, those that are not complete."""
-        run, rows = max(self._last_runs()) + 1, None
-        for step in range(len(self.completed_runs()) if resume else 0, len(STAGES)):
-            rows = self._build(step, run, rows)
+    def run(self, resume: bool = False) -> DataFrame:
+        """Build all stages or, with ``resume``, those that are not complete; return the orders."""
+        steps, rows = range(len(self.completed_runs()) if resume else 0, len(STAGES)), None
+        if steps:
+            run = self.begin_run(steps[0])
+            for step in steps:
+                rows = self._build(step, run, rows)
+        return self.read(PUBLISHED)
 
     def run_step(self, step: int) -> DataFrame:
         """Build one stage from the stored output of the step before."""
         if not 0 <= step < len(STAGES):
             raise ValueError(f"step must be from 0 to {len(STAGES) - 1}, not {step}")
-        if step > len(self.completed_runs()):
+        if step and not self._completed_in(STAGES[step - 1]):
             raise StageNotReady(f"Step {step} needs a complete '{STAGES[step - 1].name}' stage.")
-        self._build(step, max(self._last_runs()) + 1)
+        self._build(step, self.begin_run(step))
         return self.read(STAGES[step])
 
-    def _last_runs(self) -> list[int]:
-        return [int(table.last_label() or 0) for table in self.tables.values()]
-
     def _input(self, step: int) -> DataFrame:
         if step == 0:
-            return staging.stack_feeds(read_feeds(self.spark, self.data_dir))
+            return staging.stack_feeds(read_feeds(self.spark, self.data_dir, self.feeds))
         return self.read(STAGES[step - 1])
 
     def _transform(self, stage: Stage, rows: DataFrame) -> DataFrame:
@@ -119,22 +183,11 @@ class StagingChain:
             return staging.fill_countries(rows, read_cities(self.spark, self.data_dir))
         if stage is DEDUPED:
             return staging.drop_duplicate_orders(rows)
-        return staging.published_columns(rows)
+        return rows
 
     def _build(self, step: int, run: int, input_rows: int | None = None) -> int:
         """Store one stage and return its number of rows."""
-        stage, source = STAGES[step], self._input(step)
-        expected = stored_rows = None
+        stage, source, expected = STAGES[step], self._input(step), None
         if stage.keeps_every_row:
             expected = source.count() if input_rows is None else input_rows
-
-        def check(stored: DataFrame) -> None:
-            nonlocal stored_rows
-            stored_rows = stage.validate(stored, expected)
-            if self.before_commit:
-                self.before_commit(stage)
-
-        if stage is PUBLISHED:
-            self.warehouse.table(QUALITY_LOG).replace(staging.audit_columns(source), str(run))
-        self.tables[stage.name].replace(self._transform(stage, source), str(run), check)
-        return stored_rows
+        return self.store(stage, self._transform(stage, source), run, expected, self.before_commit)

@@ -6,11 +6,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.operators import csv_exports, staging
+from ordermill.operators import csv_exports, reconciliation, staging
 from ordermill.plans.staging import chain
-from ordermill.plans.staging.chain import STAGES, Stage, StagingChain
+from ordermill.plans.staging.chain import STAGES, Stage, StagingChain, StoredStages
 from ordermill.plans.staging.layers import FeedLayers
-from ordermill.schema import COUNTRY, ORDER_COLUMNS, SOURCE
+from ordermill.schema import COUNTRY, HISTORICAL, ORDER_COLUMNS, QUALITY_LOG, SOURCE
 from ordermill.sources.inputs import read_cities, read_csv_lines
 from ordermill.sources.tables import Warehouse
 
@@ -22,11 +22,9 @@ def publish_orders(
 
     Rows are stacked, typed, standardised, given a country and reduced to one per order id. Every
     stage is stored and validated on the way, and rows that break money rules are published as they
-    are. ``resume`` keeps the stages that are complete.
+    are. ``resume`` finishes the last run, keeping the stages that it completed.
     """
-    stages = StagingChain(data_dir, Warehouse(spark, output_dir))
-    stages.run(resume)
-    return stages.read(chain.PUBLISHED)
+    return StagingChain(data_dir, Warehouse(spark, output_dir)).run(resume)
 
 
 def run_staging_step(spark: SparkSession, data_dir: str, output_dir: str, step: int) -> DataFrame:
@@ -42,6 +40,17 @@ class _PlannedStop(Exception):
     """Ends the first run of a recovery drill."""
 
 
+def _run_until_stopped(data_dir: str, warehouse: Warehouse, last: Stage) -> None:
+    """Leave the files of a stage written but not committed, as a lost application would."""
+
+    def stop(stage: Stage) -> None:
+        if stage is last:
+            raise _PlannedStop
+
+    with suppress(_PlannedStop):
+        StagingChain(data_dir, warehouse, before_commit=stop).run()
+
+
 def resume_order_staging(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, stop_in_step: int = 3
 ) -> DataFrame:
@@ -49,14 +58,8 @@ def resume_order_staging(
 
     The stop leaves the step's files written but not committed, as a lost application would.
     """
-
-    def stop(stage: Stage) -> None:
-        if stage is STAGES[stop_in_step]:
-            raise _PlannedStop
-
     warehouse = Warehouse(spark, output_dir)
-    with suppress(_PlannedStop):
-        StagingChain(data_dir, warehouse, before_commit=stop).run()
+    _run_until_stopped(data_dir, warehouse, STAGES[stop_in_step])
     stages = StagingChain(data_dir, warehouse)
     stages.run(resume=True)
     reports = (
@@ -72,6 +75,31 @@ def resume_order_staging(
     return reduce(DataFrame.unionByName, reports)
 
 
+def release_change_log(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Release drill: publish the historical feed, then both, and store what analysts will notice.
+
+    The second release is stopped in its first step and resumed. One row per order that it adds or
+    changes; a new feed can change an old order by bringing a later country for its customer.
+    """
+    warehouse = Warehouse(spark, output_dir)
+    earlier = StagingChain(data_dir, warehouse, feeds=[HISTORICAL]).run()
+    _run_until_stopped(data_dir, warehouse, chain.RAW_UNION)
+    later = StagingChain(data_dir, warehouse).run(resume=True)
+    changes = reconciliation.release_changes(earlier, later)
+    return warehouse.table("release_change_log").replace(changes)
+
+
+def _store_alone(
+    stage: Stage, rows: DataFrame, warehouse: Warehouse, row_count: int | None = None
+) -> DataFrame:
+    """Store a stage that comes straight from the feeds, which outdates all the others."""
+    stages = StoredStages(warehouse)
+    stages.store(stage, rows, stages.begin_run(0), row_count)
+    return stages.read(stage)
+
+
 def raw_union(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store both feeds as one table, unchanged and tagged with their origin; no row may be lost.
 
@@ -79,8 +107,7 @@ def raw_union(spark: SparkSession, data_dir: str, output_dir: str | None = None)
     stay, so that every later stage can be traced back to what was delivered.
     """
     raw = FeedLayers(spark, data_dir).raw
-    table = Warehouse(spark, output_dir).table(chain.RAW_UNION.table)
-    return table.replace(raw, check=lambda stored: chain.RAW_UNION.validate(stored, raw.count()))
+    return _store_alone(chain.RAW_UNION, raw, Warehouse(spark, output_dir), raw.count())
 
 
 def typed_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -89,8 +116,8 @@ def typed_orders(spark: SparkSession, data_dir: str, output_dir: str | None = No
     A date must be a real day written year-month-day, a number finite and in decimal or exponent
     notation. White space around them is ignored. Text columns and the number of rows stay the same.
     """
-    table = Warehouse(spark, output_dir).table(chain.TYPED.table)
-    return table.replace(FeedLayers(spark, data_dir).typed)
+    rows = FeedLayers(spark, data_dir).typed
+    return _store_alone(chain.TYPED, rows, Warehouse(spark, output_dir))
 
 
 def standardised_orders(
@@ -101,8 +128,8 @@ def standardised_orders(
     Text is trimmed; countries become upper case, statuses lower case and cities title case; ids and
     promo codes keep their case. ``platform_raw`` and ``platform_unknown`` show what was delivered.
     """
-    table = Warehouse(spark, output_dir).table(chain.STANDARDISED.table)
-    return table.replace(FeedLayers(spark, data_dir).standardised)
+    rows = FeedLayers(spark, data_dir).standardised
+    return _store_alone(chain.STANDARDISED, rows, Warehouse(spark, output_dir))
 
 
 def country_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,8 +149,8 @@ def country_backfill(
     A null country takes the user's last delivered one, else that of the city list, else stays null;
     ``country_was_null`` marks all three cases. An empty country counts as delivered.
     """
-    table = Warehouse(spark, output_dir).table(chain.CLEAN.table)
-    return table.replace(FeedLayers(spark, data_dir).clean)
+    rows = FeedLayers(spark, data_dir).clean
+    return _store_alone(chain.CLEAN, rows, Warehouse(spark, output_dir))
 
 
 def deduped_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -132,18 +159,19 @@ def deduped_orders(spark: SparkSession, data_dir: str, output_dir: str | None =
     Among the copies of an order id the historical feed wins, then the earliest date, then the
     smallest row. The values of different copies are never mixed.
     """
-    table = Warehouse(spark, output_dir).table(chain.DEDUPED.table)
-    return table.replace(FeedLayers(spark, data_dir).deduped, check=chain.DEDUPED.validate)
+    rows = FeedLayers(spark, data_dir).deduped
+    return _store_alone(chain.DEDUPED, rows, Warehouse(spark, output_dir))
 
 
 def quality_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store what was repaired on each published order, so that repairs stay traceable.
 
     One row per published order, with its feed, whether its country was missing, and its platform as
-    delivered.
+    delivered. The orders that it describes are published with it.
     """
-    table = Warehouse(spark, output_dir).table(chain.QUALITY_LOG)
-    return table.replace(staging.audit_columns(FeedLayers(spark, data_dir).deduped))
+    warehouse = Warehouse(spark, output_dir)
+    _store_alone(chain.PUBLISHED, FeedLayers(spark, data_dir).deduped, warehouse)
+    return warehouse.table(QUALITY_LOG).read()
 
 
 def ingest_order_csv(

@@ -1,11 +1,14 @@
-"""The staging layers of a data folder as lazy DataFrames, for jobs that need not store them all."""
+"""The staging layers, either worked out from the feeds on demand or as a warehouse stored them."""
 
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.operators import staging
+from ordermill.plans.staging import chain
+from ordermill.schema import CUSTOMER_TABLE
 from ordermill.sources.inputs import read_cities, read_feeds
+from ordermill.sources.tables import Warehouse
 
 
 class FeedLayers:
@@ -42,3 +45,25 @@ class FeedLayers:
     @cached_property
     def published(self) -> DataFrame:
         return staging.published_columns(self.deduped)
+
+
+def _stored(stage: chain.Stage) -> property:
+    return property(lambda layers: layers.stages.read(stage))
+
+
+class StoredLayers:
+    """The same layers as a warehouse holds them. Asking for an incomplete one is an error."""
+
+    raw = _stored(chain.RAW_UNION)
+    typed = _stored(chain.TYPED)
+    standardised = _stored(chain.STANDARDISED)
+    clean = _stored(chain.CLEAN)
+    deduped = _stored(chain.DEDUPED)
+    published = _stored(chain.PUBLISHED)
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.stages = chain.StoredStages(Warehouse(spark, folder))
+
+    @property
+    def customers(self) -> DataFrame:
+        return self.stages.warehouse.table(CUSTOMER_TABLE).read()

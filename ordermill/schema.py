@@ -48,6 +48,13 @@ REFUNDED = "refunded"
 ORDER_TABLE = "orders"
 CUSTOMER_TABLE = "master_customer"
 
+# What was repaired on each row of the order table.
+QUALITY_LOG = "quality_log"
+
+# The order table once loads have been added to it, or merged into it.
+APPENDED_TABLE = "orders_appended"
+MERGED_TABLE = "orders_merged"
+
 
 def _struct(types: dict[str, DataType]) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in types.items()])

@@ -28,17 +28,16 @@ def _passing_entry(spark: SparkSession) -> Iterator[str]:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
-def bucket_count(rows: DataFrame) -> int:
-    """How many buckets suit ``rows``; 0 if there are no rows.
+def bucket_count(spark: SparkSession, total: int) -> int:
+    """How many buckets suit a table of ``total`` rows; 0 if there are none.
 
     Of two partitioned sides of a join, Spark shuffles the one with fewer partitions again. Unless
     it is small, a table therefore gets at least as many buckets as a shuffle has partitions.
     """
-    total, settings = rows.count(), rows.sparkSession.conf
     if not total:
         return 0
-    partitions = int(settings.get("spark.sql.shuffle.partitions"))
-    allowed = int(settings.get("spark.sql.sources.bucketing.maxBuckets"))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    allowed = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
     fewest = min(partitions, max(FEWEST_BUCKETS, ceil(total / FEWEST_BUCKET_ROWS)))
     return min(max(fewest, ceil(total / MOST_BUCKET_ROWS)), allowed)
 

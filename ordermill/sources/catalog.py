@@ -9,26 +9,70 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ordermill.functions.text import sql_text
-from ordermill.sources.tables import Warehouse
+from ordermill.schema import ORDER, ORDER_LINES_SCHEMA
+from ordermill.sources.inputs import find_order_lines
+from ordermill.sources.tables import DELETED, UPSERT, Table, Warehouse
+
+# The view that all report views read. Only this one has to be redefined when a load lands.
+CURRENT_ORDERS = "order_lines"
+
+
+def _parquet_sql(folder: str) -> str:
+    return f"parquet.`{folder.replace('`', '``')}`"
+
+
+def _order_lines_sql(found: Table | str) -> str:
+    """A statement that gives the order lines of a Parquet path, or of a table's present parts."""
+    columns = ", ".join(ORDER_LINES_SCHEMA.names)
+    if isinstance(found, str):
+        return f"SELECT {columns} FROM {_parquet_sql(found)}"
+    parts, upserts = [], []
+    for commit in found.commits():
+        rows = f"{columns} FROM {_parquet_sql(found.folder(commit))}"
+        if commit.kind == UPSERT:
+            upserts.append(f"SELECT {commit.number} AS turn, {DELETED}, {rows}")
+        else:
+            parts.append(f"SELECT {rows}")
+    if not upserts:
+        return " UNION ALL ".join(parts)
+    return f"""
+        WITH changes AS ({" UNION ALL ".join(upserts)})
+        SELECT * FROM ({" UNION ALL ".join(parts)}) LEFT ANTI JOIN changes USING ({ORDER})
+        UNION ALL
+        SELECT {columns}
+        FROM (SELECT *, max(turn) OVER (PARTITION BY {ORDER}) AS last_turn FROM changes)
+        WHERE turn = last_turn AND NOT {DELETED}"""
+
+
+def default_database(warehouse: Warehouse) -> str:
+    return f"ordermill_{sha256(warehouse.path.encode()).hexdigest()[:12]}"
+
+
+def follow_loads(warehouse: Warehouse, database: str | None) -> None:
+    """Show the warehouse's latest orders to its views, if any have been published."""
+    if warehouse.spark.catalog.databaseExists(f"`{database or default_database(warehouse)}`"):
+        Catalog(warehouse, database).follow_orders()
 
 
 class Catalog:
-    """The catalog database of a warehouse; by default its name is derived from the folder.
+    """The catalog database of a warehouse.
 
-    Tables are external and lie outside the database's own folder, so dropping either of them
-    deletes no data.
+    A named database lives where Spark keeps all others. The default one takes its name from the
+    warehouse's folder and lives inside it. Tables are external and lie outside either, so dropping
+    them or the database deletes no data.
     """
 
     def __init__(self, warehouse: Warehouse, database: str | None = None):
         self.spark = warehouse.spark
-        self.database = database or f"ordermill_{sha256(warehouse.path.encode()).hexdigest()[:12]}"
-        home = sql_text(f"{warehouse.path}/catalog")
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {home}")
+        self.warehouse = warehouse
+        self.database = database or default_database(warehouse)
+        home = "" if database else f"LOCATION {sql_text(f'{warehouse.path}/catalog')}"
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` {home}")
 
     def name_of(self, name: str) -> str:
         return f"`{self.database}`.`{name}`"
 
-    def register(self, name: str, location: str, schema: StructType) -> None:
+    def register(self, name: str, location: str, schema: StructType | None = None) -> None:
         """Point a table at a Parquet folder. A known table keeps its descriptions and views."""
         if self.spark.catalog.tableExists(self.name_of(name)):
             self.spark.sql(f"ALTER TABLE {self.name_of(name)} SET LOCATION {sql_text(location)}")
@@ -36,9 +80,14 @@ class Catalog:
         else:
             self.spark.catalog.createTable(self.name_of(name), location, "parquet", schema)
 
-    def publish_view(self, name: str, report_sql: str, orders: str) -> DataFrame:
-        """Keep a report as a view over the registered order table ``orders``."""
-        text = report_sql.format(orders=self.name_of(orders))
+    def follow_orders(self, found: Table | str | None = None) -> None:
+        """Make all report views read the given order table, or else the folder's current one."""
+        text = _order_lines_sql(found or find_order_lines(self.spark, self.warehouse.path))
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name_of(CURRENT_ORDERS)} AS {text}")
+
+    def publish_view(self, name: str, report_sql: str) -> DataFrame:
+        """Keep a report as a view over the orders that :meth:`follow_orders` has named."""
+        text = report_sql.format(orders=self.name_of(CURRENT_ORDERS))
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name_of(name)} AS {text}")
         return self.spark.table(self.name_of(name))
 

@@ -5,12 +5,8 @@ from contextlib import closing
 from pyspark.sql import SparkSession
 
 
-def _apache(spark: SparkSession, class_name: str):
-    return getattr(spark._jvm, f"org.apache.{class_name}")
-
-
 def _resolve(spark: SparkSession, path: str):
-    target = _apache(spark, "hadoop.fs.Path")(path)
+    target = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
 
 
@@ -30,15 +26,19 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, target = _resolve(spark, folder)
     if not file_system.exists(target):
         return []
-    paths = _apache(spark, "hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(target))
-    if not paths:
-        return []
-    # Fetched as one text, "{path,path}": a long-running stream leaves too many to ask one by one.
-    listing = _apache(spark, "commons.lang3.ArrayUtils").toString(paths)
-    names = f",{listing[1:-1]}".split(f",{paths[0].getParent()}/")[1:]
-    if len(names) != len(paths):
-        raise OSError(f"Could not tell apart the names in {folder}")
-    return sorted(names)
+    return sorted(status.getPath().getName() for status in file_system.listStatus(target))
+
+
+def size_of(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files under ``folder``."""
+    file_system, target = _resolve(spark, folder)
+    return file_system.getContentSummary(target).getLength()
+
+
+def modified_at(spark: SparkSession, path: str) -> int:
+    """When a file was last written, in milliseconds since 1970."""
+    file_system, target = _resolve(spark, path)
+    return file_system.getFileStatus(target).getModificationTime()
 
 
 def create(spark: SparkSession, path: str, content: bytes) -> None:

@@ -1,5 +1,7 @@
 """The input tables of a data folder, each stored as ``<name>.parquet`` (a file or a folder)."""
 
+import logging
+from collections.abc import Collection
 from datetime import UTC, date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -8,9 +10,11 @@ from pyspark.sql import functions as F
 from ordermill import schema
 from ordermill.operators.joins import lookup_join
 from ordermill.sources import files, starter_data
-from ordermill.sources.tables import Warehouse
+from ordermill.sources.tables import Table, Warehouse
 from ordermill.sources.workspace import checkpointed
 
+log = logging.getLogger(__name__)
+
 FEED_TABLES = {schema.HISTORICAL: "orders_historical", schema.RECENT: "orders_2024_2025"}
 UPDATES_TABLE = "order_updates"
 
@@ -41,25 +45,43 @@ def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return delivered.to(schema.FEED_SCHEMA)
 
 
-def read_feeds(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """Both raw feeds, by lineage tag."""
-    return {tag: read_feed(spark, data_dir, name) for tag, name in FEED_TABLES.items()}
+def read_feeds(
+    spark: SparkSession, data_dir: str, tags: Collection[str] = tuple(FEED_TABLES)
+) -> dict[str, DataFrame]:
+    """The raw feeds, by lineage tag."""
+    return {tag: read_feed(spark, data_dir, FEED_TABLES[tag]) for tag in tags}
 
 
-def order_lines_path(spark: SparkSession, data_dir: str) -> str:
-    """Where a folder keeps its order table: ``order_lines``, or the orders published into it."""
-    path = table_path(data_dir, "order_lines")
-    if files.exists(spark, path):
-        return path
-    published = Warehouse(spark, data_dir).table(schema.ORDER_TABLE)
-    if not published.exists():
-        raise FileNotFoundError(f"{data_dir} has neither order_lines nor published orders.")
-    return published.location()
+def appended_orders(warehouse: Warehouse) -> Table:
+    return warehouse.table(schema.APPENDED_TABLE, bucket_by=[schema.ORDER])
+
+
+def merged_orders(warehouse: Warehouse) -> Table:
+    return warehouse.table(schema.MERGED_TABLE, key=[schema.ORDER], bucket_by=[schema.ORDER])
+
+
+def find_order_lines(spark: SparkSession, data_dir: str, with_loads: bool = True) -> Table | str:
+    """A folder's order table: the stored one that was written last, or the path of ``order_lines``.
+
+    Tables that loads have gone into come before ``order_lines``, and that before published orders.
+    """
+    warehouse, path = Warehouse(spark, data_dir), table_path(data_dir, "order_lines")
+    is_delivered = files.exists(spark, path)
+    tables = [appended_orders(warehouse), merged_orders(warehouse)] if with_loads else []
+    if not is_delivered:
+        tables.append(warehouse.table(schema.ORDER_TABLE))
+    stored = [table for table in tables if table.exists()]
+    if not stored and not is_delivered:
+        raise FileNotFoundError(f"{data_dir} has neither order_lines nor stored orders.")
+    return max(stored, key=Table.committed_at, default=path)
 
 
-def read_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The standing order table: typed, one row per order id."""
-    return spark.read.schema(schema.ORDER_LINES_SCHEMA).parquet(order_lines_path(spark, data_dir))
+def read_order_lines(spark: SparkSession, data_dir: str, with_loads: bool = True) -> DataFrame:
+    """The standing order table, typed and with one row per order id, after or before any loads."""
+    found = find_order_lines(spark, data_dir, with_loads)
+    if isinstance(found, Table):
+        return found.read().select(*schema.ORDER_LINES_SCHEMA.names)
+    return spark.read.schema(schema.ORDER_LINES_SCHEMA).parquet(found)
 
 
 def read_updates(spark: SparkSession, data_dir: str, since: date | None = None) -> DataFrame:
@@ -75,6 +97,7 @@ def read_notes(spark: SparkSession, data_dir: str) -> DataFrame:
     path = table_path(data_dir, "column_notes")
     if files.exists(spark, path):
         return spark.read.schema(schema.NOTES_SCHEMA).parquet(path)
+    log.warning("%s is missing; tables get the starter descriptions", path)
     notes = (
         (table, column, text)
         for table, texts in starter_data.DESCRIPTIONS.items()
@@ -90,6 +113,7 @@ def read_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     if files.exists(spark, path):
         return spark.read.schema(schema.CITIES_SCHEMA).parquet(path)
     pairs = [(city, code) for code, cities in starter_data.CITIES.items() for city in cities]
+    log.warning("%s is missing; only %d starter cities fill countries", path, len(pairs))
     return spark.createDataFrame(pairs, schema.CITIES_SCHEMA)
 
 

@@ -1,12 +1,13 @@
 """Output tables as plain Parquet folders that a failed job cannot leave half written.
 
-Every write goes to a new subfolder and counts only once a marker with the same name exists in
+Every write goes to a new subfolder and counts only once a marker with the same name exists under
 ``_commits``. Nothing is overwritten or deleted: readers keep seeing the last complete table, and
 an incremental load writes only the rows that it changes. Each table has one writer at a time.
 """
 
 import logging
-from collections.abc import Callable, Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
 from uuid import uuid4
@@ -16,76 +17,95 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from ordermill.operators.joins import missing_from, null_safe_join
+from ordermill.schema import ORDER_TABLE, QUALITY_LOG
 from ordermill.sources import files
 from ordermill.sources.buckets import bucket_count, read_bucketed, write_bucketed
 from ordermill.sources.workspace import new_run_folder
 
 log = logging.getLogger(__name__)
 
-Check = Callable[[DataFrame], object]
+# A table never consists of more writes than this; beyond that, the newest are folded into one.
+MAX_PARTS = 16
 
-# Upserts are merged on reading until there are this many; then they are folded into a snapshot.
-MAX_PENDING_UPSERTS = 24
-
-_SNAPSHOT, _APPEND, _UPSERT = "snapshot", "append", "upsert"
-_DELETED = "_deleted"
+SNAPSHOT, APPEND, UPSERT = "snapshot", "append", "upsert"
+DELETED = "_deleted"
 
 
 class Commit(NamedTuple):
-    """One finished write. ``label`` is the writer's name for it, such as a run or batch number."""
+    """One finished write, which adds to the table as it was after write ``base`` (0: to nothing).
+
+    ``label`` is the writer's name for it, such as a run or batch number.
+    """
 
     number: int
     kind: str
+    base: int
     buckets: int
     token: str
     label: str
 
     @classmethod
     def from_name(cls, name: str) -> "Commit":
-        number, kind, buckets, token, label = name.split("-", 4)
-        return cls(int(number), kind, int(buckets), token, label)
+        number, kind, base, buckets, token, label = name.split("-", 5)
+        return cls(int(number), kind, int(base), int(buckets), token, label)
 
     @property
     def name(self) -> str:
-        return f"{self.number:08d}-{self.kind}-{self.buckets}-{self.token}-{self.label}"
+        return "-".join([f"{self.number:08d}", *map(str, self[1:])])
 
 
 class Table:
     """A stored table. With a ``key`` it takes upserts, without one appends.
 
-    ``bucket_by`` names columns that are never null and have few rows per value. Snapshots are
-    bucketed on them, so matching a load against the table shuffles the load alone.
+    ``bucket_by`` names columns that are never null and have few rows per value. All but the latest
+    small writes are bucketed on them, so matching a load against the table shuffles little else.
+    A table with a ``leader`` has no markers of its own, and is written as that one's companion.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str] = (), bucket_by: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str] = (),
+        bucket_by: Sequence[str] = (),
+        leader: "Table | None" = None,
     ):
         self.spark = spark
         self.path = path
         self.key = list(key)
         self.bucket_by = list(bucket_by)
+        self._markers = f"{(leader or self).path}/_commits"
+        self._seen: dict[int, Commit] = {}
         self._schema: StructType | None = None
 
     def commits(self) -> list[Commit]:
-        """The writes that make up the table now: the last snapshot and all after it."""
-        names = files.list_names(self.spark, f"{self.path}/_commits")
-        commits = [Commit.from_name(name) for name in names]
-        snapshots = [index for index, commit in enumerate(commits) if commit.kind == _SNAPSHOT]
-        return commits[max(snapshots, default=0) :]
+        """The writes that make up the table now, oldest first. Older markers are never listed."""
+        commits, number = [], self._last_number()
+        while number:
+            commits.insert(0, self._commit(number))
+            number = commits[0].base
+        self._seen = {commit.number: commit for commit in commits}
+        return commits
 
     def exists(self) -> bool:
-        return bool(self.commits())
+        return self._commit(1) is not None
 
     def last_label(self) -> str | None:
-        commits = self.commits()
-        return commits[-1].label if commits else None
+        return self.commits()[-1].label if self.exists() else None
+
+    def committed_at(self) -> int:
+        last = self.commits()[-1]
+        return files.modified_at(self.spark, f"{self._marker_folder(last.number)}/{last.name}")
+
+    def folder(self, commit: Commit) -> str:
+        return f"{self.path}/{commit.name}"
 
     def location(self) -> str:
         """The one folder that holds the whole table, for a catalog entry or another reader."""
         commits = self.commits()
-        if [commit.kind for commit in commits] != [_SNAPSHOT]:
+        if [commit.kind for commit in commits] != [SNAPSHOT]:
             raise ValueError(f"{self.path} is not a single snapshot; compact it first.")
-        return self._folder(commits[0])
+        return self.folder(commits[0])
 
     def unused_folders(self) -> list[str]:
         """Replaced and unfinished writes, which the owner may delete while no job is running."""
@@ -93,28 +113,20 @@ class Table:
         names = files.list_names(self.spark, self.path)
         return [f"{self.path}/{name}" for name in names if name not in in_use]
 
-    def read(self) -> DataFrame:
-        """The rows of the table as of its last commit."""
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The rows of the table as of its last commit.
+
+        ``matching`` has some of the key's columns. Each part of the table is narrowed to its
+        values before the parts are merged, so that the merge costs no more than the load.
+        """
         commits = self.commits()
         if not commits:
             raise FileNotFoundError(f"No complete table at {self.path}")
-        schema = self._schema or _row_schema(self.spark.read.parquet(self._folder(commits[-1])))
-        snapshot, appends, upserts = (
-            [commit for commit in commits if commit.kind == kind]
-            for kind in (_SNAPSHOT, _APPEND, _UPSERT)
-        )
-        parts = [self._scan(part, schema) for part in (snapshot, appends) if part]
-        if upserts:
-            if not self.key:
-                raise ValueError(f"{self.path} holds upserts; open it with its key.")
-            changes = self._latest_changes(upserts, schema)
-            parts = [self._without_keys(part, changes.select(*self.key)) for part in parts]
-            parts.append(changes.where(~F.col(_DELETED)).drop(_DELETED))
-        return reduce(DataFrame.unionByName, parts)
+        return self._merged(commits, matching).where(~F.col(DELETED)).drop(DELETED)
 
-    def read_or_empty(self, like: DataFrame) -> DataFrame:
+    def read_or_empty(self, like: DataFrame, matching: DataFrame | None = None) -> DataFrame:
         """The table, or no rows with the columns of ``like`` before its first write."""
-        return self.read() if self.exists() else like.where(F.lit(False))
+        return self.read(matching) if self.exists() else like.where(F.lit(False))
 
     def read_or_create(self, rows: DataFrame) -> DataFrame:
         """The table, which starts as ``rows`` if it has never been written."""
@@ -124,24 +136,28 @@ class Table:
         self,
         rows: DataFrame,
         label: str = "0",
-        check: Check | None = None,
+        check: Callable[..., object] | None = None,
         rows_per_file: int | None = None,
+        companions: Mapping["Table", DataFrame] | None = None,
     ) -> DataFrame:
-        """Make ``rows`` the table and return them as stored.
+        """Make ``rows`` the table and return them as stored; ``companions`` change at that moment.
 
-        ``check`` sees the stored rows first; if it raises, the earlier table stays in place.
+        ``check`` first sees the stored rows of each; if it raises, the earlier ones stay in place.
         """
-        commit = self._write(rows, _SNAPSHOT, label, rows_per_file)
-        stored = self._scan([commit], rows.schema)
+        commit = self._next_commit(SNAPSHOT, 0, label, rows.count() if self.bucket_by else 0)
+        tables = {self: rows, **(companions or {})}
+        for table, own in tables.items():
+            table._write(own, commit, rows_per_file)
+        stored = [table._scan(commit, own.schema) for table, own in tables.items()]
         if check:
-            check(stored)
+            check(*stored)
         self._publish(commit, rows)
-        return stored
+        return stored[0]
 
     def append(self, rows: DataFrame, label: str = "0") -> None:
         if self.key:
             raise ValueError(f"{self.path} has a key; use upsert.")
-        self._publish(self._write(rows, _APPEND, label), rows)
+        self._extend(rows, APPEND, label)
 
     def append_missing(self, rows: DataFrame, ids: Sequence[str], label: str = "0") -> None:
         """Append the rows whose non-null ``ids`` are not stored, so a repeat adds nothing."""
@@ -151,13 +167,11 @@ class Table:
         """Insert or replace ``rows`` and remove the keys of ``deleted``; no key may repeat."""
         if not self.key:
             raise ValueError(f"{self.path} has no key; use append.")
-        changes = rows.withColumn(_DELETED, F.lit(False))
+        changes = rows.withColumn(DELETED, F.lit(False))
         if deleted is not None:
-            removals = deleted.select(*self.key, F.lit(True).alias(_DELETED))
+            removals = deleted.select(*self.key, F.lit(True).alias(DELETED))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        self._publish(self._write(changes, _UPSERT, label), rows)
-        if len(self.commits()) > MAX_PENDING_UPSERTS:
-            self.compact()
+        self._extend(changes, UPSERT, label)
 
     def add(self, rows: DataFrame, label: str = "0") -> None:
         """Upsert ``rows`` if the table has a key, else append them."""
@@ -168,53 +182,114 @@ class Table:
 
     def compact(self) -> None:
         """Fold all writes into one snapshot with the same rows and the last label."""
-        self.replace(self.read(), self.last_label())
+        self._fold(self.commits())
+
+    def _extend(self, rows: DataFrame, kind: str, label: str) -> None:
+        """Add a write. An older one is folded only with newer ones that are as large together.
 
-    def _write(
-        self, rows: DataFrame, kind: str, label: str, rows_per_file: int | None = None
-    ) -> Commit:
+        A row is thus written again about once for each doubling of the table, and the whole table
+        only when that much has changed.
+        """
+        commit = self._next_commit(kind, self._last_number(), label)
+        self._write(rows, commit)
+        self._publish(commit, rows)
+        if len(commits := self.commits()) > MAX_PARTS:
+            sizes = [files.size_of(self.spark, self.folder(commit)) for commit in commits]
+            outweighed = (n for n in range(len(sizes) - 2) if sizes[n] <= sum(sizes[n + 1 :]))
+            self._fold(commits[next(outweighed, -2) :])
+
+    def _fold(self, commits: Sequence[Commit]) -> None:
+        """Put one write in the place of the newest ``commits``."""
+        base, last = commits[0].base, commits[-1]
+        rows = self._merged(commits)
+        if not base or last.kind != UPSERT:
+            rows = rows.where(~F.col(DELETED)).drop(DELETED)
+        # Counting the parts takes only their footers, unlike counting the merged rows.
+        parts = self.spark.read.schema(rows.schema).parquet(*map(self.folder, commits))
+        kind = last.kind if base else SNAPSHOT
+        commit = self._next_commit(kind, base, last.label, parts.count() if self.bucket_by else 0)
+        self._write(rows, commit)
+        self._publish(commit, rows)
+
+    def _marker_folder(self, number: int) -> str:
+        return f"{self._markers}/{number:08d}"
+
+    def _commit(self, number: int) -> Commit | None:
+        if number in self._seen:
+            return self._seen[number]
+        names = files.list_names(self.spark, self._marker_folder(number))
+        return Commit.from_name(names[0]) if names else None
+
+    def _last_number(self) -> int:
+        """Commits are numbered without gaps, so doubling and then halving steps find the last."""
+        known, step = max(self._seen, default=0), 1
+        while self._commit(known + step):
+            known, step = known + step, 2 * step
+        unknown = range(known + 1, known + step)
+        return known + bisect_left(unknown, True, key=lambda number: not self._commit(number))
+
+    def _next_commit(self, kind: str, base: int, label: str, bucketed_rows: int = 0) -> Commit:
+        buckets = bucket_count(self.spark, bucketed_rows)
+        return Commit(self._last_number() + 1, kind, base, buckets, uuid4().hex[:8], label)
+
+    def _write(self, rows: DataFrame, commit: Commit, rows_per_file: int | None = None) -> None:
         """Store ``rows`` in a new folder that no reader sees yet."""
-        earlier = self.commits()
-        number = earlier[-1].number + 1 if earlier else 1
-        buckets = bucket_count(rows) if self.bucket_by and kind == _SNAPSHOT else 0
-        commit = Commit(number, kind, buckets, uuid4().hex[:8], label)
-        if buckets:
-            write_bucketed(rows, self._folder(commit), self.bucket_by, buckets)
+        if commit.buckets:
+            write_bucketed(rows, self.folder(commit), self.bucket_by, commit.buckets)
         else:
             options = {"maxRecordsPerFile": rows_per_file} if rows_per_file else {}
-            rows.write.options(**options).parquet(self._folder(commit))
-        return commit
+            rows.write.options(**options).parquet(self.folder(commit))
 
     def _publish(self, commit: Commit, rows: DataFrame) -> None:
-        files.touch(self.spark, f"{self.path}/_commits/{commit.name}")
-        self._schema = rows.schema
-        log.info("Committed %s", self._folder(commit))
-
-    def _folder(self, commit: Commit) -> str:
-        return f"{self.path}/{commit.name}"
-
-    def _scan(self, commits: Sequence[Commit], schema: StructType) -> DataFrame:
-        folders, buckets = [self._folder(commit) for commit in commits], commits[0].buckets
-        if buckets and self.bucket_by:
-            return read_bucketed(self.spark, folders[0], schema, self.bucket_by, buckets)
-        return self.spark.read.schema(schema).parquet(*folders)
+        if self._markers != f"{self.path}/_commits":
+            raise ValueError(f"{self.path} can only be written together with its leader.")
+        files.touch(self.spark, f"{self._marker_folder(commit.number)}/{commit.name}")
+        self._schema = _row_schema(rows)
+        log.info("Committed %s", self.folder(commit))
+
+    def _scan(self, commit: Commit, schema: StructType) -> DataFrame:
+        folder = self.folder(commit)
+        if commit.buckets and self.bucket_by:
+            return read_bucketed(self.spark, folder, schema, self.bucket_by, commit.buckets)
+        return self.spark.read.schema(schema).parquet(folder)
+
+    def _merged(self, commits: Sequence[Commit], matching: DataFrame | None = None) -> DataFrame:
+        """What ``commits`` amount to, with a flag on the rows that only remove a key."""
+        schema = self._schema or _row_schema(self.spark.read.parquet(self.folder(commits[-1])))
+        flagged = StructType([*schema, StructField(DELETED, BooleanType())])
+
+        def part(commit: Commit, columns: StructType) -> DataFrame:
+            rows = self._scan(commit, columns)
+            if matching is None:
+                return rows
+            return rows.join(matching, matching.columns, "left_semi").select(*columns.names)
+
+        parts = [
+            part(commit, schema).withColumn(DELETED, F.lit(False))
+            for commit in commits
+            if commit.kind != UPSERT
+        ]
+        if upserts := [part(commit, flagged) for commit in commits if commit.kind == UPSERT]:
+            if not self.key:
+                raise ValueError(f"{self.path} holds upserts; open it with its key.")
+            changes = self._latest_changes(upserts)
+            parts = [self._without_keys(rows, changes.select(*self.key)) for rows in parts]
+            parts.append(changes)
+        return reduce(DataFrame.unionByName, parts)
 
-    def _latest_changes(self, upserts: Sequence[Commit], schema: StructType) -> DataFrame:
+    def _latest_changes(self, upserts: Sequence[DataFrame]) -> DataFrame:
         """The last change of each key among ``upserts``."""
-        schema = StructType([*schema, StructField(_DELETED, BooleanType())])
         if len(upserts) == 1:
-            return self._scan(upserts, schema)
-        numbered = (
-            self._scan([commit], schema).withColumn("_commit", F.lit(commit.number))
-            for commit in upserts
-        )
-        values = F.struct(*(name for name in schema.names if name not in self.key))
+            return upserts[0]
+        columns = upserts[0].columns
+        numbered = (rows.withColumn("_turn", F.lit(turn)) for turn, rows in enumerate(upserts))
+        values = F.struct(*(name for name in columns if name not in self.key))
         return (
             reduce(DataFrame.unionByName, numbered)
             .groupBy(*self.key)
-            .agg(F.max_by(values, "_commit").alias("_latest"))
+            .agg(F.max_by(values, "_turn").alias("_latest"))
             .select(*self.key, "_latest.*")
-            .select(*schema.names)
+            .select(*columns)
         )
 
     def _without_keys(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -225,7 +300,7 @@ class Table:
 
 
 def _row_schema(written: DataFrame) -> StructType:
-    return written.drop(_DELETED).schema
+    return written.drop(DELETED).schema
 
 
 class Warehouse:
@@ -236,4 +311,6 @@ class Warehouse:
         self.path = files.qualified(spark, str(output_dir or new_run_folder(spark)))
 
     def table(self, name: str, key: Sequence[str] = (), bucket_by: Sequence[str] = ()) -> Table:
-        return Table(self.spark, f"{self.path}/{name}", key, bucket_by)
+        """The quality log shares the markers of the order table, so the two always match."""
+        leader = self.table(ORDER_TABLE) if name == QUALITY_LOG else None
+        return Table(self.spark, f"{self.path}/{name}", key, bucket_by, leader)

@@ -1,6 +1,7 @@
 """Scratch space that every executor can reach and that outlives any one of them."""
 
 import tempfile
+from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,9 +35,12 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def spilled(rows: DataFrame) -> DataFrame:
-    """Like :func:`checkpointed`, but as Parquet: readers can skip columns and know the size."""
+def spilled(rows: DataFrame, only: Sequence[str] = ()) -> DataFrame:
+    """Like :func:`checkpointed`, but as Parquet: readers can skip columns and know the size.
+
+    With ``only``, just those columns are stored, and the others come back null.
+    """
     spark = rows.sparkSession
     folder = new_run_folder(spark)
-    rows.write.parquet(folder)
+    (rows.select(*only) if only else rows).write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)

@@ -1,15 +1,20 @@
 """The full refresh and the descriptions in the catalog."""
 
+import shutil
+
 import pyarrow.csv
+import pytest
 
 from ordermill.operators import revenue_views
 from ordermill.plans.governance import jobs
-from ordermill.plans.quality.jobs import orders_summary
+from ordermill.plans.quality import jobs as quality
+from ordermill.plans.staging.chain import StageNotReady
 from ordermill.sources.catalog import Catalog
 from ordermill.sources.inputs import FEED_TABLES
 from ordermill.sources.tables import Warehouse
 from tests.builders import arrow_table, feed_row, line
 from tests.compare import PLAIN_SQL, assert_matches_sql, assert_same_table, run_sql, values
+from tests.faults import stop_before_commit
 
 
 def test_a_second_refresh_replaces_every_output(spark, small_dir, awkward_dir, tmp_path):
@@ -30,6 +35,55 @@ def test_a_second_refresh_replaces_every_output(spark, small_dir, awkward_dir, t
     assert_matches_sql(descriptions, "describe_published_tables", awkward_dir)
 
 
+@pytest.fixture(scope="module")
+def built(spark, awkward_dir, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("built")
+    jobs.warehouse_full_refresh(spark, awkward_dir, str(folder))
+    return folder
+
+
+def test_a_moved_warehouse_opens_from_its_folder_alone(spark, awkward_dir, built, tmp_path):
+    moved = shutil.copytree(built, tmp_path / "moved, 'odd'")
+    written = {path: path.stat().st_mtime_ns for path in moved.rglob("*")}
+    for _ in range(2):
+        opened = jobs.open_warehouse(spark.newSession(), str(moved), "reopened")
+        assert_matches_sql(opened, "reopen_warehouse", awkward_dir)
+    assert {path: path.stat().st_mtime_ns for path in moved.rglob("*")} == written
+    with pytest.raises(FileNotFoundError, match="no complete build"):
+        jobs.open_warehouse(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        quality.quality_dashboard,
+        quality.source_summary,
+        quality.cast_null_counts,
+        quality.standardised_value_counts,
+        quality.country_resolution,
+        quality.dedup_summary,
+    ],
+)
+def test_checks_run_on_stored_stages_without_the_feeds(spark, awkward_dir, built, job):
+    assert_matches_sql(job(spark, str(built), stored=True), job.__name__, awkward_dir)
+
+
+def test_the_stored_customer_table_is_checked_as_built(spark, awkward_dir, built):
+    published, sanity = PLAIN_SQL["publish_orders"], PLAIN_SQL["customer_table_sanity"]
+    expected = run_sql(f"WITH order_lines AS ({published}) FROM ({sanity})", awkward_dir)
+    checked = quality.customer_table_sanity(spark, str(built), stored=True)
+    assert_same_table(checked.toArrow(), expected)
+
+
+def test_an_unfinished_stage_is_not_checked(spark, awkward_dir, built, tmp_path):
+    folder = str(shutil.copytree(built, tmp_path / "copy"))
+    with stop_before_commit("orders_typed", number=2):
+        jobs.warehouse_full_refresh(spark, awkward_dir, folder)
+    assert quality.source_summary(spark, folder, stored=True).count() == 2
+    with pytest.raises(StageNotReady, match="no complete 'typed' stage"):
+        quality.quality_dashboard(spark, folder, stored=True)
+
+
 def test_two_csv_feeds_are_enough_for_a_described_warehouse(spark, tmp_path):
     rows = [feed_row(order="a", city="lyon", country=None), feed_row(user='b, "c"', country="NA")]
     for name in FEED_TABLES.values():
@@ -40,7 +94,7 @@ def test_two_csv_feeds_are_enough_for_a_described_warehouse(spark, tmp_path):
 
     descriptions = Catalog(Warehouse(spark, output)).descriptions("orders", "master_customer")
     assert descriptions.dropna(subset="description").count() == 40
-    assert orders_summary(spark, output).first().total_rows == 2
+    assert quality.orders_summary(spark, output).first().total_rows == 2
 
 
 def test_dropping_the_database_leaves_the_tables(spark, orders, tmp_path):

@@ -9,8 +9,10 @@ from ordermill.operators import merges
 from ordermill.operators.calendar import time_slices
 from ordermill.operators.customers import customer_table
 from ordermill.plans import AS_OF, AS_OF_AFTER_LOADS
+from ordermill.plans.customers.jobs import master_customer
 from ordermill.plans.incremental import jobs
-from ordermill.schema import LOADED_AT, ORDER, USER
+from ordermill.plans.reports.jobs import monthly_revenue_mix
+from ordermill.schema import GROSS, LOADED_AT, ORDER, USER
 from ordermill.sources.inputs import read_order_lines, read_updates
 from ordermill.sources.tables import Warehouse
 from tests.builders import frame, line, read_rows, update, write_folder
@@ -66,6 +68,42 @@ def test_earlier_loads_can_be_skipped(spark, tmp_path, job):
     assert values(job(spark, data_dir, since=date(2025, 3, 2)), ORDER) == ["second day"]
 
 
+@pytest.mark.parametrize("job", [jobs.append_new_orders, jobs.upsert_order_updates])
+def test_reports_views_and_customers_see_the_loads(spark, awkward_dir, tmp_path, job):
+    inputs = {name: read_rows(awkward_dir, name) for name in ("order_lines", "order_updates")}
+    folder, database = write_folder(tmp_path / "live", **inputs), f"after_{job.__name__}"
+    monthly_revenue_mix(spark, folder, database)
+    loaded = job(spark, folder, folder, database=database).toArrow().to_pylist()
+    rebuilt = write_folder(tmp_path / "rebuilt", order_lines=loaded)
+
+    view = spark.newSession().table(f"{database}.monthly_revenue_mix")
+    for report in (view, monthly_revenue_mix(spark, folder)):
+        assert_matches_sql(report, "monthly_revenue_mix", rebuilt)
+    assert_matches_sql(master_customer(spark, folder), "master_customer", rebuilt)
+
+
+def test_readings_of_the_views_survive_a_stop(spark, awkward_dir, tmp_path):
+    with stop_before_commit("report_readings", number=3):
+        jobs.live_report_views(spark, awkward_dir, str(tmp_path))
+    readings = jobs.live_report_views(spark, awkward_dir, str(tmp_path))
+    assert_matches_sql(readings, "live_report_views", awkward_dir)
+
+
+def test_bad_versions_stay_out_of_the_accepted_orders(spark, tmp_path):
+    lines = [line(order="mended", gross=-1.0), line(order="spoilt"), line(order="bad", rate=None)]
+    updates = [update(1, 0, order="mended"), update(1, 0, order="spoilt", gross=99.0)]
+    data_dir = write_folder(tmp_path, order_lines=lines, order_updates=updates)
+    for _ in range(2):
+        held = jobs.quarantine_bad_orders(spark, data_dir, data_dir)
+        assert values(held, ORDER, "broken_rules", "outcome", "accepted_gross") == [
+            ("bad", "F02", "missing", None),
+            ("mended", "F06,F08,F10", "superseded", 10.0),
+            ("spoilt", "F06", "fell_back", 10.0),
+        ]
+        accepted = Warehouse(spark, data_dir).table("orders_accepted").read()
+        assert values(accepted, ORDER, GROSS) == [("mended", 10.0), ("spoilt", 10.0)]
+
+
 def test_loads_can_be_merged_newest_first(spark, awkward_dir, tmp_path):
     table = Warehouse(spark, tmp_path).table("orders", [ORDER])
     table.replace(merges.mergeable(read_order_lines(spark, awkward_dir)))

@@ -3,11 +3,12 @@
 import re
 from collections.abc import Iterator
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
 from ordermill import registry
-from ordermill.operators import joins, merges
+from ordermill.operators import joins, merges, quality
 from ordermill.schema import DATE, GROSS, MARGIN, ORDER, PLATFORM, RATE, STATUS, USER
 from ordermill.sources.inputs import read_order_lines, read_updates
 from ordermill.sources.tables import Warehouse
@@ -95,6 +96,18 @@ def test_no_window_runs_over_single_lines(large_scale, small_dir, name):
         assert any(is_a(node, r"\w*Aggregate") for node in below(window))
 
 
+def test_the_dashboard_reads_only_a_narrow_spill(large_scale, small_dir):
+    paths = JOBS["quality_dashboard"](large_scale, small_dir).inputFiles()
+    assert paths and not any(small_dir in path for path in paths)
+    assert set(pq.read_schema(paths[0]).names) - set(quality.CHECK_NAMES) == {ORDER, USER, DATE}
+
+
+def test_a_long_ranking_is_cut_in_slices_first(large_scale, medium_dir):
+    long = JOBS["top_customers_by_country"](large_scale, medium_dir, top=1001)
+    assert len(nodes(long, "Window")) == 2
+    assert_matches_sql(long.where("position <= 10"), "top_customers_by_country", medium_dir)
+
+
 def test_a_merge_does_not_shuffle_the_stored_table(large_scale, small_dir, tmp_path):
     table = Warehouse(large_scale, tmp_path).table("orders", key=[ORDER], bucket_by=[ORDER])
     table.replace(merges.mergeable(read_order_lines(large_scale, small_dir)))
@@ -109,7 +122,8 @@ def test_a_merge_does_not_shuffle_the_stored_table(large_scale, small_dir, tmp_p
             carries_whole_table(children.apply(index)) for index in range(children.size())
         )
 
-    for result in (table.read(), merges.newer_lines(table.read(), updates)):
+    named = table.read(matching=updates.select(ORDER))
+    for result in (table.read(), *(merges.newer_lines(s, updates) for s in (table.read(), named))):
         assert nodes(result, r"Scan parquet .*buckets.*")
         assert not any(map(carries_whole_table, nodes(result, "Exchange")))
 

@@ -1,5 +1,6 @@
 """The cleaning rules on a few rows each, and the stored chain with its recovery."""
 
+import shutil
 from datetime import date
 
 import pyarrow.parquet as pq
@@ -15,6 +16,7 @@ from ordermill.sources.inputs import MissingColumns, read_cities
 from ordermill.sources.tables import Warehouse
 from tests.builders import arrow_table, feed_row, frame, write_folder
 from tests.compare import assert_matches_sql, values
+from tests.faults import stop_before_commit
 
 
 @pytest.fixture
@@ -94,9 +96,10 @@ def test_feed_columns_are_matched_by_name_and_must_all_be_there(spark, tmp_path)
         jobs.raw_union(spark, data_dir)
 
 
-def test_a_folder_without_a_city_list_uses_the_starter_list(spark, tmp_path):
+def test_a_folder_without_a_city_list_uses_the_starter_list_and_warns(spark, tmp_path, caplog):
     cities = dict(values(read_cities(spark, str(tmp_path)), "city", "country"))
     assert len(cities) == 22 and cities["Lyon"] == "FR"
+    assert "only 22 starter cities" in caplog.text
 
 
 def test_the_chain_resumes_and_reruns(spark, awkward_dir, tmp_path):
@@ -128,6 +131,57 @@ def test_the_chain_resumes_and_reruns(spark, awkward_dir, tmp_path):
     assert_matches_sql(warehouse.table(chain.QUALITY_LOG).read(), "quality_log", awkward_dir)
 
 
+@pytest.fixture(scope="module")
+def earlier_warehouse(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("earlier")
+    feeds = write_folder(folder / "feeds", orders_historical=[feed_row(order="old")])
+    jobs.publish_orders(spark, feeds, str(folder / "warehouse"))
+    return folder / "warehouse"
+
+
+@pytest.mark.parametrize("step", range(len(chain.STAGES)))
+def test_a_run_over_changed_feeds_can_stop_in_any_step(spark, earlier_warehouse, tmp_path, step):
+    output = str(shutil.copytree(earlier_warehouse, tmp_path / "warehouse"))
+    rows = [feed_row(order=order) for order in "abb"]
+    feeds, warehouse = write_folder(tmp_path, orders_historical=rows), Warehouse(spark, output)
+
+    def orders_and_log():
+        return [values(warehouse.table(name).read(), ORDER) for name in ("orders", "quality_log")]
+
+    with stop_before_commit(chain.STAGES[step].table, number=2):
+        jobs.publish_orders(spark, feeds, output)
+    assert orders_and_log() == [["old"], ["old"]]
+    resumed = jobs.publish_orders(spark, feeds, output, resume=True)
+    assert_matches_sql(resumed, "publish_orders", feeds)
+    assert orders_and_log() == [["a", "b"], ["a", "b"]]
+    assert StagingChain(feeds, warehouse).completed_runs() == [2] * step + [3] * (6 - step)
+
+
+@pytest.mark.parametrize(
+    ("job", "step", "result"),
+    [(jobs.raw_union, 1, "typed_orders"), (jobs.country_backfill, 4, "deduped_orders")],
+)
+def test_a_step_can_follow_a_single_stage_job(spark, awkward_dir, tmp_path, job, step, result):
+    job(spark, awkward_dir, str(tmp_path))
+    with pytest.raises(StageNotReady):
+        jobs.run_staging_step(spark, awkward_dir, str(tmp_path), step + 1)
+    built = jobs.run_staging_step(spark, awkward_dir, str(tmp_path), step)
+    assert_matches_sql(built, result, awkward_dir)
+
+
+def test_a_new_feed_can_change_the_country_of_a_published_order(spark, tmp_path):
+    data_dir = write_folder(
+        tmp_path,
+        orders_historical=[feed_row(order="gap", country=None), feed_row(order="same")],
+        orders_2024_2025=[feed_row(order="new", country="FR", day="2025-02-01")],
+    )
+    changes = jobs.release_change_log(spark, data_dir)
+    assert values(changes, ORDER, "changed_columns", "old_country", "new_country") == [
+        ("gap", COUNTRY, "US", "FR"),
+        ("new", None, None, "FR"),
+    ]
+
+
 def test_a_stage_that_loses_rows_is_not_committed(spark, awkward_dir, tmp_path, monkeypatch):
     cast_types = staging.cast_types
     monkeypatch.setattr(staging, "cast_types", lambda raw: cast_types(raw).dropna())

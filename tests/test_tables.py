@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordermill.operators.validation import ValidationError, validate
-from ordermill.sources import tables
+from ordermill.sources import files, tables
 from ordermill.sources.tables import Warehouse
 from ordermill.sources.workspace import shared_folder
 from tests.compare import values
@@ -42,9 +42,9 @@ def test_a_reader_keeps_its_table_while_it_is_replaced(rows, reopen):
     assert (values(earlier, "v"), values(reopen().read(), "v")) == ([1], [2])
 
 
-@pytest.mark.parametrize("pending", [2, tables.MAX_PENDING_UPSERTS])
+@pytest.mark.parametrize("pending", [2, tables.MAX_PARTS])
 def test_upserts_insert_replace_and_delete(rows, reopen, monkeypatch, pending):
-    monkeypatch.setattr(tables, "MAX_PENDING_UPSERTS", pending)
+    monkeypatch.setattr(tables, "MAX_PARTS", pending)
     reopen("k").replace(rows("('a', 1), ('b', 1), ('c', 1), (NULL, 1)"))
     reopen("k").upsert(rows("('a', 2), ('d', 2), (NULL, 2)"), deleted=rows("('b', 0), ('c', 0)"))
     reopen("k").upsert(rows("('a', NULL), ('c', 3)"), deleted=rows("('d', 0)"), label="load-2")
@@ -69,6 +69,46 @@ def test_a_bucketed_table_takes_upserts_and_can_be_compacted(spark, rows, tmp_pa
     assert reopen().read().isEmpty()
 
 
+@pytest.mark.parametrize("key", [["k"], []])
+def test_a_hundred_small_batches_neither_pile_up_nor_rewrite_the_table(
+    spark, rows, tmp_path, monkeypatch, key
+):
+    def reopen():
+        return Warehouse(spark, tmp_path).table("t", key, bucket_by=["k"])
+
+    table = reopen()
+    table.replace(spark.range(100_000).selectExpr("string(id) AS k", "hash(id) AS v"))
+    (snapshot,) = table.commits()
+    for batch in range(100):
+        if key:
+            table.upsert(rows(f"('new{batch % 7}', {batch})"), deleted=rows(f"({batch}, 0)"))
+        else:
+            table.append(rows(f"('new{batch}', {batch})"))
+        assert table.commits()[0] == snapshot and len(table.commits()) <= tables.MAX_PARTS
+
+    listings, list_names = [], files.list_names
+    monkeypatch.setattr(files, "list_names", lambda *at: listings.append(at) or list_names(*at))
+    stored = reopen().read()
+    assert sum(len(list_names(*at)) for at in listings) <= 2 * tables.MAX_PARTS
+    assert values(stored.where("k LIKE 'new%'"), "v") == list(range(93 if key else 0, 100))
+    assert stored.count() == (100_000 - 100 + 7 if key else 100_100)
+
+
+def test_reading_matching_keys_sees_their_last_change(rows, reopen):
+    reopen("k").replace(rows("('a', 1), ('b', 1), ('c', 1), ('d', 1)"))
+    reopen("k").upsert(rows("('a', 2), ('e', 2)"), deleted=rows("('b', 0)"))
+    reopen("k").upsert(rows("('a', 3)"))
+    wanted = rows("('a', 0), ('b', 0), ('c', 0), ('z', 0)").select("k")
+    assert values(reopen("k").read(wanted), "k", "v") == [("a", 3), ("c", 1)]
+
+
+def test_a_marker_folder_without_its_marker_counts_for_nothing(rows, reopen, tmp_path):
+    reopen().replace(rows("('a', 1)"))
+    (tmp_path / "odd, name/t/_commits/00000002").mkdir()
+    reopen().append(rows("('b', 2)"))
+    assert values(reopen().read(), "k") == ["a", "b"]
+
+
 def test_upserts_cannot_be_read_without_their_key(rows, reopen):
     reopen("k").upsert(rows("('a', 1)"))
     with pytest.raises(ValueError, match="open it with its key"):
