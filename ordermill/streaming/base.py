@@ -2,35 +2,44 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ordermill.session import is_local
+from ordermill.schema import DELIVERY
+from ordermill.session import STATE_SETTINGS, is_local
 from ordermill.sources.tables import Table, Warehouse
 from ordermill.streaming.sources import BATCHES, FolderStreams
 
 Write = tuple[Table, Callable[[DataFrame], DataFrame]]
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
+# A flood of one key is spread over this many tasks.
+SALTS = 16
+
+_starting = Lock()
 
 
 @contextmanager
-def _partitions_to_suit(spark: SparkSession) -> Iterator[None]:
-    """Give streams started in the block one partition per core, if local and not told otherwise.
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Give streams started in the block their state settings, where the session has none.
 
-    Spark cannot merge the partitions of stream state, and each of its default 200 writes its own
-    files in every batch, which on one machine takes far longer than the work.
+    A local session also gets one partition per core. Spark cannot merge the partitions of stream
+    state, and on one machine the files of its default 200 take far longer than the work.
     """
-    if not is_local(spark) or spark.conf.get(_PARTITIONS, None):
-        yield
-        return
-    spark.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_PARTITIONS)
+    defaults = dict(STATE_SETTINGS)
+    if is_local(spark):
+        defaults["spark.sql.shuffle.partitions"] = spark.sparkContext.defaultParallelism
+    with _starting:
+        unset = [name for name in defaults if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, defaults[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
 
 
 class StreamJob:
@@ -45,6 +54,7 @@ class StreamJob:
     name: str
     key: Sequence[str] = ()
     bucket_by: Sequence[str] = ()
+    output_mode = "update"
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
@@ -80,12 +90,12 @@ class StreamJob:
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (
             self.transform(stream)
-            .writeStream.outputMode("update")
+            .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(self._store)
             .trigger(**trigger)
         )
-        with _partitions_to_suit(stream.sparkSession):
+        with _stream_defaults(stream.sparkSession):
             return writer.start()
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
@@ -110,3 +120,12 @@ def mark_first_sight(stream: DataFrame, keys: Sequence[str], *aggregates: Column
     is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
     timed = stream.withColumn("batch_time", F.current_timestamp())
     return timed.groupBy(*keys).agg(is_new, *aggregates)
+
+
+def first_sights(updates: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each combination of ``keys`` once, in a form that aggregations and joins may follow.
+
+    Copies are first thinned out in salted groups, so that a flood of them does not reach one task.
+    """
+    salted = updates.select(*keys, F.pmod(F.hash(DELIVERY), SALTS).alias("salt"))
+    return salted.dropDuplicates().drop("salt").dropDuplicates()

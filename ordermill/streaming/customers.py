@@ -1,17 +1,16 @@
 """Streams about customers: their recent activity, and the lifecycle labels of their new orders."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.lifecycle import order_type
-from ordermill.functions.money import or_zero
 from ordermill.operators.joins import lookup_join, missing_from
 from ordermill.operators.lifecycle import customer_lines, day_openers, with_previous_date
 from ordermill.operators.merges import VERSION, is_older_than_stored, keyed, with_stored_line
 from ordermill.schema import CHANGED_AT, DATE, ORDER, PARENT, PLATFORM, REFUNDED, STATUS, USER
 from ordermill.sources.tables import Warehouse
 from ordermill.sources.workspace import checkpointed
-from ordermill.streaming.base import StreamJob, Write, mark_first_sight
+from ordermill.streaming.base import StreamJob, Write, first_sights
 
 # What each distinct count counts.
 _COUNTED = {
@@ -19,59 +18,35 @@ _COUNTED = {
     "sessions": PARENT,
     "refunded_orders": f"CASE WHEN {STATUS} = '{REFUNDED}' THEN {ORDER} END",
 }
-_PROFILE = "profile"
 
 
 class CustomerActivity(StreamJob):
-    """Keeps each customer's dates, distinct counts and latest platform.
+    """Keeps each customer's dates, distinct counts and latest platform, all in Spark's state.
 
     A customer's orders and sessions are not held as sets, which a reseller would blow up. Each is
-    a state row of its own that adds one to the stored count when it is first seen; one more row
-    per customer carries the dates and the platform.
+    a state row of its own that adds one to the customer's count when it is first seen.
     """
 
     name = "customer_activity"
     key = bucket_by = (USER,)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        kinds = _COUNTED | {_PROFILE: "''"}
-        pairs = ", ".join(f"'{kind}', {value}" for kind, value in kinds.items())
-        facts = (
-            keyed(stream)
-            .where(F.col(USER).isNotNull())
-            .selectExpr("*", f"stack({len(kinds)}, {pairs}) AS (kind, value)")
-            .where(F.col("value").isNotNull())
-        )
-
-        def of_profile(value: Column) -> Column:
-            return F.when(F.col("kind") == _PROFILE, value)
-
+        updates = keyed(stream).where(F.col(USER).isNotNull())
+        pairs = ", ".join(f"'{kind}', {value}" for kind, value in _COUNTED.items())
+        facts = updates.selectExpr("*", f"stack({len(_COUNTED)}, {pairs}) AS (kind, value)")
+        new_facts = first_sights(facts.dropna(subset="value"), [USER, "kind", "value"])
         platform = F.when(F.col(PLATFORM).isNotNull(), F.struct(*VERSION, PLATFORM))
-        return mark_first_sight(
-            facts,
-            [USER, "kind", "value"],
-            F.min(of_profile(F.col(DATE))).alias("first_order_date"),
-            F.max(of_profile(F.col(DATE))).alias("last_order_date"),
-            F.max(of_profile(F.col(CHANGED_AT))).alias("last_changed_at"),
-            F.max(of_profile(platform))[PLATFORM].alias("last_platform"),
-        )
-
-    def digest(self, batch: DataFrame) -> DataFrame:
-        """Each customer of the batch with their current profile and the gains in their counts."""
-        gains = batch.groupBy(USER).agg(
-            *(F.max(name).alias(name) for name in ("first_order_date", "last_order_date")),
-            *(F.count_if(F.col("is_new") & (F.col("kind") == n)).alias(n) for n in _COUNTED),
-            *(F.max(name).alias(name) for name in ("last_changed_at", "last_platform")),
+        return (
+            updates.unionByName(new_facts, allowMissingColumns=True)
+            .groupBy(USER)
+            .agg(
+                F.min(DATE).alias("first_order_date"),
+                F.max(DATE).alias("last_order_date"),
+                *(F.count_if(F.col("kind") == kind).alias(kind) for kind in _COUNTED),
+                F.max(CHANGED_AT).alias("last_changed_at"),
+                F.max(platform)[PLATFORM].alias("last_platform"),
+            )
         )
-        return checkpointed(gains)
-
-    def writes(self) -> list[Write]:
-        return [(self.table, self._with_stored_counts)]
-
-    def _with_stored_counts(self, gains: DataFrame) -> DataFrame:
-        counts = {name: F.col(name) + or_zero(f"stored.{name}") for name in _COUNTED}
-        stored = self.table.read_or_empty(gains)
-        return with_stored_line(gains, stored, key=USER).withColumns(counts).drop("stored")
 
 
 class OrderLabels(StreamJob):
@@ -99,7 +74,8 @@ class OrderLabels(StreamJob):
         firsts = missing_from(arrived, self.stored_ids, [ORDER]).selectExpr(
             ORDER, "first.*", "date(NULL) AS prev_order_date", "string(NULL) AS order_type"
         )
-        compared = with_stored_line(firsts, self.table.read_or_empty(firsts))
+        stored = self.table.read_or_empty(firsts, matching=arrived.select(ORDER))
+        compared = with_stored_line(firsts, stored)
         return checkpointed(compared.where(F.col("stored").isNull() | is_older_than_stored()))
 
     def writes(self) -> list[Write]:

@@ -100,8 +100,8 @@ def stream_order_lifecycle(
 
     One row per order that the stored table lacks, placed by the user and date of its first version.
     """
-    job = OrderLabels(Warehouse(spark, output_dir), read_order_lines(spark, data_dir))
-    return job.run(data_dir, batches, every)
+    stored = read_order_lines(spark, data_dir, with_loads=False)
+    return OrderLabels(Warehouse(spark, output_dir), stored).run(data_dir, batches, every)
 
 
 def stream_quality_monitor(

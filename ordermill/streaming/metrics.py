@@ -40,7 +40,7 @@ class DailyBookings(StreamJob):
         figures = (F.lit(1), or_zero(is_refund().cast("int")), *map(line_money, (GROSS, MARGIN)))
         valued = batch.withColumns(dict(zip(_FIGURES, figures)))
         entries = latest_versions(valued, values=(*self.key, *_FIGURES))
-        stored = self.ledger.read_or_empty(entries)
+        stored = self.ledger.read_or_empty(entries, matching=entries.select(ORDER))
         return checkpointed(with_stored_line(entries, stored).where(is_newer_than_stored()))
 
     def writes(self) -> list[Write]:

@@ -22,13 +22,15 @@ from ordermill.schema import (
     STATUS,
 )
 from ordermill.sources.tables import Warehouse
-from ordermill.sources.workspace import checkpointed
-from ordermill.streaming.base import StreamJob, Write, mark_first_sight
+from ordermill.streaming.base import StreamJob, Write, first_sights, mark_first_sight
 from ordermill.streaming.sources import FolderStreams
 
 OPEN_STATUS = "unredeemed"
 QUICK_REFUND_DAYS = 14
 
+# Each refund is kept once for each salt, so these are few.
+PAIR_SALTS = 8
+
 
 class CleanOrders(StreamJob):
     """Casts and standardises tagged feed rows; those without an id or a date go to quarantine."""
@@ -93,54 +95,34 @@ class CurrentOrders(StreamJob):
 class QuickRefunds(StreamJob):
     """Pairs each refund with the openings of its voucher in the two weeks before.
 
-    A pair is written by the batch that brings the second of its two events, whichever that is.
+    Both kinds of event wait in the state of a stream-to-stream join, so a pair is written by the
+    batch that brings its second event, whichever that is, and no batch reads the history.
     """
 
     name = "quick_refunds"
+    output_mode = "append"
 
-    def __init__(self, warehouse: Warehouse):
-        super().__init__(warehouse)
-        self.events = warehouse.table("voucher_events")
-
-    def digest(self, batch: DataFrame) -> DataFrame:
-        """The batch's unseen events (``is_new``) with the stored ones of the same orders."""
-        event = [ORDER, STATUS, CHANGED_AT]
-        arrived = keyed(batch).where(F.col(STATUS).isin(OPEN_STATUS, REFUNDED)).select(*event)
-        orders = arrived.select(ORDER).distinct()
-        known = lookup_join(self.events.read_or_empty(arrived), orders, [ORDER], event, "left_semi")
-        unseen = arrived.distinct().join(known, event, "left_anti")
-        return checkpointed(
-            unseen.withColumn("is_new", F.lit(True)).unionByName(
-                known.withColumn("is_new", F.lit(False))
-            )
+    def transform(self, stream: DataFrame) -> DataFrame:
+        def events(status: str, name: str) -> DataFrame:
+            updates = keyed(stream).where(F.col(STATUS) == status)
+            return first_sights(updates, [ORDER, CHANGED_AT]).withColumnRenamed(CHANGED_AT, name)
+
+        # The fortnight and the salt keep a busy order from comparing all its events in one task.
+        fortnight = QUICK_REFUND_DAYS * 24 * MICROS_PER_HOUR
+        opened, refunded = F.unix_micros("opened_at"), F.unix_micros("refunded_at")
+        openings = events(OPEN_STATUS, "opened_at").withColumns(
+            {"fortnight": F.floor(opened / fortnight), "salt": F.pmod(F.hash(opened), PAIR_SALTS)}
         )
-
-    def writes(self) -> list[Write]:
-        # Events go last: until they are stored, a repeated batch finds the same ones new.
-        return [
-            (self.table, self._new_pairs),
-            (self.events, lambda events: events.where("is_new").drop("is_new")),
-        ]
-
-    @staticmethod
-    def _new_pairs(events: DataFrame) -> DataFrame:
-        def side(status: str, name: str, day: Column) -> DataFrame:
-            return events.where(F.col(STATUS) == status).select(
-                ORDER,
-                day.alias("day"),
-                F.col(CHANGED_AT).alias(f"{name}_at"),
-                F.col("is_new").alias(f"newly_{name}"),
-            )
-
-        # Joining by day keeps an order with a long history from comparing all of it.
-        day = F.floor(F.unix_micros(CHANGED_AT) / (24 * MICROS_PER_HOUR))
-        refunds = side(REFUNDED, "refunded", F.explode(F.sequence(day - QUICK_REFUND_DAYS, day)))
-        wait = F.unix_micros("refunded_at") - F.unix_micros("opened_at")
+        reach = (F.floor(refunded / fortnight) - back for back in (0, 1))
+        refunds = (
+            events(REFUNDED, "refunded_at")
+            .withColumn("fortnight", F.explode(F.array(*reach)))
+            .withColumn("salt", F.explode(F.lit(list(range(PAIR_SALTS)))))
+        )
+        wait = refunded - opened
         return (
-            side(OPEN_STATUS, "opened", day)
-            .join(refunds, [ORDER, "day"])
-            .where(F.col("newly_opened") | F.col("newly_refunded"))
-            .where(wait.between(0, QUICK_REFUND_DAYS * 24 * MICROS_PER_HOUR))
+            openings.join(refunds, [ORDER, "fortnight", "salt"])
+            .where(wait.between(0, fortnight))
             .withColumn("hours_to_refund", wait / MICROS_PER_HOUR)
             .select(ORDER, "opened_at", "refunded_at", "hours_to_refund")
         )

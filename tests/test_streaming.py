@@ -6,7 +6,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from ordermill.schema import DATE, ORDER
-from ordermill.sources.tables import Warehouse
+from ordermill.session import STATE_SETTINGS
+from ordermill.sources.tables import Table, Warehouse
 from ordermill.streaming import jobs
 from ordermill.streaming.customers import OrderLabels
 from ordermill.streaming.metrics import DailyBookings, LoadQuality
@@ -127,6 +128,23 @@ def test_local_state_has_one_partition_per_core_unless_set(spark, tmp_path, sett
     assert session.conf.get(name, None) == setting
 
 
+def test_state_is_kept_off_the_heap_in_any_session(spark, tmp_path):
+    session = spark.newSession()
+    for name in STATE_SETTINGS:
+        session.conf.unset(name)
+    data_dir = write_folder(tmp_path / "data", order_updates=[update(1, 0)])
+    jobs.stream_quality_monitor(session, data_dir, str(tmp_path))
+    assert list(tmp_path.glob("streams/load_quality/checkpoint/state/0/*/*.changelog"))
+
+
+@pytest.mark.parametrize("job", [jobs.stream_customer_activity, jobs.stream_refund_matching])
+def test_batches_do_not_read_the_stored_table(spark, awkward_dir, monkeypatch, job):
+    reads, read = [], Table.read
+    monkeypatch.setattr(Table, "read", lambda table: reads.append(table) or read(table))
+    job(spark, awkward_dir)
+    assert len(reads) == 1
+
+
 def test_feeds_that_are_folders_are_streamed_in_place(spark, awkward_dir, tmp_path):
     for table in ("orders_historical", "orders_2024_2025", "city_countries"):
         rows = spark.read.parquet(f"{awkward_dir}/{table}.parquet")
