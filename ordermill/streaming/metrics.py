@@ -9,11 +9,21 @@ from ordermill.functions.money_rules import breaks_any
 from ordermill.functions.text import is_filled
 from ordermill.operators.calendar import MICROS_PER_HOUR, SECONDS_PER_HOUR
 from ordermill.operators.joins import null_safe_join
-from ordermill.operators.merges import is_newer_than_stored, latest_versions, with_stored_line
-from ordermill.schema import CHANGED_AT, COUNTRY, DATE, GROSS, LOADED_AT, MARGIN, ORDER, USER
-from ordermill.sources.tables import Warehouse
+from ordermill.schema import (
+    CHANGED_AT,
+    COUNTRY,
+    DATE,
+    GROSS,
+    LOADED_AT,
+    MARGIN,
+    ORDER,
+    RATE,
+    STATUS,
+    USER,
+)
 from ordermill.sources.workspace import checkpointed
 from ordermill.streaming.base import StreamJob, Write
+from ordermill.streaming.ledger import signed_entries
 
 LATE_AFTER_HOURS = 24
 
@@ -24,36 +34,32 @@ _FIGURES = (*_COUNTS, *_AMOUNTS)
 class DailyBookings(StreamJob):
     """Keeps bookings per day and country, counting each order once, by its latest version.
 
-    A ledger remembers what every order contributes. A newer version withdraws that entry and adds
-    its own, so only the days that a batch touches are written.
+    Spark's state remembers what every order contributes. A newer version withdraws that entry and
+    adds its own, so a batch looks at no other order and writes only the days that it touches.
     """
 
     name = "daily_bookings"
     key = (DATE, COUNTRY)
 
-    def __init__(self, warehouse: Warehouse):
-        super().__init__(warehouse)
-        self.ledger = warehouse.table("daily_bookings_ledger", key=[ORDER], bucket_by=[ORDER])
+    def transform(self, stream: DataFrame) -> DataFrame:
+        day, sign = F.unix_date(DATE).alias("day"), F.col("sign")
+        return signed_entries(stream, day, COUNTRY, STATUS, RATE, GROSS, MARGIN).select(
+            F.date_from_unix_date("day").alias(DATE),
+            COUNTRY,
+            sign.alias("orders"),
+            F.when(is_refund(), sign).otherwise(0).alias("refunds"),
+            signed(line_money(GROSS), sign).alias("gross"),
+            signed(line_money(MARGIN), sign).alias("margin"),
+        )
 
     def digest(self, batch: DataFrame) -> DataFrame:
-        """The new ledger entries, each with the ``stored`` one that it replaces."""
-        figures = (F.lit(1), or_zero(is_refund().cast("int")), *map(line_money, (GROSS, MARGIN)))
-        valued = batch.withColumns(dict(zip(_FIGURES, figures)))
-        entries = latest_versions(valued, values=(*self.key, *_FIGURES))
-        stored = self.ledger.read_or_empty(entries, matching=entries.select(ORDER))
-        return checkpointed(with_stored_line(entries, stored).where(is_newer_than_stored()))
+        """What the batch changes in each day and country."""
+        return checkpointed(self._summed(batch))
 
     def writes(self) -> list[Write]:
-        # The ledger goes last: until it is stored, a repeated batch works out the same entries.
-        return [(self.table, self._new_totals), (self.ledger, lambda new: new.drop("stored"))]
-
-    def _new_totals(self, entries: DataFrame) -> DataFrame:
-        withdrawn = entries.where(F.col("stored").isNotNull()).select(
-            *(f"stored.{name}" for name in self.key),
-            *((-F.col(f"stored.{name}")).alias(name) for name in _COUNTS),
-            *(signed(f"stored.{name}", F.lit(-1)).alias(name) for name in _AMOUNTS),
-        )
-        movements = self._summed(entries.select(*self.key, *_FIGURES).unionByName(withdrawn))
+        return [(self.table, self._new_totals)]
+
+    def _new_totals(self, movements: DataFrame) -> DataFrame:
         stored = self.table.read_or_empty(movements).select(*self.key, *_FIGURES)
         earlier = null_safe_join(stored, movements.select(*self.key), self.key, "left_semi")
         return self._summed(movements.unionByName(earlier)).withColumns(
