@@ -17,6 +17,7 @@ from ordermill.schema import (
     GROSS,
     INCREMENTAL,
     LOADED_AT,
+    NUMBERS,
     ORDER,
     ORDER_COLUMNS,
     PUBLISHED_COLUMNS,
@@ -36,11 +37,9 @@ def keyed(updates: DataFrame) -> DataFrame:
     return updates.where(F.col(ORDER).isNotNull())
 
 
-def latest_versions(
-    updates: DataFrame, *aggregates: Column, values: tuple[str, ...] = LINE_VALUES
-) -> DataFrame:
-    """The ``values`` of each order's latest update, by change time and then delivery."""
-    latest = F.max(F.struct(*VERSION, *values)).alias("latest")
+def latest_versions(updates: DataFrame, *aggregates: Column) -> DataFrame:
+    """Each order's latest update, by change time and then delivery."""
+    latest = F.max(F.struct(*VERSION, *LINE_VALUES)).alias("latest")
     orders = keyed(updates).groupBy(ORDER).agg(latest, *aggregates)
     return orders.select("*", "latest.*").drop("latest")
 
@@ -96,28 +95,36 @@ def load_completeness(stored: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
+def _values_digest() -> Column:
+    """16 bytes that are equal where all values of two lines are. Adding 0 turns -0.0 into 0.0."""
+    values = ((F.col(name) + 0.0).alias(name) if name in NUMBERS else name for name in LINE_VALUES)
+    return F.unhex(F.md5(F.to_json(F.struct(*values))))
+
+
 def mergeable(orders: DataFrame) -> DataFrame:
-    """The order table with the bookkeeping of merges: a line's version and its original values."""
+    """The order table with what merges need: a line's version and its original values' digest."""
     return orders.select(
         *PUBLISHED_COLUMNS,
         F.lit(None).cast("timestamp").alias(CHANGED_AT),
         F.lit(None).cast("long").alias(DELIVERY),
-        F.when(F.lit(False), F.struct(*LINE_VALUES)).alias("original"),
+        _values_digest().alias("original"),
     )
 
 
 def newer_lines(stored: DataFrame, updates: DataFrame) -> DataFrame:
-    """The rows to upsert into a :func:`mergeable` table. An older version never wins."""
-    was_untouched = F.col("stored").isNotNull() & F.col(f"stored.{CHANGED_AT}").isNull()
-    original = F.when(was_untouched, _stored(LINE_VALUES)).otherwise(F.col("stored.original"))
+    """The rows to upsert into a :func:`mergeable` table. An older version never wins.
+
+    None of the stored order values is read.
+    """
+    bookkeeping = stored.select(ORDER, SOURCE, *VERSION, "original")
     return (
-        with_stored_line(latest_versions(updates), stored)
+        with_stored_line(latest_versions(updates), bookkeeping)
         .where(is_newer_than_stored())
         .select(
             *ORDER_COLUMNS,
             F.coalesce(f"stored.{SOURCE}", F.lit(INCREMENTAL)).alias(SOURCE),
             *VERSION,
-            original.alias("original"),
+            "stored.original",
         )
     )
 
@@ -127,7 +134,7 @@ def with_merge_action(merged: DataFrame) -> DataFrame:
     action = (
         F.when(F.col(CHANGED_AT).isNull(), "unchanged")
         .when(F.col("original").isNull(), "inserted")
-        .when(F.col("original") == F.struct(*LINE_VALUES), "unchanged")
+        .when(F.col("original") == _values_digest(), "unchanged")
         .otherwise("updated")
     )
     return merged.select(*PUBLISHED_COLUMNS, action.alias("merge_action"))

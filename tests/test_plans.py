@@ -126,6 +126,8 @@ def test_a_merge_does_not_shuffle_the_stored_table(large_scale, small_dir, tmp_p
     for result in (table.read(), *(merges.newer_lines(s, updates) for s in (table.read(), named))):
         assert nodes(result, r"Scan parquet .*buckets.*")
         assert not any(map(carries_whole_table, nodes(result, "Exchange")))
+    for scan in nodes(merges.newer_lines(named, updates), r"Scan parquet .*buckets.*"):
+        assert not set(scan.requiredSchema().fieldNames()) & set(merges.LINE_VALUES)
 
 
 @pytest.mark.parametrize(
