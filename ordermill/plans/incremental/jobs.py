@@ -3,8 +3,8 @@
 A job stores its starting table on first use of an output folder and afterwards writes only the
 rows that a batch of loads changes. The order tables are bucketed by order id, so a merge shuffles
 the load and leaves the table where it is. ``since`` spares a scheduled run the loads of earlier
-days. Report and customer jobs that are given the output folder read the loaded orders, and so do the
-report views in ``database``.
+days. Report and customer jobs that are given the output folder read the loaded orders, and so do
+the report views in ``database``.
 """
 
 from collections.abc import Callable

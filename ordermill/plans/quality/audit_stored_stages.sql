@@ -9,7 +9,8 @@ counts AS (
            CASE WHEN check_id = 'S1' THEN (SELECT count(*) FROM orders_2024_2025)
                 WHEN check_id = 'S5' THEN (SELECT count(*) - count(DISTINCT order_uuid) FROM clean)
                 WHEN check_id = 'S7a' THEN (SELECT count(DISTINCT user_uuid) FROM order_lines)
-                WHEN check_id LIKE 'F%' THEN (SELECT count(*) FROM findings WHERE rule_id = check_id)
+                WHEN check_id LIKE 'F%'
+                    THEN (SELECT count(*) FROM findings WHERE rule_id = check_id)
                 ELSE violations END AS violations_after
     FROM {{quality_dashboard}}
 )

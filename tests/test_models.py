@@ -214,7 +214,7 @@ def test_uplift_recovers_a_planted_effect_despite_confounding(spark, tmp_path):
 
 
 def test_uplift_sees_repeat_purchases_however_rare(spark, tmp_path):
-    lines = [line(user=f"u{n}", day="2022-01-01", promo="HI" if n % 2 else None) for n in range(400)]
+    lines = [line(user=f"u{n}", day="2022-01-01", promo="A" if n % 2 else None) for n in range(400)]
     data_dir = write_folder(tmp_path, order_lines=[*lines, line(user="u1", day="2022-02-01")])
     repeat = jobs.promo_uplift(spark, data_dir).where("outcome = 'repeat_purchase'").first()
     assert repeat.adjusted_uplift == pytest.approx(1 / 200)
