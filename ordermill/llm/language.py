@@ -13,15 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.llm.frames import sample_texts, text_digest
-from ordermill.llm.runtime import (
-    Batches,
-    broadcast_arrays,
-    check_model_size,
-    per_text,
-    ship_package,
-    utf8,
-)
+from ordermill.llm.runtime import Batches, broadcast_arrays, check_model_size, per_text, utf8
 from ordermill.llm.text import SPACE, letters, run_starts
+from ordermill.sources.shipping import ship_package
 
 UNDETERMINED = "und"
 
@@ -37,6 +31,9 @@ _MULTIPLIER = 0x9E3779B1
 _MIN_CLUSTER_TEXTS = 10
 _MIN_CLUSTER_SHARE = 0.05
 
+# Unlike a mean, so low a quantile is hardly raised by a crowd of copies around their own centroid.
+_LOW_QUANTILE = 0.02
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -160,35 +157,36 @@ def _verdict(spark: SparkSession, model: LanguageModel) -> Column:
     return per_text(judge, "lang_pred string, score double, rejected boolean, band int", "text")
 
 
-def _usual_cosines(training: DataFrame, model: LanguageModel) -> np.ndarray:
-    """The mean cosine of all rightly classified training texts, by language and size band.
+def _low_cosines(training: DataFrame, model: LanguageModel) -> np.ndarray:
+    """The cosine that nearly all rightly classified training texts reach, by language and size.
 
     A short text holds few of its language's n-grams, so its cosine grows about with the root of
-    their number. Bands without texts are interpolated on that scale.
+    their number. Size bands without texts are interpolated on that scale.
     """
-    means = (
+    rounded = F.when(F.col("verdict.lang_pred") == F.col("label"), F.round("verdict.score", 3))
+    measured = (
         training.select("label", _verdict(training.sparkSession, model).alias("verdict"))
         .groupBy("label", "verdict.band")
-        .agg(F.expr("avg(verdict.score::decimal(10, 9)) FILTER (WHERE verdict.lang_pred = label)"))
+        .agg(F.percentile(rounded, _LOW_QUANTILE))
         .collect()
     )
     scale = np.append(0, 2 ** (np.arange(_SIZE_BANDS) / 4))
     known = {language: {0: 0.0} for language in model.languages}
-    for language, band, mean in sorted(row for row in means if row[2] and row[0] in known):
-        known[language][band + 1] = float(mean)
-    usual = [np.interp(scale[1:], scale[list(at)], list(at.values())) for at in known.values()]
-    return np.reshape(usual, model.floors.shape)
+    for language, band, low in sorted(row for row in measured if row[2] and row[0] in known):
+        known[language][band + 1] = low
+    lows = [np.interp(scale[1:], scale[list(at)], list(at.values())) for at in known.values()]
+    return np.reshape(lows, model.floors.shape)
 
 
 def fit_languages(
-    docs: DataFrame, clusters: int = 4, sample_per_language: int = 1000, tolerance: float = 0.5
+    docs: DataFrame, clusters: int = 4, sample_per_language: int = 1000, tolerance: float = 0.6
 ) -> LanguageModel:
     """Learn languages from the ``text`` and ``lang`` of documents; rows lacking either are unused.
 
     Up to ``clusters`` centroids are fitted on at most ``sample_per_language`` different texts of
     each language. Document frequencies and the rejection limits come from all rows: a text is
-    rejected if its cosine is under ``tolerance`` times what is usual for its language and size.
-    Without any usable row the model knows no language.
+    rejected if its cosine is under ``tolerance`` times what 98 in 100 texts of its language and
+    size reach. Without any usable row the model knows no language.
     """
     ship_package(docs.sparkSession)
     training = docs.select(F.col("lang").alias("label"), "text").dropna()
@@ -196,7 +194,7 @@ def fit_languages(
     labelled = training.select("label", text_digest()).distinct()
     sample = sample_texts(training, labelled, sample_per_language)
     model = _fit_centroids(sample, _inverse_document_frequencies(training), clusters)
-    return replace(model, floors=tolerance * _usual_cosines(training, model))
+    return replace(model, floors=tolerance * _low_cosines(training, model))
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:

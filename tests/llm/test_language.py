@@ -60,6 +60,14 @@ def test_unknown_languages_are_rejected_but_still_named(spark, model):
     assert all(row.rejected and row.lang_pred in ("aa", "bb") for row in judged)
 
 
+def test_a_crowd_of_near_copies_does_not_get_other_short_texts_rejected(spark):
+    syllables = " ".join(a + b for a in "bdfgklmnprstvz" for b in "aeiou")
+    ordinary = [prose(seed, 5, syllables) for seed in range(1, 300)]
+    crowd = [f"{prose(0, 5, syllables)} {number}" for number in range(3000)]
+    model = fit_languages(documents(spark, ({"lang": "aa", "text": t} for t in ordinary + crowd)))
+    assert drop_rejected(documents(spark, ordinary), model).count() >= 0.99 * len(ordinary)
+
+
 def test_the_model_does_not_depend_on_row_order_or_partitions(training, model):
     again = fit_languages(training.repartition(5, "text"))
     for name in ("idf", "centroids", "floors"):
