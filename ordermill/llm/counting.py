@@ -10,8 +10,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from ordermill.llm.runtime import Batches, ship_package
+from ordermill.llm.runtime import Batches
 from ordermill.llm.text import run_starts
+from ordermill.sources.shipping import ship_package
 
 _KEYS_AT_ONCE = 1 << 22
 

@@ -8,9 +8,7 @@ from pyspark.sql import functions as F
 
 from ordermill.llm.runtime import utf8
 from ordermill.operators.joins import lookup_join
-
-# Up to this rank, Spark applies a limit per window group before the shuffle.
-_PUSHED_RANK_LIMIT = 1000
+from ordermill.operators.ranking import PUSHED_RANK_LIMIT
 
 
 def with_lookup(rows: DataFrame, keys: Mapping[str, Column], lookup: DataFrame) -> DataFrame:
@@ -51,7 +49,7 @@ def sample_texts(docs: DataFrame, labelled: DataFrame, per_label: int) -> DataFr
     the number of labels. The least digests are taken, so reruns agree, and a text counts once
     however often it is copied. Only the chosen texts are shuffled.
     """
-    strata = ceil(per_label / _PUSHED_RANK_LIMIT)
+    strata = ceil(per_label / PUSHED_RANK_LIMIT)
     rank = F.row_number().over(Window.partitionBy("label", "stratum").orderBy("digest"))
     chosen = (
         labelled.withColumn("stratum", F.pmod("digest", F.lit(strata)))

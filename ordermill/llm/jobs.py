@@ -8,11 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.llm.embedding_dedup import link_embeddings
+from ordermill.llm.fingerprints import SCALE, fingerprint_documents
 from ordermill.llm.language import fit_languages, identify_language
 from ordermill.llm.language_model import fit_ngram_model, score_documents
 from ordermill.llm.mixing import document_sizes, plan_mix, weights_in_turn, with_copies
 from ordermill.llm.packing import pack_documents
 from ordermill.llm.simhash import near_duplicate_groups
+from ordermill.llm.token_counts import apply_edits, count_tokens, with_edits
 from ordermill.llm.toxicity import fit_toxicity, score_toxicity
 from ordermill.llm.url_filter import ALLOW, BLOCK, judge_urls
 from ordermill.sources.inputs import table_path
@@ -95,6 +97,25 @@ def embedding_groups(spark: SparkSession, data_dir: str, threshold: float = 0.93
     return link_embeddings(_table(spark, data_dir, "embeddings"), threshold)
 
 
+def document_sketches(spark: SparkSession, data_dir: str, scale: int = SCALE) -> DataFrame:
+    """Each document's fingerprint: the hashes of about one in ``scale`` of its shingles."""
+    sketched = fingerprint_documents(_table(spark, data_dir, "documents"), scale=scale)
+    return sketched.select("doc_id", "sketch")
+
+
+def token_counts(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """The documents with their number of tokens, and the trees that make recounting cheap."""
+    return count_tokens(_table(spark, data_dir, "documents"), tokenizer)
+
+
+def edit_documents(
+    spark: SparkSession, data_dir: str, edits: str, tokenizer: str | None = None
+) -> DataFrame:
+    """Apply ``edits`` to documents that ``token_counts`` returned, and update their counts."""
+    docs = _table(spark, data_dir, "documents")
+    return apply_edits(with_edits(docs, spark.read.parquet(edits)), tokenizer)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix takes that is as large as the corpus.
 

@@ -20,8 +20,9 @@ from xxhash import xxh3_64_intdigest
 
 from ordermill.llm.count_filter import COUNT_OF_LEVEL, build_filter, probe_levels
 from ordermill.llm.counting import by_shard, count_keys, packed, unpacked
-from ordermill.llm.runtime import MAX_MODEL_BYTES, Batches, broadcast_arrays, ship_package, utf8
+from ordermill.llm.runtime import MAX_MODEL_BYTES, Batches, broadcast_arrays, utf8
 from ordermill.llm.text import distinct, followed_by, word_hashes
+from ordermill.sources.shipping import ship_package
 from ordermill.sources.workspace import spilled
 
 SHARD_TEXT_BYTES = 8 * 1024 * 1024

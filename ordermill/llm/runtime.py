@@ -1,52 +1,27 @@
-"""Running NumPy inside Spark tasks: shipping the code, sharing models and reading texts."""
+"""Running NumPy inside Spark tasks: sharing models, and applying code to texts and groups."""
 
-import io
-import zipfile
 from collections.abc import Callable, Iterator
-from pathlib import Path
-from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, SparkContext
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from ordermill.sources import files
-from ordermill.sources.workspace import new_run_folder
+from ordermill.sources.shipping import ship_package
 
 Batches = Iterator[pa.RecordBatch]
 
 # Every Python worker holds its own copy of a broadcast model.
 MAX_MODEL_BYTES = 128 * 1024 * 1024
 
-_PACKAGE = Path(__file__).parent.parent
-_supplied: WeakSet[SparkContext] = WeakSet()
-
 
 class ModelTooLarge(ValueError):
     """A model would take more memory than a worker should give it."""
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make ordermill importable on the executors, once per application.
-
-    A package that was imported from an archive has been shipped by ``--py-files`` already.
-    """
-    if spark.sparkContext in _supplied or not _PACKAGE.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in _PACKAGE.rglob("*.py"):
-            archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
-    path = f"{new_run_folder(spark)}.zip"
-    files.create(spark, path, content.getvalue())
-    spark.sparkContext.addPyFile(files.qualified(spark, path))
-    _supplied.add(spark.sparkContext)
-
-
 def check_model_size(size: int) -> None:
     if size > MAX_MODEL_BYTES:
         raise ModelTooLarge(f"The model takes {size} bytes; the limit is {MAX_MODEL_BYTES}.")

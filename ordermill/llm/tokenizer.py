@@ -11,7 +11,8 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from ordermill.llm.runtime import check_model_size, ship_package
+from ordermill.llm.runtime import check_model_size
+from ordermill.sources.shipping import ship_package
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 
