@@ -31,9 +31,6 @@ _MULTIPLIER = 0x9E3779B1
 _MIN_CLUSTER_TEXTS = 10
 _MIN_CLUSTER_SHARE = 0.05
 
-# Unlike a mean, so low a quantile is hardly raised by a crowd of copies around their own centroid.
-_LOW_QUANTILE = 0.02
-
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -157,36 +154,47 @@ def _verdict(spark: SparkSession, model: LanguageModel) -> Column:
     return per_text(judge, "lang_pred string, score double, rejected boolean, band int", "text")
 
 
-def _low_cosines(training: DataFrame, model: LanguageModel) -> np.ndarray:
-    """The cosine that nearly all rightly classified training texts reach, by language and size.
+def _curve(medians: dict[int, float]) -> np.ndarray:
+    """The usual cosine in every size band, from the medians of those bands that have texts.
 
-    A short text holds few of its language's n-grams, so its cosine grows about with the root of
-    their number. Size bands without texts are interpolated on that scale.
+    A crowd of copies or a lone piece of junk can own a band, so its neighbours get a vote. A short
+    text holds few of its language's n-grams, and its cosine grows about with the root of their
+    number. Empty bands are interpolated on that scale.
     """
+    bands = sorted(medians)
+    smoothed = (
+        np.median([medians[band] for band in bands[max(0, at - 2) : at + 3]])
+        for at in range(len(bands))
+    )
+    scale = 2 ** (np.arange(_SIZE_BANDS) / 4)
+    return np.interp(scale, [0, *scale[bands]], [0, *smoothed])
+
+
+def _usual_cosines(training: DataFrame, model: LanguageModel) -> np.ndarray:
+    """By language and size band, from all training texts that are nearest to their own language."""
     rounded = F.when(F.col("verdict.lang_pred") == F.col("label"), F.round("verdict.score", 3))
     measured = (
         training.select("label", _verdict(training.sparkSession, model).alias("verdict"))
         .groupBy("label", "verdict.band")
-        .agg(F.percentile(rounded, _LOW_QUANTILE))
+        .agg(F.median(rounded))
         .collect()
     )
-    scale = np.append(0, 2 ** (np.arange(_SIZE_BANDS) / 4))
-    known = {language: {0: 0.0} for language in model.languages}
-    for language, band, low in sorted(row for row in measured if row[2] and row[0] in known):
-        known[language][band + 1] = low
-    lows = [np.interp(scale[1:], scale[list(at)], list(at.values())) for at in known.values()]
-    return np.reshape(lows, model.floors.shape)
+    curves = [
+        _curve({band: median for label, band, median in measured if label == language and median})
+        for language in model.languages
+    ]
+    return np.reshape(curves, model.floors.shape)
 
 
 def fit_languages(
-    docs: DataFrame, clusters: int = 4, sample_per_language: int = 1000, tolerance: float = 0.6
+    docs: DataFrame, clusters: int = 4, sample_per_language: int = 1000, tolerance: float = 0.5
 ) -> LanguageModel:
     """Learn languages from the ``text`` and ``lang`` of documents; rows lacking either are unused.
 
     Up to ``clusters`` centroids are fitted on at most ``sample_per_language`` different texts of
     each language. Document frequencies and the rejection limits come from all rows: a text is
-    rejected if its cosine is under ``tolerance`` times what 98 in 100 texts of its language and
-    size reach. Without any usable row the model knows no language.
+    rejected if its cosine is under ``tolerance`` times what is usual for its language and size.
+    Without any usable row the model knows no language.
     """
     ship_package(docs.sparkSession)
     training = docs.select(F.col("lang").alias("label"), "text").dropna()
@@ -194,7 +202,7 @@ def fit_languages(
     labelled = training.select("label", text_digest()).distinct()
     sample = sample_texts(training, labelled, sample_per_language)
     model = _fit_centroids(sample, _inverse_document_frequencies(training), clusters)
-    return replace(model, floors=tolerance * _low_cosines(training, model))
+    return replace(model, floors=tolerance * _usual_cosines(training, model))
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:

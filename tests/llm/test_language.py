@@ -1,5 +1,7 @@
 """Language identification is judged on held-out texts, and must reject what it never learned."""
 
+from string import ascii_lowercase
+
 import numpy as np
 import pytest
 
@@ -60,6 +62,12 @@ def test_unknown_languages_are_rejected_but_still_named(spark, model):
     assert all(row.rejected and row.lang_pred in ("aa", "bb") for row in judged)
 
 
+def test_junk_is_rejected_even_if_it_was_among_the_training_texts(spark, training):
+    noise = [prose(words, words, " ".join(ascii_lowercase)) for words in (40, 3000)]
+    junk = documents(spark, ({"lang": "aa", "text": text} for text in noise))
+    assert drop_rejected(junk, fit_languages(training.union(junk))).collect() == []
+
+
 def test_a_crowd_of_near_copies_does_not_get_other_short_texts_rejected(spark):
     syllables = " ".join(a + b for a in "bdfgklmnprstvz" for b in "aeiou")
     ordinary = [prose(seed, 5, syllables) for seed in range(1, 300)]
