@@ -44,8 +44,8 @@ class Forest:
     """``spill`` is how far from a cut vectors go to both sides, as a share of the link distance.
 
     A task gets about ``task_vectors`` at most, and the cuts of larger nodes are fitted on about
-    ``guide_vectors``. With the defaults, a pair at the very limit survives a cut 19 times in 20,
-    and so is found by some tree 9 times in 10 even in trees that are 28 cuts deep.
+    ``guide_vectors``. With the defaults, about 4.5% of the cuts part a pair at the very limit, so
+    some tree finds it 9 times in 10 even if the trees are 28 cuts deep.
     """
 
     trees: int = 8
