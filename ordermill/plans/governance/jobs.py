@@ -13,7 +13,7 @@ from ordermill.plans.governance import builds
 from ordermill.plans.staging.chain import StagingChain
 from ordermill.plans.staging.layers import StoredLayers
 from ordermill.schema import ORDER_TABLE
-from ordermill.sources.inputs import read_notes, read_order_lines
+from ordermill.sources.inputs import find_order_lines, read_notes, read_order_lines
 from ordermill.sources.tables import Warehouse
 
 
@@ -88,8 +88,10 @@ def describe_published_tables(
     is not rewritten. One row per table and column.
     """
     warehouse = Warehouse(spark, output_dir)
-    orders = warehouse.table(ORDER_TABLE).replace(read_order_lines(spark, data_dir))
-    builds.store_customers(warehouse, orders, as_of)
+    table, source = warehouse.table(ORDER_TABLE), find_order_lines(spark, data_dir)
+    if isinstance(source, str) or source.path != table.path:
+        table.replace(read_order_lines(spark, data_dir))
+    builds.store_customers(warehouse, table.read(), as_of)
     entries = builds.catalog_entries(warehouse, read_notes(spark, data_dir))
     builds.record(warehouse, entries)
     return builds.publish(warehouse, entries, database).descriptions(*builds.TABLES)

@@ -84,6 +84,13 @@ def test_an_unfinished_stage_is_not_checked(spark, awkward_dir, built, tmp_path)
         quality.quality_dashboard(spark, folder, stored=True)
 
 
+def test_describing_a_built_warehouse_keeps_its_orders_and_log(spark, awkward_dir, built, tmp_path):
+    folder = str(shutil.copytree(built, tmp_path / "copy"))
+    assert jobs.describe_published_tables(spark, folder, folder).count() == 40
+    log = Warehouse(spark, folder).table("quality_log").read()
+    assert_matches_sql(log, "quality_log", awkward_dir)
+
+
 def test_two_csv_feeds_are_enough_for_a_described_warehouse(spark, tmp_path):
     rows = [feed_row(order="a", city="lyon", country=None), feed_row(user='b, "c"', country="NA")]
     for name in FEED_TABLES.values():
