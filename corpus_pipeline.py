@@ -5,8 +5,8 @@ copies. What is left is mixed by source and packed. Run it with
 ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR``.
 
 A stage takes the session, the documents that the stage before it kept, and the data folder. All
-but the last return those documents' columns unchanged. Each treats nulls, repeated rows and empty
-tables as its operator describes.
+but the last return those documents' columns unchanged, whatever further ones they have. Texts are
+read whole however long they are, and an empty table gives an empty result.
 """
 
 import argparse
@@ -25,29 +25,46 @@ from ordermill.sources.workspace import spilled
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without letters, and those far from every language that ``lang`` names."""
+    """Drop texts without letters, and those far from every language that ``lang`` names.
+
+    Null and empty texts go. Rows without ``lang`` are judged like others, and repeats stay.
+    """
     return drop_rejected(docs, fit_languages(docs))
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier, trained on the folder's ``labels``, finds toxic."""
+    """Drop what a classifier, trained on the folder's ``labels``, finds toxic.
+
+    Rows without id or label are judged like others, and repeats share their fate. A null or empty
+    text scores the classifier's bias. Without any labels, everything stays.
+    """
     labels = spark.read.parquet(table_path(sf_dir, "labels"))
     return drop_toxic(docs, fit_toxicity(docs, labels))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group whose SimHashes are linked by two differing bits or fewer."""
+    """Keep the least id of each group whose SimHashes are linked by two differing bits or fewer.
+
+    Repeated rows leave one, as do all texts without words. A row without id stays only if no row
+    of its group has one.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and thin out the sources to their weights; copies keep their ``doc_id``."""
+    """Repeat and thin out the sources to their weights; copies keep their ``doc_id``.
+
+    Null is a source like any other, and a null text has the size 0. Repeated rows share a coin.
+    """
     sizes = document_sizes(docs)
     return repeat_documents(docs, plan_mix(sizes, weights_in_turn(sizes, SOURCE_WEIGHTS)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut all token ids into sequences of 1,024; one row per piece of a document, with its ids."""
+    """Cut all token ids into sequences of 1,024; one row per piece of a document, with its ids.
+
+    Every row is packed, repeated or not. A null or empty text is just the end id.
+    """
     return pack_documents(docs, sequence_length=1024)
 
 
