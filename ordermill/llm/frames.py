@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 
 from ordermill.llm.runtime import utf8
 from ordermill.operators.joins import lookup_join
-from ordermill.operators.ranking import PUSHED_RANK_LIMIT
+
+# A label's sample is drawn from many hash strata, so that its candidates spread over many tasks.
+# Spark applies so small a limit before the shuffle.
+_TEXTS_PER_STRATUM = 20
 
 
 def with_lookup(rows: DataFrame, keys: Mapping[str, Column], lookup: DataFrame) -> DataFrame:
@@ -49,7 +52,7 @@ def sample_texts(docs: DataFrame, labelled: DataFrame, per_label: int) -> DataFr
     the number of labels. The least digests are taken, so reruns agree, and a text counts once
     however often it is copied. Only the chosen texts are shuffled.
     """
-    strata = ceil(per_label / PUSHED_RANK_LIMIT)
+    strata = ceil(per_label / _TEXTS_PER_STRATUM)
     rank = F.row_number().over(Window.partitionBy("label", "stratum").orderBy("digest"))
     chosen = (
         labelled.withColumn("stratum", F.pmod("digest", F.lit(strata)))
