@@ -7,6 +7,7 @@ from datetime import date
 
 import pytest
 
+from ordermill.operators import documented_rules
 from ordermill.plans.quality import jobs
 from ordermill.schema import DATE, GROSS, PARENT, SOURCE, USER
 from tests.builders import feed_row, line, write_folder
@@ -78,3 +79,30 @@ def test_a_missing_value_conflicts_only_with_a_present_one(run):
     ]
     conflicts = run(jobs.checkout_conflicts, order_lines=lines)
     assert values(conflicts, PARENT, "differing_columns") == [("unlike", "user_uuid,platform")]
+
+
+def test_money_violations_can_come_with_their_context(spark, tmp_path):
+    data_dir = write_folder(tmp_path, order_lines=[line(), line(gross=99.0, country="FR")])
+    found = jobs.financial_rule_violations(spark, data_dir, context=True)
+    columns = ("rule_id", "failing_value", "customer_country", "expected_gross")
+    assert values(found, *columns) == [("F06", 99.0, "FR", 10.0)]
+
+
+def test_documented_rules_are_strict_about_text_and_include_both_ends_of_a_period(orders):
+    lines = orders(
+        line(day="2023-06-30"),
+        line(day="2023-07-01", source="2024_2025", country=None, platform=None),
+        line(day="2023-07-01", parent="lonely", country="US\n", status="Redeemed"),
+        line(day=None, parent="shared", user=""),
+        line(day="2021-01-01", parent="shared", source="incremental", platform="kiosk"),
+    )
+    assert values(documented_rules.violations(lines), "rule_name", "failing_value") == [
+        ("country_code", "US\n"),
+        ("missing_date", None),
+        ("missing_user", ""),
+        ("platform_value", "kiosk"),
+        ("single_line_parent", "lonely"),
+        ("source_period", "2023-07-01"),
+        ("source_value", "incremental"),
+        ("status_value", "Redeemed"),
+    ]
