@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ordermill.llm.frames import with_global_position
 from ordermill.llm.runtime import Batches, utf8
-from ordermill.llm.tokenizer import broadcast_vocabulary, encoder_of
+from ordermill.llm.tokenizer import broadcast_encoder
 from ordermill.sources.workspace import spilled
 
 _ID_BYTES = 4
@@ -25,11 +25,11 @@ def _concatenated(docs: DataFrame, tokenizer: str | None, end_id: int) -> DataFr
     The first pass encodes each partition and counts along within it. That is stored, so a lost
     executor can neither shift a position nor make the second pass encode anything again.
     """
-    vocabulary = broadcast_vocabulary(docs.sparkSession, tokenizer)
+    shared = broadcast_encoder(docs.sparkSession, tokenizer)
     end = end_id.to_bytes(_ID_BYTES, "little")
 
     def encode(batches: Batches) -> Batches:
-        encoder, part, position = encoder_of(vocabulary.value), TaskContext.get().partitionId(), 0
+        encoder, part, position = shared.value, TaskContext.get().partitionId(), 0
         for batch in batches:
             for rows in pa.table(batch).to_batches(_ROWS_AT_ONCE):
                 texts = (text.as_py().decode(errors="replace") for text in rows["text"])

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ordermill.llm.frames import with_lookup
 from ordermill.llm.runtime import per_text
-from ordermill.llm.tokenizer import Encoder, broadcast_vocabulary, encoder_of
+from ordermill.llm.tokenizer import Encoder, broadcast_encoder
 
 EDITS_TYPE = "array<struct<start: long, end: long, replacement: string>>"
 
@@ -145,11 +145,10 @@ def count_tokens(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
 
     A null or empty text has no tokens. Every row is counted by itself, without a shuffle.
     """
-    vocabulary = broadcast_vocabulary(docs.sparkSession, tokenizer)
+    shared = broadcast_encoder(docs.sparkSession, tokenizer)
 
     def index(text: bytes) -> tuple[int, bytes]:
-        leaves = _leaves(text.decode(errors="replace"), encoder_of(vocabulary.value))
-        tree = SegmentTree.of_leaves(leaves)
+        tree = SegmentTree.of_leaves(_leaves(text.decode(errors="replace"), shared.value))
         return tree.tokens, tree.sums.tobytes()
 
     indexed = per_text(index, "n_tokens long, token_tree binary", "text")
@@ -178,10 +177,10 @@ def apply_edits(counted: DataFrame, tokenizer: str | None = None) -> DataFrame:
     are ignored. A null text comes back empty. A tree that is missing, or was made for a text of
     another length, is built anew.
     """
-    vocabulary = broadcast_vocabulary(counted.sparkSession, tokenizer)
+    shared = broadcast_encoder(counted.sparkSession, tokenizer)
 
     def apply(raw: bytes, stored: bytes | None, listed: list | None) -> tuple[str, bytes, int, int]:
-        text, encoder, encoded = raw.decode(errors="replace"), encoder_of(vocabulary.value), 0
+        text, encoder, encoded = raw.decode(errors="replace"), shared.value, 0
         if not stored or (tree := SegmentTree.of_bytes(stored)).chars != len(text):
             tree, encoded = SegmentTree.of_leaves(_leaves(text, encoder)), len(text)
         edits = list(_in_order(listed or [], len(text)))

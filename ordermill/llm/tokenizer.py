@@ -2,7 +2,7 @@
 
 import json
 import os
-from functools import cached_property, lru_cache
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -29,13 +29,17 @@ class Encoder:
     """Gives the ids of ``tokenizers`` for a vocabulary file, without adding special tokens.
 
     Ordinary text goes through ``tiktoken``, which is several times faster. Its pattern matcher
-    cannot take endless words or gaps, so texts with those go through ``tokenizers`` itself.
+    cannot take endless words or gaps, so texts with those go through ``tokenizers`` itself. Each
+    worker builds them on first use.
     """
 
     def __init__(self, definition: str):
+        _check_supported(json.loads(definition))
         self._definition = definition
-        spec = json.loads(definition)
-        _check_supported(spec)
+
+    @cached_property
+    def _fast(self) -> tiktoken.Encoding:
+        spec = json.loads(self._definition)
         special = {token["content"]: token["id"] for token in spec["added_tokens"]}
         unprintable = sorted(set(range(256)) - set(_PRINTABLE_BYTES))
         to_bytes = dict(enumerate(unprintable, start=0x100))
@@ -44,7 +48,7 @@ class Encoder:
             for token, rank in spec["model"]["vocab"].items()
             if token not in special
         }
-        self._fast = tiktoken.Encoding(
+        return tiktoken.Encoding(
             "vocabulary", pat_str=_PRE_TOKEN, mergeable_ranks=ranks, special_tokens=special
         )
 
@@ -79,17 +83,9 @@ def _check_supported(spec: dict) -> None:
         raise ValueError("The tokenizer's ids must follow the order of its merges.")
 
 
-@lru_cache(maxsize=2)
-def encoder_of(definition: str) -> Encoder:
-    """The encoder for the content of a vocabulary file, built once in each worker."""
-    return Encoder(definition)
-
-
-def broadcast_vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast:
-    """Check a ``tokenizers`` file, by default one in ``$TOKENIZER_DIR``, and send it to workers."""
+def broadcast_encoder(spark: SparkSession, path: str | None = None) -> Broadcast:
+    """Send workers the encoder of a ``tokenizers`` file, by default one in ``$TOKENIZER_DIR``."""
     file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)
     check_model_size(file.stat().st_size)
-    definition = file.read_text(encoding="utf-8")
-    _check_supported(json.loads(definition))
     ship_package(spark)
-    return spark.sparkContext.broadcast(definition)
+    return spark.sparkContext.broadcast(Encoder(file.read_text(encoding="utf-8")))

@@ -4,13 +4,14 @@ import json
 import os
 import random
 import sys
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from ordermill.llm.token_counts import apply_edits, count_tokens, with_edits
-from ordermill.llm.tokenizer import broadcast_vocabulary, encoder_of
+from ordermill.llm.tokenizer import DEFAULT_FILE, broadcast_encoder
 from ordermill.sources.workspace import spilled
 from tests.builders import read_rows
 from tests.llm.corpus import documents, odd_rows, prose
@@ -32,7 +33,7 @@ def jumble(rng: random.Random, pieces: int) -> str:
 
 
 def test_the_encoder_agrees_with_the_tokenizers_library(spark, encode, small_dir):
-    encoder, rng = encoder_of(broadcast_vocabulary(spark).value), random.Random(0)
+    encoder, rng = broadcast_encoder(spark).value, random.Random(0)
     points = [point for point in range(0, sys.maxunicode, 7) if not 0xD800 <= point <= 0xDFFF]
     texts = [row["text"] for row in read_rows(small_dir, "documents")]
     texts += [jumble(rng, 12) for _ in range(5000)]
@@ -41,10 +42,11 @@ def test_the_encoder_agrees_with_the_tokenizers_library(spark, encode, small_dir
     assert all(encoder.encode(text).tolist() == encode(text) for text in texts)
 
 
-def test_other_kinds_of_tokenizer_are_refused(spark, no_docs, tmp_path):
+def test_other_kinds_of_tokenizer_are_refused(no_docs, tmp_path):
+    folder = Path(os.environ["TOKENIZER_DIR"])
     with pytest.raises(ValueError, match="byte-level"):
-        count_tokens(no_docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    spec = json.loads(broadcast_vocabulary(spark).value)
+        count_tokens(no_docs, str(folder / "word_bpe_49k.json"))
+    spec = json.loads((folder / DEFAULT_FILE).read_bytes())
     spec["model"]["merges"].reverse()
     (tmp_path / "reordered.json").write_text(json.dumps(spec))
     with pytest.raises(ValueError, match="order of its merges"):
