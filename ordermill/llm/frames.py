@@ -10,7 +10,6 @@ from ordermill.llm.runtime import utf8
 from ordermill.operators.joins import lookup_join
 
 # A label's sample is drawn from many hash strata, so that its candidates spread over many tasks.
-# Spark applies so small a limit before the shuffle.
 _TEXTS_PER_STRATUM = 20
 
 
@@ -48,14 +47,17 @@ def text_digest() -> Column:
 def sample_texts(docs: DataFrame, labelled: DataFrame, per_label: int) -> DataFrame:
     """At most ``per_label`` different texts for each label: ``label``, ``digest`` and ``text``.
 
-    ``labelled`` lists distinct pairs of ``label`` and :func:`text_digest`, and the caller bounds
-    the number of labels. The least digests are taken, so reruns agree, and a text counts once
-    however often it is copied. Only the chosen texts are shuffled.
+    ``labelled`` is a stored list of distinct pairs of ``label`` and :func:`text_digest`, and the
+    caller bounds the number of labels. Hashes thin each label out to twice what is needed and then
+    pick from that, so reruns agree, and a text counts once however often it is copied. Only the
+    chosen texts are shuffled.
     """
     strata = ceil(per_label / _TEXTS_PER_STRATUM)
     rank = F.row_number().over(Window.partitionBy("label", "stratum").orderBy("digest"))
     chosen = (
-        labelled.withColumn("stratum", F.pmod("digest", F.lit(strata)))
+        labelled.join(F.broadcast(labelled.groupBy("label").count()), "label")
+        .where(F.pmod(F.xxhash64("digest"), F.col("count")) < 2 * per_label)
+        .withColumn("stratum", F.pmod("digest", F.lit(strata)))
         .withColumn("rank", rank)
         .where(F.col("rank") <= per_label // strata)
         .select("label", "digest")

@@ -16,6 +16,7 @@ from ordermill.llm.frames import sample_texts, text_digest
 from ordermill.llm.runtime import Batches, broadcast_arrays, check_model_size, per_text, utf8
 from ordermill.llm.text import SPACE, letters, run_starts
 from ordermill.sources.shipping import ship_package
+from ordermill.sources.workspace import spilled
 
 UNDETERMINED = "und"
 
@@ -199,7 +200,7 @@ def fit_languages(
     ship_package(docs.sparkSession)
     training = docs.select(F.col("lang").alias("label"), "text").dropna()
     check_model_size(training.select("label").distinct().count() * clusters * _BUCKETS * 4)
-    labelled = training.select("label", text_digest()).distinct()
+    labelled = spilled(training.select("label", text_digest()).distinct())
     sample = sample_texts(training, labelled, sample_per_language)
     model = _fit_centroids(sample, _inverse_document_frequencies(training), clusters)
     return replace(model, floors=tolerance * _usual_cosines(training, model))
