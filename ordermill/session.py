@@ -22,6 +22,8 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Micro-batches and iterations repeat their plans; the default 100 entries would recompile them.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM never compiles a longer method, and a stage with several money columns would be one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     **STATE_SETTINGS,
