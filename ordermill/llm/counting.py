@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from ordermill.llm.binary_rows import as_gaps, as_planes, from_gaps, from_planes
 from ordermill.llm.runtime import Batches
 from ordermill.llm.text import run_starts
 from ordermill.sources.shipping import ship_package
@@ -28,19 +29,6 @@ def by_shard(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
     return numbers[starts], starts
 
 
-def packed(values: np.ndarray, starts: np.ndarray) -> pa.Array:
-    """The bytes of ``values`` from each start to the next, without copying them."""
-    offsets = (np.append(starts, len(values)) * values.itemsize).astype(np.int32)
-    return pa.Array.from_buffers(
-        pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(values)]
-    )
-
-
-def unpacked(column: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
-    """The values of all rows of a :func:`packed` column, one row after the other."""
-    return np.frombuffer(b"".join(column.to_pylist()), dtype)
-
-
 def _gathered(arrays: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
     buffer, filled = np.empty(_KEYS_AT_ONCE, np.uint64), 0
     for keys in arrays:
@@ -57,8 +45,8 @@ def _totals(batches: Batches) -> tuple[np.ndarray, np.ndarray]:
     """Merge partial counts batch by batch, so that memory follows the distinct keys."""
     keys, counts = np.empty(0, np.uint64), np.empty(0, np.int64)
     for batch in batches:
-        keys = np.concatenate([keys, unpacked(batch["keys"], np.uint64)])
-        counts = np.concatenate([counts, unpacked(batch["counts"], np.uint32)])
+        keys = np.concatenate([keys, from_gaps(batch["keys"])])
+        counts = np.concatenate([counts, from_planes(batch["counts"], np.uint32)])
         order = keys.argsort()
         keys = keys[order]
         starts = np.flatnonzero(run_starts(keys))
@@ -85,9 +73,8 @@ def count_keys(
             firsts = np.flatnonzero(run_starts(keys)).astype(np.uint32)
             keys, counts = keys[firsts], np.diff(firsts, append=np.uint32(len(keys)))
             numbers, starts = by_shard(keys, shards)
-            yield pa.record_batch(
-                {"shard": numbers, "keys": packed(keys, starts), "counts": packed(counts, starts)}
-            )
+            columns = [numbers, as_gaps(keys, starts), as_planes(counts, starts)]
+            yield pa.record_batch(columns, names=["shard", "keys", "counts"])
 
     def total(key: tuple[pa.Scalar, ...], batches: Batches) -> Batches:
         yield summarise(key[0].as_py(), *_totals(batches))

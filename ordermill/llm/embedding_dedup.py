@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.llm.counting import packed
+from ordermill.llm.binary_rows import packed
 from ordermill.llm.projection_forest import Forest, leaf_members
 from ordermill.llm.runtime import per_group
 from ordermill.llm.union_find import united

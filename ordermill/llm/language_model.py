@@ -1,7 +1,7 @@
 """Scoring documents with a word n-gram model whose counts live in a log-frequency Bloom filter.
 
 Tokens are a text's words with A-Z in lower case, and then one end token, which also stands before
-the first word. They are known by 64-bit hashes. Every n-gram of the training texts is counted and
+the first word. They are known by their hashes. Every n-gram of the training texts is counted and
 none is pruned, so the model grows with the corpus. It is stored in shards, and broadcast as a whole
 while it is small enough; beyond that, the probes travel to the shards, with the same results.
 """
@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from ordermill.llm.binary_rows import as_gaps, as_planes, from_gaps, from_planes, row_sizes
 from ordermill.llm.count_filter import COUNT_OF_LEVEL, build_filter, probe_levels
-from ordermill.llm.counting import by_shard, count_keys, packed, unpacked
+from ordermill.llm.counting import by_shard, count_keys
 from ordermill.llm.runtime import MAX_MODEL_BYTES, Batches, broadcast_arrays, utf8
 from ordermill.llm.text import distinct, followed_by, word_hashes
 from ordermill.sources.shipping import ship_package
@@ -27,9 +28,14 @@ from ordermill.sources.workspace import spilled
 
 SHARD_TEXT_BYTES = 8 * 1024 * 1024
 
+# Small blocks are scored fastest. Large ones repeat more keys, so fewer of their probes travel.
 _BLOCK_BYTES = 512 * 1024
+_SHUFFLED_BLOCK_BYTES = 4 * 1024 * 1024
 _ROW_BYTES = 16
 
+# The keys of words lie from here on and those of longer n-grams below, so they share few shards.
+_FIRST_WORD = np.uint64(1 << 63)
+
 # No word is a space, so this is no word's hash.
 _END = np.array([xxh3_64_intdigest(b" ")], np.uint64)
 
@@ -40,10 +46,17 @@ _LEVEL_BITS = 8
 
 
 @dataclass(frozen=True)
-class Totals:
-    """What scoring needs besides counts: the longest n-gram, and all and distinct tokens seen."""
+class Hashing:
+    """The longest n-gram, and how many bytes of its hash one of several words keeps as its key."""
 
     order: int
+    key_bytes: int
+
+
+@dataclass(frozen=True)
+class Totals:
+    """All tokens seen in training, and the distinct ones."""
+
     tokens: int
     vocabulary: int
 
@@ -58,34 +71,40 @@ class NgramModel:
     shards: DataFrame
     shard_count: int
     size_bytes: int
+    hashing: Hashing
     totals: Totals
 
 
-def _blocks(batch: pa.RecordBatch) -> Batches:
+def _blocks(batch: pa.RecordBatch, block_bytes: int = _BLOCK_BYTES) -> Batches:
     """Runs of whole documents to work on together, so that a frequent key is probed once."""
     sizes = pc.binary_length(batch["text"]).to_numpy() + _ROW_BYTES
     start = 0
-    for _, rows in groupby(sizes.cumsum() // _BLOCK_BYTES):
+    for _, rows in groupby(sizes.cumsum() // block_bytes):
         length = len(list(rows))
         yield batch.slice(start, length)
         start += length
 
 
-def _ngrams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _ngrams(texts: pa.Array, hashing: Hashing) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The keys of the n-grams that end at each token, with a row for each n.
 
-    Also returns which of them lie within their document, and where each document starts. The keys
-    of single words are odd and all others even.
+    Also returns which of them lie within their document, and where each document starts.
     """
     words = [word_hashes(text.as_py()) for text in texts]
-    tokens = np.concatenate([part for own in words for part in (own, _END)]) | 1
+    tokens = np.concatenate([part for own in words for part in (own, _END)]) | _FIRST_WORD
     lengths = np.array([len(own) + 1 for own in words])
     starts = lengths.cumsum() - lengths
-    keys = [tokens]
-    for _ in range(1, order):
-        keys.append(followed_by(np.roll(keys[-1], 1), tokens) >> 1 << 1)
+    keys, hashes, dropped_bits = [tokens], tokens, 64 - 8 * hashing.key_bytes
+    for _ in range(1, hashing.order):
+        hashes = followed_by(np.roll(hashes, 1), tokens)
+        keys.append(hashes >> (dropped_bits + 1) << dropped_bits)
     words_before = np.arange(len(tokens)) - np.repeat(starts, lengths)
-    return np.array(keys), words_before >= np.arange(order)[:, None] - 1, starts
+    return np.array(keys), words_before >= np.arange(hashing.order)[:, None] - 1, starts
+
+
+def _key_bytes(most_ngrams: int) -> int:
+    """Enough that under one n-gram in 250 shares a key: far fewer than the filter misreads."""
+    return min(8, most_ngrams.bit_length() // 8 + 2)
 
 
 def fit_ngram_model(
@@ -101,14 +120,15 @@ def fit_ngram_model(
     texts = docs.select(utf8("text").alias("text"))
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     shard_count = ceil(order * text_bytes / shard_text_bytes)
+    hashing = Hashing(order, _key_bytes(order * text_bytes))
 
     def keys_of(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         for block in _blocks(batch):
-            keys, is_inside, _ = _ngrams(block["text"], order)
+            keys, is_inside, _ = _ngrams(block["text"], hashing)
             yield keys[is_inside]
 
     def build_shard(shard: int, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        is_word = (keys & 1).astype(bool)
+        is_word = keys >= _FIRST_WORD
         row = {
             "shard": shard,
             "filter": build_filter(keys, counts).tobytes(),
@@ -126,7 +146,7 @@ def fit_ngram_model(
         "sum(length(words)) div 8",
     )
     size_bytes, tokens, vocabulary = (total or 0 for total in sums.first())
-    return NgramModel(shards, shard_count, size_bytes, Totals(order, tokens, vocabulary))
+    return NgramModel(shards, shard_count, size_bytes, hashing, Totals(tokens, vocabulary))
 
 
 def _tables(shards: Iterable[dict], count: int) -> tuple[np.ndarray, ...]:
@@ -153,31 +173,31 @@ def _answers(tables: tuple[np.ndarray, ...], keys: np.ndarray) -> np.ndarray:
     filters, bounds, words, counts = tables
     answers = probe_levels(filters, bounds, keys).astype(np.int64)
     if len(words):
-        asked = np.flatnonzero(keys & 1)
+        asked = np.flatnonzero(keys >= _FIRST_WORD)
         at = np.minimum(words.searchsorted(keys[asked]), len(words) - 1)
         answers[asked] |= np.where(words[at] == keys[asked], counts[at], 0) << _LEVEL_BITS
     return answers
 
 
 def _score_block(
-    doc_ids: pa.Array, texts: pa.Array, answer: Callable, totals: Totals, prior: float
+    block: pa.RecordBatch, answer: Callable, hashing: Hashing, totals: Totals, prior: float
 ) -> pa.RecordBatch:
     """Score documents, given a function that will ``answer`` for their sorted distinct keys."""
-    keys, is_inside, starts = _ngrams(texts, totals.order)
+    keys, is_inside, starts = _ngrams(block["text"], hashing)
     asked, slots = np.unique(keys, return_inverse=True)
     answers = answer(asked)[slots]
     exact, counts = answers[0] >> _LEVEL_BITS, COUNT_OF_LEVEL[answers % (1 << _LEVEL_BITS)]
 
     mass = totals.tokens + totals.vocabulary + 1
     probability = np.minimum(1, (counts[0] + 1) / mass)
-    for n in range(1, totals.order):
+    for n in range(1, hashing.order):
         context = np.roll(counts[n - 1], 1) * is_inside[n]
         # No n-gram is more frequent than its start or its end, which undoes many false positives.
         counts[n] = np.minimum(counts[n], np.minimum(context, counts[n - 1]))
         probability = (counts[n] + prior * probability) / (context + prior)
     return pa.record_batch(
         {
-            "doc_id": doc_ids,
+            "doc_id": block["doc_id"],
             "n_tokens": np.diff(starts, append=len(exact)),
             "n_known": np.add.reduceat(exact > 0, starts, dtype=np.int64),
             "base_score": np.add.reduceat(np.log10((exact + 1) / mass), starts),
@@ -189,7 +209,7 @@ def _score_block(
 def _score_by_broadcast(texts: DataFrame, model: NgramModel, prior: float) -> DataFrame:
     in_order = model.shards.orderBy("shard").toLocalIterator()
     shared = broadcast_arrays(texts.sparkSession, *_tables(in_order, model.shard_count))
-    totals = model.totals
+    settings = model.hashing, model.totals, prior
 
     def answer(keys: np.ndarray) -> np.ndarray:
         return _answers(shared.value, keys)
@@ -197,16 +217,24 @@ def _score_by_broadcast(texts: DataFrame, model: NgramModel, prior: float) -> Da
     def score(batches: Batches) -> Batches:
         for batch in batches:
             for block in _blocks(batch):
-                yield _score_block(block["doc_id"], block["text"], answer, totals, prior)
+                yield _score_block(block, answer, *settings)
 
     return texts.mapInArrow(score, _SCORES)
 
 
-def _as_block_rows(batches: Batches) -> Batches:
+def _compressed_blocks(batches: Batches) -> Batches:
+    """A row for each block. Compressed once here, it is small both when stored and when shuffled."""
+    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3), use_threads=False)
     for batch in batches:
-        for block in _blocks(batch):
-            lists = (pa.ListArray.from_arrays([0, len(block)], column) for column in block.columns)
-            yield pa.record_batch(list(lists), names=["doc_ids", "texts"])
+        for block in _blocks(batch, _SHUFFLED_BLOCK_BYTES):
+            content = pa.BufferOutputStream()
+            with pa.ipc.new_stream(content, block.schema, options=options) as writer:
+                writer.write_batch(block)
+            yield pa.record_batch({"content": [content.getvalue().to_pybytes()]})
+
+
+def _decompressed(content: pa.BinaryScalar) -> pa.RecordBatch:
+    return pa.ipc.open_stream(content.as_py()).read_next_batch()
 
 
 def _answer_at_shards(batches: Batches) -> Batches:
@@ -219,32 +247,28 @@ def _answer_at_shards(batches: Batches) -> Batches:
                 own = rows.filter(rows["block"].is_null()).to_pylist()
                 current, tables = number, _tables((row | {"shard": 0} for row in own), 1)
             asked = rows.filter(rows["block"].is_valid())
-            sizes = pc.binary_length(asked["keys"]).to_numpy() // 8
-            answers = _answers(tables, unpacked(asked["keys"], np.uint64))
-            by_block = packed(answers, sizes.cumsum() - sizes)
+            sizes = row_sizes(asked["keys"], np.uint64)
+            by_block = as_planes(_answers(tables, from_gaps(asked["keys"])), sizes.cumsum() - sizes)
             yield asked.select(["block", "shard"]).append_column("answers", by_block)
 
 
 def _score_by_shuffle(texts: DataFrame, model: NgramModel, prior: float) -> DataFrame:
-    totals, shard_count = model.totals, model.shard_count
-    blocks = spilled(
-        texts.mapInArrow(_as_block_rows, "doc_ids array<long>, texts array<binary>").withColumn(
-            "block", F.monotonically_increasing_id()
-        )
-    )
+    hashing, totals, shard_count = model.hashing, model.totals, model.shard_count
+    contents = texts.mapInArrow(_compressed_blocks, "content binary")
+    blocks = spilled(contents.withColumn("block", F.monotonically_increasing_id()))
 
     def ask(batches: Batches) -> Batches:
         for batch in batches:
-            for block, own in zip(batch["block"], batch["texts"]):
-                keys = distinct(_ngrams(own.values, totals.order)[0].ravel())
+            for block, content in zip(batch["block"], batch["content"]):
+                keys = distinct(_ngrams(_decompressed(content)["text"], hashing)[0].ravel())
                 shards, starts = by_shard(keys, shard_count)
-                columns = [pa.repeat(block, len(shards)), shards, packed(keys, starts)]
+                columns = [pa.repeat(block, len(shards)), shards, as_gaps(keys, starts)]
                 yield pa.record_batch(columns, names=["block", "shard", "keys"])
 
-    def score(block: pa.Table, replies: pa.Table) -> pa.Table:
-        answers = unpacked(replies.sort_by("shard")["answers"], np.int64)
-        doc_ids, own = block["doc_ids"][0].values, block["texts"][0].values
-        return pa.table(_score_block(doc_ids, own, lambda _: answers, totals, prior))
+    def score(stored: pa.Table, replies: pa.Table) -> pa.Table:
+        answers = from_planes(replies.sort_by("shard")["answers"], np.int64)
+        block = _decompressed(stored["content"][0])
+        return pa.table(_score_block(block, lambda _: answers, hashing, totals, prior))
 
     replies = (
         blocks.mapInArrow(ask, "block long, shard long, keys binary")

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from ordermill.llm.counting import unpacked
+from ordermill.llm.binary_rows import unpacked
 from ordermill.llm.runtime import per_group
 from ordermill.operators.joins import lookup_join
 from ordermill.sources.workspace import spilled

@@ -11,6 +11,7 @@ import pytest
 from ordermill.llm import counting, jobs
 from ordermill.llm.count_filter import build_filter, probe_levels
 from ordermill.llm.language_model import fit_ngram_model, score_documents
+from ordermill.sources.inputs import table_path
 from tests.builders import read_rows
 from tests.llm.corpus import documents, fold_of, odd_rows, prose, words_of
 
@@ -106,6 +107,13 @@ def test_odd_rows_score_alike_with_and_without_a_broadcast(odd_docs, shard_text_
     np.testing.assert_allclose([row[1:4] for row in near], expected, rtol=1e-12)
 
 
+def test_many_blocks_score_alike_with_and_without_a_broadcast(spark, large_dir):
+    docs = spark.read.parquet(table_path(large_dir, "documents"))
+    model = fit_ngram_model(docs.where("doc_id % 2 = 1"), shard_text_bytes=500_000)
+    near, far = (score_documents(docs, model, broadcast_bytes=b).collect() for b in (10**8, 0))
+    assert len(near) == docs.count() and Counter(near) == Counter(far)
+
+
 @pytest.mark.parametrize("broadcast_bytes", [10**8, 0])
 def test_empty_shards_models_and_tables(spark, no_docs, broadcast_bytes):
     docs = documents(spark, ["a b", prose(1, 99)])
