@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.llm.runtime import per_text
+from ordermill.llm.runtime import per_text, utf8
 from ordermill.llm.text import distinct, followed_by, word_hashes
 from ordermill.operators.joins import lookup_join
 from ordermill.sources.workspace import spilled
@@ -81,6 +81,15 @@ def digest(hashes: Column) -> Column:
     return F.sha2(hashes.cast("string"), 256)
 
 
+def text_fingerprint(hashes: Column, text: Column | str) -> Column:
+    """The :func:`digest` of a text's sketch, or 64 hex digits of the text if that sketch is empty.
+
+    Equal texts always agree, and unrelated ones that are too short to keep a hash are not taken
+    for copies. Null counts as empty.
+    """
+    return F.when(F.size(hashes) > 0, digest(hashes)).otherwise(F.sha2(utf8(text), 256))
+
+
 def containment_in_corpus(sketched: DataFrame, corpus: DataFrame) -> DataFrame:
     """For each ``doc_id`` of ``sketched``: its ``containment`` in all of ``corpus`` together.
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.llm.embedding_dedup import link_embeddings
-from ordermill.llm.fingerprints import SCALE, fingerprint_documents
+from ordermill.llm.fingerprints import SCALE, fingerprint_documents, text_fingerprint
 from ordermill.llm.language import fit_languages, identify_language
 from ordermill.llm.language_model import fit_ngram_model, score_documents
 from ordermill.llm.mixing import document_sizes, plan_mix, weights_in_turn, with_copies
@@ -98,9 +98,10 @@ def embedding_groups(spark: SparkSession, data_dir: str, threshold: float = 0.93
 
 
 def document_sketches(spark: SparkSession, data_dir: str, scale: int = SCALE) -> DataFrame:
-    """Each document's fingerprint: the hashes of about one in ``scale`` of its shingles."""
+    """Each document's sketch, of about one in ``scale`` of its shingles, and a digest of that."""
     sketched = fingerprint_documents(_table(spark, data_dir, "documents"), scale=scale)
-    return sketched.select("doc_id", "sketch")
+    fingerprint = text_fingerprint(F.col("sketch"), "text")
+    return sketched.select("doc_id", "sketch", fingerprint.alias("fingerprint"))
 
 
 def token_counts(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:

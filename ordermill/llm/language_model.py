@@ -223,7 +223,7 @@ def _score_by_broadcast(texts: DataFrame, model: NgramModel, prior: float) -> Da
 
 
 def _compressed_blocks(batches: Batches) -> Batches:
-    """A row for each block. Compressed once here, it is small both when stored and when shuffled."""
+    """A row for each block. Compressed once here, it is small both stored and shuffled."""
     options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3), use_threads=False)
     for batch in batches:
         for block in _blocks(batch, _SHUFFLED_BLOCK_BYTES):

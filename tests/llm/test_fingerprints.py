@@ -58,6 +58,15 @@ def test_containment_in_a_whole_corpus(spark, without_broadcasts):
     assert values(found, "doc_id", "containment") == [(0, 1), (1, halfway), (2, 0), (3, None)]
 
 
+def test_texts_without_a_kept_hash_share_a_fingerprint_only_if_equal(spark):
+    texts = [None, "", "yes", "yes", "no", prose(1, 9000), prose(1, 9000) + "\n"]
+    hashes = sketch("text", scale=1000)
+    fingerprint = fingerprints.text_fingerprint(hashes, "text")
+    sizes, found = zip(*documents(spark, texts).select(F.size(hashes), fingerprint).collect())
+    assert [size > 0 for size in sizes] == [False] * 5 + [True] * 2
+    assert [found.index(one) for one in found] == [0, 0, 2, 2, 4, 5, 5]
+
+
 def test_odd_rows(odd_docs, no_docs):
     sketched = fingerprint_documents(odd_docs, scale=1)
     own = F.col("sketch")
