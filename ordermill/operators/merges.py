@@ -95,7 +95,7 @@ def load_completeness(stored: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
-def _values_digest() -> Column:
+def values_digest() -> Column:
     """16 bytes that are equal where all values of two lines are. Adding 0 turns -0.0 into 0.0."""
     values = ((F.col(name) + 0.0).alias(name) if name in NUMBERS else name for name in LINE_VALUES)
     return F.unhex(F.md5(F.to_json(F.struct(*values))))
@@ -107,7 +107,7 @@ def mergeable(orders: DataFrame) -> DataFrame:
         *PUBLISHED_COLUMNS,
         F.lit(None).cast("timestamp").alias(CHANGED_AT),
         F.lit(None).cast("long").alias(DELIVERY),
-        _values_digest().alias("original"),
+        values_digest().alias("original"),
     )
 
 
@@ -134,7 +134,7 @@ def with_merge_action(merged: DataFrame) -> DataFrame:
     action = (
         F.when(F.col(CHANGED_AT).isNull(), "unchanged")
         .when(F.col("original").isNull(), "inserted")
-        .when(F.col("original") == _values_digest(), "unchanged")
+        .when(F.col("original") == values_digest(), "unchanged")
         .otherwise("updated")
     )
     return merged.select(*PUBLISHED_COLUMNS, action.alias("merge_action"))

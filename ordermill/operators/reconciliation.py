@@ -9,6 +9,8 @@ from ordermill.functions.lifecycle import checkout_id, is_sale
 from ordermill.functions.money import or_zero, rounded_usd, total_money
 from ordermill.functions.text import is_filled, trimmed
 from ordermill.operators.joins import lookup_join, null_safe_join
+from ordermill.operators.key_filter import KeyFilter
+from ordermill.operators.merges import values_digest
 from ordermill.schema import (
     COUNTRY,
     DATE,
@@ -23,7 +25,7 @@ from ordermill.schema import (
     SOURCE,
     USER,
 )
-from ordermill.sources.workspace import checkpointed
+from ordermill.sources.workspace import checkpointed, spilled
 
 # What all lines of one checkout should share.
 CHECKOUT_COLUMNS = (DATE, USER, COUNTRY, PLATFORM, RATE)
@@ -150,21 +152,42 @@ def suspected_double_orders(orders: DataFrame) -> DataFrame:
     )
 
 
-def release_changes(earlier: DataFrame, later: DataFrame) -> DataFrame:
-    """The orders that a release inserts or updates, and what differs; null equals null."""
+def _updated_orders(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """The orders of both releases that differ, compared column by column."""
     old = earlier.select(ORDER, F.struct(*ORDER_COLUMNS).alias("old"))
     differing = (F.when(F.expr(f"NOT {name} <=> old.{name}"), name) for name in ORDER_COLUMNS)
-    was_published = F.col("old").isNotNull()
     return (
-        null_safe_join(later, old, [ORDER], "left")
+        null_safe_join(later, old, [ORDER], "inner")
         .select(
             ORDER,
-            F.when(was_published, "updated").otherwise("inserted").alias("change_type"),
-            F.when(was_published, F.concat_ws(",", *differing)).alias("changed_columns"),
+            F.lit("updated").alias("change_type"),
+            F.concat_ws(",", *differing).alias("changed_columns"),
             F.col(f"old.{COUNTRY}").alias("old_country"),
             F.col(COUNTRY).alias("new_country"),
             USER,
             SOURCE,
         )
-        .where(~F.col("changed_columns").eqNullSafe(""))
+        .where(F.col("changed_columns") != "")
+    )
+
+
+def release_changes(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """The orders that a release inserts or updates, and what differs; null equals null.
+
+    The releases meet as digests first. Whole rows are shuffled only where those differ.
+    """
+    old = earlier.select(ORDER, values_digest().alias("old_digest"))
+    new = later.select(
+        ORDER, F.col(COUNTRY).alias("new_country"), USER, SOURCE, values_digest().alias("digest")
+    )
+    change_type = F.when(F.col("old_digest").isNull(), "inserted").otherwise("updated")
+    changes = spilled(
+        null_safe_join(new, old, [ORDER], "left")
+        .where("NOT digest <=> old_digest")
+        .withColumn("change_type", change_type)
+        .drop("digest", "old_digest")
     )
+    updated = KeyFilter.of(changes.where("change_type = 'updated'"), ORDER)
+    before, after = (updated.split(release)[0] for release in (earlier, later))
+    inserted = changes.where("change_type = 'inserted'")
+    return _updated_orders(before, after).unionByName(inserted, allowMissingColumns=True)

@@ -10,6 +10,7 @@ from ordermill.functions.lifecycle import last_known
 from ordermill.functions.parsing import finite, parse_date, parse_number
 from ordermill.functions.text import title_case, trimmed
 from ordermill.operators.joins import lookup_join
+from ordermill.operators.key_filter import KeyFilter
 from ordermill.schema import (
     AUDIT_COLUMNS,
     CITY,
@@ -133,6 +134,15 @@ def drop_duplicate_orders(
     )
 
 
+def drop_stored_duplicates(stored: DataFrame) -> DataFrame:
+    """:func:`drop_duplicate_orders` for rows that are cheap to read again.
+
+    A pass over the ids finds the orders that have copies, so the others need no shuffle.
+    """
+    repeated, single = KeyFilter.of_repeats(stored, ORDER).split(stored)
+    return single.unionByName(drop_duplicate_orders(repeated))
+
+
 def published_columns(deduped: DataFrame) -> DataFrame:
     """The order table that analysts see: lineage stays, audit columns go."""
     return deduped.select(*PUBLISHED_COLUMNS)

@@ -182,7 +182,7 @@ class StagingChain(StoredStages):
         if stage is CLEAN:
             return staging.fill_countries(rows, read_cities(self.spark, self.data_dir))
         if stage is DEDUPED:
-            return staging.drop_duplicate_orders(rows)
+            return staging.drop_stored_duplicates(rows)
         return rows
 
     def _build(self, step: int, run: int, input_rows: int | None = None) -> int:

@@ -20,7 +20,7 @@ from ordermill.operators.joins import missing_from, null_safe_join
 from ordermill.schema import ORDER_TABLE, QUALITY_LOG
 from ordermill.sources import files
 from ordermill.sources.buckets import bucket_count, read_bucketed, write_bucketed
-from ordermill.sources.workspace import new_run_folder
+from ordermill.sources.workspace import COMPRESSION, new_run_folder
 
 log = logging.getLogger(__name__)
 
@@ -238,7 +238,7 @@ class Table:
             write_bucketed(rows, self.folder(commit), self.bucket_by, commit.buckets)
         else:
             options = {"maxRecordsPerFile": rows_per_file} if rows_per_file else {}
-            rows.write.options(**options).parquet(self.folder(commit))
+            rows.write.options(**options).parquet(self.folder(commit), compression=COMPRESSION)
 
     def _publish(self, commit: Commit, rows: DataFrame) -> None:
         if self._markers != f"{self.path}/_commits":

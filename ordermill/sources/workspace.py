@@ -10,6 +10,9 @@ from ordermill.session import is_local
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Order tables are mostly ids, which hardly shrink under Spark's default, Snappy.
+COMPRESSION = "zstd"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``; only a local session may go without one."""
@@ -42,5 +45,5 @@ def spilled(rows: DataFrame, only: Sequence[str] = ()) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = new_run_folder(spark)
-    (rows.select(*only) if only else rows).write.parquet(folder)
+    (rows.select(*only) if only else rows).write.parquet(folder, compression=COMPRESSION)
     return spark.read.schema(rows.schema).parquet(folder)
