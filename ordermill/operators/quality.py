@@ -13,6 +13,7 @@ from ordermill.functions.money_rules import MONEY_RULES, breaks_any
 from ordermill.functions.parsing import parse_date
 from ordermill.functions.text import trimmed
 from ordermill.operators.customers import SEGMENT_INPUTS, customer_table
+from ordermill.operators.key_filter import KeyFilter
 from ordermill.operators.staging import drop_duplicate_orders
 from ordermill.schema import (
     CITY,
@@ -217,6 +218,13 @@ def _surplus(key: str) -> Column:
     return F.count("*") - F.count_distinct(key)
 
 
+def _surplus_candidates(stored: DataFrame, key: str) -> DataFrame:
+    """Fewer rows with the same :func:`_surplus`, to which only repeated and null keys add."""
+    keys, is_null = stored.select(key), F.col(key).isNull()
+    repeated, _ = KeyFilter.of_repeats(keys, key).split(keys.where(~is_null))
+    return repeated.union(keys.where(is_null))
+
+
 def _measure(layer: DataFrame, checks: Mapping[str, Column]) -> DataFrame:
     counts = layer.agg(*(count.alias(check_id) for check_id, count in checks.items()))
     return counts.unpivot([], list(checks), "check_id", "violations")
@@ -243,7 +251,8 @@ def dashboard(layers: Layers) -> DataFrame:
         for rows, (check_id, count) in zip(staged, _staged_row_checks().items(), strict=True)
     )
     faults = {check_id: F.count_if(fault) for check_id, fault in _order_faults().items()}
-    return _verdicts(layers.deduped, layers.customers, *on_rows, _measure(layers.published, faults))
+    order_ids = _surplus_candidates(layers.deduped, ORDER)
+    return _verdicts(order_ids, layers.customers, *on_rows, _measure(layers.published, faults))
 
 
 def dashboard_of_clean_rows(clean: DataFrame, as_of: date) -> DataFrame:

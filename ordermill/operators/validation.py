@@ -18,7 +18,7 @@ def validate(
     row_count: int | None = None,
     forbid: Mapping[str, Column] | None = None,
 ) -> int:
-    """Check the table ``name`` in one pass and return its number of rows.
+    """Check the table ``name``, in one pass if it is sound, and return its number of rows.
 
     No value of the column ``unique`` may repeat (nor may null), there must be ``row_count`` rows,
     and no row may meet a condition of ``forbid``, whose keys describe the fault.
@@ -27,10 +27,15 @@ def validate(
     counts = [F.count("*").alias("rows")]
     counts += [F.count_if(condition).alias(fault) for fault, condition in faults.items()]
     if unique:
-        rows = rows.groupBy(unique).agg(*counts)
-        counts = [F.sum(column).alias(column) for column in ("rows", *faults)]
-        counts.append(F.sum(F.col("rows") - 1).alias(f"a repeated {unique}"))
-    found = rows.agg(*counts).first().asDict()
+        repeats = f"a repeated {unique}"
+        sums = [F.sum(column).alias(column) for column in ("rows", *faults)]
+        sums.append(F.sum(F.col("rows") - 1).alias(repeats))
+        # Distinct hashes prove distinct values, so values are shuffled only if a hash repeats.
+        found = rows.groupBy(F.xxhash64(unique)).agg(*counts).agg(*sums).first().asDict()
+        if found[repeats]:
+            found = rows.groupBy(unique).agg(*counts).agg(*sums).first().asDict()
+    else:
+        found = rows.agg(*counts).first().asDict()
     total = found.pop("rows") or 0
     problems = [f"{count} rows with {fault}" for fault, count in found.items() if count]
     if row_count is not None and total != row_count:

@@ -1,10 +1,14 @@
 """How much the warehouse jobs shuffle and write, and that moving less changes no row."""
 
+from types import SimpleNamespace
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ordermill.operators import key_filter, reconciliation, staging
+from ordermill.operators import key_filter, quality, reconciliation, staging
+from ordermill.operators.validation import ValidationError, validate
 from ordermill.plans.staging.jobs import publish_orders
 from ordermill.schema import CITY, GROSS, ORDER, PROMO
 from ordermill.sources.tables import Warehouse
@@ -82,3 +86,23 @@ def test_a_full_key_filter_changes_no_result(session, monkeypatch):
     assert values(staging.drop_stored_duplicates(both), ORDER, GROSS) == values(later, ORDER, GROSS)
     changes = reconciliation.release_changes(earlier, later)
     assert values(changes, ORDER, "changed_columns") == [(row[ORDER], GROSS) for row in cheaper]
+
+
+@pytest.mark.parametrize(("odd_ids", "surplus"), [([None], 1), ([None, None, "a", "a", "a"], 4)])
+def test_the_dashboard_compares_only_order_ids_that_may_repeat(session, odd_ids, surplus):
+    lines = [line() for _ in range(500)] + [line(order=order) for order in odd_ids]
+    rows = frame(session, "order_lines", lines).withColumns(
+        {"platform_unknown": F.lit(False), "customer_segment": F.lit("new")}
+    )
+    layers = SimpleNamespace(**dict.fromkeys(quality.Layers.__annotations__, rows))
+    checks = quality.dashboard(layers)
+    assert shuffled(checks) < len(lines)
+    assert {row.check_id: row.violations for row in checks.collect()}["S5"] == surplus
+
+
+def test_ids_that_share_a_hash_are_not_repeats(session, monkeypatch):
+    monkeypatch.setattr(F, "xxhash64", F.length)
+    rows = frame(session, "order_lines", [line(order="a"), line(order="b"), line(order=None)])
+    assert validate(rows, "orders", unique=ORDER) == 3
+    with pytest.raises(ValidationError, match=f"3 rows with a repeated {ORDER}"):
+        validate(rows.union(rows), "orders", unique=ORDER)
