@@ -43,3 +43,14 @@ def title_case(text: Column) -> Column:
 def is_filled(column: str) -> Column:
     """True for text that is neither null nor empty; never null itself."""
     return F.col(column).isNotNull() & (F.col(column) != "")
+
+
+def packed_id_sql(column: str) -> str:
+    """Bytes that are equal exactly where two ids are, for shuffles that only group by the id.
+
+    A lower-case UUID takes 16 bytes instead of 36. Any other text is padded to be longer than that.
+    """
+    uuid = "-".join("[0-9a-f]" * digits for digits in (8, 4, 4, 4, 12))
+    return f"""CASE WHEN octet_length({column}) = 36 AND {column} RLIKE '{uuid}'
+                    THEN unhex(replace({column}, '-', ''))
+                    ELSE binary(concat({column}, space(17))) END"""

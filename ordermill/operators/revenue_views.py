@@ -17,6 +17,7 @@ from ordermill.functions.money import (
     usd_sql,
 )
 from ordermill.functions.money_rules import SALES
+from ordermill.functions.text import packed_id_sql
 from ordermill.schema import DATE, GROSS, MARGIN, ORDER, PLATFORM, USER
 
 RECENT_MONTHS = 6
@@ -28,18 +29,24 @@ _VALUED_SALES = f"""(
     FROM {{orders}} WHERE {SALES})"""
 
 
-def _typed_sales(span: str) -> str:
+def _typed_sales(span: str, is_reported: str = "TRUE") -> str:
     """Sales per user, ``span`` and order type, without sequencing single lines.
 
     A span is a run of days too short to hold a lapse, so only its first line needs the history:
     the others are retained. Undated lines have no date to follow and are all activations.
+    Spans that fail ``is_reported`` only serve as history, and carry neither order ids nor money.
     """
+    lines = f"""
+        SELECT {packed_id_sql(USER)} AS {USER}, {DATE}, span,
+               CASE WHEN {is_reported} THEN {ORDER} END AS {ORDER},
+               CASE WHEN {is_reported} THEN {line_money_sql(GROSS)} END AS gross
+        FROM (SELECT *, {span} AS span FROM {{orders}} WHERE {SALES})"""
     return f"""
         spans AS (
             SELECT {USER}, span, min({DATE}) AS first_day, max({DATE}) AS last_day,
                    count(*) AS lines, count(gross.rest) AS valued_lines, {_GROSS_TOTAL} AS gross,
                    min_by(gross, struct({DATE}, {ORDER})) AS first_gross
-            FROM (SELECT *, {span} AS span FROM {_VALUED_SALES})
+            FROM ({lines})
             GROUP BY {USER}, span
         ),
         typed_spans AS (
@@ -94,7 +101,7 @@ def recent_revenue_mix_sql(months: int = RECENT_MONTHS) -> str:
                sum(lines) AS orders, {_GROSS_TOTAL} AS gross
         FROM typed_sales WHERE span IS NOT NULL GROUP BY order_type"""
     return f"""
-        WITH {_typed_sales(span)}
+        WITH {_typed_sales(span, is_reported="span IS NOT NULL")}
         {_with_shares("order_type, customers, orders", totals, "")}
         ORDER BY orders DESC, order_type"""
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ordermill.functions.text import sql_text
+from ordermill.sources.workspace import COMPRESSION
 
 FEWEST_BUCKETS = 8
 FEWEST_BUCKET_ROWS = 10_000
@@ -46,17 +47,29 @@ def write_bucketed(rows: DataFrame, folder: str, key: Sequence[str], buckets: in
     """Write one file per bucket to a new folder."""
     with _passing_entry(rows.sparkSession) as name:
         writer = rows.repartition(buckets, *key).write.bucketBy(buckets, *key)
-        writer.saveAsTable(name, format="parquet", path=folder)
+        writer.saveAsTable(name, format="parquet", path=folder, compression=COMPRESSION)
+
+
+def register_bucketed(
+    spark: SparkSession,
+    name: str,
+    folder: str,
+    schema: StructType,
+    key: Sequence[str],
+    buckets: int,
+) -> None:
+    """Enter what :func:`write_bucketed` wrote as an external table, unless ``name`` is known."""
+    columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet"
+        f" CLUSTERED BY ({', '.join(key)}) INTO {buckets} BUCKETS LOCATION {sql_text(folder)}"
+    )
 
 
 def read_bucketed(
     spark: SparkSession, folder: str, schema: StructType, key: Sequence[str], buckets: int
 ) -> DataFrame:
     """Read what :func:`write_bucketed` wrote with the same ``key`` and ``buckets``."""
-    columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
     with _passing_entry(spark) as name:
-        spark.sql(
-            f"CREATE TABLE {name} ({columns}) USING parquet"
-            f" CLUSTERED BY ({', '.join(key)}) INTO {buckets} BUCKETS LOCATION {sql_text(folder)}"
-        )
+        register_bucketed(spark, name, folder, schema, key, buckets)
         return spark.table(name)

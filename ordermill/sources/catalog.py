@@ -10,25 +10,31 @@ from pyspark.sql.types import StructType
 
 from ordermill.functions.text import sql_text
 from ordermill.schema import ORDER, ORDER_LINES_SCHEMA
+from ordermill.sources.buckets import register_bucketed
 from ordermill.sources.inputs import find_order_lines
-from ordermill.sources.tables import DELETED, UPSERT, Table, Warehouse
+from ordermill.sources.tables import DELETED, UPSERT, Commit, Table, Warehouse
 
 # The view that all report views read. Only this one has to be redefined when a load lands.
 CURRENT_ORDERS = "order_lines"
 
+_PART_PREFIX = "ordermill_part_"
+
 
 def _parquet_sql(folder: str) -> str:
     return f"parquet.`{folder.replace('`', '``')}`"
 
 
-def _order_lines_sql(found: Table | str) -> str:
-    """A statement that gives the order lines of a Parquet path, or of a table's present parts."""
+def _order_lines_sql(found: Table | str, names: Mapping[Commit, str]) -> str:
+    """A statement that gives the order lines of a Parquet path, or of a table's present parts.
+
+    The parts in ``names`` are read as those catalog tables, the others from their folders.
+    """
     columns = ", ".join(ORDER_LINES_SCHEMA.names)
     if isinstance(found, str):
         return f"SELECT {columns} FROM {_parquet_sql(found)}"
     parts, upserts = [], []
     for commit in found.commits():
-        rows = f"{columns} FROM {_parquet_sql(found.folder(commit))}"
+        rows = f"{columns} FROM {names.get(commit) or _parquet_sql(found.folder(commit))}"
         if commit.kind == UPSERT:
             upserts.append(f"SELECT {commit.number} AS turn, {DELETED}, {rows}")
         else:
@@ -44,8 +50,12 @@ def _order_lines_sql(found: Table | str) -> str:
         WHERE turn = last_turn AND NOT {DELETED}"""
 
 
+def _short_hash(path: str) -> str:
+    return sha256(path.encode()).hexdigest()[:12]
+
+
 def default_database(warehouse: Warehouse) -> str:
-    return f"ordermill_{sha256(warehouse.path.encode()).hexdigest()[:12]}"
+    return f"ordermill_{_short_hash(warehouse.path)}"
 
 
 def follow_loads(warehouse: Warehouse, database: str | None) -> None:
@@ -82,8 +92,31 @@ class Catalog:
 
     def follow_orders(self, found: Table | str | None = None) -> None:
         """Make all report views read the given order table, or else the folder's current one."""
-        text = _order_lines_sql(found or find_order_lines(self.spark, self.warehouse.path))
+        found = found or find_order_lines(self.spark, self.warehouse.path)
+        parts = self._register_parts(found) if isinstance(found, Table) else {}
+        text = _order_lines_sql(found, parts)
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name_of(CURRENT_ORDERS)} AS {text}")
+        known = self.spark.sql(f"SHOW TABLES IN `{self.database}` LIKE '{_PART_PREFIX}*'").collect()
+        for name in {self.name_of(table.tableName) for table in known} - set(parts.values()):
+            self.spark.sql(f"DROP TABLE {name}")
+
+    def _register_parts(self, table: Table) -> dict[Commit, str]:
+        """Enter the bucketed parts of a table that holds upserts, and return their names.
+
+        Spark sees buckets only through the catalog. Read from its folder, a part would be shuffled
+        to meet the upserts every time a view is read.
+        """
+        commits, names = table.commits(), {}
+        if not table.bucket_by or all(commit.kind != UPSERT for commit in commits):
+            return names
+        for commit in commits:
+            if commit.buckets:
+                folder = table.folder(commit)
+                name = names[commit] = self.name_of(_PART_PREFIX + _short_hash(folder))
+                register_bucketed(
+                    self.spark, name, folder, ORDER_LINES_SCHEMA, table.bucket_by, commit.buckets
+                )
+        return names
 
     def publish_view(self, name: str, report_sql: str) -> DataFrame:
         """Keep a report as a view over the orders that :meth:`follow_orders` has named."""

@@ -7,10 +7,13 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.operators import key_filter, quality, reconciliation, staging
+from ordermill.functions.text import packed_id_sql
+from ordermill.operators import key_filter, quality, reconciliation, revenue_views, staging
 from ordermill.operators.validation import ValidationError, validate
 from ordermill.plans.staging.jobs import publish_orders
-from ordermill.schema import CITY, GROSS, ORDER, PROMO
+from ordermill.schema import CITY, GROSS, ORDER, PROMO, USER
+from ordermill.sources.catalog import CURRENT_ORDERS, Catalog
+from ordermill.sources.inputs import merged_orders
 from ordermill.sources.tables import Warehouse
 from tests.builders import feed_row, frame, line, write_folder
 from tests.compare import values
@@ -106,3 +109,41 @@ def test_ids_that_share_a_hash_are_not_repeats(session, monkeypatch):
     assert validate(rows, "orders", unique=ORDER) == 3
     with pytest.raises(ValidationError, match=f"3 rows with a repeated {ORDER}"):
         validate(rows.union(rows), "orders", unique=ORDER)
+
+
+def test_views_shuffle_the_loads_but_not_the_stored_orders(session, tmp_path):
+    warehouse, lines = Warehouse(session, tmp_path), [line() for _ in range(200)]
+    table, catalog = merged_orders(warehouse), Catalog(warehouse)
+    table.replace(frame(session, "order_lines", lines))
+    for gross in (1.0, 2.0):
+        table.upsert(frame(session, "order_lines", [lines[0] | {GROSS: gross}]))
+        catalog.follow_orders(table)
+        current = session.table(catalog.name_of(CURRENT_ORDERS))
+        assert shuffled(current) < 10
+        assert values(current, GROSS) == [gross] + [10.0] * 199
+        table.compact()
+    assert len(session.catalog.listTables(catalog.database, "ordermill_part_*")) == 1
+    assert len(list(tmp_path.glob("orders_merged/*-snapshot-*/_SUCCESS"))) == 3
+    assert codecs(tmp_path) == {"ZSTD"}
+
+
+def test_the_recent_mix_shuffles_no_ids_of_earlier_orders(session):
+    def moved(id_length: int) -> int:
+        old = [line(user=f"u{n}", order=f"{n:0{id_length}}", day="2021-01-01") for n in range(20)]
+        orders = frame(session, "order_lines", [*old, line(user="u0")])
+        report = revenue_views.run_report(revenue_views.recent_revenue_mix_sql(), orders)
+        size = shuffled(report, "dataSize")
+        assert [tuple(row) for row in report.collect()] == [("reactivation", 1, 1, 10.0, 100.0)]
+        return size
+
+    assert moved(id_length=200) == moved(id_length=2)
+
+
+def test_packed_user_ids_stay_apart(session):
+    # Made-up ids: the 16 bytes of the UUID spell the text beside it.
+    uuid, text = "6a6a6a6a-6a6a-6a6a-6a6a-6a6a6a6a6a6a", "j" * 16
+    users = [uuid, text, uuid.upper(), uuid.replace("-", ""), f"{uuid}\n", "", " ", None]
+    orders = frame(session, "order_lines", [line(user=user) for user in users])
+    assert orders.selectExpr(packed_id_sql(USER)).first()[0] == text.encode()
+    report = revenue_views.run_report(revenue_views.monthly_revenue_mix_sql(), orders)
+    assert values(report, "order_type", "customers", "orders") == [("activation", 7, 8)]
