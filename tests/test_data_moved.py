@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ordermill.functions.text import packed_id_sql
 from ordermill.operators import key_filter, quality, reconciliation, revenue_views, staging
 from ordermill.operators.validation import ValidationError, validate
+from ordermill.plans.governance.jobs import reopen_warehouse
 from ordermill.plans.staging.jobs import publish_orders
 from ordermill.schema import CITY, GROSS, ORDER, PROMO, USER
 from ordermill.sources.catalog import CURRENT_ORDERS, Catalog
@@ -147,3 +148,19 @@ def test_packed_user_ids_stay_apart(session):
     assert orders.selectExpr(packed_id_sql(USER)).first()[0] == text.encode()
     report = revenue_views.run_report(revenue_views.monthly_revenue_mix_sql(), orders)
     assert values(report, "order_type", "customers", "orders") == [("activation", 7, 8)]
+
+
+def test_a_reopened_warehouse_is_compressed_and_in_arrival_order(session, tmp_path):
+    feed, folder = [feed_row() for _ in range(50)][::-1], tmp_path / "warehouse"
+    data_dir = write_folder(tmp_path / "feeds", orders_historical=feed)
+    opened = reopen_warehouse(session, data_dir, str(folder)).where("column_name IS NULL")
+    assert dict(values(opened, "object_name", "filled_rows")) == {
+        "orders": 50,
+        "master_customer": 1,
+        "monthly_revenue_mix": 2,
+        "recent_revenue_mix": 2,
+    }
+    assert codecs(folder) == {"ZSTD"}
+    # Neighbouring lines of a customer are added up before the customer table and views shuffle.
+    stored = Warehouse(session, folder).table("orders").read().collect()
+    assert [row[ORDER] for row in stored] == [row[ORDER] for row in feed]
