@@ -64,6 +64,13 @@ def standing(as_of: date) -> dict[str, Column]:
     }
 
 
+def lapse_count() -> Column:
+    """Aggregate: how often a lapse lies between one order day and the next."""
+    days = F.sort_array(F.collect_set(DATE))
+    gaps = F.zip_with(days, F.array_prepend(days, F.lit(None).cast("date")), F.datediff)
+    return F.size(F.filter(gaps, lambda gap: gap > LAPSE_DAYS)).cast("long")
+
+
 def first_line(*columns: str) -> Column:
     """Aggregate: date, order id and ``columns`` of the earliest line; undated lines come first.
 

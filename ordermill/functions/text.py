@@ -12,6 +12,9 @@ _WHITE_SPACE_CODES = (
 )
 WHITE_SPACE = "".join(map(chr, _WHITE_SPACE_CODES))
 
+# One byte more than a packed UUID has.
+_ID_PADDING = 17
+
 
 def sql_text(text: str) -> str:
     """Quote ``text`` as a Spark SQL literal; ``$`` is escaped so that ``${...}`` stays text."""
@@ -53,4 +56,19 @@ def packed_id_sql(column: str) -> str:
     uuid = "-".join("[0-9a-f]" * digits for digits in (8, 4, 4, 4, 12))
     return f"""CASE WHEN octet_length({column}) = 36 AND {column} RLIKE '{uuid}'
                     THEN unhex(replace({column}, '-', ''))
-                    ELSE binary(concat({column}, space(17))) END"""
+                    ELSE binary(concat({column}, space({_ID_PADDING}))) END"""
+
+
+def unpacked_id(column: str) -> Column:
+    """The id that :func:`packed_id_sql` turned into the bytes in ``column``."""
+    groups = ((1, 4), (5, 2), (7, 2), (9, 2), (11, 6))
+    uuid = F.lower(F.concat_ws("-", *(F.hex(F.substring(column, *group)) for group in groups)))
+    other = F.substring(column, 1, F.length(column) - _ID_PADDING).cast("string")
+    return F.when(F.length(column) < _ID_PADDING, uuid).otherwise(other)
+
+
+def descending_key(column: str) -> Column:
+    """Text that sorts in the opposite order to ``column``, so with null last."""
+    digits = "0123456789ABCDEF"
+    mirrored = F.translate(F.hex(column), digits, digits[::-1])
+    return F.coalesce(F.concat(mirrored, F.lit("Y")), F.lit("Z"))

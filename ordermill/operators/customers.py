@@ -5,17 +5,18 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermill.functions.lifecycle import first_line, is_refund, is_sale, last_known, standing
+from ordermill.functions.lifecycle import is_refund, is_sale, lapse_count, last_known, standing
 from ordermill.functions.money import (
     line_money,
     rounded_mean,
     rounded_ratio,
     rounded_usd,
-    sum_money,
+    total_money,
 )
-from ordermill.operators.lifecycle import USD_COLUMNS, ends_a_lapse
+from ordermill.functions.text import descending_key, packed_id_sql, unpacked_id
+from ordermill.operators.lifecycle import USD_COLUMNS
 from ordermill.operators.validation import validate
-from ordermill.schema import CITY, COUNTRY, DATE, PARENT, PLATFORM, PROMO, USER
+from ordermill.schema import CITY, COUNTRY, DATE, GROSS, ORDER, PARENT, PLATFORM, PROMO, USER
 
 CUSTOMER_COLUMNS = (
     USER,
@@ -47,50 +48,32 @@ SEGMENT_INPUTS = (USER, DATE)
 
 
 def _history_totals(lines: DataFrame) -> DataFrame:
-    """Everything but the sessions, by way of one row per user, platform and year.
+    """Everything but the sessions, in one shuffle.
 
-    That grain is the coarsest that still shows both the commonest platform and every lapse. It
-    shrinks the largest account to a few rows before anything is partitioned by user alone.
+    Each map task forwards one row per user. Even for the largest account, that row grows only with
+    the number of platforms and with the distinct days, which the calendar bounds.
     """
-    sale_gross = F.when(is_sale(), F.col("gross_bookings_usd"))
-    counts = {
-        "total_orders": F.count("*"),
-        "total_refunds": F.count_if(is_refund()),
-        "sales": F.count_if(is_sale()),
-        "promo_sales": F.count_if(is_sale() & F.col(PROMO).isNotNull()),
-        "valued_sales": F.count(sale_gross["rest"]),
-    }
-    amounts = {"sales_gross": sale_gross, **{name: F.col(name) for name in USD_COLUMNS}}
-    spans = (
-        lines.withColumns({name: line_money(amount) for name, amount in USD_COLUMNS.items()})
-        .groupBy(USER, PLATFORM, F.year(DATE))
-        .agg(
-            F.min(DATE).alias("first_day"),
-            F.max(DATE).alias("last_day"),
-            first_line().alias("first_line"),
-            last_known(CITY).alias("last_city"),
-            last_known(COUNTRY).alias("last_country"),
-            *(total.alias(name) for name, total in counts.items()),
-            *(sum_money(amount).alias(name) for name, amount in amounts.items()),
-        )
-        .withColumns(
-            {
-                "platform_orders": F.sum("total_orders").over(Window.partitionBy(USER, PLATFORM)),
-                "ends_a_lapse": ends_a_lapse(),
-            }
-        )
-    )
-    return spans.groupBy(USER).agg(
-        F.max("last_city")[CITY].alias(CITY),
-        F.max("last_country")[COUNTRY].alias(COUNTRY),
-        F.min(F.struct(-F.col("platform_orders"), PLATFORM))[PLATFORM].alias("primary_platform"),
-        F.min_by(PLATFORM, "first_line").alias("first_platform"),
+    # ``mode`` skips nulls, so a missing platform becomes the text that sorts before all others.
+    marked = F.coalesce(F.concat(F.lit("+"), PLATFORM), F.lit(""))
+    commonest = F.nullif(F.mode(marked, deterministic=True), F.lit(""))
+    # Among lines with the same date and order id, the platform that sorts last counts as first.
+    first = F.min(F.struct(DATE, ORDER, descending_key(PLATFORM), PLATFORM))
+    return lines.groupBy(USER).agg(
+        last_known(CITY)[CITY].alias(CITY),
+        last_known(COUNTRY)[COUNTRY].alias(COUNTRY),
+        F.substr(commonest, F.lit(2)).alias("primary_platform"),
+        first[PLATFORM].alias("first_platform"),
         (~F.min(PLATFORM).eqNullSafe(F.max(PLATFORM))).alias("is_multi_platform"),
-        F.min("first_day").alias("first_order_date"),
-        F.max("last_day").alias("last_order_date"),
-        F.count_if("ends_a_lapse").alias("total_reactivations"),
-        *(F.sum(name).alias(name) for name in counts),
-        *(sum_money(name).alias(name) for name in amounts),
+        F.min(DATE).alias("first_order_date"),
+        F.max(DATE).alias("last_order_date"),
+        lapse_count().alias("total_reactivations"),
+        F.count("*").alias("total_orders"),
+        F.count_if(is_refund()).alias("total_refunds"),
+        F.count_if(is_sale()).alias("sales"),
+        F.count_if(is_sale() & F.col(PROMO).isNotNull()).alias("promo_sales"),
+        F.count(F.when(is_sale(), line_money(GROSS)["rest"])).alias("valued_sales"),
+        total_money(GROSS, where=is_sale()).alias("sales_gross"),
+        *(total_money(amount).alias(name) for name, amount in USD_COLUMNS.items()),
     )
 
 
@@ -100,10 +83,12 @@ def customer_table(orders: DataFrame, as_of: date) -> DataFrame:
     Refunds count as orders and reduce the USD totals; the average order value and the promo rate
     describe sales only. A missing platform is a value that can be the first or the commonest.
     """
-    lines = orders.where(F.col(USER).isNotNull())
+    packed = {name: F.expr(packed_id_sql(name)) for name in (USER, PARENT)}
+    lines = orders.where(F.col(USER).isNotNull()).withColumns(packed)
     # Counted apart, so that the distinct count shuffles two ids instead of every running total.
     sessions = lines.groupBy(USER).agg(F.count_distinct(PARENT).alias("total_sessions"))
     derived = {
+        USER: unpacked_id(USER),
         "cohort_month": F.trunc("first_order_date", "month"),
         "avg_order_value_usd": rounded_mean("sales_gross", "valued_sales"),
         "promo_usage_rate": rounded_ratio("promo_sales", "sales", 4),

@@ -28,7 +28,7 @@ from ordermill.schema import (
     STATUS,
     USER,
 )
-from ordermill.sources.workspace import checkpointed
+from ordermill.sources.workspace import spilled
 
 # Each platform with the lower-case spellings under which the feeds deliver it.
 PLATFORM_SPELLINGS = {
@@ -88,9 +88,13 @@ def city_lookup(cities: DataFrame) -> DataFrame:
 
 
 def country_candidates(standardised: DataFrame, cities: DataFrame) -> DataFrame:
-    """The rows without a country, with the ``user_country`` and ``city_country`` they may take."""
+    """The rows without a country, with the ``user_country`` and ``city_country`` they may take.
+
+    Only users with such a row are looked up, so the rows of the others need no shuffle.
+    """
     lacking = standardised.where(F.col(COUNTRY).isNull())
-    users = checkpointed(country_per_user(standardised))
+    their_rows, _ = KeyFilter.of(lacking, USER).split(standardised)
+    users = spilled(country_per_user(their_rows))
     by_user = lookup_join(lacking, users, [USER], spread_by=[ORDER])
     return lookup_join(by_user, city_lookup(cities), [CITY], spread_by=[ORDER])
 

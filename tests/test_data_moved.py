@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.text import packed_id_sql
 from ordermill.operators import key_filter, quality, reconciliation, revenue_views, staging
+from ordermill.operators.customers import customer_table
 from ordermill.operators.validation import ValidationError, validate
+from ordermill.plans import AS_OF
 from ordermill.plans.governance.jobs import reopen_warehouse
 from ordermill.plans.staging.jobs import publish_orders
-from ordermill.schema import CITY, GROSS, ORDER, PROMO, USER
+from ordermill.schema import CITY, COUNTRY, GROSS, ORDER, PROMO, USER
 from ordermill.sources.catalog import CURRENT_ORDERS, Catalog
-from ordermill.sources.inputs import merged_orders
+from ordermill.sources.inputs import merged_orders, read_order_lines
 from ordermill.sources.tables import Warehouse
 from tests.builders import feed_row, frame, line, write_folder
 from tests.compare import values
@@ -164,3 +166,60 @@ def test_a_reopened_warehouse_is_compressed_and_in_arrival_order(session, tmp_pa
     # Neighbouring lines of a customer are added up before the customer table and views shuffle.
     stored = Warehouse(session, folder).table("orders").read().collect()
     assert [row[ORDER] for row in stored] == [row[ORDER] for row in feed]
+
+
+def test_countries_are_looked_up_only_for_users_with_a_gap(session, tmp_path, monkeypatch):
+    history = [
+        feed_row(day="2024-01-01", country="DE"),
+        feed_row(day="2024-02-01", country="FR"),
+        feed_row(order="gap", country=None),
+        feed_row(user=None, country="ES"),
+        feed_row(user=None, order="gap of nobody", country=None),
+    ]
+    others = [feed_row(user=f"u{n}") for n in range(50)]
+    data_dir = write_folder(tmp_path, orders_historical=history + others)
+    country_per_user, looked_up = staging.country_per_user, []
+
+    def listing(rows: DataFrame) -> DataFrame:
+        looked_up.extend(values(country_per_user(rows), USER))
+        return country_per_user(rows)
+
+    monkeypatch.setattr(staging, "country_per_user", listing)
+    gaps = publish_orders(session, data_dir).where(F.col(ORDER).startswith("gap"))
+    assert dict(values(gaps, ORDER, COUNTRY)) == {"gap": "FR", "gap of nobody": None}
+    assert looked_up == ["ann"]
+
+
+def test_a_customer_is_shuffled_as_one_row_whatever_the_years_and_platforms(session, tmp_path):
+    lines = [
+        line(day=f"{year}-06-01", platform=platform, parent="checkout")
+        for year in range(2010, 2025, 2)
+        for platform in ("web", "app", "touch")
+    ]
+    orders = read_order_lines(session, write_folder(tmp_path, order_lines=lines))
+    customers = customer_table(orders, AS_OF)
+    # One row of totals, one session and one count of sessions.
+    assert shuffled(customers) == 3
+    columns = ("total_orders", "total_reactivations", "primary_platform", "first_platform")
+    assert values(customers, *columns) == [(24, 7, "app", "web")]
+
+
+def test_customers_keep_their_ids_and_sessions_through_packing(session):
+    # Made-up ids: the 16 bytes of the first UUID spell the text beside it.
+    uuid, text = "6a6a6a6a-6a6a-6a6a-6a6a-6a6a6a6a6a6a", "j" * 16
+    ids = [uuid, text, "00112233-4455-6677-8899-aabbccddeeff", uuid.upper(), "ü ", "", " "]
+    lines = [line(user=user, parent=parent) for user in ids for parent in (*ids, *ids, None)]
+    customers = customer_table(frame(session, "order_lines", lines), AS_OF)
+    assert dict(values(customers, USER, "total_sessions")) == dict.fromkeys(ids, len(ids))
+
+
+def test_ties_between_platforms_do_not_depend_on_row_order(session):
+    tied = {"ann": [None, ""], "bob": ["app", "ap"], "cy": ["", "web", "app"]}
+    lines = [line(user=user, order=None, platform=one) for user in tied for one in tied[user]]
+    for rows in (lines, lines[::-1]):
+        customers = customer_table(frame(session, "order_lines", rows), AS_OF)
+        assert values(customers, USER, "primary_platform", "first_platform") == [
+            ("ann", None, ""),
+            ("bob", "ap", "app"),
+            ("cy", "", "web"),
+        ]
