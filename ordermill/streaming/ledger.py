Keep the state of stream_daily_bookings in a built-in aggregation

Symptom: stream_daily_bookings took 197 CPU seconds for 160,000 updates, 17,724 a GB.
Evidence: 16,601 of those were Python, in the stateful step that built pandas frames for each order of each batch.
Fix: Spark's own aggregation lists an order's versions and picks the new and the replaced one; Python only thins out whole Arrow chunks, so a flood leaves one version per task. Existing checkpoints of this stream must be started anew.
Effect: at 1 GB of input CPU 2028 -> 616 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 9305 -> 964 s, shuffle 0.78 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 22 -> 10 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 1 GB of input CPU 2231 -> 679 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -1,59 +1,54 @@
 """Turning a stream of order versions into entries that can simply be added up.
 
-Spark's own aggregations can keep an order's latest version, but cannot tell which one it replaced.
-That takes a stateful function, which holds one small row of state per order.
+An aggregation that keeps only an order's latest version cannot tell which one it replaced. So the
+state holds the contenders of every batch, and the latest from earlier batches is the booked one.
 """
 
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ordermill.operators.merges import VERSION, keyed
-from ordermill.schema import CHANGED_AT, DELIVERY, ORDER
+from ordermill.schema import ORDER
 from ordermill.sources.shipping import ship_package
 
 
-def _latest_of_each_chunk(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _latest_of_each_chunk(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """An order that repeats within a chunk is held for the next, so a flood leaves one version."""
+    held, oldest_first = [], [(name, "ascending") for name in VERSION]
     for chunk in chunks:
-        yield chunk.sort_values(list(VERSION)).drop_duplicates(ORDER, keep="last")
-
-
-def _book(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    latest = max(tuple(row[1:]) for chunk in chunks for row in chunk.to_numpy().tolist())
-    if not state.exists or latest > state.get:
-        withdrawn = [(state.get[-1], -1)] if state.exists else []
-        state.update(latest)
-        yield pd.DataFrame([*withdrawn, (latest[-1], 1)], columns=["entry", "sign"])
+        rows = pa.Table.from_batches([*held, chunk]).sort_by(oldest_first)
+        orders = rows[ORDER].to_pandas()
+        repeats, is_latest = orders.duplicated(keep=False), ~orders.duplicated(keep="last")
+        held = rows.filter(pa.array(repeats & is_latest)).to_batches()
+        yield from rows.filter(pa.array(~repeats)).to_batches()
+    yield from held
 
 
 def signed_entries(updates: DataFrame, *columns: Column | str) -> DataFrame:
     """The ``columns`` of each version that becomes its order's latest, with the ``sign`` 1.
 
     The version that it replaces follows with the sign -1. Versions are combined before the
-    shuffle, so that a flood of one order does not reach one task.
+    shuffle, so that a flood of one order neither reaches one task nor swells the state.
     """
     ship_package(updates.sparkSession)
-    entries = keyed(updates).select(
-        ORDER,
-        F.unix_micros(CHANGED_AT).alias(CHANGED_AT),
-        DELIVERY,
-        F.struct(*columns).alias("entry"),
-    )
-    # As JSON, the values pass through Python without a change of type.
-    packed = entries.withColumn("entry", F.to_json("entry"))
+    entries = keyed(updates).select(ORDER, *VERSION, F.struct(*columns).alias("entry"))
+    # In a stream this is the batch's time, which Spark keeps when it repeats a batch.
+    this_batch = F.current_timestamp()
+    earlier = F.filter("contenders", lambda contender: contender["batch"] != this_batch)
     return (
-        packed.mapInPandas(_latest_of_each_chunk, packed.schema)
+        entries.mapInArrow(_latest_of_each_chunk, entries.schema)
+        .select(ORDER, F.struct(*VERSION, "entry").alias("version"), this_batch.alias("batch"))
         .groupBy(ORDER)
-        .applyInPandasWithState(
-            _book,
-            outputStructType="entry string, sign long",
-            stateStructType=packed.drop(ORDER).schema,
-            outputMode="update",
-            timeoutConf=GroupStateTimeout.NoTimeout,
+        .agg(F.collect_list(F.struct("version", "batch")).alias("contenders"))
+        .select(
+            F.array_max("contenders.version").alias("latest"),
+            F.array_max(earlier["version"]).alias("booked"),
         )
-        .select(F.from_json("entry", entries.schema["entry"].dataType).alias("entry"), "sign")
+        .where("latest IS DISTINCT FROM booked")
+        .selectExpr("stack(2, latest.entry, 1L, booked.entry, -1L) AS (entry, sign)")
+        .where("entry IS NOT NULL")
         .select("entry.*", "sign")
     )

@@ -5,10 +5,10 @@ from datetime import date
 import pyarrow.parquet as pq
 import pytest
 
-from ordermill.schema import DATE, ORDER
+from ordermill.schema import COUNTRY, DATE, GROSS, ORDER
 from ordermill.session import STATE_SETTINGS
 from ordermill.sources.tables import Table, Warehouse
-from ordermill.streaming import jobs
+from ordermill.streaming import jobs, ledger
 from ordermill.streaming.customers import OrderLabels
 from ordermill.streaming.metrics import DailyBookings, LoadQuality
 from ordermill.streaming.orders import QuickRefunds
@@ -63,6 +63,35 @@ def test_a_corrected_order_leaves_its_old_day(spark, deliver):
     assert values(days, *columns) == [(date(2025, 3, 2), 1, 12.0)]
 
 
+def test_bookings_keep_their_state_without_python(spark, tmp_path):
+    job = DailyBookings(Warehouse(spark))
+    data_dir = write_folder(tmp_path, order_updates=[update(1, 0)])
+    query = job.start(FolderStreams(data_dir, job.warehouse).updates())
+    query.awaitTermination()
+    assert [state.operatorName for state in query.lastProgress.stateOperators] == ["stateStoreSave"]
+
+
+def test_a_flood_of_one_order_leaves_one_version_per_task():
+    flood = [update(1, -n, order="flood", gross=float(n)) for n in range(100)]
+    others = [update(1, 0) for _ in flood]
+    mixed = arrow_table("order_updates", (row for pair in zip(flood, others) for row in pair))
+    chunks = ledger._latest_of_each_chunk(mixed.to_batches(max_chunksize=10))
+    kept = [(row[ORDER], row[GROSS]) for chunk in chunks for row in chunk.to_pylist()]
+    assert sorted(kept) == [("flood", 0.0), *((row[ORDER], 10.0) for row in others)]
+
+
+def test_bookings_withstand_nulls_repeats_and_empty_loads(spark, deliver):
+    job = DailyBookings(Warehouse(spark))
+    columns = (COUNTRY, "orders", "refunds", "gross_bookings_usd")
+    nulls = dict.fromkeys(("day", "country", "status", "rate", "gross", "margin"))
+    endless = update(1, 0, order="endless", country="", gross=float("inf"))
+    days = deliver(job, update(1, 0, order="", **nulls), update(1, 0, order=None), endless, endless)
+    assert set(values(days, *columns)) == {(None, 1, 0, 0.0), ("", 1, 0, float("inf"))}
+    deliver(job)
+    days = deliver(job, endless, update(2, 0, order="", status="refunded", gross=-10.0))
+    assert set(values(days, *columns)) == {("US", 1, 1, -10.0), ("", 1, 0, float("inf"))}
+
+
 def test_a_late_order_overturns_a_label_and_a_late_version_restores_it(spark, orders, deliver):
     job = OrderLabels(Warehouse(spark), orders(line(day="2023-01-01")))
     labels = deliver(job, update(1, 0, order="a", day="2025-03-01"))
