@@ -38,9 +38,13 @@ class KeyFilter:
         return cls(rows.select(_key_hash(key)), key)
 
     @classmethod
-    def of_repeats(cls, rows: DataFrame, key: str) -> "KeyFilter":
-        """The keys that occur more than once, found by shuffling their hashes alone."""
-        return cls(rows.groupBy(_key_hash(key)).count().where("count > 1"), key)
+    def of_repeats(cls, rows: DataFrame, key: str, with_null: bool = False) -> "KeyFilter":
+        """The keys that occur more than once, found by shuffling their hashes alone.
+
+        ``with_null`` takes in a null key even if it occurs only once.
+        """
+        is_wanted = "count > 1 OR _hash = xxhash64(NULL)" if with_null else "count > 1"
+        return cls(rows.groupBy(_key_hash(key)).count().where(is_wanted), key)
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows that may have one of the keys, and all others. Rows of one key stay together."""

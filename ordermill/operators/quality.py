@@ -220,9 +220,9 @@ def _surplus(key: str) -> Column:
 
 def _surplus_candidates(stored: DataFrame, key: str) -> DataFrame:
     """Fewer rows with the same :func:`_surplus`, to which only repeated and null keys add."""
-    keys, is_null = stored.select(key), F.col(key).isNull()
-    repeated, _ = KeyFilter.of_repeats(keys, key).split(keys.where(~is_null))
-    return repeated.union(keys.where(is_null))
+    keys = stored.select(key)
+    candidates, _ = KeyFilter.of_repeats(keys, key, with_null=True).split(keys)
+    return candidates
 
 
 def _measure(layer: DataFrame, checks: Mapping[str, Column]) -> DataFrame:

@@ -73,7 +73,9 @@ def audit_stored_stages(spark: SparkSession, data_dir: str, as_of: date = AS_OF)
         names = {name: f"{name}_{moment}" for name in ("violations", "status")}
         return quality.dashboard(layers).drop("check_name").withColumnsRenamed(names)
 
-    before = spilled(checks("before"))
+    # These checks stay bound to the present snapshots, which no later write changes. With both
+    # runs in one plan, Spark scans a table that they have in common only once.
+    before = checks("before")
     damaged = {
         chain.RAW_UNION.table: layers.raw.withColumn(SOURCE, F.nullif(SOURCE, F.lit(RECENT))),
         chain.DEDUPED.table: layers.clean,

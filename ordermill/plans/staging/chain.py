@@ -4,7 +4,7 @@ from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from itertools import takewhile
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ordermill.operators import staging
@@ -96,13 +96,14 @@ class StoredStages:
         stage: Stage,
         rows: DataFrame,
         run: int,
-        row_count: int | None = None,
+        row_count: int | Observation | None = None,
         before_commit: Callable[[Stage], None] | None = None,
     ) -> int:
         """Write, validate and commit a stage, and return its number of rows.
 
         The published stage takes rows with their audit columns. Those go to the quality log, which
-        is committed in the same instant.
+        is committed in the same instant. ``row_count`` is the number of rows to expect, or an
+        observation that counts them as ``rows`` during the write.
         """
         stored_rows, companions = 0, {}
         if stage is PUBLISHED:
@@ -111,7 +112,8 @@ class StoredStages:
 
         def check(stored: DataFrame, *logs: DataFrame) -> None:
             nonlocal stored_rows
-            stored_rows = stage.validate(stored, row_count)
+            expected = row_count.get["rows"] if isinstance(row_count, Observation) else row_count
+            stored_rows = stage.validate(stored, expected)
             for audit_log in logs:
                 validate(audit_log, QUALITY_LOG, row_count=stored_rows)
             if before_commit:
@@ -188,6 +190,10 @@ class StagingChain(StoredStages):
     def _build(self, step: int, run: int, input_rows: int | None = None) -> int:
         """Store one stage and return its number of rows."""
         stage, source, expected = STAGES[step], self._input(step), None
-        if stage.keeps_every_row:
+        if stage is RAW_UNION:
+            # Counted on their way into the union, the feeds are read only once.
+            expected = Observation()
+            source = source.observe(expected, F.count("*").alias("rows"))
+        elif stage.keeps_every_row:
             expected = source.count() if input_rows is None else input_rows
         return self.store(stage, self._transform(stage, source), run, expected, self.before_commit)

@@ -13,11 +13,13 @@ from ordermill.operators.customers import customer_table
 from ordermill.operators.validation import ValidationError, validate
 from ordermill.plans import AS_OF
 from ordermill.plans.governance.jobs import reopen_warehouse
+from ordermill.plans.quality.jobs import audit_stored_stages
+from ordermill.plans.staging.chain import StagingChain
 from ordermill.plans.staging.jobs import publish_orders
 from ordermill.schema import CITY, COUNTRY, GROSS, ORDER, PROMO, USER
 from ordermill.sources.catalog import CURRENT_ORDERS, Catalog
 from ordermill.sources.inputs import merged_orders, read_order_lines
-from ordermill.sources.tables import Warehouse
+from ordermill.sources.tables import Table, Warehouse
 from tests.builders import feed_row, frame, line, write_folder
 from tests.compare import values
 from tests.test_plans import nodes
@@ -106,6 +108,54 @@ def test_the_dashboard_compares_only_order_ids_that_may_repeat(session, odd_ids,
     assert {row.check_id: row.violations for row in checks.collect()}["S5"] == surplus
 
 
+@pytest.mark.parametrize(
+    ("ids", "surplus"), [([], 0), (["", " "], 0), ([None, ""], 1), ([None, None, "", ""], 3)]
+)
+def test_null_and_repeated_order_ids_are_found_in_one_scan(session, tmp_path, ids, surplus):
+    data_dir = write_folder(tmp_path, order_lines=[line(order=order) for order in ids])
+    candidates = quality._surplus_candidates(read_order_lines(session, data_dir), ORDER)
+    scans = nodes(candidates, "Scan parquet")
+    assert sum(ORDER in scan.requiredSchema().fieldNames() for scan in scans) == 1
+    assert candidates.agg(quality._surplus(ORDER)).first()[0] == surplus
+
+
+def test_both_runs_of_the_audit_share_the_scans_of_undamaged_tables(session, tmp_path):
+    rows = [feed_row(order=None, gross="n/a"), feed_row(user=None, country=None, platform="fax")]
+    audit = audit_stored_stages(session, write_folder(tmp_path, orders_2024_2025=rows * 2))
+    scanned = [
+        scan.relation().location().rootPaths().head().getParent().getName()
+        for scan in nodes(audit, "Scan parquet")
+    ]
+    stages = ("raw_union", "typed", "standardised", "clean", "deduped")
+    assert [scanned.count(f"orders_{stage}") for stage in stages] == [2, 1, 1, 1, 2]
+    on_stages = audit.where(F.col("check_id").between("S1", "S5"))
+    assert values(on_stages, "check_id", "violations_before", "violations_after") == [
+        ("S1", 0, 4),
+        ("S2", 2, 2),
+        ("S3", 2, 2),
+        ("S4", 2, 2),
+        ("S5", 1, 3),
+    ]
+
+
+@pytest.mark.parametrize("size", [0, 5])
+def test_the_feeds_are_read_once(session, tmp_path, monkeypatch, size):
+    data_dir = write_folder(tmp_path, orders_historical=[feed_row(order=None)] * size)
+    stack_feeds, seen = staging.stack_feeds, session.sparkContext.accumulator(0)
+    counted = F.udf(lambda _: seen.add(1) is None, "boolean")(ORDER)
+    monkeypatch.setattr(staging, "stack_feeds", lambda feeds: stack_feeds(feeds).where(counted))
+    assert StagingChain(data_dir, Warehouse(session)).run_step(0).count() == size
+    assert seen.value == size
+
+
+def test_a_union_that_is_stored_short_is_refused(session, tmp_path, monkeypatch):
+    data_dir = write_folder(tmp_path, orders_historical=[feed_row(), feed_row()])
+    write = Table._write
+    monkeypatch.setattr(Table, "_write", lambda own, rows, *to: write(own, rows.sample(0.0), *to))
+    with pytest.raises(ValidationError, match="orders_raw_union has 0 rows instead of 2"):
+        StagingChain(data_dir, Warehouse(session)).run_step(0)
+
+
 def test_ids_that_share_a_hash_are_not_repeats(session, monkeypatch):
     monkeypatch.setattr(F, "xxhash64", F.length)
     rows = frame(session, "order_lines", [line(order="a"), line(order="b"), line(order=None)])
