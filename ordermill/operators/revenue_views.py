Read the orders once for both views of live_report_views

Symptom: live_report_views read 15.4 million rows for 800,000 order lines and 160,000 updates.
Evidence: The event log shows three scans of the order table in each of the four readings: one per view and one for the newest date.
Fix: The job publishes both mixes over the same typed days per user, so Spark shares their scan and shuffles, and the recent mix takes the newest date from its daily totals. Read alone, a view published this way shuffles more than before.
Effect: at 1 GB of input CPU 1638 -> 1611 s, shuffle 7.82 -> 6.17 GB, spill 0.00 -> 0.00 GB, read 6.27 -> 3.74 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 308 -> 308 MB; at 6 GB of input CPU 5556 -> 6054 s, shuffle 48.20 -> 37.13 GB, spill 0.00 -> 0.00 GB, read 33.08 -> 20.44 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 397 -> 504 MB; with hot keys, at 1 GB of input CPU 1467 -> 1680 s, shuffle 6.95 -> 5.61 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 3.62 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 308 -> 308 MB.

@@ -2,6 +2,10 @@
 
 They are Spark SQL text rather than DataFrame code because a catalog can only keep a view as text.
 ``{orders}`` stands for the order table; :func:`run_report` applies a report to any DataFrame.
+
+The two revenue mixes can be written ``paired``, with the same results. They then start from the
+same typed days, so a query that reads both scans and shuffles the orders once. A mix that is read
+alone shuffles less when it is not paired.
 """
 
 from pyspark.sql import DataFrame
@@ -29,37 +33,43 @@ _VALUED_SALES = f"""(
     FROM {{orders}} WHERE {SALES})"""
 
 
-def _typed_sales(span: str, is_reported: str = "TRUE") -> str:
+def _typed_sales(span: str, is_reported: str = "TRUE", paired: bool = False) -> str:
     """Sales per user, ``span`` and order type, without sequencing single lines.
 
     A span is a run of days too short to hold a lapse, so only its first line needs the history:
     the others are retained. Undated lines have no date to follow and are all activations.
     Spans that fail ``is_reported`` only serve as history, and carry neither order ids nor money.
+    If ``paired``, the lines of a span that are not sales leave one row with 0 ``lines``.
     """
+    is_read, is_sale, owner, last_day = SALES, "TRUE", USER, f"max({DATE})"
+    if paired:
+        is_read, is_sale, owner = "TRUE", f"({SALES}) IS TRUE", f"is_sale, {USER}"
+        # Spark cannot share a shuffle that follows a sort aggregate; a set makes it hash instead.
+        last_day = f"array_max(collect_set({DATE}))"
     lines = f"""
-        SELECT {packed_id_sql(USER)} AS {USER}, {DATE}, span,
+        SELECT is_sale, CASE WHEN is_sale THEN {packed_id_sql(USER)} END AS {USER}, {DATE}, span,
                CASE WHEN {is_reported} THEN {ORDER} END AS {ORDER},
                CASE WHEN {is_reported} THEN {line_money_sql(GROSS)} END AS gross
-        FROM (SELECT *, {span} AS span FROM {{orders}} WHERE {SALES})"""
+        FROM (SELECT *, {span} AS span, {is_sale} AS is_sale FROM {{orders}} WHERE {is_read})"""
     return f"""
         spans AS (
-            SELECT {USER}, span, min({DATE}) AS first_day, max({DATE}) AS last_day,
-                   count(*) AS lines, count(gross.rest) AS valued_lines, {_GROSS_TOTAL} AS gross,
-                   min_by(gross, struct({DATE}, {ORDER})) AS first_gross
+            SELECT {owner}, span, min({DATE}) AS first_day, {last_day} AS last_day,
+                   count_if(is_sale) AS lines, count(gross.rest) AS valued_lines,
+                   {_GROSS_TOTAL} AS gross, min_by(gross, struct({DATE}, {ORDER})) AS first_gross
             FROM ({lines})
-            GROUP BY {USER}, span
+            GROUP BY {owner}, span
         ),
         typed_spans AS (
             SELECT *, {order_type_sql("first_day", "previous_day")} AS first_type,
                    {order_type_sql("first_day", "first_day")} AS later_type,
                    CASE WHEN valued_lines > int(first_gross.rest IS NOT NULL)
                         THEN {difference_sql("gross", "first_gross")} END AS later_gross
-            FROM (SELECT *, lag(last_day) OVER (PARTITION BY {USER} ORDER BY span) AS previous_day
+            FROM (SELECT *, lag(last_day) OVER (PARTITION BY {owner} ORDER BY span) AS previous_day
                   FROM spans)
         ),
         typed_sales AS (
-            SELECT {USER}, span, inline(
-                CASE WHEN lines = 1 OR first_type = later_type
+            SELECT {owner}, span, inline(
+                CASE WHEN lines <= 1 OR first_type = later_type
                      THEN array(struct(first_type AS order_type, lines, gross))
                      ELSE array(
                          struct(first_type AS order_type, 1L AS lines, first_gross AS gross),
@@ -69,6 +79,25 @@ def _typed_sales(span: str, is_reported: str = "TRUE") -> str:
         )"""
 
 
+def _typed_days() -> str:
+    """What the paired mixes share. Days without a sale are kept, since one may be the newest."""
+    return _typed_sales(DATE, is_reported="is_sale", paired=True)
+
+
+def _daily_totals(period: str) -> str:
+    """Totals of :func:`_typed_days` per day and order type.
+
+    A user is a customer only on their last day of each type in a ``period``. The sum from any day
+    to the end of the period is therefore a count of distinct customers.
+    """
+    last_span = f"max(span) OVER (PARTITION BY is_sale, {USER}, order_type, {period})"
+    return f"""
+        SELECT span, order_type, count({USER}) FILTER (WHERE span <=> last_span) AS customers,
+               sum(lines) AS lines, {_GROSS_TOTAL} AS gross
+        FROM (SELECT *, {last_span} AS last_span FROM typed_sales)
+        GROUP BY span, order_type"""
+
+
 def _with_shares(columns: str, totals: str, partition: str) -> str:
     """Finish a report whose few ``totals`` rows hold the money ``gross``."""
     return f"""
@@ -78,30 +107,47 @@ def _with_shares(columns: str, totals: str, partition: str) -> str:
               FROM ({totals}))"""
 
 
-def monthly_revenue_mix_sql() -> str:
+def monthly_revenue_mix_sql(paired: bool = False) -> str:
     """Customers, orders and bookings per month and order type, with each type's share."""
-    # A user has one row per month and type, so counting users needs no DISTINCT.
-    totals = f"""
-        SELECT span AS order_month, order_type, count({USER}) AS customers,
-               sum(lines) AS orders, {_GROSS_TOTAL} AS gross
-        FROM typed_sales GROUP BY span, order_type"""
+    if paired:
+        sales, month = _typed_days(), "trunc(span, 'month')"
+        totals = f"""
+            SELECT {month} AS order_month, order_type, sum(customers) AS customers,
+                   sum(lines) AS orders, {_GROSS_TOTAL} AS gross
+            FROM ({_daily_totals(month)}) WHERE lines > 0 GROUP BY {month}, order_type"""
+    else:
+        sales = _typed_sales(f"trunc({DATE}, 'month')")
+        # A user has one row per month and type, so counting users needs no DISTINCT.
+        totals = f"""
+            SELECT span AS order_month, order_type, count({USER}) AS customers,
+                   sum(lines) AS orders, {_GROSS_TOTAL} AS gross
+            FROM typed_sales GROUP BY span, order_type"""
     columns = "order_month, order_type, customers, orders"
     return f"""
-        WITH {_typed_sales(f"trunc({DATE}, 'month')")}
+        WITH {sales}
         {_with_shares(columns, totals, "PARTITION BY order_month")}"""
 
 
-def recent_revenue_mix_sql(months: int = RECENT_MONTHS) -> str:
+def recent_revenue_mix_sql(months: int = RECENT_MONTHS, paired: bool = False) -> str:
     """The same split for the last ``months`` of the table; types still use the whole history."""
-    start = f"(SELECT add_months(max({DATE}), {-int(months)}) FROM {{orders}})"
-    # All earlier lines of a user fold into the null span, of which only the last day matters.
-    span = f"CASE WHEN {DATE} >= {start} THEN year({DATE}) END"
-    totals = f"""
-        SELECT order_type, count(DISTINCT {USER}) AS customers,
-               sum(lines) AS orders, {_GROSS_TOTAL} AS gross
-        FROM typed_sales WHERE span IS NOT NULL GROUP BY order_type"""
+    if paired:
+        sales, days = _typed_days(), _daily_totals(period="span IS NOT NULL")
+        totals = f"""
+            SELECT order_type, sum(customers) AS customers,
+                   sum(lines) AS orders, {_GROSS_TOTAL} AS gross
+            FROM (SELECT *, max(span) OVER () AS newest FROM ({days}))
+            WHERE lines > 0 AND span >= add_months(newest, {-int(months)}) GROUP BY order_type"""
+    else:
+        start = f"(SELECT add_months(max({DATE}), {-int(months)}) FROM {{orders}})"
+        # All earlier lines of a user fold into the null span, of which only the last day matters.
+        span = f"CASE WHEN {DATE} >= {start} THEN year({DATE}) END"
+        sales = _typed_sales(span, is_reported="span IS NOT NULL")
+        totals = f"""
+            SELECT order_type, count(DISTINCT {USER}) AS customers,
+                   sum(lines) AS orders, {_GROSS_TOTAL} AS gross
+            FROM typed_sales WHERE span IS NOT NULL GROUP BY order_type"""
     return f"""
-        WITH {_typed_sales(span, is_reported="span IS NOT NULL")}
+        WITH {sales}
         {_with_shares("order_type, customers, orders", totals, "")}
         ORDER BY orders DESC, order_type"""
 

@@ -125,7 +125,7 @@ def live_report_views(
     catalog, views = Catalog(warehouse, database), ("monthly_revenue_mix", "recent_revenue_mix")
     catalog.follow_orders(table)
     for name in views:
-        catalog.publish_view(name, revenue_views.REPORTS[name]())
+        catalog.publish_view(name, revenue_views.REPORTS[name](paired=True))
 
     def take_reading(month: date | None) -> None:
         label = (month or date.min).isoformat()

@@ -13,6 +13,7 @@ from ordermill.operators.customers import customer_table
 from ordermill.operators.validation import ValidationError, validate
 from ordermill.plans import AS_OF
 from ordermill.plans.governance.jobs import reopen_warehouse
+from ordermill.plans.incremental.jobs import live_report_views
 from ordermill.plans.quality.jobs import audit_stored_stages
 from ordermill.plans.staging.chain import StagingChain
 from ordermill.plans.staging.jobs import publish_orders
@@ -20,8 +21,8 @@ from ordermill.schema import CITY, COUNTRY, GROSS, ORDER, PROMO, USER
 from ordermill.sources.catalog import CURRENT_ORDERS, Catalog
 from ordermill.sources.inputs import merged_orders, read_order_lines
 from ordermill.sources.tables import Table, Warehouse
-from tests.builders import feed_row, frame, line, write_folder
-from tests.compare import values
+from tests.builders import feed_row, frame, line, update, write_folder
+from tests.compare import assert_matches_sql, values
 from tests.test_plans import nodes
 
 
@@ -180,6 +181,49 @@ def test_views_shuffle_the_loads_but_not_the_stored_orders(session, tmp_path):
     assert codecs(tmp_path) == {"ZSTD"}
 
 
+def test_both_views_of_a_reading_share_their_scan_and_shuffles(session, tmp_path, monkeypatch):
+    data_dir = write_folder(tmp_path, order_lines=[line()], order_updates=[update(1, 0)])
+    append, scans, shuffles = Table.append, [], []
+
+    def counting(table: Table, rows: DataFrame, label: str) -> None:
+        if table.path.endswith("report_readings"):
+            found = (scan.relation().location() for scan in nodes(rows, "Scan parquet.*"))
+            scans.append(sum("-snapshot-" in one.rootPaths().head().getName() for one in found))
+            keys = (node.outputPartitioning().toString() for node in nodes(rows, "Exchange"))
+            shuffles.append(sum(USER in key for key in keys))
+        append(table, rows, label)
+
+    monkeypatch.setattr(Table, "append", counting)
+    assert_matches_sql(live_report_views(session, data_dir), "live_report_views", data_dir)
+    assert scans == [1, 1]
+    # Lines are gathered by user and day, and those days by user.
+    assert shuffles == [2, 2]
+
+
+@pytest.mark.parametrize("name", ["monthly_revenue_mix", "recent_revenue_mix"])
+def test_pairing_changes_no_row_of_a_mix(session, name):
+    days = (None, "2022-01-05", "2024-08-19", "2024-08-20", "2024-08-25", "2025-01-15")
+    sales = [
+        line(user=user, day=day, order=order, gross=gross)
+        for user in (None, "", "ann")
+        for day in days
+        for order, gross in ((None, None), ("twice", 0.125), ("twice", 0.125))
+    ]
+    # The newest day has no sale, and lets the last six months begin on 20 August.
+    others = [
+        line(user=user, day=day, status=status)
+        for user in (None, "ann")
+        for day, status in (("2024-01-01", "refunded"), ("2025-02-20", None), (None, "refunded"))
+    ]
+    for lines in ([], others, [*sales, *others, line(user="new", gross=None)]):
+        orders = frame(session, "order_lines", lines)
+        alone, paired = (
+            revenue_views.run_report(revenue_views.REPORTS[name](paired=paired), orders).collect()
+            for paired in (False, True)
+        )
+        assert sorted(paired, key=str) == sorted(alone, key=str)
+
+
 def test_the_recent_mix_shuffles_no_ids_of_earlier_orders(session):
     def moved(id_length: int) -> int:
         old = [line(user=f"u{n}", order=f"{n:0{id_length}}", day="2021-01-01") for n in range(20)]
